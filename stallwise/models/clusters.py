@@ -46,8 +46,9 @@ def _learn_centres(people: DataFrame, point: list[Column], clusters: int) -> lis
         .select(array_to_vector(F.col("middle")).alias("features"), "people")
         .orderBy("middle")
     )
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    few = [cell.features.tolist() for cell in cells.take(clusters + 1)]
+    if len(few) <= clusters:
+        return sorted(few) or [[0.0] * len(point)]
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, weightCol="people", seed=seed, maxIter=100, tol=0.002).fit(cells)

@@ -16,6 +16,13 @@ from stallwise.sources.tables import BatchTable, UpsertTable
 from stallwise.streaming.base import LiveTable
 
 
+def _store_state_changes(table: UpsertTable, rows: DataFrame, batch_no: int) -> None:
+    """Upsert the output of a stateful plan. Only computing it advances the state, on a repeat too."""
+    if batch_no in table.changes.batches():
+        rows.write.format("noop").mode("append").save()
+    table.upsert(rows, batch_no)
+
+
 class LiveOrderStatus(LiveTable):
     """Number and share of orders by their latest status, from a stream of order updates."""
 
@@ -28,7 +35,7 @@ class LiveOrderStatus(LiveTable):
         return latest_updates(updates.select("order_id", *VERSION, "order_status")).drop(*VERSION)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.statuses.upsert(rows, batch_no)
+        _store_state_changes(self.statuses, rows, batch_no)
         self.breakdown.write(status_shares(self.statuses.read()), batch_no)
 
     def read(self) -> DataFrame:
@@ -105,7 +112,7 @@ class LivePaymentMatching(LiveTable):
         )
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.upsert(rows, batch_no)
+        _store_state_changes(self.table, rows, batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,0 +1,5 @@
+"""Tests of the library. They find the sample tables through the variable TEST_DATA_DIR."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

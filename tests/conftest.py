@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stallwise import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from stallwise.sources.tables import BatchTable
+from tests.messy import write_messy_tables
+from tests.support import SPECS, add_rows, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,55 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def samples() -> str:
     """The folder that holds the sample tables at three sizes: sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: str) -> str:
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_messy_tables(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SPECS, ()))
+
+
+@pytest.fixture
+def like_large_data(spark: SparkSession) -> Iterator[None]:
+    """Have tiny tables shuffled and split as large ones would be."""
+    changes = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, changes):
+        yield
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of three folders of tables in turn; the messy one is processed `like_large_data`."""
+    if request.param == "messy":
+        request.getfixturevalue("like_large_data")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def crash_before_writing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str, int], None]:
+    """Arrange for one failure, just before a table whose path holds `name` gets `fatal_batch`."""
+    write = BatchTable.write
+
+    def arrange(name: str, fatal_batch: int) -> None:
+        def failing(table, rows, batch_no=None, **options):
+            number = max(table.batches(), default=-1) + 1 if batch_no is None else batch_no
+            if name in table.path and number == fatal_batch:
+                monkeypatch.setattr(BatchTable, "write", write)
+                raise RuntimeError("simulated crash")
+            return write(table, rows, batch_no, **options)
+
+        monkeypatch.setattr(BatchTable, "write", failing)
+
+    return arrange

@@ -14,17 +14,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stallwise.sources.schemas import CORE_TABLES, EXTRACT_LINES, MONEY, ORDER_UPDATES, TIME
 
 SPECS = {spec.name: spec for spec in (*CORE_TABLES, ORDER_UPDATES, EXTRACT_LINES)}
 
-# With these settings, tiny tables are shuffled and split as large ones would be.
-LIKE_LARGE_DATA = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
@@ -39,6 +34,13 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows, sent through Arrow so that no Python worker has to start."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def add_rows(folder: Path, **tables: Iterable[tuple]) -> str:
     """Add one file to each table. Times and money may be text, and short rows end in nulls."""
     parsers = {TIME: lambda at: datetime.fromisoformat(str(at)), MONEY: lambda x: Decimal(str(x))}
