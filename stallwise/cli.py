@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from stallwise.queries import analyses, jobs, live, predictions
 from stallwise.session import build_session
 
+# The command line options that are handed on to the query.
+_QUERY_OPTIONS = ("output_dir", "database", "cutoff")
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `stallwise.queries`, by name."""
@@ -34,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=available_queries(), metavar="NAME")
     run.add_argument("data_dir", help="folder of the input tables or CSV extracts")
     run.add_argument("--output-dir", help="where a job keeps its tables, models and checkpoints")
+    run.add_argument("--database", help="catalog database in which to register published reports")
     run.add_argument("--cutoff", type=date.fromisoformat, help="a model learns up to this day")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     run.add_argument("--format", default="parquet", help="format of --save (default: parquet)")
@@ -51,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     query = queries[given.name]
-    options = {name: vars(given)[name] for name in ("output_dir", "cutoff") if vars(given)[name]}
+    options = {name: vars(given)[name] for name in _QUERY_OPTIONS if vars(given)[name]}
     for name in options.keys() - inspect.signature(query).parameters.keys():
         parser.error(f"{given.name} takes no --{name.replace('_', '-')}")
 

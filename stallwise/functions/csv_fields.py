@@ -26,7 +26,8 @@ _FORMS = {
 
 def raw_fields(line: Column) -> Column:
     """The fields of a line with their quotes, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
 
 
 def is_whole_line(line: Column, fields: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stallwise.operators.pairs import both_directions
+from stallwise.operators.pairs import both_directions, ordered_pair
 from stallwise.sources.scratch import materialize
 
 
@@ -55,7 +55,7 @@ def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
         edges.join(groups.toDF("left", "one"), "left")
         .join(groups.toDF("right", "two"), "right")
         .where(F.col("one") != F.col("two"))
-        .select(F.least("one", "two").alias("left"), F.greatest("one", "two").alias("right"))
+        .select(*ordered_pair("one", "two"))
         .distinct()
     )
 

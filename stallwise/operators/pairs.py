@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.sources.scratch import materialize
@@ -21,6 +21,11 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
 
+def ordered_pair(one: str, other: str) -> tuple[Column, Column]:
+    """Two columns as `left` and `right`, the lower value first."""
+    return F.least(one, other).alias("left"), F.greatest(one, other).alias("right")
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair twice, as `node` and `partner`, once from either side."""
     sides = F.array(
@@ -43,39 +48,36 @@ def pair_sightings(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_size))
     if large.isEmpty():
-        return _pairs_by_block(members.withColumn("blocks", F.lit(1)))
+        return _pairs_in_small_baskets(members)
 
-    in_large = members.join(large, "basket")
-    homes = materialize(in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("home")))
+    in_large = materialize(members.join(large, "basket"))
+    largest = F.max(F.struct("size", "basket")).alias("home")
+    homes = materialize(in_large.groupBy("item").agg(largest))
     shared = in_large.join(homes.select("item", "home.basket"), ["item", "basket"], "anti")
-    blocks = shared.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    seen = _pairs_by_block(
-        members.join(large, "basket", "anti")
-        .withColumn("blocks", F.lit(1))
-        .unionByName(shared.drop("size").join(materialize(blocks), "basket"))
-    )
+    in_small = members.join(large, "basket", "anti")
+    seen = _pairs_in_small_baskets(in_small).unionByName(_pairs_by_block(shared, block_size))
     return seen.unionByName(_lost_sightings(seen, homes, in_large))
 
 
-def _pairs_by_block(members: DataFrame) -> DataFrame:
-    """Pair up the items of each basket, which is hashed into `blocks`, two blocks per group."""
-    own, other = F.pmod(F.xxhash64("item"), "blocks"), F.col("other")
-    low, high = F.col("low"), F.col("high")
-    tiles = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"own": own, "low": F.least(own, other), "high": F.greatest(own, other)})
-        .groupBy("basket", low, high)
-        .agg(
-            F.collect_list(F.when(F.col("own") == low, F.col("item"))).alias("low_items"),
-            F.collect_list(F.when(F.col("own") > low, F.col("item"))).alias("high_items"),
-        )
-    )
-    partners = F.when(low == high, F.col("low_items")).otherwise(F.col("high_items"))
+def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
+    """For baskets of a checked size only: a row then yields fewer pairs than a block has items."""
+    left, right = (members.withColumnRenamed("item", side) for side in ("left", "right"))
+    return left.join(right, "basket").where(F.col("left") < F.col("right"))
+
+
+def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
+    """Hash each basket into blocks and join two blocks at a time, which spreads it over tasks."""
+    blocks = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocked = members.join(materialize(blocks), "basket")
+    own, last = F.pmod(F.xxhash64("item"), "blocks"), F.col("blocks") - 1
+    lower = blocked.select("basket", own, F.explode(F.sequence(own, last)), "item")
+    upper = blocked.select("basket", F.explode(F.sequence(F.lit(0), own)), own, "item")
+    two_blocks = ["basket", "low", "high"]
     return (
-        tiles.withColumn("one", F.explode("low_items"))
-        .withColumn("two", F.explode(partners))
-        .where((low < high) | (F.col("one") < F.col("two")))
-        .select("basket", F.least("one", "two").alias("left"), F.greatest("one", "two").alias("right"))
+        lower.toDF(*two_blocks, "one")
+        .join(upper.toDF(*two_blocks, "two"), two_blocks)
+        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("two")))
+        .select("basket", *ordered_pair("one", "two"))
     )
 
 
@@ -84,14 +86,17 @@ def _lost_sightings(seen: DataFrame, homes: DataFrame, in_large: DataFrame) -> D
 
     Of two different homes only the smaller can hold both items; the larger would be home to both.
     """
-    left_home, right_home = F.col("left_home"), F.col("right_home")
-    guest = F.when(left_home > right_home, F.col("left")).otherwise(F.col("right"))
+    sides = [
+        F.struct(F.col(f"{side}_home").alias("home"), F.col(side).alias("item"))
+        for side in ("left", "right")
+    ]
+    host, guest = F.least(*sides), F.greatest(*sides)
     return (
         seen.join(homes.toDF("left", "left_home"), "left")
         .join(homes.toDF("right", "right_home"), "right")
-        .withColumns({"basket": F.least(left_home, right_home)["basket"], "item": guest})
-        .select("basket", "item", "left", "right")
+        .select(host["home"]["basket"], host["item"], guest["item"])
+        .toDF("basket", "host", "item")
         .distinct()
         .join(in_large, ["basket", "item"], "semi")
-        .drop("item")
+        .select("basket", *ordered_pair("host", "item"))
     )

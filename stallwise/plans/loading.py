@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,40 +81,40 @@ class TableLoader:
         return self.log.read(complete).groupBy("dataset", "file_name").agg(*totals)
 
     def _load_batch(self, lines: DataFrame, batch_no: int) -> None:
-        outcome = F.col("verdict.outcome")
-        judged = self._enforce_key(parse_lines(lines, self.spec))
-        text_of_rejects = F.when(outcome != LOADED, F.col("line_text"))
-        with staged(judged.withColumn("line_text", text_of_rejects)) as checked:
-            log = checked.groupBy("dataset", "file_name").agg(
-                F.min("line_no").alias("first_line"),
-                F.max("line_no").alias("last_line"),
-                F.count_if(outcome != HEADER).alias("data_lines"),
-                *(F.count_if(outcome == name).alias(name) for name in (*REJECTED, LOADED)),
-            )
+        with staged(parse_lines(lines, self.spec)) as parsed, self._key_checked(parsed) as checked:
             records = accepted_lines(checked).withColumnRenamed("line_id", "source_line_id")
-            self.log.write(log, batch_no)
+            self.log.write(_log_entries(checked), batch_no)
             self.rejects.write(rejected_lines(checked).hint("rebalance"), batch_no)
             self.table.write(records.select(self.table.schema.names), batch_no)
 
-    def _enforce_key(self, parsed: DataFrame) -> DataFrame:
+    @contextmanager
+    def _key_checked(self, parsed: DataFrame) -> Iterator[DataFrame]:
         """Reject the lines whose key is in the table or on an earlier sound line.
 
-        The winner of each key is found by aggregation and matched by line id, so even a key that
-        fills a whole file is never gathered in one task.
+        Only keys and line ids are shuffled. The winner of each key is found by aggregation and
+        matched by line id, so even a key that fills whole files is never gathered in one task.
         """
         key = self.spec.primary_key
         if key is None:
-            return parsed
-        sound = F.col("verdict.outcome") == LOADED
-        winners = (
-            parsed.groupBy(key)
-            .agg(F.min(F.when(sound, F.col("line_id"))).alias("line_id"))
-            .join(self.table.read(), key, "anti")
-            .select("line_id", F.lit(True).alias("wins"))
-        )
-        loses = sound & F.col("wins").isNull()
-        final = F.when(loses, verdict(BAD_KEY, f"{key} is taken")).otherwise(F.col("verdict"))
-        return parsed.join(winners, "line_id", "left").withColumn("verdict", final).drop("wins")
+            yield parsed
+            return
+        sound = accepted_lines(parsed)
+        firsts = sound.groupBy(key).agg(F.min("line_id").alias("line_id"))
+        winners = firsts.join(self.table.read(), key, "anti")
+        taken = verdict(BAD_KEY, f"{key} is taken").alias("taken")
+        with staged(sound.select("line_id", taken).join(winners, "line_id", "anti")) as losers:
+            final = F.coalesce("taken", "verdict")
+            yield parsed.join(losers, "line_id", "left").withColumn("verdict", final)
+
+
+def _log_entries(checked: DataFrame) -> DataFrame:
+    outcome = F.col("verdict.outcome")
+    return checked.groupBy("dataset", "file_name").agg(
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.count_if(outcome != HEADER).alias("data_lines"),
+        *(F.count_if(outcome == name).alias(name) for name in (*REJECTED, LOADED)),
+    )
 
 
 def _match_log(lines: DataFrame, log: DataFrame, how: str) -> DataFrame:

@@ -81,13 +81,7 @@ class OrderFactTable:
         if month is not None and not re.fullmatch(r"\d{4}-\d{2}", month):
             raise ValueError(f"A month is written yyyy-MM, not {month!r}.")
         orders = market.orders.where(month_label(PURCHASED_AT).eqNullSafe(month))
-        that_month = Marketplace.from_frames(
-            customers=market.customers,
-            market_orders=orders,
-            order_items=market.items.join(orders, "order_id", "semi"),
-            order_payments=market.payments.join(orders, "order_id", "semi"),
-        )
-        self._replacement(month or self._UNDATED).write(order_facts(that_month))
+        self._replacement(month or self._UNDATED).write(order_facts(market.around(orders)))
 
     def read(self) -> DataFrame:
         """All rows. A filter on `purchase_month` skips the files of the other months."""

@@ -49,14 +49,15 @@ class RevenueLedger:
 
     def _catch_up(self) -> None:
         orders = self.book.table
-        for batch_no in sorted(orders.changes.batches().keys() - self.months.changes.batches().keys()):
-            booked_in = orders.changes.read([batch_no]).withColumn("sign", F.lit(1))
+        booked = max(self.months.changes.batches(), default=-1)
+        for batch_no in range(booked + 1, max(orders.changes.batches()) + 1):
+            new = orders.changes.read([batch_no]).withColumn("sign", F.lit(1))
             if batch_no == 0:
-                self.months.upsert(_opening_balance(booked_in, self.market.items), batch_no)
-                continue
-            booked_out = orders.lookup(booked_in, as_of=batch_no - 1).withColumn("sign", F.lit(-1))
-            lines = self.market.items.join(booked_in, "order_id", "semi")
-            self.months.add(_bookings(booked_in.unionByName(booked_out), lines), batch_no)
+                self.months.upsert(_opening_balance(new, self.market.items), batch_no)
+            else:
+                old = orders.lookup(new, as_of=batch_no - 1).withColumn("sign", F.lit(-1))
+                lines = self.market.items.join(new, "order_id", "semi")
+                self.months.add(_bookings(new.unionByName(old), lines), batch_no)
 
 
 def _bookings(signed_orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -66,20 +66,22 @@ def append_order_extracts(
     return loader.table.read()
 
 
-def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_all_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Check the four tables, publish the standard reports and views, and count their rows."""
     market = Marketplace.from_checked_folder(spark, data_dir)
-    return publish_reports(market, output_folder(spark, output_dir))
+    return publish_reports(market, output_folder(spark, output_dir), database)
 
 
 def extracts_to_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Load the extracts, publish the standard reports and views, and return monthly revenue."""
     output_dir = output_folder(spark, output_dir)
     warehouse = Warehouse(spark, output_dir)
     warehouse.load(read_extracts(spark, data_dir))
-    publish_reports(warehouse.marketplace(), output_dir)
+    publish_reports(warehouse.marketplace(), output_dir, database)
     return read_report(spark, output_dir, "monthly_revenue")
 
 

@@ -33,6 +33,11 @@ def with_customer(orders: DataFrame, market: Marketplace, how: str = "inner") ->
     return orders.join(market.customers, "customer_id", how)
 
 
+def orders_per_customer(orders: DataFrame, market: Marketplace) -> DataFrame:
+    """The customers who placed some of the orders, each with that number of `orders`."""
+    return with_customer(orders.groupBy("customer_id").agg(F.count("*").alias("orders")), market)
+
+
 def person_orders(orders: DataFrame, market: Marketplace) -> DataFrame:
     """The orders that can be placed in the history of a known person."""
     return with_customer(dated(orders), market).where(F.col(PERSON).isNotNull())

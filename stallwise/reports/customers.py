@@ -15,12 +15,12 @@ from stallwise.reports.base import (
     PERSON,
     delivered_orders,
     grand_total,
+    orders_per_customer,
     payment_totals,
     person_orders,
-    with_customer,
 )
 from stallwise.sources.marketplace import Marketplace
-from stallwise.sources.schemas import MONEY_TOTAL, PURCHASED_AT
+from stallwise.sources.schemas import PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
 
@@ -29,8 +29,9 @@ def repeat_purchase(market: Marketplace) -> DataFrame:
 
     Orders of unidentified people form one group, which counts in the base of the percentage only.
     """
-    people = with_customer(market.orders, market).groupBy(PERSON).count()
-    histogram = people.groupBy(F.col("count").alias("order_count")).agg(
+    customers = orders_per_customer(market.orders, market)
+    people = customers.groupBy(PERSON).agg(F.sum("orders").alias("order_count"))
+    histogram = people.groupBy("order_count").agg(
         F.count(PERSON).alias("num_customers"), F.count("*").alias("groups")
     )
     share = rounded_percent(F.col("num_customers"), grand_total("groups"))
@@ -124,8 +125,8 @@ def customer_rfm_scores(market: Marketplace) -> DataFrame:
     """
     people = recency_frequency_spend(market)
     merits = {
-        "recency_score": (-F.col("recency_days")).cast(MONEY_TOTAL),
-        "frequency_score": F.col("total_orders").cast(MONEY_TOTAL),
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("total_orders"),
         "spend_score": F.col("total_spent"),
     }
 
@@ -134,11 +135,11 @@ def customer_rfm_scores(market: Marketplace) -> DataFrame:
 
     ends = {f"end_{fifth}": end_of_fifth(fifth) for fifth in range(1, 5)}
     measured = people.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    bars = values_at(measured, "merit", ends, by=["score"])
-    bars_by_score = bars.agg(F.map_from_entries(F.collect_list(F.struct("score", F.struct(*ends)))))
+    # One row for each of the three scores.
+    found = values_at(measured, "merit", ends, by=["score"]).select("score", *ends).collect()
+    bars = {name: values for name, *values in found}
 
     def score(name: str) -> Column:
-        cleared = (merits[name] > F.col("bars")[name][end] for end in ends)
-        return sum((bar.cast("int") for bar in cleared), F.lit(1)).alias(name)
+        return sum(((merits[name] > bar).cast("int") for bar in bars.get(name, ())), F.lit(1))
 
-    return people.withColumn("bars", bars_by_score.scalar()).select(*people.columns, *map(score, merits))
+    return people.withColumns({name: score(name) for name in merits})

@@ -91,14 +91,23 @@ def revenue_by_month_and_state(market: Marketplace) -> DataFrame:
 
 def customer_totals(market: Marketplace) -> DataFrame:
     """Orders, spend and last purchase per person and state, over delivered orders with a payment."""
-    paid = delivered_orders(market).join(payment_totals(market.payments), "order_id")
+    per_customer_id = (
+        delivered_orders(market)
+        .join(payment_totals(market.payments), "order_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("total_payment").alias("spent"),
+            F.max(PURCHASED_AT).alias("last"),
+        )
+    )
     return (
-        with_customer(paid, market)
+        with_customer(per_customer_id, market)
         .groupBy(PERSON, STATE)
         .agg(
-            F.count("*").alias("total_orders"),
-            total("total_payment").alias("total_spent"),
-            F.max(PURCHASED_AT).alias("last_purchase"),
+            F.sum("orders").alias("total_orders"),
+            total("spent").alias("total_spent"),
+            F.max("last").alias("last_purchase"),
         )
     )
 

@@ -74,13 +74,21 @@ def approx_rolling_customers(market: Marketplace, spans: tuple[int, ...] = (30,
             F.hll_sketch_agg(PERSON, LOG_REGISTERS).alias("people"),
         )
     )
+    # Stretches of the calendar are worked on in parallel, each with a copy of the one before it.
+    day_no = F.unix_date("purchase_date")
+    own = F.floor(day_no / max(spans))
+    stretch = Window.partitionBy("stretch").orderBy(day_no)
 
     def people_in_last(span: int) -> Column:
-        recent = Window.orderBy(F.unix_date("purchase_date")).rangeBetween(1 - span, 0)
-        people = F.hll_union_agg("people").over(recent)
-        return F.hll_sketch_estimate(people).alias(f"approx_people_{span}d")
+        people = F.hll_union_agg("people").over(stretch.rangeBetween(1 - span, 0))
+        return F.hll_sketch_estimate(people)
 
-    return days.select("purchase_date", "total_orders", *map(people_in_last, spans))
+    return (
+        days.withColumn("stretch", F.explode(F.array(own, own + 1)))
+        .withColumns({f"approx_people_{span}d": people_in_last(span) for span in spans})
+        .where(F.col("stretch") == own)
+        .drop("stretch", "people")
+    )
 
 
 def approx_delivery_percentiles(market: Marketplace, rank_error: float = 0.001) -> DataFrame:

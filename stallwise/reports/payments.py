@@ -27,6 +27,9 @@ from stallwise.sources.scratch import materialize
 # A plan longer than ten years is taken for a recording error and treated as paid at once.
 MAX_INSTALLMENTS = 120
 
+# For each row of the list of largest orders, this many candidates are tried first.
+_SHORTLIST_FACTOR = 10
+
 
 def _methods(market: Marketplace) -> DataFrame:
     return (
@@ -108,20 +111,29 @@ def installment_schedule(market: Marketplace) -> DataFrame:
     )
 
 
-def _top_tenth(market: Marketplace, payments: DataFrame, p90: Position) -> DataFrame:
-    """The first payments of the orders whose sum of `payments` reaches the sum at position `p90`."""
+def _top_tenth(payments: DataFrame, p90: Position) -> DataFrame:
+    """The order totals that reach `p90_value`, the total at position `p90`."""
     totals = materialize(payment_totals(payments).select("order_id", "total_payment"))
-    bar = materialize(values_at(totals, "total_payment", {"p90": p90}).select("p90")).scalar()
-    large = totals.where(F.col("total_payment") >= bar).join(market.orders, "order_id")
+    bar = values_at(totals, "total_payment", {"p90": p90}).first().p90
+    return totals.where(F.col("total_payment") >= bar).withColumn("p90_value", F.lit(bar))
+
+
+def _first_payments(totals: DataFrame, market: Marketplace, bounded: bool = False) -> DataFrame:
+    """The payments numbered 1 of the given orders, with their total, state and status.
+
+    Joins on primary keys add no rows, so a `bounded` list of totals can be broadcast at each step.
+    """
+    hint = F.broadcast if bounded else lambda rows: rows
+    orders = hint(with_customer(hint(hint(totals).join(market.orders, "order_id")), market))
     first_payments = market.payments.where(F.col("payment_sequential") == 1)
-    return first_payments.join(with_customer(large, market), "order_id").select(
+    return first_payments.join(orders, "order_id").select(
         "order_id",
         "total_payment",
         STATE,
         "order_status",
         "payment_type",
         "payment_installments",
-        bar.alias("p90_value"),
+        "p90_value",
     )
 
 
@@ -132,21 +144,24 @@ def _largest_first() -> SortOrder:
 def high_value_orders(market: Marketplace, top: int = 20) -> DataFrame:
     """The largest orders of the top tenth by amount paid, with state, status and first payment.
 
-    There is a row for each payment numbered 1, so an order without one is not listed.
+    There is a row for each payment numbered 1, so an order without one is not listed. A shortlist
+    of the largest totals nearly always fills the report; if it does not, all totals are used.
     """
-    return (
-        _top_tenth(market, market.payments, discrete("0.9"))
-        .withColumn("p90_value", F.col("p90_value").cast(MONEY_TOTAL))
-        .orderBy(*_largest_first())
-        .limit(top)
-    )
+    totals = _top_tenth(market.payments, discrete("0.9"))
+    totals = totals.withColumn("p90_value", F.col("p90_value").cast(MONEY_TOTAL))
+    shortlist = totals.orderBy(F.desc("total_payment"), "order_id").limit(_SHORTLIST_FACTOR * top)
+    rows = materialize(_first_payments(shortlist, market, bounded=True))
+    if rows.count() < top:
+        rows = _first_payments(totals, market)
+    return rows.orderBy(*_largest_first()).limit(top)
 
 
 def high_value_orders_interpolated(market: Marketplace, top: int = 20) -> DataFrame:
-    """All orders that reach the interpolated 90th percentile, with the largest `top` rows marked."""
+    """All orders that reach the interpolated 90th percentile, the largest `top` rows marked."""
+    totals = _top_tenth(market.payments.dropna(subset="payment_value"), interpolated("0.9"))
     # Rows can be exact copies, of which only some may make the top; a pinned id tells them apart.
     rows = materialize(
-        _top_tenth(market, market.payments.dropna(subset="payment_value"), interpolated("0.9"))
+        _first_payments(totals, market)
         .withColumn("p90_value", F.col("p90_value").cast("double"))
         .withColumn("row_id", F.monotonically_increasing_id())
     )

@@ -18,6 +18,7 @@ from stallwise.reports.base import (
     grand_total,
     line_totals,
     mean_payment,
+    orders_per_customer,
     payment_totals,
     with_customer,
 )
@@ -124,9 +125,12 @@ def peak_hours_by_state(market: Marketplace, daytime: range = range(10, 21)) ->
 def top_cities_per_state(market: Marketplace, top: int = 10) -> DataFrame:
     """Each state's cities with most delivered orders; case, accents and padding don't matter."""
     cities = (
-        with_customer(delivered_orders(market), market)
+        orders_per_customer(delivered_orders(market), market)
         .groupBy(STATE, plain_name("customer_city").alias("city"))
-        .agg(F.count("*").alias("total_orders"), F.count_distinct(PERSON).alias("unique_customers"))
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.count_distinct(PERSON).alias("unique_customers"),
+        )
     )
     # Nameless cities rank last and are dropped afterwards. An earlier filter would be pushed below
     # the grouping and normalise every name a second time.

@@ -19,7 +19,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session, filling in the preferred settings that nobody else has chosen."""
-    builder = SparkSession.builder.appName("stallwise").config(map=dict(settings or {}))
+    # Recording a call site for every column expression doubles the time that plans take to build.
+    startup = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName("stallwise").config(map=startup)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:

@@ -53,6 +53,20 @@ class Marketplace:
         """DataFrames given by table name; only those that an analysis uses are needed."""
         return cls(lambda spec: frames[spec.name])
 
+    def around(self, orders: DataFrame) -> Marketplace:
+        """The given orders, with only their customers, lines and payments.
+
+        If Spark sees that the orders are few, it filters the other tables while scanning them.
+        """
+
+        def narrow(spec: TableSpec) -> DataFrame:
+            if spec == ORDERS:
+                return orders
+            key = spec.columns[0]
+            return self.table(spec).join(orders.select(key).distinct(), key, "semi")
+
+        return Marketplace(narrow)
+
     def table(self, spec: TableSpec) -> DataFrame:
         """The declared columns of one table."""
         if spec.name not in self._opened:

@@ -73,6 +73,12 @@ class BatchTable:
         """The rows of the newest batch."""
         return self.read(list(self.batches())[-1:])
 
+    def register_latest(self, view: str) -> None:
+        """Point a catalog view at the newest batch, for readers that do not use this library."""
+        *_, folder = self.batches().values()
+        source = f"parquet.`{folder.replace('`', '``')}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
+
 
 class UpsertTable:
     """One row per key, where a later batch replaces the row of an earlier one. Null is a key value.
@@ -131,3 +137,10 @@ class UpsertTable:
     def lookup(self, wanted: DataFrame, as_of: float = float("inf")) -> DataFrame:
         """The stored rows for the keys that occur in `wanted`."""
         return join_null_safe(self.read(as_of), wanted, self.keys, "semi")
+
+    def superseded(self) -> list[str]:
+        """The folders from before the last snapshot but one, which a retention job may remove."""
+        snapshots = self.snapshots.batches()
+        keep_from = list(snapshots)[-2] if len(snapshots) > 1 else 0
+        folders = [*self.changes.batches().items(), *snapshots.items()]
+        return [folder for number, folder in folders if number < keep_from]

@@ -34,8 +34,11 @@ class LiveMonthlyKpi(LiveTable):
         return items.where(F.col("order_id").isNotNull())
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        counted = self.counted.read(range(batch_no)).withColumn("counted", F.lit(True))
-        sales = line_totals(rows).join(self.order_months, "order_id").join(counted, "order_id", "left")
+        orders = line_totals(rows)
+        counted = self.counted.read(range(batch_no)).join(orders, "order_id", "semi")
+        sales = orders.join(self.order_months, "order_id").join(
+            counted.withColumn("counted", F.lit(True)), "order_id", "left"
+        )
         is_new = F.col("counted").isNull()
         with cached(sales):
             self.counted.write(sales.where(is_new).select("order_id"), batch_no)
@@ -63,10 +66,12 @@ class LiveHourlyOrders(LiveTable):
         return dated(orders).select("customer_id", hour_start(PURCHASED_AT).alias("hour_start"))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        placed = rows.groupBy("customer_id", "hour_start").count()
+        buyers = self.customers.join(placed, "customer_id", "semi")
         increments = (
-            rows.join(self.customers, "customer_id", "left")
+            placed.join(buyers, "customer_id", "left")
             .groupBy("hour_start", STATE)
-            .agg(F.count("*").alias("total_orders"))
+            .agg(F.sum("count").alias("total_orders"))
         )
         self.table.add(increments, batch_no)
 
@@ -79,17 +84,14 @@ class LiveCustomerSegments(LiveTable):
 
     def __init__(self, spark: SparkSession, output_dir: str, fixed: Marketplace):
         super().__init__(spark, output_dir)
-        self.customers, self.payments = fixed.customers, fixed.payments
+        self.fixed = fixed
         self.table = UpsertTable(spark, f"{output_dir}/customer_segments", [PERSON, STATE])
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         return orders.where(is_delivered())
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        batch = Marketplace.from_frames(
-            customers=self.customers, market_orders=rows, order_payments=self.payments
-        )
-        self.table.add(customer_totals(batch), batch_no, maxima=["last_purchase"])
+        self.table.add(customer_totals(self.fixed.around(rows)), batch_no, maxima=["last_purchase"])
 
     def read(self) -> DataFrame:
         label = segment("total_orders", "total_spent", CUSTOMER_TIERS)
