@@ -26,7 +26,7 @@ from stallwise.sources.scratch import materialize
 # What is known of an order at purchase, and the stage that it bears on.
 _CAUSES = {"method": "approval", "seller": "handling", "state": "transit", "season": "transit"}
 
-# A typical time starts as if from this many average orders, so one slow parcel doesn't brand a seller.
+# A typical time starts from this many average orders, so one slow parcel doesn't brand a seller.
 _PRIOR_ORDERS = 3
 
 _DAYS_FEATURES = [*(f"{cause}_time" for cause in _CAUSES), "expected_time"]
@@ -61,9 +61,11 @@ def _with_causes(orders: DataFrame, market: Marketplace) -> DataFrame:
 
 
 def _learn_profiles(past: DataFrame) -> DataFrame:
-    """For each `cause` and its `level`, the number of past `orders` and their summed stage `time`."""
+    """For each `cause` and its `level`, the past `orders` and their summed stage `time`."""
     seen = (
-        F.struct(F.lit(name).alias("cause"), F.col(name).alias("level"), _stage_time(name).alias("time"))
+        F.struct(
+            F.lit(name).alias("cause"), F.col(name).alias("level"), _stage_time(name).alias("time")
+        )
         for name in _CAUSES
     )
     return (
@@ -81,7 +83,9 @@ def _with_features(orders: DataFrame, profiles: DataFrame, in_profiles: bool = F
         own = _stage_time(cause) if in_profiles else F.lit(None)
         times = or_zero("time") - or_zero(own) + _PRIOR_ORDERS * (averages.get(cause) or 0.0)
         count = or_zero("orders") - own.isNotNull().cast("int") + _PRIOR_ORDERS
-        known = profiles.where(F.col("cause") == cause).drop("cause").withColumnRenamed("level", cause)
+        known = profiles.where(F.col("cause") == cause).select(
+            F.col("level").alias(cause), "orders", "time"
+        )
         orders = (
             orders.join(known, cause, "left")
             .withColumn(f"{cause}_time", (times / count).cast("float"))
@@ -96,7 +100,9 @@ def _with_promise(orders: DataFrame) -> DataFrame:
     return orders.withColumn("promised_time", or_zero(promised))
 
 
-def _train(past: DataFrame, run: TrainingRun, family: str, features: list[str], label: Column) -> None:
+def _train(
+    past: DataFrame, run: TrainingRun, family: str, features: list[str], label: Column
+) -> None:
     profiles = run.save("profiles", _learn_profiles(past))
     examples = _with_features(past, profiles, in_profiles=True).where(label.isNotNull())
     run.save("weights", LinearModel.fit(examples, family, features, label).to_table(run.spark))
@@ -113,7 +119,7 @@ def _predicted_days() -> Column:
 
 
 def late_delivery_risk(market: Marketplace, run: TrainingRun, cutoff: date) -> DataFrame:
-    """Learn from deliveries bought before `cutoff`; give each later one its chance of being late."""
+    """Learn from deliveries bought before `cutoff`; give later ones their chance of being late."""
     promised = _with_promise(dated(deliveries(market)).where(F.col(PROMISED_AT).isNotNull()))
     orders = materialize(_with_causes(promised, market))
     past = is_before(PURCHASED_AT, cutoff)
@@ -128,7 +134,7 @@ def late_delivery_risk(market: Marketplace, run: TrainingRun, cutoff: date) -> D
 
 
 def score_late_risk(market: Marketplace, run: TrainingRun) -> DataFrame:
-    """The chance of being late of every order with a promise, from a saved `late_delivery_risk` run."""
+    """The chance of being late of every order with a promise, from a saved risk run."""
     promised = _with_promise(dated(market.orders).where(F.col(PROMISED_AT).isNotNull()))
     scored = _predict(_with_causes(promised, market), run)
     return scored.select("order_id", F.col("prediction").alias("late_probability"))

@@ -36,7 +36,9 @@ def _market_outlook(history: DataFrame, sale_weeks: Sequence[int], horizon: int)
     A past week without any order is taken for an outage and left out.
     """
     week, orders = F.col("week"), F.col("orders")
-    offset_in_sale = {sale + offset: offset for offset in reversed(_SALE_OFFSETS) for sale in sale_weeks}
+    offset_in_sale = {
+        sale + offset: offset for offset in reversed(_SALE_OFFSETS) for sale in sale_weeks
+    }
     ordinary = F.when(~week.isin(list(offset_in_sale)), orders)
     recent = F.when(week >= -_RECENT_WEEKS, ordinary)
 
@@ -68,17 +70,19 @@ def demand_forecast(
     `sale_days` lists past and coming sales. Later orders only supply `actual_orders` and the error.
     """
     week, orders = F.col("week"), F.col("orders")
+    days_from_start = F.datediff(F.to_date(PURCHASED_AT), F.lit(start))
     weekly = materialize(
         with_customer(dated(market.orders), market)
         .where(F.col(STATE).isNotNull())
-        .groupBy(STATE, F.floor(F.datediff(F.to_date(PURCHASED_AT), F.lit(start)) / 7).alias("week"))
+        .groupBy(STATE, F.floor(days_from_start / 7).alias("week"))
         .agg(F.count("*").alias("orders"))
     )
     history = weekly.where(week < 0)
     outlook = _market_outlook(history, [(day - start).days // 7 for day in sale_days], horizon)
+    latest_orders = or_zero(F.sum(F.when(week >= -_BASELINE_WEEKS, orders)))
     states = history.groupBy(STATE).agg(
         F.sum(orders * F.pow(2.0, week / _RECENT_WEEKS)).alias("presence"),
-        (or_zero(F.sum(F.when(week >= -_BASELINE_WEEKS, orders))) / _BASELINE_WEEKS).alias("baseline"),
+        (latest_orders / _BASELINE_WEEKS).alias("baseline"),
     )
     rows = (
         states.withColumn("share", or_zero(ratio(F.col("presence"), grand_total("presence"))))

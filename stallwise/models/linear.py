@@ -22,7 +22,7 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A `family` ('gaussian', 'binomial' or 'poisson') with its usual link, and weights by column."""
+    """A `family` ('gaussian', 'binomial' or 'poisson') with its usual link, and its weights."""
 
     family: str
     intercept: float
@@ -48,7 +48,7 @@ class LinearModel:
                 return cls(family, 0.0, dict.fromkeys(features, 0.0))
             solver = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
             fitted = solver.fit(rows)
-        # The last digits depend on the order in which tasks finish; without them a refit is the same.
+        # The last digits depend on the order in which tasks finish; without them refits agree.
         intercept, *weights = (round(float(x), 8) for x in (fitted.intercept, *fitted.coefficients))
         return cls(family, intercept, dict(zip(features, weights)))
 

@@ -20,7 +20,8 @@ from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
-_FEATURES = ["log_orders", "came_back", "idle_years", "log_idle_days", "log_order_value"]
+_RATE_FEATURES = ["came_back", "idle_years", "log_idle_days", "log_order_value"]
+_CHANCE_FEATURES = [*_RATE_FEATURES, "log_orders"]
 
 # A person's usual order value starts as if from this many average orders.
 _PRIOR_ORDERS = 3
@@ -70,7 +71,8 @@ def repeat_purchase_propensity(
     """
     people = materialize(_histories(market.orders, market, cutoff, months))
     bought_again = F.col("next_orders") > 0
-    model = LinearModel.fit(people.where(~F.col("is_current")), "binomial", _FEATURES, bought_again)
+    examples = people.where(~F.col("is_current"))
+    model = LinearModel.fit(examples, "binomial", _CHANCE_FEATURES, bought_again)
     run.save("weights", model.to_table(run.spark))
 
     scored = people.where("is_current").select(
@@ -94,10 +96,10 @@ def score_repeat_purchase(market: Marketplace, run: TrainingRun, today: date) ->
 def customer_value_forecast(market: Marketplace, run: TrainingRun, months: int = 12) -> DataFrame:
     """Each person's expected delivered orders and spend in the `months` after the data ends.
 
-    A Poisson regression gives the orders; each is valued at the person's usual order value, drawn
+    A Poisson regression gives the new orders per past order, a rate that carries over to resellers
+    far beyond the usual range. Each order is valued at the person's usual order value, drawn
     towards the market's. Quality is measured on held-out people over the last `months`, beside the
-    error of giving everybody the mean. That takes a history longer than `months`; with a shorter one
-    the forecast is null.
+    error of giving everybody the mean. With a history shorter than that, the forecast is null.
     """
     orders = delivered_orders(market)
     today = orders.agg(F.date_add(F.max(F.to_date(PURCHASED_AT)), 1)).first()[0]
@@ -105,11 +107,10 @@ def customer_value_forecast(market: Marketplace, run: TrainingRun, months: int =
     count, spend = F.col("past_orders"), F.col("past_spend").cast("double")
     current, held_out = F.col("is_current"), F.xxhash64(PERSON) >= _HOLDOUT_FROM
 
-    # The weights keep a reseller with a great many orders from deciding the fit alone.
-    examples = people.where(~current & ~held_out)
-    model = LinearModel.fit(examples, "poisson", _FEATURES, F.col("next_orders"), 1 / count)
+    examples, rate = people.where(~current & ~held_out), F.col("next_orders") / count
+    model = LinearModel.fit(examples, "poisson", _RATE_FEATURES, rate, weight=count)
     run.save("weights", model.to_table(run.spark))
-    expected = F.lit(None).cast("double") if examples.isEmpty() else model.prediction()
+    expected = F.lit(None).cast("double") if examples.isEmpty() else model.prediction() * count
 
     def with_forecast(group: DataFrame) -> DataFrame:
         market_value = group.agg(F.sum("past_spend").cast("double") / F.sum(count)).scalar()

@@ -1,7 +1,7 @@
 """Recommend products by what the other buyers of a person's products bought.
 
-A product points to another with the share of its buyers who bought that one too. A person is offered
-the products that their own point to most strongly, and then the most popular ones.
+A product points to another with the share of its buyers who bought that one too. A person is
+offered the products that their own point to most strongly, and then the most popular ones.
 
 As only the strongest pointer counts, someone who owns m products and wants k more never needs more
 than the first m + k entries of any list. The result is exact, yet a bestseller's long list is not
@@ -78,7 +78,8 @@ def product_recommendations(
         .withColumnRenamed("partner", "product_id")
     )
     owners = owned.withColumnRenamed("product_id", "node").join(people, PERSON)
-    offers = _heads_of_lists(owners, pointers, ["node"]).unionByName(_heads_of_lists(people, popular, []))
+    linked = _heads_of_lists(owners, pointers, ["node"])
+    offers = linked.unionByName(_heads_of_lists(people, popular, []))
     recommendations = run.save("recommendations", _best_offers(offers, owned, count))
 
     later = purchases.where(~F.col("in_history")).join(people, PERSON, "semi")

@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The tables of one run, in a folder of their own. A run counts once its quality is recorded."""
+    """The tables of one run, in their own folder. A run counts once its quality is recorded."""
 
     spark: SparkSession
     model_dir: str

@@ -63,11 +63,11 @@ def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each `node` with its `degree`, its summed edge `weight` and its weighted PageRank `score`.
 
-    Scores add up to 1 and each is within the fraction `tolerance` of its true value. That holds once
-    no score would move by more than `tolerance` times the share that every node gets for free.
+    Scores add up to 1 and each is within the fraction `tolerance` of its true value. That holds
+    once no score would move by more than `tolerance` times the share that every node gets for free.
 
-    The graph is undirected, so the iteration has real eigenvalues and can use Chebyshev acceleration,
-    which needs about a third of the steps of plain power iteration.
+    The graph is undirected, so the iteration has real eigenvalues and can use Chebyshev
+    acceleration, which needs about a third of the steps of plain power iteration.
     """
     links = both_directions(edges)
     nodes = materialize(

@@ -42,8 +42,8 @@ def pair_sightings(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
     Every item is taken out of the largest of its large baskets before pairs are formed: the prefix
     filter of set-similarity joins. That empties the largest basket, and leaves in the others only
-    what they share with larger ones. A pair loses at most one sighting this way, so a recurring pair
-    is still seen, and one lookup then gives it that sighting back.
+    what they share with larger ones. A pair loses at most one sighting this way, so a recurring
+    pair is still seen, and one lookup then gives it that sighting back.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_size))

@@ -67,7 +67,7 @@ def in_order(
 def _slice_neighbours(
     sliced: DataFrame, group: Column, peeked: Column, sums: Sequence[str]
 ) -> DataFrame:
-    """Per slice: the group that ends the slice before, with its sums, and the row that comes next."""
+    """Per slice: the group that ends the slice before, with its sums, and the row after it."""
     place = F.struct(group.alias("group"), "position")
     ends = sliced.groupBy("_slice").agg(
         F.min_by(F.struct(group.alias("group"), peeked.alias("peeked")), place).alias("head"),

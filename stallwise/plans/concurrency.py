@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 def run_side_by_side(
     spark: SparkSession, run: Callable[[Task], Result], tasks: Iterable[Task], at_once: int = 6
 ) -> list[Result]:
-    """The results of `run` for all tasks, in order. The jobs keep the caller's job group and tags."""
+    """The results of `run` for all tasks, in order. Jobs keep the caller's job group and tags."""
     with ThreadPoolExecutor(at_once) as pool:
         # Wrapping for each task gives each its own copy of the caller's thread-local properties.
         started = [pool.submit(inheritable_thread_target(spark)(run), task) for task in tasks]

@@ -54,7 +54,7 @@ class TableLoader:
         self.log = BatchTable(spark, f"{warehouse_dir}/load_log/{self.spec.name}", _LOG)
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Create the table if it is absent: empty, or holding `rows`, whose keys have to be unique."""
+        """Create the table if it is absent: empty, or holding `rows`, whose keys must be unique."""
         first = self.table.read([]) if rows is None else rows
         self.table.write(first.withColumn("source_line_id", F.lit(None).cast(BIGINT)), batch_no=0)
 

@@ -17,7 +17,7 @@ VERSION = ("changed_at", "update_id")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order's newest update, with the columns given. On a stream, this is the state to keep."""
+    """Each order's newest update, with the columns given. On a stream, this is the state kept."""
     content = [name for name in updates.columns if name not in ("order_id", *VERSION)]
     newest = F.max(F.struct(*VERSION, *content)).alias("newest")
     return updates.groupBy("order_id").agg(newest).select("order_id", "newest.*")
@@ -48,12 +48,13 @@ class OrderBook:
 
     def merge(self, updates: DataFrame) -> None:
         """Take in the updates that are newer than what is stored, so a replay changes nothing."""
+        version = F.struct(*VERSION)
         stored = (
             self.table.read()
             .where(F.col("update_id").isNotNull())
-            .select(F.col("order_id").alias("stored_id"), F.struct(*VERSION).alias("stored_version"))
+            .select(F.col("order_id").alias("stored_id"), version.alias("stored_version"))
         )
-        outdated = [F.col("order_id") == F.col("stored_id"), F.struct(*VERSION) <= F.col("stored_version")]
+        outdated = [F.col("order_id") == F.col("stored_id"), version <= F.col("stored_version")]
         news = latest_updates(updates).join(stored, outdated, "anti")
         self.table.upsert(news.select(ORDER_UPDATES.columns))
 
@@ -65,8 +66,9 @@ class OrderBook:
 def status_history(updates: DataFrame) -> DataFrame:
     """The periods that each order spent in one status, without gaps; the last is open-ended.
 
-    A period starts at an order's first update and after each update that a different status follows.
-    A marker after the last update closes the list, so that every period ends where the next starts.
+    A period starts at an order's first update and after each update that a different status
+    follows. A marker after the last update closes the list, so that every period ends where the
+    next starts.
     """
     change = ["changed_at", "order_status"]
     once = updates.select("order_id", "update_id", *change).distinct()
@@ -75,11 +77,13 @@ def status_history(updates: DataFrame) -> DataFrame:
     position, last = F.col("position"), F.col("following").isNull()
     changes = ~F.col("following.order_status").eqNullSafe(F.col("order_status"))
     here = F.struct(position.alias("first_update"), *change)
-    after = F.struct((position + 1).alias("first_update"), *(f"following.{name}" for name in change))
+    after = F.struct((position + 1).alias("first_update"), "following.*")
     marks = F.array(F.when(position == 1, here), F.when(last | changes, after))
     starts = steps.select("order_id", F.inline(marks)).where(F.col("first_update").isNotNull())
 
-    periods = in_order(starts, ["first_update"], ["order_id"], following=["first_update", "changed_at"])
+    periods = in_order(
+        starts, ["first_update"], by=["order_id"], following=["first_update", "changed_at"]
+    )
     return periods.where(~last).select(
         "order_id",
         position.cast("int").alias("period_no"),

@@ -89,7 +89,8 @@ class OrderFactTable:
         for folder in matching_paths(self.spark, self._replacement("*").path):
             name = folder.rpartition("/")[2]
             if self._replacement(name).batches():
-                replaced = F.col("purchase_month").eqNullSafe(None if name == self._UNDATED else name)
+                month = None if name == self._UNDATED else name
+                replaced = F.col("purchase_month").eqNullSafe(month)
                 rows = rows.where(~replaced).unionByName(self._replacement(name).latest())
         return rows
 

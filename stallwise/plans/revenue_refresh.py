@@ -17,8 +17,9 @@ class RevenueLedger:
     """Delivered orders and revenue per purchase month, corrected as orders change.
 
     A changed order is booked out of the month it was in and into the month it is in now, so a batch
-    sums only the lines of its own orders and writes only their months. Batch n of the months follows
-    from batch n of the order book alone, which lets a restart catch up wherever the last run stopped.
+    sums only the lines of its own orders and writes only their months. Batch n of the months
+    follows from batch n of the order book alone, which lets a restart catch up wherever the last
+    run stopped.
     """
 
     def __init__(self, market: Marketplace, output_dir: str):

@@ -115,6 +115,16 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_lifetime_value(Marketplace.from_folder(spark, data_dir))
 
 
+def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers and payments, split into new and returning people."""
+    return customers.new_and_returning_revenue(Marketplace.from_folder(spark, data_dir))
+
+
+def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people come back after a punctual and after a late first delivery."""
+    return customers.repeat_rate_by_first_delivery(Marketplace.from_folder(spark, data_dir))
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's scores from 1 to 5 for recency, frequency and spend."""
     return customers.customer_rfm_scores(Marketplace.from_folder(spark, data_dir))
@@ -180,6 +190,11 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.fulfilment_stage_times(Marketplace.from_folder(spark, data_dir))
 
 
+def delivery_promise_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery time to promise in each state so that 95% of orders keep to it."""
+    return delivery.delivery_promise_by_state(Marketplace.from_folder(spark, data_dir))
+
+
 def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's daily backlog of undelivered orders."""
     return delivery.daily_open_orders(Marketplace.from_folder(spark, data_dir))
@@ -235,6 +250,11 @@ def free_shipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight.free_shipping_impact(Marketplace.from_folder(spark, data_dir))
 
 
+def free_shipping_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What free shipping would have cost at thresholds from 50 to 500."""
+    return freight.free_shipping_thresholds(Marketplace.from_folder(spark, data_dir))
+
+
 def basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines orders have."""
     return products.basket_size(Marketplace.from_folder(spark, data_dir))

@@ -97,7 +97,7 @@ def relationship_audit(market: Marketplace) -> DataFrame:
 
 
 def order_timeline_audit(market: Marketplace) -> DataFrame:
-    """One row for each problem of an order's times: missing, out of sequence or against its status."""
+    """One row per problem of an order's times: missing, out of sequence or against its status."""
     arrived = F.col(DELIVERED_AT).isNotNull()
     problems = {
         "approval_before_purchase": F.col(APPROVED_AT) < F.col(PURCHASED_AT),
@@ -110,7 +110,8 @@ def order_timeline_audit(market: Marketplace) -> DataFrame:
         "date_without_delivered": arrived & ~is_delivered().eqNullSafe(True),
     }
     found = F.array(*(F.when(test, name) for name, test in problems.items()))
-    return market.orders.select("order_id", F.explode(found).alias("problem")).dropna(subset="problem")
+    findings = market.orders.select("order_id", F.explode(found).alias("problem"))
+    return findings.where(F.col("problem").isNotNull())
 
 
 def payment_reconciliation(market: Marketplace) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.money import ratio, rounded_percent, total_or_zero
-from stallwise.functions.times import days_between, month_start, months_from
+from stallwise.functions.orders import is_late
+from stallwise.functions.times import days_between, month_label, month_start, months_from
 from stallwise.operators.percentiles import Position, values_at
 from stallwise.operators.ranking import in_order
 from stallwise.reports.base import (
@@ -102,8 +103,44 @@ def cohort_lifetime_value(market: Marketplace) -> DataFrame:
     )
 
 
+def new_and_returning_revenue(market: Marketplace) -> DataFrame:
+    """Each month's buyers and payments, split by whether it is the buyer's first month.
+
+    Shows whether growth comes from winning customers or from keeping them. Delivered orders count.
+    """
+    active = _active_months(_paid_orders(market), F.sum("total_payment").alias("paid"))
+    returning, paid = F.col("month_number") > 0, F.col("paid")
+    from_returning = total_or_zero(F.when(returning, paid))
+    return active.groupBy(month_label("month").alias("month")).agg(
+        F.count_if(~returning).alias("new_customers"),
+        F.count_if(returning).alias("returning_customers"),
+        total_or_zero(F.when(~returning, paid)).alias("new_revenue"),
+        from_returning.alias("returning_revenue"),
+        rounded_percent(from_returning, F.sum(paid)).alias("returning_pct"),
+    )
+
+
+def repeat_rate_by_first_delivery(market: Marketplace) -> DataFrame:
+    """Per first-purchase cohort, how many people came back after a punctual or a late first order.
+
+    Puts a price on lateness. Delivered orders count; `first_was_late` is null if a time is missing.
+    """
+    first_order = F.min(F.struct(PURCHASED_AT, "order_id", is_late().alias("first_was_late")))
+    people = (
+        person_orders(delivered_orders(market), market)
+        .groupBy(PERSON)
+        .agg(first_order.alias("first"), (F.count("*") > 1).alias("came_back"))
+        .select("first.*", "came_back")
+    )
+    return people.groupBy(month_start(PURCHASED_AT).alias("cohort_month"), "first_was_late").agg(
+        F.count("*").alias("total_customers"),
+        F.count_if("came_back").alias("repeat_customers"),
+        rounded_percent(F.count_if("came_back"), F.count("*")).alias("repeat_pct"),
+    )
+
+
 def recency_frequency_spend(market: Marketplace) -> DataFrame:
-    """Per person: delivered orders, the amount paid, and days from their last purchase to anyone's."""
+    """Per person: delivered orders, amount paid, and days from their last purchase to anyone's."""
     people = materialize(
         _paid_orders(market)
         .groupBy(PERSON)
@@ -120,8 +157,8 @@ def recency_frequency_spend(market: Marketplace) -> DataFrame:
 def customer_rfm_scores(market: Marketplace) -> DataFrame:
     """Score everyone from 1 to 5 on recency, frequency and spend; equal values get equal scores.
 
-    A score rises by one for each fifth of all people that is strictly worse. So it is enough to find
-    the four values at which the fifths end, and nobody has to be ranked.
+    A score rises by one for each fifth of all people that is strictly worse. So it is enough to
+    find the four values at which the fifths end, and nobody has to be ranked.
     """
     people = recency_frequency_spend(market)
     merits = {

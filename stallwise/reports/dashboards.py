@@ -90,7 +90,7 @@ def revenue_by_month_and_state(market: Marketplace) -> DataFrame:
 
 
 def customer_totals(market: Marketplace) -> DataFrame:
-    """Orders, spend and last purchase per person and state, over delivered orders with a payment."""
+    """Orders, spend and last purchase per person and state, over delivered orders with payments."""
     per_customer_id = (
         delivered_orders(market)
         .join(payment_totals(market.payments), "order_id")

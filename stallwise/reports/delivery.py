@@ -11,7 +11,13 @@ from stallwise.functions.times import as_days, rounded_days, seconds_between
 from stallwise.operators.percentiles import interpolated, values_at
 from stallwise.reports.base import STATE, dated, delivered_orders, with_customer
 from stallwise.sources.marketplace import Marketplace
-from stallwise.sources.schemas import APPROVED_AT, DELIVERED_AT, PURCHASED_AT, SHIPPED_AT
+from stallwise.sources.schemas import (
+    APPROVED_AT,
+    DELIVERED_AT,
+    PROMISED_AT,
+    PURCHASED_AT,
+    SHIPPED_AT,
+)
 
 # The stages of fulfilment, with the times at which each starts and ends.
 STAGES = {
@@ -121,6 +127,35 @@ def fulfilment_stage_times(market: Marketplace) -> DataFrame:
     )
 
 
+def delivery_promise_by_state(market: Marketplace, on_time_pct: int = 95) -> DataFrame:
+    """Per state, the fewest whole days to promise so that `on_time_pct` of deliveries keep to it.
+
+    Beside it stand the mean promise that was really made, and the share of deliveries that kept it.
+    """
+    promise = seconds_between(PURCHASED_AT, PROMISED_AT)
+    by_days = (
+        with_customer(dated(deliveries(market)).where(promise.isNotNull()), market, "left")
+        .groupBy(STATE, F.ceil(as_days(F.col("wait"))).alias("days"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(~is_late()).alias("kept"),
+            F.sum(promise).alias("promised"),
+        )
+    )
+    state, orders = Window.partitionBy(STATE), F.sum("orders")
+    enough = orders.over(state.orderBy("days")) * 100 >= orders.over(state) * on_time_pct
+    return (
+        by_days.withColumn("safe_days", F.when(enough, F.col("days")))
+        .groupBy(STATE)
+        .agg(
+            orders.alias("total_deliveries"),
+            rounded_days(F.sum("promised"), orders).alias("avg_promised_days"),
+            rounded_percent(F.sum("kept"), orders).alias("on_time_pct"),
+            F.min("safe_days").alias("days_to_promise"),
+        )
+    )
+
+
 def daily_open_orders(market: Marketplace) -> DataFrame:
     """Each state's backlog of undelivered orders at the end of every day on which it moves.
 

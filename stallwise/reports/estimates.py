@@ -50,7 +50,8 @@ def combine_sketches(sketches: DataFrame, periods: Column) -> DataFrame:
     `periods` is the array of period names that a row's `month` belongs to, such as its year.
     """
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in SKETCHED_IDS
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
+        for name in SKETCHED_IDS
     )
     return (
         sketches.withColumn("period", F.explode(periods))

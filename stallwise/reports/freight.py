@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def freight_ratio(market: Marketplace, min_lines: int = 5, top: int = 20) -> Dat
 
 
 def freight_quartiles(market: Marketplace, min_lines: int = 5, top: int = 20) -> DataFrame:
-    """All products of `freight_ratio` in quartiles, 1 being cheapest to ship, with the top marked."""
+    """All products of `freight_ratio` in quartiles, 1 being cheapest to ship, the top marked."""
     cheapest_first = [F.asc_nulls_last("ratio"), "product_id"]
     products = in_order(_freight_by_product(market, min_lines), cheapest_first)
     quartile = tile(F.col("position"), F.col("products"), 4)
@@ -60,7 +62,8 @@ def freight_quartiles(market: Marketplace, min_lines: int = 5, top: int = 20) ->
     return (
         mark_top(products, "product_id", [F.desc("freight_to_price_pct")], top, flag)
         .withColumn("products", products.agg(F.count("*")).scalar())
-        .select(*products.drop("ratio", "position").columns, quartile.alias("freight_quartile"), flag)
+        .select(*products.columns, quartile.alias("freight_quartile"), flag)
+        .drop("ratio", "position")
     )
 
 
@@ -79,3 +82,27 @@ def free_shipping_impact(market: Marketplace, threshold: int = 150) -> DataFrame
             percent(waived, F.sum("price_sum")).alias("waived_pct_of_revenue"),
         )
     )
+
+
+def free_shipping_thresholds(
+    market: Marketplace, thresholds: Sequence[int] = (50, 100, 150, 200, 300, 500)
+) -> DataFrame:
+    """The cost of free shipping at each of several thresholds, to choose one.
+
+    `nearly_eligible_orders` fall short by a fifth at most, and might be topped up to qualify.
+    """
+    goods, threshold = F.col("price_sum"), F.col("threshold")
+    waived = total_or_zero(F.when(goods > threshold, F.col("freight_sum")))
+    nearly = (goods <= threshold) & (goods * 5 >= threshold * 4)
+    return (
+        delivered_sales(market)
+        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .groupBy(threshold)
+        .agg(
+            F.count_if(goods > threshold).alias("eligible_orders"),
+            F.count_if(nearly).alias("nearly_eligible_orders"),
+            waived.alias("waived_freight"),
+            rounded_percent(waived, F.sum(goods)).alias("waived_pct_of_revenue"),
+        )
+        .orderBy(threshold)
+    )

@@ -85,8 +85,9 @@ def card_installments(market: Marketplace) -> DataFrame:
 def installment_schedule(market: Marketplace) -> DataFrame:
     """The credit card installments of delivered orders that fall due in each month.
 
-    Installments are equal whole cents, due monthly from the month after the purchase; the first also
-    takes the odd cents. Payments with the same month and length are summed before they are spread.
+    Installments are equal whole cents, due monthly from the month after the purchase; the first
+    also takes the odd cents. Payments with the same month and length are summed before they are
+    spread.
     """
     amount, stated = F.col("payment_value"), F.col("payment_installments")
     length = F.when(stated.between(1, MAX_INSTALLMENTS), stated).otherwise(1)

@@ -55,7 +55,7 @@ def basket_size(market: Marketplace) -> DataFrame:
 
 
 def _baskets(market: Marketplace) -> DataFrame:
-    lines = market.items.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+    lines = market.items.select("order_id", "product_id").toDF("basket", "item")
     return materialize(lines.dropna().distinct())
 
 
@@ -91,7 +91,7 @@ def frequent_bundles(
     min_orders: int = 3,
     min_support: Decimal = Decimal("0.00001"),
 ) -> DataFrame:
-    """Sets of 2 to `max_size` products that are in `min_orders` baskets and `min_support` of all."""
+    """Sets of 2 to `max_size` products found in `min_orders` baskets and `min_support` of all."""
     baskets = _baskets(market)
     all_baskets = baskets.select("basket").distinct().count()
     needed = max(min_orders, math.ceil(min_support * all_baskets))
@@ -104,7 +104,7 @@ def frequent_bundles(
 
 
 def product_families(market: Marketplace) -> DataFrame:
-    """Each product's family, all that it reaches through links, named after its lowest product id."""
+    """Each product's family, all that it reaches through links, named after its lowest id."""
     baskets = _baskets(market)
     families = connected_components(materialize(recurring_pairs(baskets)))
     products = baskets.select(F.col("item").alias("node")).distinct()

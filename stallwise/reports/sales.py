@@ -42,10 +42,11 @@ def overview_kpis(market: Marketplace) -> DataFrame:
 
 def status_shares(orders: DataFrame) -> DataFrame:
     """Number and share of the given orders in each status, most common first."""
+    share = rounded_percent(F.col("order_count"), grand_total("order_count"))
     return (
         orders.groupBy("order_status")
         .agg(F.count("*").alias("order_count"))
-        .withColumn("pct_of_total", rounded_percent(F.col("order_count"), grand_total("order_count")))
+        .withColumn("pct_of_total", share)
         .orderBy(F.desc("order_count"), "order_status")
     )
 
@@ -110,7 +111,8 @@ def running_revenue(market: Marketplace) -> DataFrame:
 def revenue_moving_average(market: Marketplace, months: int = 3) -> DataFrame:
     """Monthly revenue smoothed over the last `months` months that had sales."""
     recent = Window.orderBy("month").rowsBetween(1 - months, Window.currentRow)
-    mean = rounded_ratio(F.sum("monthly_revenue").over(recent), F.count("monthly_revenue").over(recent))
+    revenue = F.col("monthly_revenue")
+    mean = rounded_ratio(F.sum(revenue).over(recent), F.count(revenue).over(recent))
     return (
         monthly_totals(market)
         .select("month", "monthly_revenue", mean.cast(MONEY_TOTAL).alias(f"moving_avg_{months}m"))
@@ -123,7 +125,8 @@ def revenue_mom_growth(market: Marketplace) -> DataFrame:
     revenue, previous = F.col("monthly_revenue"), F.col("prev_revenue")
     return (
         monthly_totals(market)
-        .select("month", revenue, F.lag(revenue).over(Window.orderBy("month")).alias("prev_revenue"))
+        .select("month", revenue)
+        .withColumn("prev_revenue", F.lag(revenue).over(Window.orderBy("month")))
         .withColumn("mom_growth_pct", rounded_percent(revenue - previous, previous))
         .orderBy("month")
     )

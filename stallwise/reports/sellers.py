@@ -79,7 +79,7 @@ def _revenue_by_state(market: Marketplace, states: Sequence[str] | None = None)
 
 
 def _head_of_ranking(revenue: DataFrame, rows: int) -> DataFrame:
-    """The first `rows` by state and rank. They include all who beat them, so only they are ranked."""
+    """The first `rows` by state and rank. As they include all who beat them, no others matter."""
     head = revenue.orderBy(STATE, F.desc("revenue"), "seller_id").limit(rows)
     rank = F.rank().over(Window.partitionBy(STATE).orderBy(F.desc("revenue")))
     return head.withColumn("state_rank", rank.cast("bigint"))
@@ -131,7 +131,7 @@ def top_sellers_per_state(market: Marketplace, top: int = 10) -> DataFrame:
 
 
 def seller_monthly_growth(market: Marketplace) -> DataFrame:
-    """Every seller's delivered revenue per month, with growth, running total and rank in the month."""
+    """Every seller's delivered revenue per month, with growth, running total and monthly rank."""
     monthly = materialize(
         _named(dated(delivered_lines(market)))
         .groupBy("seller_id", month_start(PURCHASED_AT).alias("first_day"))
@@ -160,7 +160,7 @@ def seller_monthly_growth(market: Marketplace) -> DataFrame:
 
 
 def seller_scorecard(market: Marketplace) -> DataFrame:
-    """Each seller's service record over orders of any status; an order counts for all its sellers."""
+    """Each seller's service record over orders of any status; an order counts for each seller."""
     orders = line_totals(_named(market.items), "seller_id").join(market.orders, "order_id")
     record = {
         "total_orders": F.count("*"),

@@ -34,7 +34,7 @@ def read_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files under `<input_dir>/<dataset>/` as extract lines, loaded in the order of their names.
+    """The files under `<input_dir>/<dataset>/` as extract lines, in the order of their names.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of
     the blocks then tell where each block starts.

@@ -106,7 +106,7 @@ class UpsertTable:
         return batch_no
 
     def add(self, increments: DataFrame, batch_no: int, maxima: Sequence[str] = ()) -> None:
-        """Add one row per key to the stored one: sum the columns, but keep the greater of `maxima`."""
+        """Add one row per key to the stored one: sum the columns, but take the max of `maxima`."""
         if not self.exists():
             self.upsert(increments, batch_no)
             return

@@ -12,6 +12,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_stream(
@@ -89,7 +91,7 @@ class LiveTable(ABC):
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
-        with _state_settings(self.spark):
+        with _STARTING, _state_settings(self.spark):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

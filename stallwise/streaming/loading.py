@@ -16,7 +16,7 @@ _RECORDS = StructType([*schema_of(line_id=BIGINT), *ITEMS.schema])
 
 
 class LiveOrderItems(LiveTable):
-    """Typed order lines from a stream of extract lines; `rejects` has the rest with their reasons."""
+    """Typed order lines from a stream of extract lines; `rejects` has the rest, with reasons."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)

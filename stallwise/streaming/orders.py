@@ -17,7 +17,7 @@ from stallwise.streaming.base import LiveTable
 
 
 def _store_state_changes(table: UpsertTable, rows: DataFrame, batch_no: int) -> None:
-    """Upsert the output of a stateful plan. Only computing it advances the state, on a repeat too."""
+    """Upsert a stateful plan's output, which must be computed on a repeat too to advance state."""
     if batch_no in table.changes.batches():
         rows.write.format("noop").mode("append").save()
     table.upsert(rows, batch_no)
@@ -45,8 +45,8 @@ class LiveOrderStatus(LiveTable):
 class LiveLateAlerts(LiveTable):
     """Orders that were 'delivered_late' or are 'overdue', from a stream of order updates.
 
-    The clock is the latest change in the feed. A batch reviews the orders that it changes, which may
-    withdraw their alert, and those still under way whose promised time the clock has passed.
+    The clock is the latest change in the feed. A batch reviews the orders that it changes, which
+    may withdraw their alert, and those still under way whose promised time the clock has passed.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -60,7 +60,8 @@ class LiveLateAlerts(LiveTable):
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         under_way, due_at = F.col(DELIVERED_AT).isNull(), F.col("due_at")
         with staged(rows) as rows:
-            stored = self.table.read().select(rows.columns) if self.table.exists() else rows.limit(0)
+            stored = self.table.read() if self.table.exists() else rows.limit(0)
+            stored = stored.select(rows.columns)
             clock = stored.unionByName(rows).agg(F.max("changed_at").cast("string")).first()[0]
             now = F.lit(clock).cast("timestamp_ntz")
             waiting = stored.where(under_way & (due_at < now)).join(rows, "order_id", "anti")
@@ -81,8 +82,9 @@ class LiveLateAlerts(LiveTable):
 class LivePaymentMatching(LiveTable):
     """Each order id as 'matched', 'unpaid' or 'unknown_order', from streams of orders and payments.
 
-    Both streams feed one running total per order id. Unlike a join of two streams, that needs no time
-    limit to show an unmatched side, and keeps one row of state however many payments an order has.
+    Both streams feed one running total per order id. Unlike a join of two streams, that needs no
+    time limit to show an unmatched side, and keeps one row of state however many payments an order
+    has.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -91,10 +93,9 @@ class LivePaymentMatching(LiveTable):
 
     def prepare(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         is_order = F.col("is_order")
-        events = orders.select("order_id", "order_status", F.lit(True).alias("is_order")).unionByName(
-            payments.select("order_id", "payment_value", F.lit(False).alias("is_order")),
-            allowMissingColumns=True,
-        )
+        placed = orders.select("order_id", "order_status", F.lit(True).alias("is_order"))
+        paid = payments.select("order_id", "payment_value", F.lit(False).alias("is_order"))
+        events = placed.unionByName(paid, allowMissingColumns=True)
         state = (
             F.when(F.count_if(is_order) == 0, "unknown_order")
             .when(F.count_if(~is_order) == 0, "unpaid")

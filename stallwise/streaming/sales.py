@@ -80,7 +80,7 @@ class LiveHourlyOrders(LiveTable):
 
 
 class LiveCustomerSegments(LiveTable):
-    """`dashboards.customer_segments`, from a stream of orders. A batch writes only its own buyers."""
+    """`dashboards.customer_segments` from a stream of orders; a batch writes only its buyers."""
 
     def __init__(self, spark: SparkSession, output_dir: str, fixed: Marketplace):
         super().__init__(spark, output_dir)

@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 from stallwise import build_session
 from stallwise.sources.tables import BatchTable
 from tests.messy import write_messy_tables
-from tests.support import SPECS, add_rows, settings
+from tests.support import LIKE_LARGE_DATA, SPECS, add_rows, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run many short queries, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -55,12 +57,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def like_large_data(spark: SparkSession) -> Iterator[None]:
-    """Have tiny tables shuffled and split as large ones would be."""
-    changes = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, changes):
+    with settings(spark, LIKE_LARGE_DATA):
         yield
 
 

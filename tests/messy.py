@@ -14,7 +14,7 @@ from tests.support import add_rows
 
 ORDERS = 240
 STATES = ["SP", "SP", "RJ", "MG", "sp", "RJ ", "", "BA", "AC", "PR", "RS", "GO", "DF", "Ça"]
-CITIES = ["São Paulo", "SAO  PAULO ", "são\tpaulo", "", " ", 'vila, "nova"', *"abcdefghijkl"]
+CITIES = ["São Paulo", "SAO  PAULO ", "sa\u0303o\tpaulo", "", " ", 'vila, "nova"', *"abcdefghijkl"]
 STATUSES = [*["delivered"] * 9, "Delivered", "delivered ", "shipped", "canceled", "unavailable"]
 METHODS = ["credit_card", "credit_card", "CREDIT_CARD", "voucher", "bank_slip"]
 AMOUNTS = ["0", "0.01", "0.02", "-7.77", "10", "10", "33.33", "50", "100", "150", "200", "10000"]
@@ -31,7 +31,8 @@ def write_messy_tables(folder: Path, seed: int = 7, files: int = 2) -> str:
         return tuple(None if rng.random() < 0.07 else value for value in values)
 
     def moment() -> datetime:
-        return datetime(2023, 10, 1) + timedelta(days=rng.randrange(0, 480, 7), hours=rng.randrange(30))
+        offset = timedelta(days=rng.randrange(0, 480, 7), hours=rng.randrange(30))
+        return datetime(2023, 10, 1) + offset
 
     def customer(customer_id: str) -> tuple:
         place = rng.choice(CITIES), rng.choice(STATES)
@@ -62,10 +63,11 @@ def write_messy_tables(folder: Path, seed: int = 7, files: int = 2) -> str:
         )
         # Deliberately corrupt some lines.
         cut = rng.randrange(len(line))
-        flawed = [line[:cut], line[:cut] + rng.choice('",9 ') + line[cut:], line.replace(",", ";"), ""]
+        stray = line[:cut] + rng.choice('",9 ') + line[cut:]
+        flawed = [line[:cut], stray, line.replace(",", ";"), ""]
         return rng.choice(flawed) if rng.random() < 0.3 else line
 
-    makers = {"customers": customer, "orders": order, "order_items": item, "order_payments": payment}
+    makers = dict(customers=customer, orders=order, order_items=item, order_payments=payment)
     lines = [("orders", "only_header.csv", 1, "order_id"), ("reviews", "0.csv", 2, "a,b,c,d,e")]
     for dataset, make in makers.items():
         for number in range(120):

@@ -20,6 +20,12 @@ from stallwise.sources.schemas import CORE_TABLES, EXTRACT_LINES, MONEY, ORDER_U
 
 SPECS = {spec.name: spec for spec in (*CORE_TABLES, ORDER_UPDATES, EXTRACT_LINES)}
 
+# With these settings, tiny tables are shuffled and split as large ones would be.
+LIKE_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
@@ -90,6 +96,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    assert_same_rows(result.collect(), expected)
+
+
+def assert_same_rows(rows: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows are equal in any order; floats may differ in their last bits."""
 
     def same(one: object, other: object) -> bool:
@@ -97,7 +107,7 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
             return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-12)
         return one == other
 
-    got, wanted = rows_of(result), _sorted(expected)
+    got, wanted = _sorted(rows), _sorted(expected)
     for got_row, wanted_row in zip(got, wanted):
         assert len(got_row) == len(wanted_row)
         assert all(map(same, got_row, wanted_row)), f"{got_row} is not {wanted_row}"

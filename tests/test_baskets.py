@@ -42,7 +42,7 @@ def solve_pagerank(weights):
         links[index[left], index[right]] = links[index[right], index[left]] = weight
     system = np.eye(len(index)) - 0.85 * links / links.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(index), 0.15)) / len(index)
-    return {node: ((links[at] > 0).sum(), links[at].sum(), scores[at]) for node, at in index.items()}
+    return dict(zip(index, zip((links > 0).sum(axis=0), links.sum(axis=0), scores)))
 
 
 def assert_pagerank(result, weights):

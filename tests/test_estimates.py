@@ -45,7 +45,8 @@ def assert_distinct_counts(result, data_dir, periods_of):
         for period in periods_of(month):
             lines[period].append(ids)
     expected = {
-        period: [len(rows), *(about(set(ids)) for ids in zip(*rows))] for period, rows in lines.items()
+        period: [len(rows), *(about(set(ids)) for ids in zip(*rows))]
+        for period, rows in lines.items()
     }
     assert {period: rest for period, *rest in result.collect()} == expected
 
@@ -78,7 +79,8 @@ def test_rolling_customers(spark, data_dir):
 def test_delivery_percentiles(spark, data_dir):
     waits = """
         SELECT customer_state, year(order_purchase_timestamp), list(wait ORDER BY wait)
-        FROM (SELECT *, epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS wait
+        FROM (SELECT *,
+                     epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS wait
               FROM market_orders LEFT JOIN customers USING (customer_id))
         WHERE order_status = 'delivered' AND wait IS NOT NULL
         GROUP BY ALL
@@ -122,11 +124,13 @@ def test_best_selling_products(spark, data_dir):
 
 def test_best_sellers_among_more_products_than_the_sketch_tracks(spark):
     def product(number):
-        return number % 1000 if number % 1000 < 20 else -(number % 500) if number % 500 > 480 else number
+        if number % 1000 < 20:
+            return number % 1000
+        return -(number % 500) if number % 500 > 480 else number
 
     number = F.col("id")
     same_rule = F.when(number % 1000 < 20, number % 1000).when(number % 500 > 480, -(number % 500))
-    ids = spark.range(400_000).select(same_rule.otherwise(number).cast("string").alias("product_id"))
+    ids = spark.range(400_000).select(same_rule.otherwise(number).cast("string")).toDF("product_id")
     market = Marketplace.from_frames(order_items=ids.to(ITEMS.schema))
     counts = Counter(str(product(number)) for number in range(400_000))
     assert_best_sellers(estimates.approx_best_selling_products(market), counts)

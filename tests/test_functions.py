@@ -93,10 +93,10 @@ def test_segments_at_their_thresholds(spark, tiers, cases):
 
 
 def test_plain_name_follows_unicode(spark):
-    names = ["São  PAULO\t", "são paulo", "İzmir", "한글", "ß x", "́ a", "ガ", ""]
+    names = ["São  PAULO\t", "sa\u0303o paulo", "İzmir", "한글", "ß\u00a0x", "\u0301 a", "ガ", ""]
 
     def plain(name):
-        unaccented = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", name.lower()))
+        unaccented = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name.lower()))
         return re.sub("[ \t\r\n]+", " ", unaccented).strip(" ")
 
     got = evaluate(spark, [(name,) for name in [*names, None]], "name string", plain_name("name"))

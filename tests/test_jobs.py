@@ -30,7 +30,9 @@ def test_the_feed_may_come_backwards_and_repeated(spark, messy_dir, tmp_path):
     "job, table",
     [(jobs.upsert_order_updates, "/orders/"), (jobs.refresh_monthly_revenue, "/monthly_revenue/")],
 )
-def test_a_merge_restarts_with_other_batches(spark, messy_dir, tmp_path, crash_before_writing, job, table):
+def test_a_merge_restarts_with_other_batches(
+    spark, messy_dir, tmp_path, crash_before_writing, job, table
+):
     crash_before_writing(table, 2)
     with pytest.raises(RuntimeError, match="simulated crash"):
         job(spark, messy_dir, str(tmp_path), batches=3)
@@ -41,7 +43,10 @@ def test_a_merge_restarts_with_other_batches(spark, messy_dir, tmp_path, crash_b
 def test_a_refresh_writes_only_the_months_that_an_order_leaves_and_enters(spark, tmp_path):
     data_dir = add_rows(
         tmp_path / "in",
-        market_orders=[("moved", "c", "delivered", "2024-01-05"), ("still", "c", "delivered", "2024-04-05")],
+        market_orders=[
+            ("moved", "c", "delivered", "2024-01-05"),
+            ("still", "c", "delivered", "2024-04-05"),
+        ],
         order_items=[("moved", 1, "p", "s", None, 10), ("still", 1, "p", "s", None, 7)],
         order_updates=[
             (1, "2024-06-01", "moved", "c", "delivered", "2024-02-05"),
@@ -55,7 +60,8 @@ def test_a_refresh_writes_only_the_months_that_an_order_leaves_and_enters(spark,
     for updates, months in touched:
         ledger.apply(updates)
         assert sorted(row.month for row in ledger.months.changes.latest().collect()) == months
-    assert_rows(ledger.read(), [("2024-01", 0, 0, -10), ("2024-03", 1, 10, 10), ("2024-04", 1, 7, 0)])
+    months = [("2024-01", 0, 0, -10), ("2024-03", 1, 10, 10), ("2024-04", 1, 7, 0)]
+    assert_rows(ledger.read(), months)
 
 
 def test_a_month_of_facts_is_read_and_replaced_alone(spark, tmp_path):
@@ -68,7 +74,7 @@ def test_a_month_of_facts_is_read_and_replaced_alone(spark, tmp_path):
 
     days = {"jan": "2024-01-05", "feb": "2024-02-05", "mar": "2024-03-05", "undated": None}
     old = market("old", *((order, "c", "old", day) for order, day in days.items()))
-    new = market("new", *((order, "c", "new", day) for order, day in days.items() if order != "feb"))
+    new = market("new", *((order, "c", "new", days[order]) for order in days if order != "feb"))
     table = OrderFactTable(spark, str(tmp_path))
     table.rebuild(old)
     march = table.read().where(F.col("purchase_month") == "2024-03")
@@ -89,14 +95,16 @@ def test_a_stopped_report_run_is_simply_repeated(spark, messy_dir, tmp_path, cra
         jobs.run_all_reports(spark, messy_dir, str(tmp_path))
     counts = jobs.run_all_reports(spark, messy_dir, str(tmp_path))
 
-    reports, views = [one.__name__ for one in STANDARD_REPORTS], ["monthly_kpi", "customer_segments"]
+    reports = [report.__name__ for report in STANDARD_REPORTS]
+    views = ["monthly_kpi", "customer_segments"]
     assert len(set(reports)) == 21
     for name in reports:
-        assert_matches_sql(read_report(spark, str(tmp_path), name), messy_dir, read_sql("reports", name))
+        published = read_report(spark, str(tmp_path), name)
+        assert_matches_sql(published, messy_dir, read_sql("reports", name))
     for name in views:
-        assert_matches_sql(spark.sql(f"SELECT * FROM vw_{name}"), messy_dir, read_sql("reports", name))
-    expected = {name: len(sql_rows(messy_dir, read_sql("reports", name))) for name in reports + views}
-    assert_rows(counts, [(name + "_view" * (name in views), rows) for name, rows in expected.items()])
+        assert_matches_sql(spark.table(f"vw_{name}"), messy_dir, read_sql("reports", name))
+    sizes = [len(sql_rows(messy_dir, read_sql("reports", name))) for name in reports + views]
+    assert_rows(counts, zip(reports + [f"{name}_view" for name in views], sizes))
 
 
 def test_empty_reports_are_listed_too(spark, empty_dir):

@@ -15,7 +15,11 @@ from tests.support import add_rows, assert_matches_sql, assert_rows, settings, s
 # Customer extracts made up for the tests, some lines broken on purpose.
 MONDAY = ["header", 'a,p,01000,"x, ""y""",SP', 'b,,"",, RJ', "a,q,1,z,MG", ",p,1,z,MG", "", 'c,"p']
 TUESDAY = ["header", "b,late,1,z,MG", "c,p,1,z,MG", "d,p"]
-LOADED = [("a", "p", "01000", 'x, "y"', "SP"), ("b", None, "", None, " RJ"), ("c", "p", "1", "z", "MG")]
+LOADED = [
+    ("a", "p", "01000", 'x, "y"', "SP"),
+    ("b", None, "", None, " RJ"),
+    ("c", "p", "1", "z", "MG"),
+]
 REJECTED = [
     ("monday", 4, "bad_key", "customer_id is taken"),
     ("monday", 5, "bad_key", "customer_id is missing"),
@@ -27,7 +31,9 @@ REJECTED = [
 
 
 def deliver(folder, file_name, texts, first_id, first_no=1, dataset="customers"):
-    lines = [(first_id + at, dataset, file_name, first_no + at, text) for at, text in enumerate(texts)]
+    lines = [
+        (first_id + at, dataset, file_name, first_no + at, text) for at, text in enumerate(texts)
+    ]
     return add_rows(folder / "in", extract_lines=lines)
 
 
@@ -53,7 +59,9 @@ def test_later_runs_load_only_new_lines(spark, tmp_path):
 
 
 @pytest.mark.parametrize("step", ["/load_log/", "/rejects/", "/tables/"])
-def test_a_restart_finishes_a_load_though_new_files_came(spark, tmp_path, crash_before_writing, step):
+def test_a_restart_finishes_a_load_though_new_files_came(
+    spark, tmp_path, crash_before_writing, step
+):
     output_dir = str(tmp_path / "out")
     crash_before_writing(step, 1)
     with pytest.raises(RuntimeError, match="simulated crash"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -87,14 +88,16 @@ def test_late_risk_ranks_and_is_calibrated(trained, sample_dir):
 def test_late_risk_sees_nothing_after_purchase(trained, market, new_run):
     delayed = delay_held_out(market, APPROVED_AT, SHIPPED_AT, DELIVERED_AT)
     again = delivery.late_delivery_risk(delayed, new_run, CUTOFF)
-    assert rows_of(again.drop("is_late")) == rows_of(trained("late_delivery_risk")[0].drop("is_late"))
+    result, _ = trained("late_delivery_risk")
+    assert rows_of(again.drop("is_late")) == rows_of(result.drop("is_late"))
 
 
 def test_delivery_days_beat_the_median(trained, sample_dir):
     result, run = trained("delivery_days_estimate")
     expected = sql_rows(sample_dir, f"SELECT order_id, days FROM ({DELIVERIES}) WHERE held_out")
     assert_rows(result.select("order_id", "actual_days"), expected)
-    [(median,)] = sql_rows(sample_dir, f"SELECT median(days) FROM ({DELIVERIES}) WHERE NOT held_out")
+    past_median = f"SELECT median(days) FROM ({DELIVERIES}) WHERE NOT held_out"
+    [(median,)] = sql_rows(sample_dir, past_median)
     _, actual, predicted = map(np.array, zip(*result.collect()))
     assert np.abs(actual - predicted).mean() <= 0.9 * np.abs(actual - median).mean()
     assert run.quality().first().mean_error_days == pytest.approx(np.abs(actual - predicted).mean())
@@ -133,7 +136,7 @@ def test_repeat_propensity_does_not_see_later_orders(trained, market, new_run):
     [
         ("late_delivery_risk", delivery.score_late_risk),
         ("delivery_days_estimate", delivery.score_delivery_days),
-        ("repeat_purchase_propensity", lambda *given: loyalty.score_repeat_purchase(*given, CUTOFF)),
+        ("repeat_purchase_propensity", partial(loyalty.score_repeat_purchase, today=CUTOFF)),
         ("customer_clusters", clusters.score_clusters),
     ],
 )
@@ -143,7 +146,7 @@ def test_a_saved_model_scores_as_it_did_after_training(trained, market, name, sc
     assert set(rows_of(result.select(scored.columns))) <= set(rows_of(scored))
 
 
-def test_value_forecast_foresees_a_year_that_it_has_not_seen(spark, samples, new_run):
+def test_value_forecast_foresees_months_that_it_has_not_seen(spark, samples, new_run):
     # Half a year is forecast, as the sample is too short to both learn from and hold back a year.
     data_dir, start = f"{samples}/sf0.1", date(2024, 8, 1)
     market = Marketplace.from_folder(spark, data_dir)
@@ -152,7 +155,8 @@ def test_value_forecast_foresees_a_year_that_it_has_not_seen(spark, samples, new
     later = f"""
         SELECT customer_unique_id, coalesce(sum(payment_value), 0)::DOUBLE
         FROM order_payments JOIN market_orders USING (order_id) JOIN customers USING (customer_id)
-        WHERE order_status = 'delivered' AND order_purchase_timestamp BETWEEN '{start}' AND '2025-02-01'
+        WHERE order_status = 'delivered'
+          AND order_purchase_timestamp BETWEEN '{start}' AND '2025-02-01'
         GROUP BY ALL
     """
     spent = dict(sql_rows(data_dir, later))
@@ -218,7 +222,7 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir, sample_dir
     if data_dir == sample_dir:
         tested = [person for person in owned if later[person] - owned[person]]
         hits = sum(not later[person].isdisjoint(offers[person]) for person in tested)
-        baseline = sum(not later[person].isdisjoint(first_five(person, popular)) for person in tested)
+        baseline = sum(not later[who].isdisjoint(first_five(who, popular)) for who in tested)
         assert hits >= 2 * baseline
         run = TrainingRun.latest(spark, f"{tmp_path}/models/product_recommendations")
         rates = (len(tested), hits / len(tested), baseline / len(tested))
@@ -258,7 +262,8 @@ def thin_dir(request, tmp_path):
     day = "2024-12-01" if request.param == "no past" else "2020-01-01"
     orders = [(order, "c", "delivered", day, None, None, day, day) for order in "ab"]
     customers = [("c", "person", None, None, "SP")]
-    return add_rows(tmp_path, market_orders=orders, customers=customers, order_items=[], order_payments=[])
+    add_rows(tmp_path, order_items=[], order_payments=[])
+    return add_rows(tmp_path, market_orders=orders, customers=customers)
 
 
 @pytest.mark.parametrize(
@@ -277,5 +282,5 @@ def test_predictions_stay_in_range_on_thin_data(spark, thin_dir, name, highest):
 
 
 def test_value_forecast_is_null_only_without_a_year_of_history(spark, thin_dir, messy_dir):
-    spends = [row.forecast_spend for row in predictions.customer_value_forecast(spark, thin_dir).collect()]
-    assert all(0 <= spend < math.inf if thin_dir == messy_dir else spend is None for spend in spends)
+    for *_, spend in predictions.customer_value_forecast(spark, thin_dir).collect():
+        assert 0 <= spend < math.inf if thin_dir == messy_dir else spend is None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 import stallwise
 from stallwise.cli import available_queries
 from stallwise.queries.plain_sql import read_sql
-from tests.support import assert_matches_sql
+from tests.support import LIKE_LARGE_DATA, assert_same_rows, run_sql, settings
 
 # The queries that return a statement's result under another name.
 PUBLISHED_AS = {
@@ -24,7 +25,27 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, messy_dir, empty_dir):
+    """Run all selected cases side by side, each in its own session, as they are mostly waiting."""
+    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+
+    def run(name, tables):
+        session = spark.newSession()
+        with settings(session, LIKE_LARGE_DATA if tables == "messy" else {}):
+            result = available_queries()[name](session, folders[tables])
+            return folders[tables], result.columns, result.collect()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", CASES)
-def test_query_equals_its_statement(spark, data_dir, name):
-    result = available_queries()[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, read_sql(*CASES[name]))
+def test_query_equals_its_statement(results, name, tables):
+    data_dir, columns, rows = results[name, tables].result()
+    expected_columns, expected_rows = run_sql(data_dir, read_sql(*CASES[name]))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

@@ -24,8 +24,8 @@ def lopsided_rows(count=600):
     rng = random.Random(3)
     amounts = [None, *[Decimal(5)] * 20, *(Decimal(cents) / 100 for cents in range(-70, 300, 7))]
     return [
-        (rng.choice(["hot", "hot", None, str(rng.randrange(60))]), id_, rng.choice(amounts), id_ % 7)
-        for id_ in range(count)
+        (rng.choice(["hot", "hot", None, str(rng.randrange(60))]), at, rng.choice(amounts), at % 7)
+        for at in range(count)
     ]
 
 

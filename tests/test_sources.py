@@ -28,7 +28,8 @@ def test_a_mismatch_names_every_wrong_column(spark, messy_dir):
 
 def test_catalog_tables_may_have_extra_columns(spark, messy_dir):
     market = Marketplace.from_folder(spark, messy_dir)
-    market.orders.select(F.lit(1).alias("extra"), "*").createOrReplaceGlobalTempView("market_orders")
+    wider = market.orders.select(F.lit(1).alias("extra"), "*")
+    wider.createOrReplaceGlobalTempView("market_orders")
     from_catalog = Marketplace.from_catalog(spark, "global_temp")
     assert from_catalog.orders.columns == market.orders.columns
     assert rows_of(sales.weekday_pattern(from_catalog)) == rows_of(sales.weekday_pattern(market))

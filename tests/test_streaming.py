@@ -37,7 +37,9 @@ def statement_of(name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_is_current_after_each_delivery_and_resumes(spark, tmp_path, crash_before_writing, name):
+def test_a_job_is_current_after_each_delivery_and_resumes(
+    spark, tmp_path, crash_before_writing, name
+):
     streamed, last_output = JOBS[name]
     source, arrived = Path(write_messy_tables(tmp_path / "all", seed=11, files=3)), tmp_path / "in"
 
