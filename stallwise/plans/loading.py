@@ -42,7 +42,8 @@ class TableLoader:
 
     A load writes the same batch number to all three: the log first, which fixes the lines that
     belong to the batch, and the table last, which completes it. The next load finishes a batch that
-    was cut short, and passes over all lines that the log knows.
+    was cut short, and passes over all lines that the log knows. A file may grow at its end between
+    loads, but the lines that it already had must not change.
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, dataset: str):

@@ -115,8 +115,10 @@ def installment_schedule(market: Marketplace) -> DataFrame:
 def _top_tenth(payments: DataFrame, p90: Position) -> DataFrame:
     """The order totals that reach `p90_value`, the total at position `p90`."""
     totals = materialize(payment_totals(payments).select("order_id", "total_payment"))
-    bar = values_at(totals, "total_payment", {"p90": p90}).first().p90
-    return totals.where(F.col("total_payment") >= bar).withColumn("p90_value", F.lit(bar))
+    found = values_at(totals, "total_payment", {"p90": p90})
+    bar = F.lit(found.first().p90).cast(found.schema["p90"].dataType)
+    # Left to itself, Spark would round the bar to the nearest cent for the comparison.
+    return totals.where(F.col("total_payment") >= F.ceil(bar, 2)).withColumn("p90_value", bar)
 
 
 def _first_payments(totals: DataFrame, market: Marketplace, bounded: bool = False) -> DataFrame:
@@ -151,7 +153,8 @@ def high_value_orders(market: Marketplace, top: int = 20) -> DataFrame:
     totals = _top_tenth(market.payments, discrete("0.9"))
     totals = totals.withColumn("p90_value", F.col("p90_value").cast(MONEY_TOTAL))
     shortlist = totals.orderBy(F.desc("total_payment"), "order_id").limit(_SHORTLIST_FACTOR * top)
-    rows = materialize(_first_payments(shortlist, market, bounded=True))
+    rows = _first_payments(shortlist, market, bounded=True)
+    rows = materialize(rows.orderBy(*_largest_first()).limit(top))
     if rows.count() < top:
         rows = _first_payments(totals, market)
     return rows.orderBy(*_largest_first()).limit(top)

@@ -146,8 +146,10 @@ def daily_revenue_surges(
     )
     span = Window.orderBy(F.unix_date("purchase_date")).rangeBetween(-baseline_days, -1)
     before = or_zero(F.sum("revenue").over(span))
+    times, per = factor.as_integer_ratio()
+    high_enough = F.col("revenue") * baseline_days * per >= before * times
     return days.select(
         "*",
         ratio(before, F.lit(baseline_days)).alias("baseline_revenue"),
-        ((before > 0) & (F.col("revenue") * baseline_days >= before * factor)).alias("is_surge"),
+        ((before > 0) & high_enough).alias("is_surge"),
     ).orderBy("purchase_date")

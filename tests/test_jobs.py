@@ -107,9 +107,10 @@ def test_a_stopped_report_run_is_simply_repeated(spark, messy_dir, tmp_path, cra
     assert_rows(counts, zip(reports + [f"{name}_view" for name in views], sizes))
 
 
-def test_empty_reports_are_listed_too(spark, empty_dir):
-    counts = dict(jobs.run_all_reports(spark, empty_dir).collect())
-    assert len(counts) == 23
+def test_empty_reports_are_listed_and_registered_too(spark, empty_dir):
+    spark.sql("CREATE DATABASE dashboards")
+    counts = dict(jobs.run_all_reports(spark, empty_dir, database="dashboards").collect())
+    assert len(counts) == spark.newSession().sql("SHOW VIEWS IN dashboards").count() == 23
     assert {name for name, rows in counts.items() if rows} == {"overview_kpis", "delivery_stats"}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -65,6 +66,25 @@ def test_upserts_across_snapshots(spark, tmp_path):
         assert_rows(table.read(as_of=number), expected.items())
 
 
+def test_superseded_folders_are_not_needed(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
+    for number in range(5):
+        table.upsert(frame(spark, [(str(number), number)], PAIR))
+    assert len(table.superseded()) == 2
+    for folder in table.superseded():
+        shutil.rmtree(urlparse(folder).path)
+    assert table.upsert(frame(spark, [("5", 5)], PAIR)) == 5
+    assert_rows(table.read(), [(str(number), number) for number in range(6)])
+
+
+def test_a_registered_view_shows_the_newest_batch_to_other_sessions(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for edition in range(2):
+        table.write(frame(spark, [("edition", edition)], PAIR))
+        table.register_latest("default.published")
+        assert_rows(spark.newSession().table("default.published"), [("edition", edition)])
+
+
 def test_adding_a_batch_twice_counts_it_once(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     schema = f"{PAIR}, peak int"
