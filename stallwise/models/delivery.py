@@ -23,8 +23,9 @@ from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PROMISED_AT, PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
-# What is known of an order at purchase, and the stage that it bears on.
-_CAUSES = {"method": "approval", "seller": "handling", "state": "transit", "season": "transit"}
+# What is known of an order at purchase, and the stage that it bears on. Sellers are looked up
+# first: only they may need a shuffle, during which Spark learns that the other lookups are small.
+_CAUSES = {"seller": "handling", "method": "approval", "state": "transit", "season": "transit"}
 
 # A typical time starts from this many average orders, so one slow parcel doesn't brand a seller.
 _PRIOR_ORDERS = 3

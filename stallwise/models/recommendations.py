@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.money import ratio
 from stallwise.functions.times import is_before
 from stallwise.models.runs import TrainingRun
-from stallwise.operators.pairs import both_directions, recurring_pairs
+from stallwise.operators.pairs import Baskets, both_directions
 from stallwise.operators.ranking import in_order, top_per_group
 from stallwise.reports.base import PERSON, person_orders
 from stallwise.sources.marketplace import Marketplace
@@ -70,7 +70,7 @@ def product_recommendations(
 
     within_reach = F.col("position") <= people.agg(F.max("depth")).scalar()
     popular = materialize(by_buyers.where(within_reach).withColumn("strength", -F.col("position")))
-    links = both_directions(recurring_pairs(owned.toDF("basket", "item")))
+    links = both_directions(Baskets(owned.toDF("basket", "item")).recurring_pairs())
     pointers = (
         in_order(links, [F.desc("weight"), "partner"], by=["node"])
         .join(by_buyers.select(F.col("product_id").alias("node"), "buyers"), "node")

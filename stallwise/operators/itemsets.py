@@ -11,18 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.pairs import BLOCK_SIZE, pair_sightings
+from stallwise.operators.pairs import BLOCK_SIZE, Baskets
 from stallwise.sources.scratch import materialize
 
 
 def frequent_itemsets(
-    members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE
+    rows: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The sorted sets of 2 to `max_size` `items` that are in `min_baskets` `baskets` or more.
 
-    `members` has distinct non-null rows of `basket` and `item`. Sets grow one item at a time: two
-    frequent sets that differ only in their last item, seen in one basket, make a larger set seen
-    there. That is a search for recurring pairs, so large baskets are safe at every size.
+    `rows` are non-null pairs of `basket` and `item`, and may repeat. Sets grow one item at a time:
+    two frequent sets that differ only in their last item, seen in one basket, make a larger set
+    seen there. That is a search for recurring pairs, so large baskets are safe at every size.
     """
     if min_baskets < 2 or max_size < 2:
         raise ValueError("min_baskets and max_size have to be at least 2.")
@@ -31,15 +31,16 @@ def frequent_itemsets(
         counts = sightings.groupBy("items").agg(F.count("*").alias("baskets"))
         return materialize(counts.where(F.col("baskets") >= min_baskets))
 
-    sightings = members.select("basket", F.array("item").alias("items"))
+    # Repeated rows overstate the counts of single items, which serve only to drop rare ones early.
+    sightings = rows.select("basket", F.array("item").alias("items"))
     by_size = [frequent_among(sightings)]
     for size in range(1, max_size):
         shared_start = F.struct("basket", F.slice("items", 1, size - 1).alias("start"))
         seeds = sightings.join(by_size[-1], "items", "semi").select(
             shared_start.alias("basket"), F.col("items").alias("item")
         )
-        sightings = pair_sightings(materialize(seeds), block_size).select(
-            "basket.basket", F.concat("left", F.slice("right", -1, 1)).alias("items")
-        )
+        pairs = Baskets(seeds, block_size).pair_sightings()
+        grown = F.concat("left", F.slice("right", -1, 1))
+        sightings = pairs.select("basket.basket", grown.alias("items"))
         by_size.append(frequent_among(sightings))
     return reduce(DataFrame.unionByName, by_size[1:])

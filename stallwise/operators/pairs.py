@@ -7,18 +7,68 @@ from pyspark.sql import functions as F
 
 from stallwise.sources.scratch import materialize
 
-# Baskets with more items than this count as large, and are worked on in blocks of about this size.
-BLOCK_SIZE = 64
+# Baskets with more rows than this count as large, and are worked on in blocks of about this size.
+BLOCK_SIZE = 128
 
 
-def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs `left` < `right` that are in at least two baskets, and in how many: `weight`."""
-    return (
-        pair_sightings(members, block_size)
-        .groupBy("left", "right")
-        .agg(F.count("*").alias("weight"))
-        .where(F.col("weight") >= 2)
-    )
+class Baskets:
+    """Sets of items, from non-null rows of `basket` and `item` that may repeat.
+
+    The rows of each basket are counted first. Only a basket with at most `block_size` of them is
+    gathered into an array; a larger one stays one row per item.
+    """
+
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
+        self._block_size = block_size
+        is_large = F.col("size") > block_size
+        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+        # One row for each large basket, and one for each size that small baskets have.
+        self._census = materialize(
+            sizes.groupBy(F.when(is_large, F.col("basket")).alias("basket"), "size").count()
+        )
+        large = self._census.where(is_large).drop("count")
+        self._in_large = None
+        if not large.isEmpty():
+            self._in_large = materialize(rows.join(large, "basket").distinct())
+            rows = rows.join(large, "basket", "anti")
+        self._small = materialize(rows.groupBy("basket").agg(F.collect_set("item").alias("items")))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._census.agg(F.sum("count")).first()[0] or 0
+
+    def members(self) -> DataFrame:
+        """Each `basket` and `item` once."""
+        in_small = self._small.select("basket", F.explode("items").alias("item"))
+        if self._in_large is None:
+            return in_small
+        return in_small.unionByName(self._in_large.drop("size"))
+
+    def recurring_pairs(self) -> DataFrame:
+        """The pairs `left` < `right` that are in two baskets or more, and in how many: `weight`."""
+        pairs = self.pair_sightings().groupBy("left", "right").agg(F.count("*").alias("weight"))
+        return pairs.where(F.col("weight") >= 2)
+
+    def pair_sightings(self) -> DataFrame:
+        """Rows of `basket`, `left` and `right`, complete for every recurring pair.
+
+        Every item is taken out of the largest of its large baskets before pairs are formed: the
+        prefix filter of set-similarity joins. That empties the largest basket, and leaves in the
+        others only what they share with larger ones. A pair loses at most one sighting this way,
+        so a recurring pair is still seen, and one lookup then gives it that sighting back.
+        """
+        seen = (
+            self._small.withColumn("left", F.explode("items"))
+            .select("basket", "left", F.explode("items").alias("right"))
+            .where(F.col("left") < F.col("right"))
+        )
+        if self._in_large is None:
+            return seen
+        largest = F.max(F.struct("size", "basket")).alias("home")
+        homes = materialize(self._in_large.groupBy("item").agg(largest))
+        away = self._in_large.join(homes.select("item", "home.basket"), ["item", "basket"], "anti")
+        seen = seen.unionByName(_pairs_by_block(away, self._block_size))
+        return seen.unionByName(_lost_sightings(seen, homes, self._in_large))
 
 
 def ordered_pair(one: str, other: str) -> tuple[Column, Column]:
@@ -35,36 +85,6 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(sides), *pairs.drop("left", "right").columns)
 
 
-def pair_sightings(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Rows of `basket`, `left` and `right`, complete for every pair that is in two baskets or more.
-
-    `members` has distinct non-null rows of `basket` and `item`, and is read several times.
-
-    Every item is taken out of the largest of its large baskets before pairs are formed: the prefix
-    filter of set-similarity joins. That empties the largest basket, and leaves in the others only
-    what they share with larger ones. A pair loses at most one sighting this way, so a recurring
-    pair is still seen, and one lookup then gives it that sighting back.
-    """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
-    if large.isEmpty():
-        return _pairs_in_small_baskets(members)
-
-    in_large = materialize(members.join(large, "basket"))
-    largest = F.max(F.struct("size", "basket")).alias("home")
-    homes = materialize(in_large.groupBy("item").agg(largest))
-    shared = in_large.join(homes.select("item", "home.basket"), ["item", "basket"], "anti")
-    in_small = members.join(large, "basket", "anti")
-    seen = _pairs_in_small_baskets(in_small).unionByName(_pairs_by_block(shared, block_size))
-    return seen.unionByName(_lost_sightings(seen, homes, in_large))
-
-
-def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
-    """For baskets of a checked size only: a row then yields fewer pairs than a block has items."""
-    left, right = (members.withColumnRenamed("item", side) for side in ("left", "right"))
-    return left.join(right, "basket").where(F.col("left") < F.col("right"))
-
-
 def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     """Hash each basket into blocks and join two blocks at a time, which spreads it over tasks."""
     blocks = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))

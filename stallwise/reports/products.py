@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.money import percent, rounded_percent, total_or_zero
 from stallwise.operators.graphs import connected_components, pagerank
 from stallwise.operators.itemsets import frequent_itemsets
-from stallwise.operators.pairs import both_directions, recurring_pairs
+from stallwise.operators.pairs import Baskets, both_directions
 from stallwise.operators.ranking import in_order, top_per_group
 from stallwise.reports.base import delivered_lines, grand_total
 from stallwise.sources.marketplace import Marketplace
@@ -54,9 +54,13 @@ def basket_size(market: Marketplace) -> DataFrame:
     )
 
 
-def _baskets(market: Marketplace) -> DataFrame:
-    lines = market.items.select("order_id", "product_id").toDF("basket", "item")
-    return materialize(lines.dropna().distinct())
+def _basket_rows(market: Marketplace) -> DataFrame:
+    known = F.isnotnull("order_id") & F.isnotnull("product_id")
+    return market.items.where(known).select("order_id", "product_id").toDF("basket", "item")
+
+
+def _links(market: Marketplace) -> DataFrame:
+    return materialize(Baskets(_basket_rows(market)).recurring_pairs())
 
 
 def frequently_bought_together(market: Marketplace, top: int = 5) -> DataFrame:
@@ -65,12 +69,11 @@ def frequently_bought_together(market: Marketplace, top: int = 5) -> DataFrame:
     `confidence` is the share of the product's baskets that hold the partner. `lift` is how many
     times more often that is than among all baskets.
     """
-    baskets = _baskets(market)
-    links = both_directions(recurring_pairs(baskets))
+    baskets = Baskets(_basket_rows(market))
+    links = both_directions(baskets.recurring_pairs())
     best = top_per_group(links, ["node"], [F.desc("weight"), "partner"], top)
-    counts = materialize(baskets.groupBy("item").count())
-    all_baskets = baskets.agg(F.count_distinct("basket")).scalar()
-    by_chance = F.col("own_baskets").cast("double") * F.col("partner_baskets") / all_baskets
+    counts = materialize(baskets.members().groupBy("item").count())
+    by_chance = F.col("own_baskets").cast("double") * F.col("partner_baskets") / baskets.count()
     return (
         best.join(counts.toDF("node", "own_baskets"), "node")
         .join(counts.toDF("partner", "partner_baskets"), "partner")
@@ -92,10 +95,10 @@ def frequent_bundles(
     min_support: Decimal = Decimal("0.00001"),
 ) -> DataFrame:
     """Sets of 2 to `max_size` products found in `min_orders` baskets and `min_support` of all."""
-    baskets = _baskets(market)
-    all_baskets = baskets.select("basket").distinct().count()
+    rows = _basket_rows(market)
+    all_baskets = rows.select("basket").distinct().count()
     needed = max(min_orders, math.ceil(min_support * all_baskets))
-    return frequent_itemsets(baskets, needed, max_size).select(
+    return frequent_itemsets(rows, needed, max_size).select(
         F.array_join("items", ",").alias("bundle"),
         F.size("items").alias("bundle_size"),
         F.col("baskets").alias("shared_orders"),
@@ -105,9 +108,8 @@ def frequent_bundles(
 
 def product_families(market: Marketplace) -> DataFrame:
     """Each product's family, all that it reaches through links, named after its lowest id."""
-    baskets = _baskets(market)
-    families = connected_components(materialize(recurring_pairs(baskets)))
-    products = baskets.select(F.col("item").alias("node")).distinct()
+    families = connected_components(_links(market))
+    products = _basket_rows(market).select(F.col("item").alias("node")).distinct()
     return products.join(families, "node", "left").select(
         F.col("node").alias("product_id"),
         F.coalesce("component", "node").alias("family_id"),
@@ -117,5 +119,4 @@ def product_families(market: Marketplace) -> DataFrame:
 
 def product_centrality(market: Marketplace) -> DataFrame:
     """The PageRank of every linked product, with links weighted by their shared baskets."""
-    ranks = pagerank(materialize(recurring_pairs(_baskets(market))))
-    return ranks.toDF("product_id", "partner_count", "link_weight", "score")
+    return pagerank(_links(market)).toDF("product_id", "partner_count", "link_weight", "score")

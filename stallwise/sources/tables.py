@@ -88,12 +88,17 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        compact_every: int = 16,
     ):
         self.keys = list(keys)
         self.compact_every = compact_every
-        self.changes = BatchTable(spark, f"{path}/changes")
-        self.snapshots = BatchTable(spark, f"{path}/snapshots")
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
     def exists(self) -> bool:
         return bool(self.changes.batches())

@@ -14,7 +14,7 @@ from stallwise.reports.dashboards import customer_totals
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PURCHASED_AT, TEXT, schema_of
 from stallwise.sources.scratch import cached
-from stallwise.sources.tables import BatchTable, UpsertTable
+from stallwise.sources.tables import UpsertTable
 from stallwise.streaming.base import LiveTable
 
 
@@ -27,7 +27,9 @@ class LiveMonthlyKpi(LiveTable):
     def __init__(self, spark: SparkSession, output_dir: str, fixed: Marketplace):
         super().__init__(spark, output_dir)
         self.order_months = delivered_orders(fixed).select("order_id", purchase_month())
-        self.counted = BatchTable(spark, f"{output_dir}/counted_orders", schema_of(order_id=TEXT))
+        self.counted = UpsertTable(
+            spark, f"{output_dir}/counted_orders", ["order_id"], schema_of(order_id=TEXT)
+        )
         self.table = UpsertTable(spark, f"{output_dir}/monthly_kpi", ["month"])
 
     def prepare(self, items: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ class LiveMonthlyKpi(LiveTable):
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         orders = line_totals(rows)
-        counted = self.counted.read(range(batch_no)).join(orders, "order_id", "semi")
+        counted = self.counted.read(as_of=batch_no - 1).join(orders, "order_id", "semi")
         sales = orders.join(self.order_months, "order_id").join(
             counted.withColumn("counted", F.lit(True)), "order_id", "left"
         )

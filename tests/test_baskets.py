@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stallwise import Marketplace
 from stallwise.operators.graphs import connected_components, pagerank
 from stallwise.operators.itemsets import frequent_itemsets
-from stallwise.operators.pairs import pair_sightings, recurring_pairs
+from stallwise.operators.pairs import Baskets
 from stallwise.queries import analyses
 from stallwise.reports import products
 from tests.support import assert_rows, frame, sql_rows
@@ -76,15 +76,19 @@ def baskets_in(data_dir):
 @pytest.mark.parametrize("block_size", [1, 4, 64])
 def test_recurring_pairs_for_any_block_size(spark, block_size):
     baskets = mixed_baskets(block_size)
-    got = recurring_pairs(members_of(spark, baskets), block_size)
-    assert_rows(got, [(*pair, count) for pair, count in subsets(baskets, 2, 2).items()])
+    rows = members_of(spark, baskets)
+    got = Baskets(rows.union(rows.where("basket % 3 = 0")), block_size)
+    assert got.count() == len(baskets)
+    assert_rows(got.members(), rows.collect())
+    pairs = [(*pair, count) for pair, count in subsets(baskets, 2, 2).items()]
+    assert_rows(got.recurring_pairs(), pairs)
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
     giant = spark.range(200_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
     members = giant.unionByName(members_of(spark, [[1, 2, 3], [3, -4]]))
     expected = [(basket, *pair) for basket in (-1, 0) for pair in combinations([1, 2, 3], 2)]
-    assert_rows(pair_sightings(members), [*expected, (1, -4, 3)])
+    assert_rows(Baskets(members).pair_sightings(), [*expected, (1, -4, 3)])
 
 
 def test_frequent_itemsets_in_large_baskets(spark):
