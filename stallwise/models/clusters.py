@@ -14,7 +14,8 @@ from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.scratch import materialize
 
 # People closer than this many standard deviations on every axis are fitted as one weighted point.
-_CELL_WIDTH = 0.05
+_CELL_WIDTH = 0.1
+_PIECES_PER_CELL = 4
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _STARTS = 6
@@ -43,15 +44,24 @@ def _learn_centres(people: DataFrame, point: list[Column], clusters: int) -> lis
     cells = materialize(
         people.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point))
         .agg(F.array(*map(F.avg, point)).alias("middle"), F.count("*").alias("people"))
-        .select(array_to_vector(F.col("middle")).alias("features"), "people")
+        .select("middle", "people")
         .orderBy("middle")
     )
-    few = [cell.features.tolist() for cell in cells.take(clusters + 1)]
+    few = [cell.middle for cell in cells.take(clusters + 1)]
     if len(few) <= clusters:
         return sorted(few) or [[0.0] * len(point)]
 
+    # MLlib ignores weights when it picks the first centres, so crowded cells are split into pieces.
+    crowding = F.col("people") / cells.agg(F.avg("people")).scalar()
+    pieces = materialize(
+        cells.withColumn("pieces", F.ceil(crowding * _PIECES_PER_CELL).cast("int"))
+        .withColumn("piece", F.explode(F.array_repeat("middle", "pieces")))
+        .select(array_to_vector(F.col("piece")), F.col("people") / F.col("pieces"))
+        .toDF("features", "weight")
+    )
+
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="people", seed=seed, maxIter=100, tol=0.002).fit(cells)
+        return KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=100, tol=0.005).fit(pieces)
 
     fits = run_side_by_side(people.sparkSession, fit, range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)

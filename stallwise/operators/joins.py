@@ -1,4 +1,4 @@
-"""Joins on grouping keys, where null is a value like any other."""
+"""Joins on keys that may be null, and a filter that spares a large table its shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that `prefilter` broadcasts, counting each key's text and the overhead of its row.
+_MAX_KEY_BYTES = 32 * 2**20
+_ROW_BYTES = 32
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,3 +19,17 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def prefilter(
+    table: DataFrame, wanted: DataFrame, key: str, max_bytes: int = _MAX_KEY_BYTES
+) -> DataFrame:
+    """`table`, thinned out for a later join with `wanted` on the text column `key`.
+
+    If the wanted keys are measured to be few, all other rows are dropped as they are scanned.
+    Otherwise the table is returned whole, and the join does the work.
+    """
+    size = wanted.agg(F.sum(F.octet_length(key) + _ROW_BYTES)).first()[0] or 0
+    if size > max_bytes:
+        return table
+    return table.join(F.broadcast(wanted.select(key).dropna()), key, "semi")

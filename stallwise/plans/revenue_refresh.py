@@ -57,7 +57,7 @@ class RevenueLedger:
                 self.months.upsert(_opening_balance(new, self.market.items), batch_no)
             else:
                 old = orders.lookup(new, as_of=batch_no - 1).withColumn("sign", F.lit(-1))
-                lines = self.market.items.join(new, "order_id", "semi")
+                lines = self.market.around(new).items
                 self.months.add(_bookings(new.unionByName(old), lines), batch_no)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwise.operators.joins import prefilter
 from stallwise.sources.schemas import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, TableSpec
 
 
@@ -54,16 +55,13 @@ class Marketplace:
         return cls(lambda spec: frames[spec.name])
 
     def around(self, orders: DataFrame) -> Marketplace:
-        """The given orders, with only their customers, lines and payments.
-
-        If Spark sees that the orders are few, it filters the other tables while scanning them.
-        """
+        """Only the given orders; if they are few, the other tables are narrowed to theirs too."""
 
         def narrow(spec: TableSpec) -> DataFrame:
             if spec == ORDERS:
                 return orders
-            key = spec.columns[0]
-            return self.table(spec).join(orders.select(key).distinct(), key, "semi")
+            key = "customer_id" if spec == CUSTOMERS else "order_id"
+            return prefilter(self.table(spec), orders, key)
 
         return Marketplace(narrow)
 

@@ -9,6 +9,7 @@ from stallwise.functions.money import total
 from stallwise.functions.orders import is_delivered, purchase_month
 from stallwise.functions.segments import CUSTOMER_TIERS, segment
 from stallwise.functions.times import hour_start
+from stallwise.operators.joins import prefilter
 from stallwise.reports.base import PERSON, STATE, dated, delivered_orders, line_totals
 from stallwise.reports.dashboards import customer_totals
 from stallwise.sources.marketplace import Marketplace
@@ -36,14 +37,15 @@ class LiveMonthlyKpi(LiveTable):
         return items.where(F.col("order_id").isNotNull())
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        orders = line_totals(rows)
-        counted = self.counted.read(as_of=batch_no - 1).join(orders, "order_id", "semi")
-        sales = orders.join(self.order_months, "order_id").join(
-            counted.withColumn("counted", F.lit(True)), "order_id", "left"
+        counted = prefilter(self.counted.read(as_of=batch_no - 1), rows, "order_id")
+        sales = (
+            line_totals(rows)
+            .join(self.order_months, "order_id")
+            .join(counted.withColumn("counted", F.lit(True)), "order_id", "left")
         )
         is_new = F.col("counted").isNull()
         with cached(sales):
-            self.counted.write(sales.where(is_new).select("order_id"), batch_no)
+            self.counted.upsert(sales.where(is_new).select("order_id"), batch_no)
             increments = sales.groupBy("month").agg(
                 F.count_if(is_new).alias("total_orders"),
                 F.sum("lines").alias("total_lines"),
@@ -69,7 +71,7 @@ class LiveHourlyOrders(LiveTable):
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         placed = rows.groupBy("customer_id", "hour_start").count()
-        buyers = self.customers.join(placed, "customer_id", "semi")
+        buyers = prefilter(self.customers, rows, "customer_id")
         increments = (
             placed.join(buyers, "customer_id", "left")
             .groupBy("hour_start", STATE)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise import Marketplace
+from stallwise.operators.joins import prefilter
 from stallwise.reports import delivery, products, regions, sales, sellers
 from stallwise.sources.schemas import CUSTOMERS, ITEMS, ORDERS
 from tests.support import settings
@@ -53,6 +54,14 @@ def test_no_join_compares_every_row_with_every_other(spark, messy_dir, plan_of,
     assert not re.search("CartesianProduct|NestedLoop|BroadcastExchange", plan)
 
 
+@pytest.mark.parametrize("max_bytes, left", [(1000, 3), (50, 100)])
+def test_keys_are_broadcast_only_after_their_size_is_checked(spark, plan_of, max_bytes, left):
+    table, wanted = (spark.range(rows).select(F.col("id").cast("string")) for rows in (100, 3))
+    thinned = prefilter(table, wanted, "id", max_bytes)
+    assert thinned.count() == left
+    assert ("BroadcastExchange" in plan_of(thinned)) == (left == 3)
+
+
 @pytest.mark.parametrize(
     "report", [sales.overview_kpis, regions.state_concentration, delivery.daily_open_orders]
 )
