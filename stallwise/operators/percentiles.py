@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.operators.joins import join_null_safe
-from stallwise.operators.ranking import in_order
+from stallwise.operators.ranking import sorted_slices
 from stallwise.sources.scratch import materialize
 
 # Turns the number of values into the zero-based position of the wanted one.
@@ -34,26 +35,38 @@ def values_at(
     Nulls sort first, and a position between two values is interpolated linearly. The row also has
     the group's `value_count` and `value_sum`. Without `by` there is always exactly one row.
 
-    Equal values are counted before anything is sorted, so a very common one costs a single row.
+    Equal values are counted first, so a very common one costs a single row. The counts are cut into
+    sorted slices, and only the slices that hold a wanted position are searched.
     """
+    here, copies = F.col("value"), F.col("copies")
     histogram = rows.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("copies"))
-    steps = in_order(histogram, ["value"], by, running={"reached": "copies"}, following=["value"])
-    size = F.sum("copies").alias("size")
-    if by:
-        steps = join_null_safe(steps, materialize(steps.groupBy(*by).agg(size)), by)
-    else:
-        steps = steps.withColumn("size", steps.agg(size).scalar())
+    sliced = materialize(sorted_slices(histogram, [*by, "value"]))
+
+    group = Window.partitionBy(*by)
+    slices = (
+        sliced.groupBy(*by, "_slice")
+        .agg(F.sum(copies).alias("held"), F.sum(here * copies).alias("summed"))
+        .withColumn("before", F.sum("held").over(group.orderBy("_slice")) - F.col("held"))
+        .withColumn("value_count", F.sum("held").over(group))
+        .withColumn("value_sum", F.sum("summed").over(group))
+        .withColumns({name: at(F.col("value_count")) for name, at in positions.items()})
+    )
+    before, held = F.col("before"), F.col("held")
+    touched = [(F.col(name) > before - 1) & (F.col(name) < before + held) for name in positions]
+    inside = Window.partitionBy(*by, "_slice").orderBy(here)
+    searched = join_null_safe(sliced, slices.where(reduce(Column.__or__, touched)), [*by, "_slice"])
+    steps = searched.withColumn("reached", before + F.sum(copies).over(inside))
 
-    here, reached, copies = F.col("value"), F.col("reached"), F.col("copies")
+    def value_at(whole_position: Column) -> Column:
+        return F.max(F.when((F.col("reached") - whole_position).between(1, copies), here))
 
     def pick(position: Column) -> Column:
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         # The narrow type keeps Spark from giving up decimal places in the product.
-        part_of_gap = (position % 1).cast("decimal(6,6)") * (F.col("following.value") - here)
-        found = here + F.when(position > reached - 1, part_of_gap).otherwise(0)
-        return F.max(F.when((position >= reached - copies) & (position < reached), found))
+        return low + F.max(position % 1).cast("decimal(6,6)") * (high - low)
 
     return steps.groupBy(*by).agg(
-        F.coalesce(F.sum(copies), F.lit(0)).alias("value_count"),
-        F.sum(here * copies).alias("value_sum"),
-        *(pick(position(F.col("size"))).alias(name) for name, position in positions.items()),
+        F.coalesce(F.max("value_count"), F.lit(0)).alias("value_count"),
+        F.max("value_sum").alias("value_sum"),
+        *(pick(F.col(name)).alias(name) for name in positions),
     )

@@ -17,6 +17,15 @@ from stallwise.sources.scratch import materialize
 SortOrder = Sequence[Column | str]
 
 
+def sorted_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
+    """Add `_slice`, which cuts the rows in `order` into ranges of about equal size.
+
+    There are at most `spark.sql.shuffle.partitions` slices, whatever the size of the data. Spark
+    picks the cuts from a sample, so the result has to be materialized before it is used twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+
+
 def in_order(
     rows: DataFrame,
     order: SortOrder,
@@ -44,12 +53,7 @@ def in_order(
     columns["position"] = F.row_number().over(inside).cast("bigint")
     if following:
         columns["following"] = F.lead(peeked).over(inside)
-    # Spark picks the cuts from a sample, so they are pinned before being used twice.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(columns)
-    )
+    sliced = materialize(sorted_slices(rows, [*by, *order]).withColumns(columns))
 
     continued = group == F.col("_before.group")
     mended = {
@@ -59,9 +63,9 @@ def in_order(
     if following:
         across_the_cut = F.when(group == F.col("_after.group"), F.col("_after.peeked"))
         mended["following"] = F.coalesce("following", across_the_cut)
-    # There are at most `spark.sql.shuffle.partitions` slices, whatever the size of the data.
-    neighbours = F.broadcast(_slice_neighbours(sliced, group, peeked, sums))
-    return sliced.join(neighbours, "_slice").withColumns(mended).drop("_slice", "_before", "_after")
+    neighbours = F.broadcast(_slice_neighbours(sliced, group, peeked, sums))  # One row per slice.
+    stitched = sliced.join(neighbours, "_slice", "left").withColumns(mended)
+    return stitched.drop("_slice", "_before", "_after")
 
 
 def _slice_neighbours(
@@ -73,14 +77,15 @@ def _slice_neighbours(
         F.min_by(F.struct(group.alias("group"), peeked.alias("peeked")), place).alias("head"),
         F.max_by(F.struct(group.alias("group"), *sums), place).alias("tail"),
     )
-    same_group = Window.partitionBy("tail.group").orderBy("_slice")
-    carried = [F.sum(f"tail.{name}").over(same_group).alias(name) for name in sums]
     slices = Window.orderBy("_slice")
-    return ends.withColumn("tail", F.struct("tail.group", *carried)).select(
+    shifted = ends.select(
         "_slice",
-        F.lag("tail").over(slices).alias("_before"),
+        F.lag("tail").over(slices).alias("tail"),
         F.lead("head").over(slices).alias("_after"),
     )
+    same_group = Window.partitionBy("tail.group").orderBy("_slice")
+    carried = [F.sum(f"tail.{name}").over(same_group).alias(name) for name in sums]
+    return shifted.select("_slice", F.struct("tail.group", *carried).alias("_before"), "_after")
 
 
 def tile(position: Column, row_count: Column, tiles: int) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.sources.marketplace import table_path
 from stallwise.sources.schemas import TableSpec
+from stallwise.sources.scratch import is_local
 
 # State grows with the number of orders, so it is kept on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -48,9 +49,13 @@ def read_stream(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in `_STATE_SETTINGS` while a query starts, which is when it copies the session."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and one machine has no use for Spark's default of 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

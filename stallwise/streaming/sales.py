@@ -14,7 +14,7 @@ from stallwise.reports.base import PERSON, STATE, dated, delivered_orders, line_
 from stallwise.reports.dashboards import customer_totals
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PURCHASED_AT, TEXT, schema_of
-from stallwise.sources.scratch import cached
+from stallwise.sources.scratch import staged
 from stallwise.sources.tables import UpsertTable
 from stallwise.streaming.base import LiveTable
 
@@ -40,11 +40,12 @@ class LiveMonthlyKpi(LiveTable):
         counted = prefilter(self.counted.read(as_of=batch_no - 1), rows, "order_id")
         sales = (
             line_totals(rows)
+            .select("order_id", "lines", "price_sum", "freight_sum")
             .join(self.order_months, "order_id")
             .join(counted.withColumn("counted", F.lit(True)), "order_id", "left")
         )
         is_new = F.col("counted").isNull()
-        with cached(sales):
+        with staged(sales) as sales:
             self.counted.upsert(sales.where(is_new).select("order_id"), batch_no)
             increments = sales.groupBy("month").agg(
                 F.count_if(is_new).alias("total_orders"),
