@@ -66,7 +66,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.format(given.format).option("header", True).save(given.save)
     else:
         result.show(given.rows, truncate=False)
-
-
-if __name__ == "__main__":
-    main()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,10 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
-    def batches(self) -> dict[int, str]:
-        """The folder of every finished batch, by ascending batch number."""
-        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+    def batches(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folders of the finished batches, all or `among` some, by ascending batch number."""
+        numbers = "*" if among is None else "{" + ",".join(f"{one:010d}" for one in among) + "}"
+        markers = matching_paths(self.spark, f"{self.path}/batch={numbers}_*/_SUCCESS")
         found = filter(None, map(_FINISHED_BATCH.fullmatch, markers))
         return {int(match["number"]): match["folder"] for match in found}
 
@@ -45,10 +46,9 @@ class BatchTable:
         self, rows: DataFrame, batch_no: int | None = None, partition_by: Sequence[str] = ()
     ) -> int:
         """Write a batch, by default the next one, unless it is there already; return its number."""
-        finished = self.batches()
         if batch_no is None:
-            batch_no = max(finished, default=-1) + 1
-        if batch_no not in finished:
+            batch_no = max(self.batches(), default=-1) + 1
+        if not self.batches([batch_no]):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             folder = f"{self.path}/batch={batch_no:010d}_{uuid.uuid4().hex[:12]}"
             writer.parquet(folder, partitionBy=list(partition_by))
@@ -59,9 +59,9 @@ class BatchTable:
         """Write `rows` as the next batch and return them as read back."""
         return self.read([self.write(rows)])
 
-    def read(self, batch_nos: Iterable[int] | None = None) -> DataFrame:
+    def read(self, batch_nos: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        finished = self.batches()
+        finished = self.batches(batch_nos)
         folders = [finished[number] for number in (finished if batch_nos is None else batch_nos)]
         if self.schema:
             return self.spark.read.schema(self.schema).parquet(*folders).select(self.schema.names)

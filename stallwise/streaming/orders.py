@@ -18,7 +18,7 @@ from stallwise.streaming.base import LiveTable
 
 def _store_state_changes(table: UpsertTable, rows: DataFrame, batch_no: int) -> None:
     """Upsert a stateful plan's output, which must be computed on a repeat too to advance state."""
-    if batch_no in table.changes.batches():
+    if table.changes.batches([batch_no]):
         rows.write.format("noop").mode("append").save()
     table.upsert(rows, batch_no)
 

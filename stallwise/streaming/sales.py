@@ -27,7 +27,7 @@ class LiveMonthlyKpi(LiveTable):
 
     def __init__(self, spark: SparkSession, output_dir: str, fixed: Marketplace):
         super().__init__(spark, output_dir)
-        self.order_months = delivered_orders(fixed).select("order_id", purchase_month())
+        self.orders = delivered_orders(fixed)
         self.counted = UpsertTable(
             spark, f"{output_dir}/counted_orders", ["order_id"], schema_of(order_id=TEXT)
         )
@@ -40,8 +40,8 @@ class LiveMonthlyKpi(LiveTable):
         counted = prefilter(self.counted.read(as_of=batch_no - 1), rows, "order_id")
         sales = (
             line_totals(rows)
-            .select("order_id", "lines", "price_sum", "freight_sum")
-            .join(self.order_months, "order_id")
+            .join(self.orders, "order_id")
+            .select("order_id", purchase_month(), "lines", "price_sum", "freight_sum")
             .join(counted.withColumn("counted", F.lit(True)), "order_id", "left")
         )
         is_new = F.col("counted").isNull()
