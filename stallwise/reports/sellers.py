@@ -100,7 +100,7 @@ def seller_share_by_state(
     market: Marketplace, states: Sequence[str] = MAIN_STATES, rows: int = 30
 ) -> DataFrame:
     """`seller_rank_by_state` with each seller's share of the revenue of the whole state."""
-    revenue = _revenue_by_state(market, states)
+    revenue = materialize(_revenue_by_state(market, states))
     state_totals = revenue.groupBy(STATE).agg(F.sum("revenue").alias("state_revenue"))
     share = rounded_percent(F.col("revenue"), F.col("state_revenue"))
     return (
