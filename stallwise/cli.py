@@ -1,4 +1,4 @@
-"""Run a query or job from the command line, or list them all."""
+"""Run a query, a job or a SQL statement from the command line."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stallwise.queries import analyses, jobs, live, predictions
+from stallwise.reports.adhoc import open_for_sql
 from stallwise.session import build_session
+from stallwise.sources.marketplace import Marketplace
 
 # The command line options that are handed on to the query.
 _QUERY_OPTIONS = ("output_dir", "database", "cutoff")
@@ -33,15 +35,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries and jobs")
+
     run = commands.add_parser("run", help="run one query or job")
     run.add_argument("name", choices=available_queries(), metavar="NAME")
-    run.add_argument("data_dir", help="folder of the input tables or CSV extracts")
     run.add_argument("--output-dir", help="where a job keeps its tables, models and checkpoints")
     run.add_argument("--database", help="catalog database in which to register published reports")
     run.add_argument("--cutoff", type=date.fromisoformat, help="a model learns up to this day")
-    run.add_argument("--save", metavar="PATH", help="write the result to this new folder")
-    run.add_argument("--format", default="parquet", help="format of --save (default: parquet)")
-    run.add_argument("--rows", type=int, default=40, help="rows to print without --save")
+
+    sql = commands.add_parser("sql", help="run a statement on the tables and dashboard views")
+    sql.add_argument("statement")
+
+    for command in (run, sql):
+        command.add_argument("data_dir", help="folder of the input")
+        command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
+        command.add_argument("--format", default="parquet", help="format of the saved result")
+        command.add_argument("--rows", type=int, default=40, help="rows to print without --save")
     return parser
 
 
@@ -54,14 +62,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
 
-    query = queries[given.name]
-    options = {name: vars(given)[name] for name in _QUERY_OPTIONS if vars(given)[name]}
-    for name in options.keys() - inspect.signature(query).parameters.keys():
-        parser.error(f"{given.name} takes no --{name.replace('_', '-')}")
-
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stallwise").setLevel(logging.INFO)
-    result = query(build_session(), given.data_dir, **options)
+    if given.command == "sql":
+        market = Marketplace.from_folder(build_session(), given.data_dir)
+        result = open_for_sql(market).sql(given.statement)
+    else:
+        query = queries[given.name]
+        options = {name: vars(given)[name] for name in _QUERY_OPTIONS if vars(given)[name]}
+        for name in options.keys() - inspect.signature(query).parameters.keys():
+            parser.error(f"{given.name} takes no --{name.replace('_', '-')}")
+        result = query(build_session(), given.data_dir, **options)
+
     if given.save:
         result.write.format(given.format).option("header", True).save(given.save)
     else:

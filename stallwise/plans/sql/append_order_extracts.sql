@@ -13,5 +13,6 @@ SELECT field[1], field[2], field[3], field[4]::TIMESTAMP, field[5]::TIMESTAMP, f
 FROM records ANTI JOIN market_orders ON field[1] = order_id
 WHERE len(field) = 8 AND field[1] IS NOT NULL
   -- A time is sound if it is written exactly as it would be printed.
-  AND [strftime(try_cast(text AS TIMESTAMP), '%c') FOR text IN field[4:8]] IS NOT DISTINCT FROM field[4:8]
+  AND [strftime(try_cast(text AS TIMESTAMP), '%c') FOR text IN field[4:8]]
+      IS NOT DISTINCT FROM field[4:8]
 QUALIFY line_id = min(line_id) OVER (PARTITION BY field[1])

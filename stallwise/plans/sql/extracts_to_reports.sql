@@ -9,14 +9,16 @@ WITH records AS (
     SELECT field[1] AS order_id, field[3] AS order_status, left(field[4], 7) AS month
     FROM records
     WHERE dataset = 'orders' AND len(field) = 8
-      AND [strftime(try_cast(text AS TIMESTAMP), '%c') FOR text IN field[4:8]] IS NOT DISTINCT FROM field[4:8]
+      AND [strftime(try_cast(text AS TIMESTAMP), '%c') FOR text IN field[4:8]]
+          IS NOT DISTINCT FROM field[4:8]
     QUALIFY line_id = min(line_id) OVER (PARTITION BY field[1])
 ), loaded_items AS (
     SELECT field[1] AS order_id, field[6]::DECIMAL(18, 2) AS price
     FROM records
     WHERE dataset = 'order_items' AND len(field) = 7
       AND strftime(try_cast(field[5] AS TIMESTAMP), '%c') IS NOT DISTINCT FROM field[5]
-      AND (regexp_full_match(field[2], '-?[0-9]{1,9}') AND regexp_full_match(field[6], '-?[0-9]{1,16}([.][0-9]{1,2})?')
+      AND (regexp_full_match(field[2], '-?[0-9]{1,9}')
+          AND regexp_full_match(field[6], '-?[0-9]{1,16}([.][0-9]{1,2})?')
            AND regexp_full_match(field[7], '-?[0-9]{1,16}([.][0-9]{1,2})?')) IS NOT FALSE
 )
 SELECT month,

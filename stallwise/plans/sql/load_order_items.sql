@@ -12,5 +12,6 @@ SELECT field[1] AS order_id, field[2]::INTEGER AS order_item_id, field[3] AS pro
 FROM records
 WHERE len(field) = 7
   AND strftime(try_cast(field[5] AS TIMESTAMP), '%c') IS NOT DISTINCT FROM field[5]
-  AND (regexp_full_match(field[2], '-?[0-9]{1,9}') AND regexp_full_match(field[6], '-?[0-9]{1,16}([.][0-9]{1,2})?')
+  AND (regexp_full_match(field[2], '-?[0-9]{1,9}')
+      AND regexp_full_match(field[6], '-?[0-9]{1,16}([.][0-9]{1,2})?')
        AND regexp_full_match(field[7], '-?[0-9]{1,16}([.][0-9]{1,2})?')) IS NOT FALSE

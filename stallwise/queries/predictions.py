@@ -38,7 +38,7 @@ def late_delivery_risk(
 def delivery_days_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The number of days, judged at purchase, that a delivery will take."""
+    """The number of days, estimated at purchase, that a delivery will take."""
     run = _new_run(spark, output_dir, "delivery_days_estimate")
     return delivery.delivery_days_estimate(Marketplace.from_folder(spark, data_dir), run, cutoff)
 

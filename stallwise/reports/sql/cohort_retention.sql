@@ -1,7 +1,8 @@
 WITH purchases AS (
     SELECT customer_unique_id AS person,
            order_purchase_timestamp AS bought_at,
-           date_trunc('month', min(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id))::DATE
+           date_trunc('month', min(order_purchase_timestamp)
+               OVER (PARTITION BY customer_unique_id))::DATE
                AS cohort_month
     FROM market_orders JOIN customers USING (customer_id)
     WHERE order_purchase_timestamp IS NOT NULL AND customer_unique_id IS NOT NULL

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT customer_state, order_purchase_timestamp::DATE AS opens, order_delivered_customer_date::DATE AS closes
+    SELECT customer_state, order_purchase_timestamp::DATE AS opens,
+           order_delivered_customer_date::DATE AS closes
     FROM market_orders LEFT JOIN customers USING (customer_id)
     WHERE order_purchase_timestamp IS NOT NULL
       AND (order_status IN ('canceled', 'unavailable')) IS NOT TRUE
@@ -12,6 +13,7 @@ WITH spans AS (
 SELECT customer_state, backlog_date,
        count(*) FILTER (step = 1) AS opened_orders,
        count(*) FILTER (step = -1) AS closed_orders,
-       (sum(sum(step)) OVER (PARTITION BY customer_state ORDER BY backlog_date))::BIGINT AS open_orders
+       (sum(sum(step)) OVER (PARTITION BY customer_state ORDER BY backlog_date))::BIGINT
+           AS open_orders
 FROM moves
 GROUP BY customer_state, backlog_date

@@ -5,10 +5,12 @@ WITH keys (table_name, complete, copies, variants) AS (
     SELECT 'market_orders', order_id IS NOT NULL, count(*), count(DISTINCT whole)
     FROM market_orders whole GROUP BY order_id
     UNION ALL
-    SELECT 'order_items', order_id IS NOT NULL AND order_item_id IS NOT NULL, count(*), count(DISTINCT whole)
+    SELECT 'order_items', order_id IS NOT NULL AND order_item_id IS NOT NULL, count(*),
+           count(DISTINCT whole)
     FROM order_items whole GROUP BY order_id, order_item_id
     UNION ALL
-    SELECT 'order_payments', order_id IS NOT NULL AND payment_sequential IS NOT NULL, count(*), count(DISTINCT whole)
+    SELECT 'order_payments', order_id IS NOT NULL AND payment_sequential IS NOT NULL, count(*),
+           count(DISTINCT whole)
     FROM order_payments whole GROUP BY order_id, payment_sequential
 ), audited AS (
     SELECT unnest(['customers', 'market_orders', 'order_items', 'order_payments']) AS table_name

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT order_id, customer_state, sum(coalesce(price, 0)) AS goods, sum(coalesce(freight_value, 0)) AS freight
+    SELECT order_id, customer_state, sum(coalesce(price, 0)) AS goods,
+           sum(coalesce(freight_value, 0)) AS freight
     FROM order_items JOIN market_orders USING (order_id) LEFT JOIN customers USING (customer_id)
     WHERE order_status = 'delivered'
     GROUP BY ALL

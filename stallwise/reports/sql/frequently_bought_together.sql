@@ -4,14 +4,16 @@ WITH baskets AS (
     FROM (SELECT DISTINCT order_id, product_id FROM order_items)
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 ), links AS (
-    SELECT own.product_id, other.product_id AS partner_id, own.holders, other.holders AS partner_holders,
+    SELECT own.product_id, other.product_id AS partner_id, own.holders,
+           other.holders AS partner_holders,
            count(*) AS shared_orders
     FROM baskets own JOIN baskets other USING (order_id)
     WHERE own.product_id <> other.product_id
     GROUP BY ALL
 )
 SELECT product_id, partner_id,
-       (row_number() OVER (PARTITION BY product_id ORDER BY shared_orders DESC, partner_id))::INTEGER
+       (row_number() OVER (PARTITION BY product_id ORDER BY shared_orders DESC,
+           partner_id))::INTEGER
            AS partner_position,
        shared_orders,
        shared_orders / holders AS confidence,

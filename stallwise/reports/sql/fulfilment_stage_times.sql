@@ -3,7 +3,8 @@ WITH stages AS (
            unnest(['approval', 'handling', 'transit']) AS stage,
            unnest([epoch_us(order_approved_at - order_purchase_timestamp),
                    epoch_us(order_delivered_carrier_date - order_approved_at),
-                   epoch_us(order_delivered_customer_date - order_delivered_carrier_date)]) AS micros
+                   epoch_us(order_delivered_customer_date - order_delivered_carrier_date)])
+                       AS micros
     FROM market_orders LEFT JOIN customers USING (customer_id)
     WHERE order_status = 'delivered'
 )

@@ -1,7 +1,8 @@
 WITH totals AS (
     SELECT order_id, sum(payment_value) AS total_payment FROM order_payments GROUP BY ALL
 ), with_bar AS (
-    SELECT *, (SELECT quantile_cont(total_payment::DOUBLE, 0.9)::DECIMAL(38, 3) FROM totals) AS bar FROM totals
+    SELECT *, (SELECT quantile_cont(total_payment::DOUBLE, 0.9)::DECIMAL(38, 3) FROM totals) AS bar
+    FROM totals
 )
 SELECT order_id, total_payment, customer_state, order_status, payment_type, payment_installments,
        bar::DOUBLE AS p90_value,
@@ -10,5 +11,6 @@ FROM with_bar JOIN order_payments USING (order_id) JOIN market_orders USING (ord
      JOIN customers USING (customer_id)
 WHERE payment_sequential = 1 AND total_payment >= bar
 WINDOW largest_first AS (
-    ORDER BY total_payment DESC, order_id, payment_type NULLS FIRST, payment_installments NULLS FIRST
+    ORDER BY total_payment DESC, order_id, payment_type NULLS FIRST,
+    payment_installments NULLS FIRST
 )

@@ -8,6 +8,7 @@ WITH plans AS (
 )
 SELECT strftime(bought_in + to_months(part::INTEGER), '%Y-%m') AS due_month,
        count(*) AS installments_due,
-       (sum(cents // parts + if(part = 1, cents % parts, 0))::DECIMAL(30, 0) * 0.01)::DECIMAL(38, 2) AS amount_due
+       (sum(cents // parts + if(part = 1, cents % parts, 0))::DECIMAL(30, 0) * 0.01)::DECIMAL(38, 2)
+           AS amount_due
 FROM (SELECT *, unnest(generate_series(1, parts)) AS part FROM plans)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH bills AS (
-    SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS billed FROM order_items GROUP BY ALL
+    SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS billed
+    FROM order_items GROUP BY ALL
 ), receipts AS (
     SELECT order_id, coalesce(sum(payment_value), 0) AS paid FROM order_payments GROUP BY ALL
 )

@@ -1,15 +1,21 @@
 WITH links (relationship, id, found) AS (
-    SELECT 'order_to_customer', customer_id, customer_id IN (SELECT customer_id FROM customers) FROM market_orders
+    SELECT 'order_to_customer', customer_id, customer_id IN (SELECT customer_id FROM customers)
+    FROM market_orders
     UNION ALL
-    SELECT 'customer_to_order', customer_id, customer_id IN (SELECT customer_id FROM market_orders) FROM customers
+    SELECT 'customer_to_order', customer_id, customer_id IN (SELECT customer_id FROM market_orders)
+    FROM customers
     UNION ALL
-    SELECT 'item_to_order', order_id, order_id IN (SELECT order_id FROM market_orders) FROM order_items
+    SELECT 'item_to_order', order_id, order_id IN (SELECT order_id FROM market_orders)
+    FROM order_items
     UNION ALL
-    SELECT 'order_to_item', order_id, order_id IN (SELECT order_id FROM order_items) FROM market_orders
+    SELECT 'order_to_item', order_id, order_id IN (SELECT order_id FROM order_items)
+    FROM market_orders
     UNION ALL
-    SELECT 'payment_to_order', order_id, order_id IN (SELECT order_id FROM market_orders) FROM order_payments
+    SELECT 'payment_to_order', order_id, order_id IN (SELECT order_id FROM market_orders)
+    FROM order_payments
     UNION ALL
-    SELECT 'order_to_payment', order_id, order_id IN (SELECT order_id FROM order_payments) FROM market_orders
+    SELECT 'order_to_payment', order_id, order_id IN (SELECT order_id FROM order_payments)
+    FROM market_orders
 ), audited AS (
     SELECT unnest(['order_to_customer', 'customer_to_order', 'item_to_order', 'order_to_item',
                    'payment_to_order', 'order_to_payment']) AS relationship

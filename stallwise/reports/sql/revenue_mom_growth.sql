@@ -4,5 +4,6 @@ WITH months AS (
     WHERE order_status = 'delivered'
     GROUP BY ALL
 )
-SELECT *, round(10000 * (monthly_revenue - prev_revenue) / nullif(prev_revenue, 0)) / 100 AS mom_growth_pct
+SELECT *, round(10000 * (monthly_revenue - prev_revenue) / nullif(prev_revenue, 0)) / 100
+           AS mom_growth_pct
 FROM (SELECT *, lag(monthly_revenue) OVER (ORDER BY month NULLS FIRST) AS prev_revenue FROM months)

@@ -1,7 +1,9 @@
 WITH sales AS (
-    SELECT seller_id, date_trunc('month', order_purchase_timestamp) AS first_day, sum(coalesce(price, 0)) AS revenue
+    SELECT seller_id, date_trunc('month', order_purchase_timestamp) AS first_day,
+           sum(coalesce(price, 0)) AS revenue
     FROM order_items JOIN market_orders USING (order_id)
-    WHERE order_status = 'delivered' AND seller_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+    WHERE order_status = 'delivered' AND seller_id IS NOT NULL AND order_purchase_timestamp
+        IS NOT NULL
     GROUP BY ALL
 ), month_before AS (
     SELECT seller_id, first_day + INTERVAL 1 MONTH AS first_day, revenue AS earlier FROM sales

@@ -16,7 +16,8 @@ SELECT seller_id,
        count(DISTINCT order_id) FILTER (order_delivered_carrier_date > shipping_limit_date)
            AS missed_shipping_orders,
        count(DISTINCT order_id)
-           FILTER (delivered AND order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+           FILTER (delivered AND order_delivered_customer_date > order_estimated_delivery_date)
+               AS late_orders,
        count(DISTINCT regular) AS repeat_buyers
 FROM lines LEFT JOIN regulars USING (seller_id, customer_unique_id)
 GROUP BY ALL

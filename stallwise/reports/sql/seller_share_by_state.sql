@@ -6,7 +6,8 @@ WITH sales AS (
 )
 SELECT *,
        rank() OVER (in_state ORDER BY revenue DESC NULLS LAST) AS state_rank,
-       round(10000 * revenue / nullif(sum(revenue) OVER in_state, 0)) / 100 AS state_revenue_share_pct
+       round(10000 * revenue / nullif(sum(revenue) OVER in_state, 0)) / 100
+           AS state_revenue_share_pct
 FROM sales
 WINDOW in_state AS (PARTITION BY customer_state)
 ORDER BY customer_state, state_rank, seller_id NULLS FIRST

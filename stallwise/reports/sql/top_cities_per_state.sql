@@ -1,7 +1,8 @@
 -- DuckDB cannot decompose text; `strip_accents` gives the same names for Latin letters.
 WITH cities AS (
     SELECT customer_state,
-           trim(regexp_replace(strip_accents(lower(customer_city)), '[ \t\r\n]+', ' ', 'g'), ' ') AS city,
+           trim(regexp_replace(strip_accents(lower(customer_city)), '[ \t\r\n]+', ' ', 'g'), ' ')
+               AS city,
            count(*) AS total_orders,
            count(DISTINCT customer_unique_id) AS unique_customers
     FROM market_orders JOIN customers USING (customer_id)

@@ -4,13 +4,15 @@ WITH sales AS (
     WHERE order_status = 'delivered' AND seller_id IS NOT NULL AND customer_state IS NOT NULL
     GROUP BY ALL
 ), leaders AS (
-    SELECT *, (dense_rank() OVER (PARTITION BY customer_state ORDER BY revenue DESC))::INTEGER AS revenue_rank
+    SELECT *, (dense_rank() OVER (PARTITION BY customer_state ORDER BY revenue DESC))::INTEGER
+               AS revenue_rank
     FROM sales
     QUALIFY revenue_rank <= 10
 )
 SELECT *,
        revenue - (SELECT max(sales.revenue)
                   FROM sales
-                  WHERE sales.customer_state = leaders.customer_state AND sales.revenue < leaders.revenue)
+                  WHERE sales.customer_state = leaders.customer_state
+                      AND sales.revenue < leaders.revenue)
            AS lead_over_next
 FROM leaders

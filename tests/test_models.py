@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stallwise import Marketplace
 from stallwise.models import clusters, delivery, demand, loyalty
 from stallwise.models.runs import TrainingRun
+from stallwise.plans.concurrency import run_side_by_side
 from stallwise.queries import predictions
 from stallwise.queries.plain_sql import read_sql
 from stallwise.queries.predictions import CUTOFF, FORECAST_START, SALE_DAYS
@@ -266,21 +267,21 @@ def thin_dir(request, tmp_path):
     return add_rows(tmp_path, market_orders=orders, customers=customers)
 
 
-@pytest.mark.parametrize(
-    "name, highest",
-    [
-        ("late_delivery_risk", 1),
-        ("delivery_days_estimate", 1e4),
-        ("repeat_purchase_propensity", 1),
-        ("customer_clusters", 3),
-        ("demand_forecast", 1e4),
-    ],
-)
-def test_predictions_stay_in_range_on_thin_data(spark, thin_dir, name, highest):
-    rows = getattr(predictions, name)(spark, thin_dir).collect()
-    assert all(0 <= row[-1] <= highest for row in rows)
-
-
-def test_value_forecast_is_null_only_without_a_year_of_history(spark, thin_dir, messy_dir):
-    for *_, spend in predictions.customer_value_forecast(spark, thin_dir).collect():
-        assert 0 <= spend < math.inf if thin_dir == messy_dir else spend is None
+def test_predictions_stay_in_range_on_thin_data(spark, thin_dir, messy_dir):
+    highest = {
+        "late_delivery_risk": 1,
+        "delivery_days_estimate": 1e4,
+        "repeat_purchase_propensity": 1,
+        "customer_clusters": 3,
+        "demand_forecast": 1e4,
+        "customer_value_forecast": 1e9,
+    }
+
+    def check(name):
+        for *_, prediction in getattr(predictions, name)(spark, thin_dir).collect():
+            if name == "customer_value_forecast" and thin_dir != messy_dir:
+                assert prediction is None, "a forecast without a year of history"
+            else:
+                assert 0 <= prediction <= highest[name], name
+
+    run_side_by_side(spark, check, highest)
