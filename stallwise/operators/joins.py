@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and a filter that spares a large table its shuffle."""
+"""Joins on keys that may be null, and filters that spare a large table its shuffle."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _MAX_KEY_BYTES = 32 * 2**20
 _ROW_BYTES = 32
 
+# The number of keys that `split_off` broadcasts at most.
+_GIANTS = 10_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,3 +36,15 @@ def prefilter(
     if size > max_bytes:
         return table
     return table.join(F.broadcast(wanted.select(key).dropna()), key, "semi")
+
+
+def split_off(rows: DataFrame, large: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows outside and inside the `large` groups, which are given by `key` and `size`.
+
+    The very largest are picked out while scanning. No other group can hold enough of all rows to
+    overload a task, should the rest have to be shuffled by key.
+    """
+    giants = F.broadcast(large.orderBy(F.desc("size"), key).limit(_GIANTS))
+    others = rows.join(giants, key, "anti")
+    inside = rows.join(giants, key).unionByName(others.join(large, key))
+    return others.join(large, key, "anti"), inside

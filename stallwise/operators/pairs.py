@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.operators.joins import split_off
 from stallwise.sources.scratch import materialize
 
 # Baskets with more rows than this count as large, and are worked on in blocks of about this size.
 BLOCK_SIZE = 128
 
-# The rows of this many largest baskets are picked out while scanning. No other basket can then hold
-# enough of all rows to overload a task when the rest is shuffled by basket.
-_GIANTS = 10_000
-
 
 class Baskets:
     """Sets of items, from non-null rows of `basket` and `item` that may repeat.
@@ -33,11 +30,8 @@ class Baskets:
         large = self._census.where(is_large).drop("count")
         self._in_large = None
         if not large.isEmpty():
-            giants = F.broadcast(large.orderBy(F.desc("size"), "basket").limit(_GIANTS))
-            others = rows.join(giants, "basket", "anti")
-            in_large = rows.join(giants, "basket").unionByName(others.join(large, "basket"))
+            rows, in_large = split_off(rows, large, "basket")
             self._in_large = materialize(in_large.distinct())
-            rows = others.join(large, "basket", "anti")
         self._small = materialize(rows.groupBy("basket").agg(F.collect_set("item").alias("items")))
 
     def count(self) -> int:

@@ -6,16 +6,22 @@ That is fine for a summary by month or state, but not for all products or a rese
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.operators.joins import join_null_safe
+from stallwise.operators.joins import join_null_safe, split_off
 from stallwise.sources.scratch import materialize
 
 SortOrder = Sequence[Column | str]
 
+# Either `in_window` or `in_order`.
+Walk = Callable[..., DataFrame]
+
+# The largest group that `walk_groups` leaves to a single task.
+_MAX_WINDOW_ROWS = 10_000
+
 
 def sorted_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
     """Add `_slice`, which cuts the rows in `order` into ranges of about equal size.
@@ -26,35 +32,46 @@ def sorted_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
-def in_order(
+def in_window(
     rows: DataFrame,
     order: SortOrder,
-    by: Sequence[str] = (),
+    by: Sequence[str],
     running: Mapping[str, str] | None = None,
     following: Sequence[str] = (),
 ) -> DataFrame:
-    """Walk through each group of `by` in `order`, which has to tell the group's rows apart.
+    """Walk through each small group of `by` in `order`, which has to tell its rows apart.
 
     Adds `position`, from 1; for each `name: column` of `running`, the sum of that non-null column
     up to and including the row; and, if `following` names columns, a struct `following` with their
     values in the next row, null in a group's last row.
+    """
+    group = Window.partitionBy(*by).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {name: F.sum(column).over(so_far) for name, column in (running or {}).items()}
+    columns["position"] = F.row_number().over(group).cast("bigint")
+    if following:
+        columns["following"] = F.lead(F.struct(*following)).over(group)
+    return rows.withColumns(columns)
+
+
+def in_order(
+    rows: DataFrame,
+    order: SortOrder,
+    by: Sequence[str] = (),
+    running: Mapping[str, str] | None = None,
+    following: Sequence[str] = (),
+) -> DataFrame:
+    """`in_window` for groups of any size, or without `by` for the whole table.
 
     The rows are cut into sorted slices of about equal size, right through large groups. Windows run
     inside the slices, and one summary row per slice carries the results across the cuts.
     """
-    running = running or {}
-    sums = ["position", *running]
+    slices = sorted_slices(rows, [*by, *order])
+    sliced = materialize(in_window(slices, order, ["_slice", *by], running, following))
+
+    sums = ["position", *(running or {})]
     group = F.struct(*by) if by else F.lit(0)
     peeked = F.struct(*following) if following else F.lit(0)
-
-    inside = Window.partitionBy("_slice", *by).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {name: F.sum(column).over(so_far) for name, column in running.items()}
-    columns["position"] = F.row_number().over(inside).cast("bigint")
-    if following:
-        columns["following"] = F.lead(peeked).over(inside)
-    sliced = materialize(sorted_slices(rows, [*by, *order]).withColumns(columns))
-
     continued = group == F.col("_before.group")
     mended = {
         name: F.col(name) + F.when(continued, F.col(f"_before.{name}")).otherwise(0)
@@ -88,6 +105,22 @@ def _slice_neighbours(
     return shifted.select("_slice", F.struct("tail.group", *carried).alias("_before"), "_after")
 
 
+def walk_groups(
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, Walk], DataFrame]
+) -> DataFrame:
+    """Apply `compute` to all groups of the non-null `key`, slicing only those that need it.
+
+    `compute` gets the groups that are measured to be small with `in_window`, and any others with
+    `in_order`. Where nearly all groups are small, that is several times cheaper than slicing all.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > _MAX_WINDOW_ROWS))
+    if large.isEmpty():
+        return compute(rows, in_window)
+    in_small, in_large = split_off(rows, large, key)
+    return compute(in_small, in_window).unionByName(compute(in_large.drop("size"), in_order))
+
+
 def tile(position: Column, row_count: Column, tiles: int) -> Column:
     """Which of `tiles` nearly equal runs, larger ones first, holds `position`; like SQL's NTILE."""
     size, larger = F.call_function("div", row_count, F.lit(tiles)), row_count % tiles

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.operators.ranking import in_order
+from stallwise.operators.ranking import Walk, walk_groups
 from stallwise.sources.schemas import BIGINT, ORDER_UPDATES, ORDERS, TIME
 from stallwise.sources.tables import UpsertTable
 
@@ -64,15 +64,18 @@ class OrderBook:
 
 
 def status_history(updates: DataFrame) -> DataFrame:
-    """The periods that each order spent in one status, without gaps; the last is open-ended.
+    """The periods that each order spent in one status, without gaps; the last is open-ended."""
+    return walk_groups(updates, "order_id", _periods)
 
-    A period starts at an order's first update and after each update that a different status
-    follows. A marker after the last update closes the list, so that every period ends where the
-    next starts.
+
+def _periods(updates: DataFrame, walk: Walk) -> DataFrame:
+    """A period starts at an order's first update, and after each one that another status follows.
+
+    A marker after the last update closes the list, so that every period ends where the next starts.
     """
     change = ["changed_at", "order_status"]
     once = updates.select("order_id", "update_id", *change).distinct()
-    steps = in_order(once, VERSION, by=["order_id"], following=change)
+    steps = walk(once, VERSION, by=["order_id"], following=change)
 
     position, last = F.col("position"), F.col("following").isNull()
     changes = ~F.col("following.order_status").eqNullSafe(F.col("order_status"))
@@ -81,7 +84,7 @@ def status_history(updates: DataFrame) -> DataFrame:
     marks = F.array(F.when(position == 1, here), F.when(last | changes, after))
     starts = steps.select("order_id", F.inline(marks)).where(F.col("first_update").isNotNull())
 
-    periods = in_order(
+    periods = walk(
         starts, ["first_update"], by=["order_id"], following=["first_update", "changed_at"]
     )
     return periods.where(~last).select(

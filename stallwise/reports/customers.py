@@ -11,7 +11,7 @@ from stallwise.functions.money import ratio, rounded_percent, total_or_zero
 from stallwise.functions.orders import is_late
 from stallwise.functions.times import days_between, month_label, month_start, months_from
 from stallwise.operators.percentiles import Position, values_at
-from stallwise.operators.ranking import in_order
+from stallwise.operators.ranking import Walk, walk_groups
 from stallwise.reports.base import (
     PERSON,
     delivered_orders,
@@ -42,14 +42,18 @@ def repeat_purchase(market: Marketplace) -> DataFrame:
 def repurchase_intervals(market: Marketplace) -> DataFrame:
     """Each order's number in its buyer's history, with their next order and the days until it."""
     steps = [PURCHASED_AT, "order_id"]
-    orders = person_orders(market.orders, market).select(PERSON, *steps)
-    return in_order(orders, steps, by=[PERSON], following=steps).select(
-        "order_id",
-        PERSON,
-        F.col("position").alias("order_no"),
-        F.col("following.order_id").alias("next_order_id"),
-        days_between(PURCHASED_AT, f"following.{PURCHASED_AT}").alias("days_to_next"),
-    )
+
+    def intervals(orders: DataFrame, walk: Walk) -> DataFrame:
+        return walk(orders, steps, by=[PERSON], following=steps).select(
+            "order_id",
+            PERSON,
+            F.col("position").alias("order_no"),
+            F.col("following.order_id").alias("next_order_id"),
+            days_between(PURCHASED_AT, f"following.{PURCHASED_AT}").alias("days_to_next"),
+        )
+
+    histories = materialize(person_orders(market.orders, market).select(PERSON, *steps))
+    return walk_groups(histories, PERSON, intervals)
 
 
 def _paid_orders(market: Marketplace) -> DataFrame:

@@ -75,7 +75,7 @@ def baskets_in(data_dir):
 
 @pytest.mark.parametrize("block_size", [1, 4, 64])
 def test_recurring_pairs_for_any_block_size(spark, monkeypatch, block_size):
-    monkeypatch.setattr("stallwise.operators.pairs._GIANTS", 3)
+    monkeypatch.setattr("stallwise.operators.joins._GIANTS", 3)
     baskets = mixed_baskets(block_size)
     rows = members_of(spark, baskets)
     got = Baskets(rows.union(rows.where("basket % 3 = 0")), block_size)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.percentiles import discrete, interpolated, values_at
 from stallwise.operators.ranking import in_order, mark_top, tile
-from tests.support import assert_rows, frame, rows_of
+from stallwise.queries import analyses, jobs
+from stallwise.queries.plain_sql import read_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -45,6 +47,16 @@ def test_in_order_equals_a_plain_window(spark, by, count):
     assert rows_of(got.select(expected.columns)) == rows_of(expected)
 
 
+@pytest.mark.parametrize(
+    "package, query",
+    [("reports", analyses.repurchase_intervals), ("plans", jobs.order_status_history)],
+)
+def test_histories_are_the_same_when_sliced(spark, messy_dir, monkeypatch, package, query):
+    monkeypatch.setattr("stallwise.operators.ranking._MAX_WINDOW_ROWS", 2)
+    monkeypatch.setattr("stallwise.operators.joins._GIANTS", 3)
+    assert_matches_sql(query(spark, messy_dir), messy_dir, read_sql(package, query.__name__))
+
+
 def test_tile_equals_ntile(spark):
     rows = frame(spark, [(n, at + 1) for n in range(14) for at in range(n)], "n bigint, at bigint")
     native = F.ntile(4).over(Window.partitionBy("n").orderBy("at"))
