@@ -2,9 +2,7 @@ WITH purchases AS (
     SELECT order_id,
            customer_unique_id AS person,
            order_purchase_timestamp AS bought_at,
-           date_trunc('month', min(order_purchase_timestamp)
-               OVER (PARTITION BY customer_unique_id))::DATE
-               AS cohort_month
+           date_trunc('month', min(bought_at) OVER (PARTITION BY person))::DATE AS cohort_month
     FROM market_orders JOIN customers USING (customer_id)
     WHERE order_status = 'delivered'
       AND order_purchase_timestamp IS NOT NULL AND customer_unique_id IS NOT NULL

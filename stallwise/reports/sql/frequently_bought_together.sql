@@ -12,12 +12,11 @@ WITH baskets AS (
     GROUP BY ALL
 )
 SELECT product_id, partner_id,
-       (row_number() OVER (PARTITION BY product_id ORDER BY shared_orders DESC,
-           partner_id))::INTEGER
-           AS partner_position,
+       (row_number() OVER places)::INTEGER AS partner_position,
        shared_orders,
        shared_orders / holders AS confidence,
        confidence / (partner_holders / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
 FROM links
 WHERE shared_orders >= 2
+WINDOW places AS (PARTITION BY product_id ORDER BY shared_orders DESC, partner_id)
 QUALIFY partner_position <= 5
