@@ -1,7 +1,9 @@
-"""Recommend products by what the other buyers of a person's products bought.
+"""Recommend the products that are ordered together with those that a person has bought.
 
-A product points to another with the share of its buyers who bought that one too. A person is
-offered the products that their own point to most strongly, and then the most popular ones.
+A product points to another with the number of orders that hold both, per buyer of the first. A
+person is offered the products that their own point to most strongly, and then the most popular
+ones. Links come from orders and not from whole histories, in which two resellers would link
+everything to everything.
 
 As only the strongest pointer counts, someone who owns m products and wants k more never needs more
 than the first m + k entries of any list. The result is exact, yet a bestseller's long list is not
@@ -25,7 +27,7 @@ from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
-# Shares are taken as if this many more people had bought the product alone, to doubt thin evidence.
+# Each product counts as having this many more buyers, which weakens thin evidence.
 _PRIOR_BUYERS = 3
 
 _PURCHASE = [PERSON, "product_id"]
@@ -57,12 +59,12 @@ def product_recommendations(
     Quality is the share of people with a later new purchase who were offered it, beside that share
     for offering only popular products.
     """
-    purchases = materialize(
+    lines = materialize(
         market.items.where(F.col("product_id").isNotNull())
         .join(person_orders(market.orders, market), "order_id")
-        .groupBy(_PURCHASE)
-        .agg(F.bool_or(is_before(PURCHASED_AT, cutoff)).alias("in_history"))
+        .select("order_id", *_PURCHASE, is_before(PURCHASED_AT, cutoff).alias("past"))
     )
+    purchases = materialize(lines.groupBy(_PURCHASE).agg(F.bool_or("past").alias("in_history")))
     owned = purchases.where("in_history").select(_PURCHASE)
     people = materialize(owned.groupBy(PERSON).agg((F.count("*") + count).alias("depth")))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
@@ -70,7 +72,8 @@ def product_recommendations(
 
     within_reach = F.col("position") <= people.agg(F.max("depth")).scalar()
     popular = materialize(by_buyers.where(within_reach).withColumn("strength", -F.col("position")))
-    links = both_directions(Baskets(owned.toDF("basket", "item")).recurring_pairs())
+    baskets = Baskets(lines.where("past").select("order_id", "product_id").toDF("basket", "item"))
+    links = both_directions(baskets.recurring_pairs())
     pointers = (
         in_order(links, [F.desc("weight"), "partner"], by=["node"])
         .join(by_buyers.select(F.col("product_id").alias("node"), "buyers"), "node")

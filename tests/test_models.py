@@ -189,15 +189,17 @@ def test_clusters_are_tight_and_settled(trained, sample_dir):
 
 def test_recommendations_equal_scoring_every_product(spark, data_dir, sample_dir, tmp_path):
     purchases = f"""
-        SELECT customer_unique_id, product_id, order_purchase_timestamp < '{CUTOFF}'
+        SELECT customer_unique_id, order_id, product_id, order_purchase_timestamp < '{CUTOFF}'
         FROM order_items JOIN market_orders USING (order_id) JOIN customers USING (customer_id)
     """
-    owned, later = defaultdict(set), defaultdict(set)
-    for person, product, in_history in sql_rows(data_dir, purchases):
+    owned, later, baskets = defaultdict(set), defaultdict(set), defaultdict(set)
+    for person, order, product, in_history in sql_rows(data_dir, purchases):
         if None not in (person, product, in_history):
             (owned if in_history else later)[person].add(product)
+            if in_history:
+                baskets[order].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
-    shared = Counter(pair for products in owned.values() for pair in permutations(products, 2))
+    shared = Counter(pair for products in baskets.values() for pair in permutations(products, 2))
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     pointers = defaultdict(list)
     for (own, other), count in shared.items():
