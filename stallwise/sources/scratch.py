@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.sources.files import hadoop_path
+from stallwise.sources.files import hadoop_path, literal_pattern
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LOG = logging.getLogger(__name__)
+
+# The folder of each scratch table. Nothing else is ever removed.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process and not on a cluster."""
@@ -36,38 +43,46 @@ def _new_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or _new_folder(spark, "output")
-
-
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), folder
+    """The folder that the caller chose, or else a new one in the shared folder, which is logged."""
+    if chosen:
+        return chosen
+    folder = _new_folder(spark, "output")
+    _LOG.warning("No output folder was given. Writing to %s; name it to resume there.", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, which is removed when the application ends.
+    """Compute `rows` once into a scratch table, kept until `release` or the application's end.
 
     This cuts the lineage and pins values that could differ in a recomputation. Spark also learns
     the true size of the rows, and so broadcasts them only if they really are small.
     """
-    written, own_folder = _write_scratch(rows)
-    file_system, location = hadoop_path(rows.sparkSession, own_folder)
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
-    return written
+    table = spark.read.schema(rows.schema).parquet(literal_pattern(folder))
+    _OWN_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables, as `materialize` returned them, that nothing will read again."""
+    for table in tables:
+        file_system, location = hadoop_path(table.sparkSession, _OWN_FOLDERS.pop(table))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running job leaves nothing behind."""
-    written, own_folder = _write_scratch(rows)
+    table = materialize(rows)
     try:
-        yield written
+        yield table
     finally:
-        file_system, location = hadoop_path(rows.sparkSession, own_folder)
-        file_system.delete(location, True)
+        release(table)
 
 
 @contextmanager
