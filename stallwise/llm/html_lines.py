@@ -60,8 +60,10 @@ _HUGE_REFERENCE = re.compile("&#[0-9]{16,};?")
 class Element:
     """An element, which holds the lines from `first` up to `end`.
 
-    `kind` is equal for elements that are reached through the same tags and classes. `marked` is
-    true if the markup calls it furniture, and `anchored` if it holds `<main>` or a main heading.
+    `kind` is equal for elements that are reached through the same tags and names, a name being a
+    class or else an id. It is `marked` if the markup calls it furniture, `heads_text` if only as a
+    header, and `anchored` if it holds `<main>` or a main heading. `block`, `container` and `article`
+    are the nearest elements of those sorts, from itself outwards.
     """
 
     tag: str
@@ -69,6 +71,7 @@ class Element:
     kind: int
     first: int
     end: int = 0
+    named: bool = False
     marked: bool = False
     heads_text: bool = False
     hidden: bool = False
@@ -153,8 +156,9 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent, names = self._top, _furniture_words(tag, attrs)
-        kind = self._kinds.setdefault((parent.kind, tag, attrs.get("class")), len(self._kinds) + 1)
-        own = Element(tag, parent, kind, len(self.lines))
+        name = (attrs.get("class") or attrs.get("id") or "").rstrip("0123456789")
+        kind = self._kinds.setdefault((parent.kind, tag, name), len(self._kinds) + 1)
+        own = Element(tag, parent, kind, len(self.lines), named=bool(name) or tag == "section")
         own.marked = tag in _FURNITURE or bool(names)
         own.heads_text = names <= {"header"} and (tag == "header" or bool(names))
         own.hidden = parent.hidden or _is_hidden(tag, attrs) or own.marked and tag not in _BLOCKS

@@ -21,6 +21,9 @@ from stallwise.llm.expressions import valid_text
 from stallwise.llm.html_lines import HEADINGS, Element, Line, parse_lines
 from stallwise.llm.workers import ship_library
 
+# A box with less than this share of the main one's content continues it only under the same name.
+_MINOR_SHARE = 0.25
+
 
 def extract_text(
     pages: DataFrame, html_column: str = "html", into: str = "text", sigma: float = 1.0
@@ -101,31 +104,41 @@ def _is_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
     return np.array([apart[one] or in_header[one] and one.tag not in HEADINGS for one in blocks], bool)
 
 
+def _box(line: Line) -> Element:
+    """The container that a line is a paragraph of. A `<div>` of a single line is a paragraph too."""
+    container = line.block.container
+    is_paragraph = line.block.tag == "div" and container.end - container.first == 1
+    return container.parent.container if is_paragraph else container
+
+
 def _content_region(lines: list[Line], content: np.ndarray) -> tuple[list[int], Element]:
-    """The numbers of the article's lines, and the container with the most `content` characters.
+    """The numbers of the article's lines, and the box with the most `content` characters.
 
-    The region is the `<article>` around that container. Without one, it runs from the first to the
-    last container of the same kind that has content, plus a main heading just before.
+    The region is the `<article>` around that box. Without one, it also spans the boxes that
+    continue the text, and takes a main heading from just before them.
     """
     weights: Counter[Element] = Counter()
     for at in np.flatnonzero(content):
-        weights[lines[at].block.container] += content[at]
-    titled = [one for one in weights if one.article and one.article.anchored]
+        weights[_box(lines[at])] += content[at]
+    titled = [box for box in weights if box.article and box.article.anchored]
     body = max(titled or weights, key=weights.get)
-    parts = [body.article] if body.article else [one for one in weights if one.kind == body.kind]
-    # Prose beside the container shows that it is only a part, such as a quoted box or a table.
-    outer = body.parent and body.parent.container
-    if outer in weights and outer.tag not in ("", "body") and not body.article:
-        parts.append(outer)
+    around = body.parent and body.parent.container
+
+    def continues(box: Element) -> bool:
+        weighty = _MINOR_SHARE * weights[body] <= weights[box]
+        if box.kind == body.kind:
+            return box.named or weighty
+        return box is around and weighty and box.tag not in ("", "body")
 
+    parts = [body.article] if body.article else list(filter(continues, weights))
     first, end = min(part.first for part in parts), max(part.end for part in parts)
     before = [at for at in range(max(first - 3, 0), first) if lines[at].block.tag == "h1"]
-    title = [] if any(part.anchored for part in parts) else before[-1:]
-    return [*title, *range(first, end)], body
+    has_title = any(line.block.tag == "h1" for line in lines[first:end])
+    return [*([] if has_title else before[-1:]), *range(first, end)], body
 
 
 def _is_link_list(line: Line, body: Element, dense: bool) -> bool:
     """Whether a line within the region is a row of links and not a part of the running text."""
     if 3 * line.linked < 2 * len(line.text) or line.block.tag in HEADINGS:
         return False
-    return line.block.container.kind != body.kind or not (dense or line.block.tag == "p")
+    return _box(line).kind != body.kind or not (dense or line.block.tag == "p")
