@@ -25,10 +25,15 @@ def valid_text(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    # Splitting at one fixed character is about twice as fast as matching each word.
+    # Splitting at one fixed character is faster than matching each word.
     return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text is more than ASCII white space."""
+    return text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even if `body` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,9 +1,10 @@
 """Mix sources to target weights, into shards that each look like the whole mix.
 
-Each source's documents are lined up in a seeded order and cut into blocks of about equal size. Its
-target becomes an exact quota of blocks: some whole passes and a part of one more. The splitting
-tree shares the quotas among the shards, each shard draws its own range of the permuted blocks, and
-then shuffles only its own rows. Planning moves no text, and uses only built-in Spark functions.
+A source's target is met by some whole passes over it and a part of one more. Each pass is hashed
+into blocks of about equal size, which makes the target an exact quota of blocks. The splitting tree
+shares the quotas among the shards, each shard draws its own range of the permuted blocks, and then
+shuffles only its own rows. A document can tell its blocks from its id and its source's summary, so
+texts travel only to their shard. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.llm.expressions import indices, quotient, record, spare_name, words
+from stallwise.llm.expressions import has_word, indices, quotient, record, spare_name, words
 from stallwise.llm.lookups import look_up
 from stallwise.llm.splitting_tree import split_quotas
 from stallwise.operators.ranking import in_order
@@ -32,14 +33,15 @@ class Recipe:
     `weights` names each source's weight, with 0 for the others, or is a sequence that is dealt out
     in turn to the sources in order of name, null last. They share `total_words`, by default as many
     as there are. No source is used more than `max_passes` times; the others share its excess.
-    There is a shard for every `shard_words` of the mix, and at least `min_shards`.
+    There is a shard for every `shard_words` of the mix, and at least `min_shards`, each of about
+    `shard_blocks` blocks.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     total_words: int | None = None
     max_passes: int = 3
-    block_words: int = 4096
-    shard_words: int = 2**24
+    shard_words: int = 2**25
+    shard_blocks: int = 256
     min_shards: int = 64
     seed: int = 0
 
@@ -47,8 +49,8 @@ class Recipe:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or (self.total_words or 0) < 0:
             raise ValueError("Give at least one weight, and no negative weight or total.")
-        if min(self.max_passes, self.block_words, self.shard_words, self.min_shards) < 1:
-            raise ValueError("Passes, block size, shard size and shards have to be at least 1.")
+        if min(self.max_passes, self.shard_words, self.shard_blocks, self.min_shards) < 1:
+            raise ValueError("Passes, shards and their words and blocks have to be at least 1.")
 
 
 @dataclass(frozen=True)
@@ -89,24 +91,12 @@ def plan_mix(
     other. Rows that repeat a source and id are one document of their joint size. A document is
     never cut, however long. Other columns are ignored, and no rows give an empty plan.
     """
-    sizes = materialize(
-        docs.groupBy(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"))
-        .agg(F.sum(F.size(words(text_column))).alias("size"))
-        .withColumn("key", F.xxhash64("source"))
-    )
-    order = [F.xxhash64(F.lit(recipe.seed), "doc_id"), F.col("doc_id")]
-    lined_up = in_order(sizes.where(F.col("size") > 0), order, ["key"], {"end": "size"})
-    sources = _with_closers(materialize(_quotas(sizes, recipe)), lined_up)
-
-    mixed_words = sources.agg(F.sum("target")).first()[0] or 0
-    shards = max(recipe.min_shards, math.ceil(round(mixed_words) / recipe.shard_words))
-    placements = _uses(lined_up, sources, recipe).join(
-        _drawn_blocks(sources, shards, recipe.seed), ["key", "block"]
-    )
-    documents = look_up(sizes, F.col("key"), sources, "own")
+    sizes = _sizes(docs, id_column, text_column, source_column)
+    layout = _Layout(sizes, recipe)
+    documents = look_up(sizes, F.col("key"), layout.sources, "own")
     return MixPlan(
         documents.select("doc_id", "source", "size", "own.source_size", "own.target"),
-        placements.select("doc_id", "source", "repeat", "shard"),
+        layout.place(sizes.where(F.col("size") > 0).select("doc_id", "source"), "doc_id", "source"),
     )
 
 
@@ -121,17 +111,96 @@ def mix(
 
     Adds `shard` and `repeat`, in place of any columns of those names.
     """
-    name = spare_name(docs, "placement")
-    placement = F.col(name)
-    placements = materialize(plan_mix(docs, recipe, id_column, text_column, source_column).placements)
-    own = record(doc_id=F.col(id_column), source=F.col(source_column))
-    placed = record(doc_id=placement["doc_id"], source=placement["source"])
+    layout = _Layout(_sizes(docs, id_column, text_column, source_column), recipe)
     return (
-        docs.join(placements.select(F.struct("*").alias(name)), own == placed)
-        .repartition(placement["shard"])
-        .sortWithinPartitions(placement["shard"], F.xxhash64(F.lit(recipe.seed), placement))
-        .withColumns({"shard": placement["shard"], "repeat": placement["repeat"]})
-        .drop(name)
+        layout.place(docs.where(has_word(F.col(text_column))), id_column, source_column)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(recipe.seed), "shard", id_column, "repeat"))
+    )
+
+
+class _Layout:
+    """Two stored tables that place any document: the `sources`, and the shard of each block."""
+
+    def __init__(self, sizes: DataFrame, recipe: Recipe):
+        self.seed = recipe.seed
+        targets = materialize(_targets(sizes, recipe))
+        mixed_words = max(round(targets.agg(F.sum("target")).first()[0] or 0), 1)
+        shards = max(recipe.min_shards, math.ceil(mixed_words / recipe.shard_words))
+        block_words = math.ceil(mixed_words / (shards * recipe.shard_blocks))
+
+        def blocks(word_count: str) -> Column:
+            return quotient(F.col(word_count) + block_words - 1, block_words)
+
+        quota = F.col("passes") * blocks("source_size") + blocks("rest")
+        sources = self._with_last_pass(targets, sizes)
+        self.sources = materialize(
+            sources.withColumns({"blocks": blocks("source_size"), "quota": quota})
+        )
+        self.blocks = materialize(self._drawn_blocks(shards))
+
+    def place(self, docs: DataFrame, id_column: str, source_column: str) -> DataFrame:
+        """A row for each use of a document, with its `shard` and `repeat`."""
+        names = [spare_name(docs, name) for name in ("own", "turn", "block")]
+        own, turn, block = map(F.col, names)
+        ticket = self._ticket(id_column)
+        in_last_pass = (ticket < own["first_out"]) | ticket.eqNullSafe(own["closer"])
+        uses = look_up(docs, F.xxhash64(source_column), self.sources, names[0]).withColumn(
+            names[1], F.explode(indices(own["passes"] + in_last_pass.cast("int")))
+        )
+        first = turn * own["blocks"]
+        number = first + F.pmod(F.xxhash64(ticket, turn), F.least(own["blocks"], own["quota"] - first))
+        return (
+            look_up(uses, record(source=own["key"], block=number), self.blocks, names[2])
+            .withColumns({"shard": block["shard"], "repeat": turn})
+            .drop(*names)
+        )
+
+    def _ticket(self, id_column: str) -> Column:
+        return F.xxhash64(F.lit(self.seed), id_column)
+
+    def _with_last_pass(self, sources: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Add the tickets that decide who is in the last pass.
+
+        It takes documents in order of their tickets up to the `first_out`, which no longer fits and
+        may be far too long, and then as `closer` the one that best fills the gap.
+        """
+        key, size, ticket = F.col("key"), F.col("size"), F.col("ticket")
+        ticketed = sizes.where(size > 0).select(key, size, self._ticket("doc_id").alias("ticket"))
+        lined_up = in_order(ticketed, [ticket], ["key"], {"end": "size"})
+        gap = F.col("own.rest") - (F.col("end") - size)
+        cuts = materialize(
+            look_up(lined_up, key, sources, "own")
+            .where((gap >= 0) & (gap < size))
+            .select(key, "own.uses", ticket.alias("first_out"), gap.alias("gap"))
+        )
+        miss = F.abs(size - F.col("cut.gap"))
+        ends = (
+            look_up(ticketed, key, cuts, "cut", "inner")
+            .where(ticket >= F.col("cut.first_out"))
+            .groupBy(key, "cut.first_out")
+            .agg(F.min(F.when(miss < F.col("cut.gap"), F.struct(miss, ticket)))["ticket"])
+        )
+        return sources.join(ends.toDF("key", "first_out", "closer"), "key", "left")
+
+    def _drawn_blocks(self, shards: int) -> DataFrame:
+        """The `shard` of every block: disjoint ranges of draws, through a permutation per source."""
+        quotas = self.sources.select(F.col("key").alias("source"), "quota")
+        ranges = materialize(split_quotas(quotas, shards, self.seed))
+        draw = (F.col("first") + F.col("step")).cast("decimal(19,0)")
+        block = F.pmod(draw * _STRIDE + F.xxhash64(F.lit(self.seed), "source"), F.col("own.quota"))
+        return (
+            look_up(ranges, F.col("source"), self.sources, "own")
+            .withColumn("step", F.explode(indices(F.col("count"))))
+            .select(record(source=F.col("source"), block=block.cast("long")).alias("key"), "shard")
+        )
+
+
+def _sizes(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    return materialize(
+        docs.groupBy(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"))
+        .agg(F.sum(F.size(words(text_column))).alias("size"))
+        .withColumn("key", F.xxhash64("source"))
     )
 
 
@@ -146,8 +215,8 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return weight.otherwise(0.0)
 
 
-def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its `target`, as whole `passes` and a `rest` of words, and as a `quota` of blocks.
+def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its `target`, and the same as whole `passes` and a `rest` of words.
 
     Sources are ordered by how soon they run out. Supposing that all before one are used up gives a
     rate of words per weight for the others, and the true rate is the highest of these.
@@ -160,10 +229,7 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     words_left = wanted - F.coalesce(F.sum(limit).over(before), F.lit(0))
     from_the_end = Window.orderBy(F.try_divide(limit, weight).desc(), F.desc("key"))
     rate = F.try_divide(words_left, F.sum(weight).over(from_the_end))
-
-    def blocks(word_count: Column) -> Column:
-        return quotient(word_count + recipe.block_words - 1, recipe.block_words)
-
+    whole_words = F.round("target").cast("long")
     return (
         sizes.groupBy("key", "source")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("uses"))
@@ -171,56 +237,7 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("limit", F.when(weight > 0, recipe.max_passes * size).otherwise(0))
         .withColumn("rate", rate)
         .withColumn("target", F.least(limit, weight * F.max("rate").over(everything)))
-        .withColumn("passes", F.floor(F.col("target") / F.greatest(size, F.lit(1))))
-        .withColumn("rest", F.round("target").cast("long") - F.col("passes") * size)
-        .withColumn("blocks", blocks(size))
-        .withColumn("quota", F.col("passes") * F.col("blocks") + blocks(F.col("rest")))
+        .withColumn("passes", quotient(whole_words, F.greatest(size, F.lit(1))))
+        .withColumn("rest", whole_words - F.col("passes") * size)
         .drop("source", "weight", "limit", "rate")
     )
-
-
-def _with_closers(sources: DataFrame, lined_up: DataFrame) -> DataFrame:
-    """Add the position of the `closer`: the document that best fills what the last pass lacks.
-
-    The last pass takes documents in order while they fit. The next one may be far too long.
-    """
-    key, size, end = F.col("key"), F.col("size"), F.col("end")
-    gap = F.col("own.rest") - (end - size)
-    gaps = materialize(
-        look_up(lined_up, key, sources, "own")
-        .where((gap > 0) & (gap < size))
-        .select(key, "own.uses", "position", gap.alias("gap"))
-    )
-    miss = F.abs(size - F.col("first_out.gap"))
-    closers = (
-        look_up(lined_up, key, gaps, "first_out", "inner")
-        .where((F.col("position") >= F.col("first_out.position")) & (miss < F.col("first_out.gap")))
-        .groupBy(key)
-        .agg(F.min_by("position", F.struct(miss, "position")).alias("closer"))
-    )
-    return materialize(sources.join(closers, "key", "left"))
-
-
-def _uses(lined_up: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """A row for each use of a document, with the `block` of its source's quota that holds it."""
-    own, end = F.col("own"), F.col("end")
-    in_last_pass = (end <= own["rest"]) | F.col("position").eqNullSafe(own["closer"])
-    block = F.col("repeat") * own["blocks"] + quotient(end - F.col("size"), recipe.block_words)
-    return (
-        look_up(lined_up, F.col("key"), sources, "own")
-        .withColumn("repeat", F.explode(indices(own["passes"] + in_last_pass.cast("int"))))
-        .withColumn("block", F.least(block, own["quota"] - 1))
-    )
-
-
-def _drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The `shard` of every `block`: disjoint ranges of draws, through a permutation per source."""
-    ranges = split_quotas(sources.select(F.col("key").alias("source"), "quota"), shards, seed)
-    draw = (F.col("first") + F.col("step")).cast("decimal(19,0)")
-    block = F.pmod(draw * _STRIDE + F.xxhash64(F.lit(seed), "source"), F.col("own.quota"))
-    return (
-        look_up(materialize(ranges), F.col("source"), sources, "own")
-        .repartition("shard", "source")
-        .withColumn("step", F.explode(indices(F.col("count"))))
-        .select("own.key", block.cast("long").alias("block"), "shard")
-    )

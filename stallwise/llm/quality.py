@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.expressions import indices, let, or_empty, record, spare_name, words
+from stallwise.llm.expressions import has_word, indices, let, or_empty, record, spare_name, words
 from stallwise.llm.lookups import look_up
 from stallwise.sources.scratch import materialize
 
@@ -128,7 +128,7 @@ def text_measures(text: Column | str) -> Column:
     words in any three-word phrase that occurs more than once.
     """
     text = or_empty(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), has_word)
 
     def measures(found: Column) -> Column:
         counts = {

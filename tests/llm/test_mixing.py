@@ -57,7 +57,7 @@ def test_small_sources_are_capped_and_reruns_agree(spark, either_plan):
     sources = ["big"] * 60 + ["b", "b", "Z", "￿", "\U00010000", None, None, None] * 2
     docs = [(no, prose(no, 5 + no % 40), source) for no, source in enumerate(sources)]
     docs += [(100, None, "void"), (101, "", "big"), (102, prose(0, 3000), "big"), (None, "a b", "b")]
-    recipe = Recipe((1, 2, 3), block_words=50, min_shards=5)
+    recipe = Recipe((1, 2, 3), shard_blocks=20, min_shards=5)
     usage = plan_mix(frame(spark, docs, DOCS), recipe).usage()
     assert_sound_mix(usage.collect(), docs)
     again = plan_mix(frame(spark, docs[::-1], DOCS).repartition(3), recipe).usage()
@@ -67,7 +67,7 @@ def test_small_sources_are_capped_and_reruns_agree(spark, either_plan):
 def test_mixed_rows_keep_their_columns_and_lie_shuffled_in_their_shards(spark):
     docs = [(no, prose(no, 10), "abc"[no % 3], "mine", "old") for no in range(90)]
     rows = frame(spark, [*docs, docs[0]], f"{DOCS}, placement string, shard string")
-    recipe = Recipe({"a": 62, "b": 15}, total_words=770, block_words=20, min_shards=4)
+    recipe = Recipe({"a": 62, "b": 15}, total_words=770, shard_blocks=10, min_shards=4)
     mixed = mix(rows, recipe).collect()
 
     assert Counter(row.source for row in mixed) == {"a": 62, "b": 15}
