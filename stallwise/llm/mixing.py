@@ -25,6 +25,9 @@ from stallwise.sources.scratch import materialize
 # A prime above any quota, so that multiplying by it permutes the blocks of every source.
 _STRIDE = 2**61 - 1
 
+# The last pass over a source stops once so many documents were too long for what it still lacks.
+_MISFITS = 3
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -144,7 +147,7 @@ class _Layout:
         names = [spare_name(docs, name) for name in ("own", "turn", "block")]
         own, turn, block = map(F.col, names)
         ticket = self._ticket(id_column)
-        in_last_pass = (ticket < own["first_out"]) | ticket.eqNullSafe(own["closer"])
+        in_last_pass = _fits(ticket, own["misfits"]) | ticket.eqNullSafe(own["closer"])
         uses = look_up(docs, F.xxhash64(source_column), self.sources, names[0]).withColumn(
             names[1], F.explode(indices(own["passes"] + in_last_pass.cast("int")))
         )
@@ -162,26 +165,33 @@ class _Layout:
     def _with_last_pass(self, sources: DataFrame, sizes: DataFrame) -> DataFrame:
         """Add the tickets that decide who is in the last pass.
 
-        It takes documents in order of their tickets up to the `first_out`, which no longer fits and
-        may be far too long, and then as `closer` the one that best fills the gap.
+        It takes documents in order of their tickets, stepping over the `misfits` that are too long,
+        and then as `closer` the one that best fills the gap.
         """
-        key, size, ticket = F.col("key"), F.col("size"), F.col("ticket")
+        key, size, ticket, reach = map(F.col, ("key", "size", "ticket", "reach"))
         ticketed = sizes.where(size > 0).select(key, size, self._ticket("doc_id").alias("ticket"))
         lined_up = in_order(ticketed, [ticket], ["key"], {"end": "size"})
-        gap = F.col("own.rest") - (F.col("end") - size)
-        cuts = materialize(
-            look_up(lined_up, key, sources, "own")
-            .where((gap >= 0) & (gap < size))
-            .select(key, "own.uses", ticket.alias("first_out"), gap.alias("gap"))
-        )
+        start = F.col("end") - size
+        cuts = sources.withColumns({"reach": F.col("rest"), "misfits": F.array().cast("array<long>")})
+        for _ in range(_MISFITS):
+            too_long = F.col("cut.reach").between(start, F.col("end") - 1)
+            misfit = look_up(lined_up, key, cuts, "cut").where(too_long)
+            cuts = materialize(
+                cuts.join(misfit, "key", "left").select(
+                    *sources.columns,
+                    (reach - F.coalesce(start, "source_size")).alias("gap"),
+                    (reach + F.coalesce(size, F.lit(0))).alias("reach"),
+                    F.array_append("misfits", ticket).alias("misfits"),
+                )
+            )
         miss = F.abs(size - F.col("cut.gap"))
-        ends = (
-            look_up(ticketed, key, cuts, "cut", "inner")
-            .where(ticket >= F.col("cut.first_out"))
-            .groupBy(key, "cut.first_out")
-            .agg(F.min(F.when(miss < F.col("cut.gap"), F.struct(miss, ticket)))["ticket"])
+        closers = (
+            look_up(ticketed, key, cuts, "cut")
+            .where(~_fits(ticket, F.col("cut.misfits")) & (miss < F.col("cut.gap")))
+            .groupBy(key)
+            .agg(F.min_by(ticket, F.struct(miss, ticket)).alias("closer"))
         )
-        return sources.join(ends.toDF("key", "first_out", "closer"), "key", "left")
+        return cuts.drop("gap", "reach").join(closers, "key", "left")
 
     def _drawn_blocks(self, shards: int) -> DataFrame:
         """The `shard` of every block: disjoint ranges of draws, through a permutation per source."""
@@ -196,6 +206,12 @@ class _Layout:
         )
 
 
+def _fits(ticket: Column, misfits: Column) -> Column:
+    """Whether a ticket comes before the last misfit and is none itself. Null stands for the end."""
+    skipped = F.array_contains(misfits, ticket) | (ticket > F.element_at(misfits, -1))
+    return ~F.coalesce(skipped, F.lit(False))
+
+
 def _sizes(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
     return materialize(
         docs.groupBy(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"))
