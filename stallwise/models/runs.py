@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.sources.files import literal_pattern
 from stallwise.sources.tables import BatchTable
 
 logger = logging.getLogger(__name__)
@@ -35,10 +36,10 @@ class TrainingRun:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one of the run's tables and return it as read back."""
         rows.write.parquet(self._path(name))
-        return self.spark.read.schema(rows.schema).parquet(self._path(name))
+        return self.spark.read.schema(rows.schema).parquet(literal_pattern(self._path(name)))
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(literal_pattern(self._path(name)))
 
     def finish(self, quality: DataFrame) -> None:
         """Record and log the run's one row of quality measures."""

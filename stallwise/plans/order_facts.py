@@ -12,7 +12,7 @@ from stallwise.functions.money import total
 from stallwise.functions.orders import is_late
 from stallwise.functions.times import days_between, month_label
 from stallwise.reports.base import payment_totals, with_customer
-from stallwise.sources.files import matching_paths
+from stallwise.sources.files import literal_pattern, matching_paths
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import (
     BIGINT,
@@ -86,7 +86,7 @@ class OrderFactTable:
     def read(self) -> DataFrame:
         """All rows. A filter on `purchase_month` skips the files of the other months."""
         rows = self.builds.latest()
-        for folder in matching_paths(self.spark, self._replacement("*").path):
+        for folder in matching_paths(self.spark, literal_pattern(self._replacement("").path) + "*"):
             name = folder.rpartition("/")[2]
             if self._replacement(name).batches():
                 month = None if name == self._UNDATED else name

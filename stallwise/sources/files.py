@@ -23,6 +23,12 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of just this name."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, sorted."""
     file_system, location = hadoop_path(spark, pattern)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stallwise.operators.joins import join_null_safe
 from stallwise.operators.ranking import top_per_group
-from stallwise.sources.files import matching_paths
+from stallwise.sources.files import literal_pattern, matching_paths
 from stallwise.sources.scratch import staged
 
 _FINISHED_BATCH = re.compile(r"(?P<folder>.*/batch=(?P<number>\d+)_\w+)/_SUCCESS")
@@ -38,7 +38,8 @@ class BatchTable:
     def batches(self, among: Iterable[int] | None = None) -> dict[int, str]:
         """The folders of the finished batches, all or `among` some, by ascending batch number."""
         numbers = "*" if among is None else "{" + ",".join(f"{one:010d}" for one in among) + "}"
-        markers = matching_paths(self.spark, f"{self.path}/batch={numbers}_*/_SUCCESS")
+        pattern = f"{literal_pattern(self.path)}/batch={numbers}_*/_SUCCESS"
+        markers = matching_paths(self.spark, pattern)
         found = filter(None, map(_FINISHED_BATCH.fullmatch, markers))
         return {int(match["number"]): match["folder"] for match in found}
 
@@ -52,6 +53,8 @@ class BatchTable:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             folder = f"{self.path}/batch={batch_no:010d}_{uuid.uuid4().hex[:12]}"
             writer.parquet(folder, partitionBy=list(partition_by))
+            if not self.batches([batch_no]):
+                raise OSError(f"{folder} was written, but cannot be found again.")
         self.schema = self.schema or rows.schema
         return batch_no
 
@@ -62,7 +65,8 @@ class BatchTable:
     def read(self, batch_nos: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         finished = self.batches(batch_nos)
-        folders = [finished[number] for number in (finished if batch_nos is None else batch_nos)]
+        numbers = finished if batch_nos is None else batch_nos
+        folders = [literal_pattern(finished[number]) for number in numbers]
         if self.schema:
             return self.spark.read.schema(self.schema).parquet(*folders).select(self.schema.names)
         if not folders:
@@ -76,7 +80,7 @@ class BatchTable:
     def register_latest(self, view: str) -> None:
         """Point a catalog view at the newest batch, for readers that do not use this library."""
         *_, folder = self.batches().values()
-        source = f"parquet.`{folder.replace('`', '``')}`"
+        source = f"parquet.`{literal_pattern(folder).replace('`', '``')}`"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
 
 
@@ -121,8 +125,15 @@ class UpsertTable:
             combined = [(F.max if name in maxima else F.sum)(name).alias(name) for name in values]
             self.upsert(both.groupBy(self.keys).agg(*combined), batch_no)
 
-    def read(self, as_of: float = float("inf")) -> DataFrame:
-        """The table after batch `as_of`, by default as it is now."""
+    def read(
+        self,
+        as_of: float = float("inf"),
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table after batch `as_of`, by default as it is now.
+
+        `narrow` drops unwanted keys from each batch as it is scanned, before versions are merged.
+        """
         snapshots = [number for number in self.snapshots.batches() if number <= as_of]
         changes = [number for number in self.changes.batches() if number <= as_of]
         if snapshots:
@@ -130,12 +141,13 @@ class UpsertTable:
             later = [number for number in changes if number > snapshots[-1]]
         else:
             base, later = self.changes.read(changes[:1]), changes[1:]
+        base = narrow(base)
         if not later:
             return base
         versions = reduce(
             DataFrame.unionByName,
             (self.changes.read([number]).withColumn("_batch", F.lit(number)) for number in later),
-        )
+        ).transform(narrow)
         newest = top_per_group(versions, self.keys, [F.desc("_batch")], 1).select(base.columns)
         return join_null_safe(base, versions, self.keys, "anti").unionByName(newest)
 

@@ -17,6 +17,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stallwise.sources.files import literal_pattern
 from stallwise.sources.marketplace import table_path
 from stallwise.sources.schemas import TableSpec
 from stallwise.sources.scratch import is_local
@@ -42,7 +43,7 @@ def read_stream(
         # By default Spark ignores a new file whose modification time lies a week back.
         .option("maxFileAge", "36500d")
         # Written as a pattern, the path may also be a single file.
-        .parquet(f"{folder}/{{{name}}}")
+        .parquet(f"{literal_pattern(folder)}/{{{name}}}")
     )
 
 

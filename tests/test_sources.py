@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stallwise import Marketplace
 from stallwise.reports import sales
 from stallwise.sources.schemas import SchemaMismatch
-from stallwise.sources.scratch import materialize, shared_folder, staged
+from stallwise.sources.scratch import materialize, output_folder, release, shared_folder, staged
 from stallwise.sources.tables import BatchTable, UpsertTable
 from tests.support import assert_rows, frame, rows_of
 
@@ -109,3 +109,12 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_default_output_folder_is_reported(spark, caplog):
+    assert output_folder(spark, None) in caplog.text
+
+
+def test_only_scratch_tables_can_be_released(spark, messy_dir):
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{messy_dir}/customers.parquet"))
