@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most that `prefilter` broadcasts, counting each key's text and the overhead of its row.
+# The most that is broadcast, counting each key's text and the overhead of its row.
 _MAX_KEY_BYTES = 32 * 2**20
 _ROW_BYTES = 32
 
@@ -24,18 +24,26 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def prefilter(
-    table: DataFrame, wanted: DataFrame, key: str, max_bytes: int = _MAX_KEY_BYTES
-) -> DataFrame:
-    """`table`, thinned out for a later join with `wanted` on the text column `key`.
+def key_bytes(key: str) -> Column:
+    """Aggregate: the memory that narrow rows with the text column `key` take when broadcast."""
+    return F.coalesce(F.sum(F.octet_length(key) + _ROW_BYTES), F.lit(0))
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows to be broadcast if their measured `key_bytes` allow it."""
+    return F.broadcast(rows) if size <= _MAX_KEY_BYTES else rows
+
+
+def prefilter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins tables out for a later join with `wanted` on the text column `key`.
 
     If the wanted keys are measured to be few, all other rows are dropped as they are scanned.
-    Otherwise the table is returned whole, and the join does the work.
+    Otherwise tables are returned whole, and the join does the work.
     """
-    size = wanted.agg(F.sum(F.octet_length(key) + _ROW_BYTES)).first()[0] or 0
-    if size > max_bytes:
-        return table
-    return table.join(F.broadcast(wanted.select(key).dropna()), key, "semi")
+    if wanted.agg(key_bytes(key)).first()[0] > _MAX_KEY_BYTES:
+        return lambda table: table
+    keys = F.broadcast(wanted.select(key).dropna())
+    return lambda table: table.join(keys, key, "semi").select(table.columns)
 
 
 def split_off(rows: DataFrame, large: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

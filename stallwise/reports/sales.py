@@ -21,39 +21,47 @@ from stallwise.functions.times import weekday_number
 from stallwise.reports.base import dated, delivered_lines, delivered_sales, grand_total, mean_price
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import MONEY_TOTAL, PURCHASED_AT
+from stallwise.sources.scratch import materialize
 
 # English day names, in the order of `weekday_number`.
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
 def overview_kpis(market: Marketplace) -> DataFrame:
-    """One row on all delivered lines: distinct orders, customer ids, sellers, products, money."""
-    return delivered_lines(market).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("seller_id").alias("total_sellers"),
-        F.count_distinct("product_id").alias("total_products"),
-        total("price").alias("total_revenue"),
-        total("freight_value").alias("total_freight"),
-        mean_amount(F.sum("price"), F.count("price")).alias("avg_product_price"),
-        mean_amount(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight_value"),
+    """One row on all delivered lines: distinct orders, customer ids, sellers, products, money.
+
+    Several distinct counts in one aggregate would copy every line once for each. So orders,
+    customer ids and money are taken per order, and only the two ids of a line are counted apart.
+    """
+    sums = ("price_sum", "price_count", "freight_sum", "freight_count")
+    customers = (
+        delivered_sales(market)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in sums))
+    )
+    ids = F.posexplode(F.array("seller_id", "product_id")).alias("role", "id")
+    sold = delivered_lines(market).select(ids).dropna().distinct()
+    return customers.unionByName(sold, allowMissingColumns=True).agg(
+        or_zero(F.sum("orders")).alias("total_orders"),
+        F.count("customer_id").alias("total_customers"),
+        F.count_if(F.col("role") == 0).alias("total_sellers"),
+        F.count_if(F.col("role") == 1).alias("total_products"),
+        total("price_sum").alias("total_revenue"),
+        total("freight_sum").alias("total_freight"),
+        mean_price().alias("avg_product_price"),
+        mean_amount(F.sum("freight_sum"), F.sum("freight_count")).alias("avg_freight_value"),
     )
 
 
-def status_shares(orders: DataFrame) -> DataFrame:
-    """Number and share of the given orders in each status, most common first."""
+def status_shares(counts: DataFrame) -> DataFrame:
+    """Add each status's share to rows of `order_status` and `order_count`, most common first."""
     share = rounded_percent(F.col("order_count"), grand_total("order_count"))
-    return (
-        orders.groupBy("order_status")
-        .agg(F.count("*").alias("order_count"))
-        .withColumn("pct_of_total", share)
-        .orderBy(F.desc("order_count"), "order_status")
-    )
+    return counts.withColumn("pct_of_total", share).orderBy(F.desc("order_count"), "order_status")
 
 
 def order_status_breakdown(market: Marketplace) -> DataFrame:
     """Number and share of orders in each status; odd spellings and null are statuses too."""
-    return status_shares(market.orders)
+    return status_shares(market.orders.groupBy("order_status").agg(F.count("*").alias("order_count")))
 
 
 def weekday_pattern(market: Marketplace) -> DataFrame:
@@ -153,3 +161,47 @@ def daily_revenue_surges(
         ratio(before, F.lit(baseline_days)).alias("baseline_revenue"),
         ((before > 0) & high_enough).alias("is_surge"),
     ).orderBy("purchase_date")
+
+
+def revenue_growth_drivers(market: Marketplace) -> DataFrame:
+    """Each month's change in delivered revenue, split by units, prices and products won or lost.
+
+    A month is compared with the last one that had sales. For a product sold in both, the change in
+    units at its earlier mean price is the volume effect, and the rest is the price effect.
+    """
+    sales = materialize(
+        dated(delivered_lines(market))
+        .where(F.col("price").isNotNull())
+        .groupBy(purchase_month(), "product_id")
+        .agg(F.count("*").alias("units"), F.sum("price").alias("revenue"))
+    )
+    # Each month takes part in two steps. The calendar bounds this table.
+    steps = (
+        sales.select(F.col("month").alias("to_month"))
+        .distinct()
+        .withColumn("prev_month", F.lag("to_month").over(Window.orderBy("to_month")))
+        .dropna()
+        .withColumn("month", F.explode(F.array("prev_month", "to_month")))
+    )
+    is_new = F.col("month") == F.col("to_month")
+    products = sales.join(F.broadcast(steps), "month").groupBy("to_month", "prev_month", "product_id")
+    compared = products.agg(
+        *(
+            F.max(F.when(side, F.col(name))).alias(f"{age}_{name}")
+            for age, side in (("old", ~is_new), ("new", is_new))
+            for name in ("units", "revenue")
+        )
+    )
+    old, new, old_units = F.col("old_revenue"), F.col("new_revenue"), F.col("old_units")
+    volume = rounded_ratio((F.col("new_units") - old_units) * old, old_units)
+    return (
+        compared.groupBy(F.col("to_month").alias("month"), "prev_month")
+        .agg(
+            total(or_zero(new) - or_zero(old)).alias("revenue_change"),
+            total_or_zero(volume).alias("volume_effect"),
+            total_or_zero(new - old - volume).alias("price_effect"),
+            total_or_zero(F.when(old.isNull(), new)).alias("gained_revenue"),
+            total_or_zero(F.when(new.isNull(), old)).alias("lost_revenue"),
+        )
+        .orderBy("month")
+    )

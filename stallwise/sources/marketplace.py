@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.operators.joins import prefilter
+from stallwise.sources.files import exists, literal_pattern
 from stallwise.sources.schemas import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, TableSpec
+from stallwise.sources.tables import BatchTable
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -15,9 +17,16 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
+def loaded_table_path(warehouse_dir: str, spec: TableSpec) -> str:
+    """Where a warehouse keeps the loaded batches of a table."""
+    return f"{warehouse_dir}/tables/{spec.name}"
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one table with its declared schema, which spares Spark a look at the files."""
-    return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec))
+    """Read one table of a data folder or a warehouse, trusting it to have its declared schema."""
+    if exists(spark, loaded_table_path(data_dir, spec)):
+        return BatchTable(spark, loaded_table_path(data_dir, spec), spec.schema).read()
+    return spark.read.schema(spec.schema).parquet(literal_pattern(table_path(data_dir, spec)))
 
 
 class Marketplace:
@@ -33,13 +42,19 @@ class Marketplace:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Marketplace:
-        """Tables stored as `<data_dir>/<table>.parquet`, trusted to have the declared schemas."""
+        """Tables stored as `<data_dir>/<table>.parquet`, or loaded into a warehouse there."""
         return cls(lambda spec: read_table(spark, data_dir, spec))
 
     @classmethod
     def from_checked_folder(cls, spark: SparkSession, data_dir: str) -> Marketplace:
         """Like `from_folder`, but open all four tables now and check the schemas of their files."""
-        market = cls(lambda spec: spark.read.parquet(table_path(data_dir, spec)))
+
+        def as_stored(spec: TableSpec) -> DataFrame:
+            if exists(spark, loaded_table_path(data_dir, spec)):
+                return BatchTable(spark, loaded_table_path(data_dir, spec)).read()
+            return spark.read.parquet(literal_pattern(table_path(data_dir, spec)))
+
+        market = cls(as_stored)
         for spec in CORE_TABLES:
             market.table(spec)
         return market
@@ -61,7 +76,7 @@ class Marketplace:
             if spec == ORDERS:
                 return orders
             key = "customer_id" if spec == CUSTOMERS else "order_id"
-            return prefilter(self.table(spec), orders, key)
+            return self.table(spec).transform(prefilter(orders, key))
 
         return Marketplace(narrow)
 

@@ -8,75 +8,81 @@ from pyspark.sql import functions as F
 from stallwise.functions.money import total
 from stallwise.functions.orders import is_called_off
 from stallwise.functions.times import days_between
+from stallwise.operators.joins import prefilter
 from stallwise.plans.order_changes import VERSION, latest_updates
 from stallwise.reports.sales import status_shares
 from stallwise.sources.schemas import DELIVERED_AT, PROMISED_AT
-from stallwise.sources.scratch import staged
-from stallwise.sources.tables import BatchTable, UpsertTable
+from stallwise.sources.tables import UpsertTable
 from stallwise.streaming.base import LiveTable
 
 
-def _store_state_changes(table: UpsertTable, rows: DataFrame, batch_no: int) -> None:
-    """Upsert a stateful plan's output, which must be computed on a repeat too to advance state."""
+def _store_state_changes(table: UpsertTable, rows: DataFrame, batch_no: int) -> DataFrame:
+    """Upsert a stateful plan's output and read it back. On a repeat, it still advances the state."""
     if table.changes.batches([batch_no]):
         rows.write.format("noop").mode("append").save()
     table.upsert(rows, batch_no)
+    return table.changes.read([batch_no])
 
 
 class LiveOrderStatus(LiveTable):
-    """Number and share of orders by their latest status, from a stream of order updates."""
+    """Number and share of orders by their latest status, from a stream of order updates.
+
+    Each order that a batch changes is taken off the count of its old status and added to that of
+    its new one, so no other order is regrouped.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.statuses = UpsertTable(spark, f"{output_dir}/order_statuses", ["order_id"])
-        self.breakdown = BatchTable(spark, f"{output_dir}/status_breakdown")
+        self.counts = UpsertTable(spark, f"{output_dir}/status_breakdown", ["order_status"])
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return latest_updates(updates.select("order_id", *VERSION, "order_status")).drop(*VERSION)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        _store_state_changes(self.statuses, rows, batch_no)
-        self.breakdown.write(status_shares(self.statuses.read()), batch_no)
+        entered = _store_state_changes(self.statuses, rows, batch_no)
+        before = self.statuses.read(batch_no - 1, prefilter(entered, "order_id"))
+        left = before.join(entered, "order_id", "semi")
+        moves = entered.withColumn("step", F.lit(1)).unionByName(left.withColumn("step", F.lit(-1)))
+        changes = moves.groupBy("order_status").agg(F.sum("step").alias("order_count"))
+        self.counts.add(changes, batch_no)
 
     def read(self) -> DataFrame:
-        return self.breakdown.latest()
+        return status_shares(self.counts.read().where(F.col("order_count") > 0))
 
 
 class LiveLateAlerts(LiveTable):
     """Orders that were 'delivered_late' or are 'overdue', from a stream of order updates.
 
-    The clock is the latest change in the feed. A batch reviews the orders that it changes, which
-    may withdraw their alert, and those still under way whose promised time the clock has passed.
+    A batch stores the deadlines of the orders that it changes, and the clock: the latest change in
+    the feed. Whatever depends on the clock is worked out on reading, so an order becomes overdue,
+    and ever more so, without being written again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.table = UpsertTable(spark, f"{output_dir}/late_alerts", ["order_id"])
+        self.clock = UpsertTable(spark, f"{output_dir}/alert_clock", ["feed"])
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         due_at = F.when(~is_called_off(), F.col(PROMISED_AT)).alias("due_at")
         return latest_updates(updates.select("order_id", *VERSION, due_at, DELIVERED_AT))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        under_way, due_at = F.col(DELIVERED_AT).isNull(), F.col("due_at")
-        with staged(rows) as rows:
-            stored = self.table.read() if self.table.exists() else rows.limit(0)
-            stored = stored.select(rows.columns)
-            clock = stored.unionByName(rows).agg(F.max("changed_at").cast("string")).first()[0]
-            now = F.lit(clock).cast("timestamp_ntz")
-            waiting = stored.where(under_way & (due_at < now)).join(rows, "order_id", "anti")
-            kind = F.when(under_way, "overdue").otherwise("delivered_late")
-            reviewed = (
-                waiting.unionByName(rows)
-                .withColumn("end", F.coalesce(DELIVERED_AT, now))
-                .withColumn("alert", F.when(F.col("end") > due_at, kind))
-                .withColumn("days_late", days_between("due_at", "end"))
-            )
-            self.table.upsert(reviewed, batch_no)
+        changed = _store_state_changes(self.table, rows, batch_no)
+        clock = changed.agg(F.lit("order_updates").alias("feed"), F.max("changed_at").alias("now"))
+        self.clock.add(clock, batch_no, maxima=["now"])
 
     def read(self) -> DataFrame:
-        alerts = self.table.read().where(F.col("alert").isNotNull())
-        return alerts.select("order_id", "alert", "days_late")
+        last_batch = max(self.clock.changes.batches(), default=-1)
+        now = self.clock.read(last_batch).agg(F.max("now")).scalar()
+        kind = F.when(F.col(DELIVERED_AT).isNull(), "overdue").otherwise("delivered_late")
+        return (
+            self.table.read(last_batch)
+            .withColumn("end", F.coalesce(DELIVERED_AT, now))
+            .where(F.col("end") > F.col("due_at"))
+            .select("order_id", kind.alias("alert"), days_between("due_at", "end").alias("days_late"))
+        )
 
 
 class LivePaymentMatching(LiveTable):

@@ -37,10 +37,11 @@ class LiveMonthlyKpi(LiveTable):
         return items.where(F.col("order_id").isNotNull())
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        counted = prefilter(self.counted.read(as_of=batch_no - 1), rows, "order_id")
+        of_batch = prefilter(rows, "order_id")
+        counted = self.counted.read(batch_no - 1, of_batch)
         sales = (
             line_totals(rows)
-            .join(self.orders, "order_id")
+            .join(of_batch(self.orders), "order_id")
             .select("order_id", purchase_month(), "lines", "price_sum", "freight_sum")
             .join(counted.withColumn("counted", F.lit(True)), "order_id", "left")
         )
@@ -72,7 +73,7 @@ class LiveHourlyOrders(LiveTable):
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         placed = rows.groupBy("customer_id", "hour_start").count()
-        buyers = prefilter(self.customers, rows, "customer_id")
+        buyers = self.customers.transform(prefilter(rows, "customer_id"))
         increments = (
             placed.join(buyers, "customer_id", "left")
             .groupBy("hour_start", STATE)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +41,24 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells, after the block, how many rows its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return spark.sparkContext.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId()).sum()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        stages = map(context.statusStore().lastStageAttempt, range(first, end))
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    first = next_stage()
+    yield total
+    end = next_stage()
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of the rows, sent through Arrow so that no Python worker has to start."""
     columns = StructType.fromDDL(schema)

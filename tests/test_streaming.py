@@ -16,7 +16,7 @@ from stallwise.sources.schemas import ORDERS
 from stallwise.streaming.base import read_stream
 from stallwise.streaming.sales import LiveHourlyOrders
 from tests.messy import write_messy_tables
-from tests.support import add_rows, assert_matches_sql, assert_rows
+from tests.support import add_rows, assert_matches_sql, assert_rows, shuffled_rows
 
 # Each job with the tables that it streams, and the output that it writes last in a batch.
 JOBS = {
@@ -25,7 +25,7 @@ JOBS = {
     "stream_hourly_orders": (["market_orders"], "/hourly_orders/"),
     "stream_customer_segments": (["market_orders"], "/customer_segments/"),
     "stream_order_status": (["order_updates"], "/status_breakdown"),
-    "stream_late_delivery_alerts": (["order_updates"], "/late_alerts/"),
+    "stream_late_delivery_alerts": (["order_updates"], "/alert_clock/"),
     "stream_payment_matching": (["market_orders", "order_payments"], "/payment_matching/"),
 }
 
@@ -38,7 +38,7 @@ def statement_of(name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_is_current_after_each_delivery_and_resumes(
-    spark, tmp_path, crash_before_writing, name
+    spark, tmp_path, crash_before_writing, monkeypatch, name
 ):
     streamed, last_output = JOBS[name]
     source, arrived = Path(write_messy_tables(tmp_path / "all", seed=11, files=3)), tmp_path / "in"
@@ -65,10 +65,30 @@ def test_a_job_is_current_after_each_delivery_and_resumes(
     # Without its commit, Spark repeats a batch whose output is already complete.
     for commit in (tmp_path / "out").glob("checkpoints/*/commits/*1*"):
         commit.unlink()
+    # The last delivery is joined as one with too many keys to broadcast would be.
+    monkeypatch.setattr("stallwise.operators.joins._MAX_KEY_BYTES", 0)
     deliver(2)
     assert_matches_sql(run(), arrived, statement_of(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_order_status", "stream_late_delivery_alerts", "stream_monthly_kpi"]
+)
+def test_a_small_batch_after_a_large_one_shuffles_little(spark, tmp_path, like_large_data, name):
+    def deliver(numbers):
+        orders = [(f"o{no}", "c", "delivered", *["2024-01-01"] * 3, None, "2024-01-09") for no in numbers]
+        updates = [(no, "2024-02-01", *order) for no, order in zip(numbers, orders)]
+        lines = [(order[0], 1, "p", "s", None, 1) for order in orders]
+        arrived = add_rows(tmp_path, market_orders=orders, order_updates=updates, order_items=lines)
+        getattr(live, name)(spark, arrived, str(tmp_path / "out"))
+
+    deliver(range(3000))
+    deliver(range(3000, 6000))
+    with shuffled_rows(spark) as shuffled:
+        deliver([6000])
+    assert 0 < shuffled() < 50
+
+
 def test_alerts_rise_with_the_clock_and_are_withdrawn(spark, tmp_path):
     def after(update_id, day, order, status="shipped", delivered=None, promised="2024-03-05"):
         update = (update_id, day, order, "c", status, None, None, None, delivered, promised)
