@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.money import ratio
 from stallwise.functions.times import is_before
 from stallwise.models.runs import TrainingRun
-from stallwise.operators.pairs import Baskets, both_directions
+from stallwise.operators.pairs import Baskets
 from stallwise.operators.ranking import in_order, top_per_group
 from stallwise.reports.base import PERSON, person_orders
 from stallwise.sources.marketplace import Marketplace
@@ -30,25 +30,55 @@ from stallwise.sources.scratch import materialize
 # Each product counts as having this many more buyers, which weakens thin evidence.
 _PRIOR_BUYERS = 3
 
+# So many of the most popular products are broadcast. Only people who own about as many read on.
+_POPULAR_HEAD = 1024
+
 _PURCHASE = [PERSON, "product_id"]
 
 
-def _heads_of_lists(readers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each reader the first `depth` entries of a list, joining on pages of doubling length."""
+def _linked_offers(baskets: Baskets, owned: DataFrame, people: DataFrame) -> DataFrame:
+    """Give each person the first `depth` entries of the partner lists of what they own.
+
+    A list that several of their products share is read once, for the one with the fewest buyers.
+    Lists are joined on pages of doubling length, so that a reader meets few entries in vain.
+    """
 
     def page(position: str) -> Column:
         return F.greatest(F.ceil(F.log2(F.col(position) / 8)), F.lit(0))
 
-    wanted = readers.withColumn("page", F.explode(F.sequence(F.lit(0), page("depth"))))
-    found = wanted.join(lists.withColumn("page", page("position")), [*keys, "page"])
-    return found.where(F.col("position") <= F.col("depth")).select(*_PURCHASE, "strength")
+    entries, lists = baskets.links().lists()
+    entries = in_order(entries, [F.desc("weight"), "partner"], by=["list"])
+    strength = F.col("weight") / (F.col("buyers") + _PRIOR_BUYERS)
+    return (
+        owned.join(lists.withColumnRenamed("node", "product_id"), "product_id")
+        .groupBy(PERSON, "list")
+        .agg(F.min("buyers").alias("buyers"))
+        .join(people, PERSON)
+        .withColumn("page", F.explode(F.sequence(F.lit(0), page("depth"))))
+        .join(entries.withColumn("page", page("position")), ["list", "page"])
+        .where(F.col("position") <= F.col("depth"))
+        .select(PERSON, F.col("partner").alias("product_id"), strength.alias("strength"))
+    )
+
+
+def popular_offers(people: DataFrame, popular: DataFrame) -> DataFrame:
+    """Give each person the `depth` most popular products, weaker than any linked one."""
+    start, position = F.col("start"), F.col("position")
+    end = F.least("depth", start + _POPULAR_HEAD - 1)
+    wanted = people.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POPULAR_HEAD)))
+    ).withColumn("position", F.explode(F.sequence(start, end)))
+    head = F.broadcast(popular.where(position <= _POPULAR_HEAD))
+    offers = wanted.where(start == 1).join(head, "position")
+    offers = offers.union(wanted.where(start > 1).join(popular, "position"))
+    return offers.select(*_PURCHASE, (-position).cast("double").alias("strength"))
 
 
 def _best_offers(offers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     strongest = offers.groupBy(_PURCHASE).agg(F.max("strength").alias("strength"))
     new = strongest.join(owned, _PURCHASE, "anti")
     best = top_per_group(new, [PERSON], [F.desc("strength"), "product_id"], count)
-    return best.select(PERSON, F.col("position").alias("recommendation_no"), "product_id")
+    return best.select(PERSON, F.col("position").alias("recommendation_no"), "product_id", "strength")
 
 
 def product_recommendations(
@@ -68,26 +98,21 @@ def product_recommendations(
     owned = purchases.where("in_history").select(_PURCHASE)
     people = materialize(owned.groupBy(PERSON).agg((F.count("*") + count).alias("depth")))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    by_buyers = in_order(buyers, [F.desc("buyers"), "product_id"])
+    popular = materialize(in_order(buyers, [F.desc("buyers"), "product_id"]))
 
-    within_reach = F.col("position") <= people.agg(F.max("depth")).scalar()
-    popular = materialize(by_buyers.where(within_reach).withColumn("strength", -F.col("position")))
     baskets = Baskets(lines.where("past").select("order_id", "product_id").toDF("basket", "item"))
-    links = both_directions(baskets.recurring_pairs())
-    pointers = (
-        in_order(links, [F.desc("weight"), "partner"], by=["node"])
-        .join(by_buyers.select(F.col("product_id").alias("node"), "buyers"), "node")
-        .withColumn("strength", F.col("weight") / (F.col("buyers") + _PRIOR_BUYERS))
-        .withColumnRenamed("partner", "product_id")
-    )
-    owners = owned.withColumnRenamed("product_id", "node").join(people, PERSON)
-    linked = _heads_of_lists(owners, pointers, ["node"])
-    offers = linked.unionByName(_heads_of_lists(people, popular, []))
-    recommendations = run.save("recommendations", _best_offers(offers, owned, count))
+    offers = _linked_offers(baskets, owned.join(popular.drop("position"), "product_id"), people)
+    linked = materialize(_best_offers(offers, owned, count))
+    served = linked.where(F.col("recommendation_no") == count).select(PERSON)
+    fillers = popular_offers(people.join(served, PERSON, "anti"), popular)
+    short_lists = linked.join(served, PERSON, "anti").select(fillers.columns)
+    filled = _best_offers(short_lists.union(fillers), owned, count)
+    complete = linked.join(served, PERSON, "semi").union(filled)
+    recommendations = run.save("recommendations", complete.drop("strength"))
 
     later = purchases.where(~F.col("in_history")).join(people, PERSON, "semi")
-    popular_offers = _heads_of_lists(people.join(later, PERSON, "semi"), popular, [])
-    run.finish(_hit_rates(later, recommendations, _best_offers(popular_offers, owned, count)))
+    baseline = _best_offers(popular_offers(people.join(later, PERSON, "semi"), popular), owned, count)
+    run.finish(_hit_rates(later, recommendations, baseline.drop("strength")))
     return recommendations
 
 

@@ -1,7 +1,8 @@
-"""Components and PageRank of an undirected graph, given as one row per edge: `left` and `right`.
+"""Components and PageRank of an undirected graph.
 
 Every step is written to scratch space. That keeps plans short, lets a job go on after losing an
-executor, and has both sides of each join come from a scan, so that a hub's edges can be split.
+executor, and has both sides of each join come from a scan, so that a hub's edges can be split. A step
+is removed once nothing needs it.
 """
 
 from __future__ import annotations
@@ -9,28 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stallwise.operators.pairs import both_directions, ordered_pair
-from stallwise.sources.scratch import materialize
+from stallwise.operators.links import Links, both_directions, ordered_pair
+from stallwise.sources.scratch import materialize, release, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge, the lowest node of its `component`, and the component's `size`.
 
-    Neighbours are merged until no edge is left. Each step shrinks the graph by a constant factor on
-    average, so even a long chain takes a logarithmic number of steps, each cheaper than the last.
+    Each edge is a row of `left` and `right`. Neighbours are merged until no edge is left. Each step
+    shrinks the graph by a constant factor on average, so even a long chain takes a logarithmic
+    number of steps, each cheaper than the last.
     """
     merges: list[DataFrame] = []
-    edges = edges.select("left", "right")
+    edges = materialize(edges.select("left", "right"))
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
-        edges = materialize(_edges_between_groups(edges, merges[-1]))
+        merges.append(_merge_neighbours(edges, seed=len(merges)))
+        edges, merged = materialize(_edges_between_groups(edges, merges[-1])), edges
+        release(merged)
 
-    roots = merges.pop()
-    for merge in reversed(merges):
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
         roots = merge.join(roots.toDF("group", "root"), "group", "left").select(
             "node", F.coalesce("root", "group").alias("group")
         )
     roots = materialize(roots)
+    release(edges, *merges)
     components = roots.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -43,11 +47,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     Favourites follow a new random order in each step, whatever order the ids are in.
     """
     ticket = F.struct(F.xxhash64(F.lit(seed), "partner").alias("draw"), "partner")
-    picks = materialize(both_directions(edges).groupBy("node").agg(F.min(ticket).alias("pick")))
-    second_picks = picks.toDF("picked", "second_pick")
-    return picks.join(second_picks, F.col("pick.partner") == F.col("picked")).select(
-        "node", F.least("pick", "second_pick")["partner"].alias("group")
-    )
+    with staged(both_directions(edges).groupBy("node").agg(F.min(ticket).alias("pick"))) as picks:
+        both = picks.join(picks.toDF("picked", "second"), F.col("pick.partner") == F.col("picked"))
+        return materialize(both.select("node", F.least("pick", "second")["partner"].alias("group")))
 
 
 def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
-    """Each `node` with its `degree`, its summed edge `weight` and its weighted PageRank `score`.
+def pagerank(links: Links, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """Each linked `node` with its `degree`, its summed `weight` and its weighted PageRank `score`.
 
     Scores add up to 1 and each is within the fraction `tolerance` of its true value. That holds
     once no score would move by more than `tolerance` times the share that every node gets for free.
@@ -69,21 +71,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     The graph is undirected, so the iteration has real eigenvalues and can use Chebyshev
     acceleration, which needs about a third of the steps of plain power iteration.
     """
-    links = both_directions(edges)
-    nodes = materialize(
-        links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    )
+    ones = both_directions(links.spanning()).select("node", F.lit(1).alias("value")).distinct()
+    with staged(ones) as ones:
+        sums = F.sum("plain").alias("degree"), F.sum("weighted").alias("strength")
+        nodes = materialize(links.spread(ones).groupBy("node").agg(*sums))
+    count, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
     # Until the end, scores are scaled to a mean of 1, which makes the free share `1 - damping`.
     free = 1 - damping
-    guess = free + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
-    state = nodes.withColumns({"score": guess, "previous": guess})
+    guess = free + damping * F.col("strength") / (mean_strength or 1.0)
+    stored, state = nodes, nodes.withColumns({"score": guess, "previous": guess})
 
     boost, step, largest_move = 1.0, 0, float("inf")
     while largest_move > tolerance * free:
-        inflows = links.join(state, "node").select(
-            F.col("partner").alias("node"),
-            (F.col("score") * F.col("weight") / F.col("strength")).alias("inflow"),
-        )
+        per_weight = state.select("node", (F.col("score") / F.col("strength")).alias("value"))
+        inflows = links.spread(per_weight).select("node", F.col("weighted").alias("inflow"))
         summed = (
             state.unionByName(inflows, allowMissingColumns=True)
             .groupBy("node")
@@ -97,10 +98,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
             .withColumns({"score": boosted, "previous": F.col("score")})
             .drop("inflow")
         )
+        release(stored)
+        stored = state
         largest_move = moves.get["largest"] or 0.0
         step += 1
         boost = 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
 
     # The last step measured the scores that it started from.
-    score = F.col("previous") / nodes.agg(F.count("*")).scalar()
+    score = F.col("previous") / count
     return state.select("node", "degree", F.col("strength").alias("weight"), score.alias("score"))

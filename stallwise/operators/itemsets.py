@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.operators.pairs import BLOCK_SIZE, Baskets
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, staged
 
 
 def frequent_itemsets(
@@ -33,14 +33,14 @@ def frequent_itemsets(
 
     # Repeated rows overstate the counts of single items, which serve only to drop rare ones early.
     sightings = rows.select("basket", F.array("item").alias("items"))
-    by_size = [frequent_among(sightings)]
-    for size in range(1, max_size):
-        shared_start = F.struct("basket", F.slice("items", 1, size - 1).alias("start"))
-        seeds = sightings.join(by_size[-1], "items", "semi").select(
-            shared_start.alias("basket"), F.col("items").alias("item")
-        )
-        pairs = Baskets(seeds, block_size).pair_sightings()
+    sightings = sightings.join(frequent_among(sightings), "items", "semi")
+    by_size = []
+    for size in range(2, max_size + 1):
+        shared_start = F.struct("basket", F.slice("items", 1, size - 2).alias("start"))
+        with staged(sightings.select(shared_start, "items").toDF("basket", "item")) as seeds:
+            pairs = Baskets(seeds, block_size).pair_sightings(min_baskets)
         grown = F.concat("left", F.slice("right", -1, 1))
         sightings = pairs.select("basket.basket", grown.alias("items"))
         by_size.append(frequent_among(sightings))
-    return reduce(DataFrame.unionByName, by_size[1:])
+        sightings = sightings.join(by_size[-1], "items", "semi")
+    return reduce(DataFrame.unionByName, by_size)

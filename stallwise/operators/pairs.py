@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.operators.joins import split_off
+from stallwise.operators.links import Links, ordered_pair
+from stallwise.operators.ranking import top_per_group
 from stallwise.sources.scratch import materialize
 
 # Baskets with more rows than this count as large, and are worked on in blocks of about this size.
@@ -45,45 +47,84 @@ class Baskets:
             return in_small
         return in_small.unionByName(self._in_large.drop("size"))
 
-    def recurring_pairs(self) -> DataFrame:
-        """The pairs `left` < `right` that are in two baskets or more, and in how many: `weight`."""
-        pairs = self.pair_sightings().groupBy("left", "right").agg(F.count("*").alias("weight"))
-        return pairs.where(F.col("weight") >= 2)
+    def links(self) -> Links:
+        """The pairs of items that are in two baskets or more, without listing them one by one.
 
-    def pair_sightings(self) -> DataFrame:
-        """Rows of `basket`, `left` and `right`, complete for every recurring pair.
-
-        Every item is taken out of the largest of its large baskets before pairs are formed: the
-        prefix filter of set-similarity joins. That empties the largest basket, and leaves in the
-        others only what they share with larger ones. A pair loses at most one sighting this way,
-        so a recurring pair is still seen, and one lookup then gives it that sighting back.
+        Items that are in exactly the same large baskets form a group, and only one item of each
+        group is paired up there. So large baskets that repeat cost no more than their rows.
         """
-        seen = (
+        listed = _counted(self._small_sightings())
+        if self._in_large is None:
+            return Links(materialize(listed.where(F.col("weight") >= 2)))
+
+        groups = materialize(_groups(self._in_large))
+        delegates = groups.where(F.col("item") == F.col("group"))
+        # An item in no large basket stands for itself, and shares none with anyone.
+        sides = F.coalesce("one", "left"), F.coalesce("two", "right")
+        listed = materialize(
+            listed.join(groups.drop("baskets").toDF("left", "one"), "left", "left")
+            .join(groups.drop("baskets").toDF("right", "two"), "right", "left")
+            .withColumns({"one": F.least(*sides), "two": F.greatest(*sides)})
+        )
+        in_large = materialize(self._in_large.join(delegates, "item", "semi"))
+        elsewhere = listed.where(F.col("one") != F.col("two")).select("one", "two")
+        between = _counted(self._large_sightings(in_large, elsewhere, 2))
+        shared = materialize(between.union(delegates.select("item", "group", "baskets")))
+        in_common = F.coalesce("in_common", F.lit(0))
+        totals = listed.join(shared.toDF("one", "two", "in_common"), ["one", "two"], "left").select(
+            "left",
+            "right",
+            (F.col("weight") + in_common).alias("weight"),
+            F.when(in_common >= 2, in_common).otherwise(0).alias("implied"),
+        )
+        recurring = F.col("weight") >= 2
+        return Links(
+            materialize(totals.where(recurring)), shared.where(recurring), groups.drop("baskets")
+        )
+
+    def pair_sightings(self, min_baskets: int = 2) -> DataFrame:
+        """Rows of `basket`, `left` and `right`, complete for each pair in `min_baskets` or more."""
+        seen = self._small_sightings()
+        if self._in_large is None:
+            return seen
+        elsewhere = seen.select("left", "right")
+        return seen.unionByName(self._large_sightings(self._in_large, elsewhere, min_baskets))
+
+    def _small_sightings(self) -> DataFrame:
+        return (
             self._small.withColumn("left", F.explode("items"))
             .select("basket", "left", F.explode("items").alias("right"))
             .where(F.col("left") < F.col("right"))
         )
-        if self._in_large is None:
-            return seen
-        largest = F.max(F.struct("size", "basket")).alias("home")
-        homes = materialize(self._in_large.groupBy("item").agg(largest))
-        away = self._in_large.join(homes.select("item", "home.basket"), ["item", "basket"], "anti")
-        seen = seen.unionByName(_pairs_by_block(away, self._block_size))
-        return seen.unionByName(_lost_sightings(seen, homes, self._in_large))
 
+    def _large_sightings(self, in_large: DataFrame, elsewhere: DataFrame, needed: int) -> DataFrame:
+        """All sightings in large baskets of the pairs that have `needed`, with those `elsewhere`.
 
-def ordered_pair(one: str, other: str) -> tuple[Column, Column]:
-    """Two columns as `left` and `right`, the lower value first."""
-    return F.least(one, other).alias("left"), F.greatest(one, other).alias("right")
+        Every item is taken out of its `needed - 1` largest baskets, its homes, before pairs are
+        formed: the prefix filter of set-similarity joins. A frequent pair is still seen in the
+        smallest basket that holds it, and lookups then give it its other sightings back.
+        """
+        largest_first = [F.desc("size"), F.desc("basket")]
+        homes = materialize(top_per_group(in_large, ["item"], largest_first, needed - 1))
+        seen = _pairs_by_block(in_large.join(homes, ["item", "basket"], "anti"), self._block_size)
+        candidates = _counted(seen.select("left", "right").union(elsewhere))
+        return seen.unionByName(_lost_sightings(candidates, homes, in_large, needed))
 
 
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, as `node` and `partner`, once from either side."""
-    sides = F.array(
-        F.struct(F.col("left").alias("node"), F.col("right").alias("partner")),
-        F.struct(F.col("right").alias("node"), F.col("left").alias("partner")),
-    )
-    return pairs.select(F.inline(sides), *pairs.drop("left", "right").columns)
+def _counted(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("left", "right").agg(F.count("*").alias("weight"))
+
+
+def _groups(in_large: DataFrame) -> DataFrame:
+    """Each `item`, the lowest item in just the same baskets as its `group`, and how many `baskets`.
+
+    A set of baskets is known by its size and 128 bits of hashes, combined in any order.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"hash_{seed}") for seed in (0, 1))
+    sets = materialize(in_large.groupBy("item").agg(F.count("*").alias("baskets"), *hashes))
+    same = sets.columns[1:]
+    lowest = materialize(sets.groupBy(same).agg(F.min("item").alias("group")))
+    return sets.join(lowest, same).select("item", "group", "baskets")
 
 
 def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
@@ -102,22 +143,25 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _lost_sightings(seen: DataFrame, homes: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Sightings of seen pairs in the baskets, or homes, that their items were taken out of.
+def _lost_sightings(
+    candidates: DataFrame, homes: DataFrame, in_large: DataFrame, needed: int
+) -> DataFrame:
+    """Sightings in their items' homes, for the pairs that could reach `needed` with them.
 
-    Of two different homes only the smaller can hold both items; the larger would be home to both.
+    All lie in homes of the host: the item whose homes reach down to the smaller basket.
     """
-    sides = [
-        F.struct(F.col(f"{side}_home").alias("home"), F.col(side).alias("item"))
-        for side in ("left", "right")
-    ]
-    host, guest = F.least(*sides), F.greatest(*sides)
+    reach = homes.groupBy("item").agg(
+        F.struct(F.min(F.struct("size", "basket")).alias("smallest"), "item").alias("side"),
+        F.count("*").alias("homes"),
+    )
+    reach = materialize(reach)
+    host, guest = F.least("left_side", "right_side"), F.greatest("left_side", "right_side")
     return (
-        seen.join(homes.toDF("left", "left_home"), "left")
-        .join(homes.toDF("right", "right_home"), "right")
-        .select(host["home"]["basket"], host["item"], guest["item"])
-        .toDF("basket", "host", "item")
-        .distinct()
+        candidates.join(reach.toDF("left", "left_side", "left_homes"), "left")
+        .join(reach.toDF("right", "right_side", "right_homes"), "right")
+        .where(F.col("weight") + F.least("left_homes", "right_homes") >= needed)
+        .select(host["item"].alias("host"), guest["item"].alias("item"))
+        .join(homes.select(F.col("item").alias("host"), "basket"), "host")
         .join(in_large, ["basket", "item"], "semi")
         .select("basket", *ordered_pair("host", "item"))
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from stallwise.functions.money import percent, rounded_percent, total_or_zero
 from stallwise.operators.graphs import connected_components, pagerank
 from stallwise.operators.itemsets import frequent_itemsets
-from stallwise.operators.pairs import Baskets, both_directions
-from stallwise.operators.ranking import in_order, top_per_group
+from stallwise.operators.pairs import Baskets
+from stallwise.operators.ranking import in_order
 from stallwise.reports.base import delivered_lines, grand_total
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.scratch import materialize
@@ -59,10 +59,6 @@ def _basket_rows(market: Marketplace) -> DataFrame:
     return market.items.where(known).select("order_id", "product_id").toDF("basket", "item")
 
 
-def _links(market: Marketplace) -> DataFrame:
-    return materialize(Baskets(_basket_rows(market)).recurring_pairs())
-
-
 def frequently_bought_together(market: Marketplace, top: int = 5) -> DataFrame:
     """Each product's `top` linked partners by the number of baskets that they share.
 
@@ -70,8 +66,7 @@ def frequently_bought_together(market: Marketplace, top: int = 5) -> DataFrame:
     times more often that is than among all baskets.
     """
     baskets = Baskets(_basket_rows(market))
-    links = both_directions(baskets.recurring_pairs())
-    best = top_per_group(links, ["node"], [F.desc("weight"), "partner"], top)
+    best = baskets.links().strongest(top)
     counts = materialize(baskets.members().groupBy("item").count())
     by_chance = F.col("own_baskets").cast("double") * F.col("partner_baskets") / baskets.count()
     return (
@@ -108,7 +103,7 @@ def frequent_bundles(
 
 def product_families(market: Marketplace) -> DataFrame:
     """Each product's family, all that it reaches through links, named after its lowest id."""
-    families = connected_components(_links(market))
+    families = connected_components(Baskets(_basket_rows(market)).links().spanning())
     products = _basket_rows(market).select(F.col("item").alias("node")).distinct()
     return products.join(families, "node", "left").select(
         F.col("node").alias("product_id"),
@@ -119,4 +114,5 @@ def product_families(market: Marketplace) -> DataFrame:
 
 def product_centrality(market: Marketplace) -> DataFrame:
     """The PageRank of every linked product, with links weighted by their shared baskets."""
-    return pagerank(_links(market)).toDF("product_id", "partner_count", "link_weight", "score")
+    links = Baskets(_basket_rows(market)).links()
+    return pagerank(links).toDF("product_id", "partner_count", "link_weight", "score")

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from stallwise import Marketplace
 from stallwise.operators.graphs import connected_components, pagerank
 from stallwise.operators.itemsets import frequent_itemsets
+from stallwise.operators.links import Links
 from stallwise.operators.pairs import Baskets
 from stallwise.queries import analyses
 from stallwise.reports import products
+from stallwise.sources import scratch
+from stallwise.sources.schemas import ITEMS
 from tests.support import assert_rows, frame, sql_rows
 
 
@@ -62,7 +65,20 @@ def mixed_baskets(seed):
     """Small baskets, large ones that overlap, and two large ones that are the same."""
     rng = random.Random(seed)
     baskets = [rng.sample(range(45), size) for size in [1, 2, 3, 4, 5] * 12 + [9, 9, 12, 20, 30]]
-    return [*baskets, baskets[-3]]
+    twins = [[*baskets[-3], *range(50, 57)]] * 2
+    return [*baskets, *twins, [50, 56], [51, 0], [*range(53, 60), 1, 2], [58, 59]]
+
+
+def strongest(weights, count):
+    partners = defaultdict(list)
+    for pair, weight in weights.items():
+        for node, partner in (pair, pair[::-1]):
+            partners[node].append((-weight, partner))
+    return [
+        (node, partner, -minus_weight, position)
+        for node, own in partners.items()
+        for position, (minus_weight, partner) in enumerate(sorted(own)[:count], 1)
+    ]
 
 
 def baskets_in(data_dir):
@@ -74,15 +90,64 @@ def baskets_in(data_dir):
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 64])
-def test_recurring_pairs_for_any_block_size(spark, monkeypatch, block_size):
+def test_links_for_any_block_size(spark, monkeypatch, block_size):
     monkeypatch.setattr("stallwise.operators.joins._GIANTS", 3)
     baskets = mixed_baskets(block_size)
     rows = members_of(spark, baskets)
     got = Baskets(rows.union(rows.where("basket % 3 = 0")), block_size)
     assert got.count() == len(baskets)
     assert_rows(got.members(), rows.collect())
-    pairs = [(*pair, count) for pair, count in subsets(baskets, 2, 2).items()]
-    assert_rows(got.recurring_pairs(), pairs)
+    links, weights = got.links(), subsets(baskets, 2, 2)
+    for count in (2, 100):
+        assert_rows(links.strongest(count), strongest(weights, count))
+    linked = {node for pair in weights for node in pair}
+    assert sorted(components(linked, links.spanning().collect())) == sorted(components(linked, weights))
+
+    sums = defaultdict(lambda: np.zeros(2, int))
+    for node, partner, weight, _ in strongest(weights, 100):
+        sums[node] += partner, partner * weight
+    values = frame(spark, [(node, node) for node in range(60)], "node int, value int")
+    spread = links.spread(values).groupBy("node").sum("plain", "weighted")
+    assert_rows(spread, [(node, *both) for node, both in sums.items()])
+
+    entries, readers = links.lists()
+    read = readers.join(entries, "list").where("node != partner").groupBy("node", "partner")
+    assert_rows(read.max("weight"), [link[:3] for link in strongest(weights, 100)])
+
+
+def test_two_equal_giant_baskets_cost_no_more_than_their_rows(spark):
+    size = 20_000
+    product = F.format_string("p%05d", F.col("id") % size).alias("product_id")
+    giants = spark.range(2 * size).select((F.col("id") < size).cast("string"), product)
+    small = frame(spark, [("o", "p00007"), ("o", "p19999"), ("o", "other")], "a string, b string")
+    items = giants.union(small).toDF("order_id", "product_id").to(ITEMS.schema)
+    market = Marketplace.from_frames(order_items=items)
+
+    links = Baskets(items.select("order_id", "product_id").toDF("basket", "item")).links()
+    assert (links.listed.count(), links.blocks.count(), links.spanning().count()) == (1, 1, size)
+
+    def partners(own):
+        best = {7: [(19_999, 3)], 19_999: [(7, 3)]}.get(own, [])
+        return (best + [(other, 2) for other in range(6) if other != own])[:5]
+
+    expected = [
+        (f"p{own:05d}", f"p{other:05d}", position, shared)
+        for own in range(size)
+        for position, (other, shared) in enumerate(partners(own), 1)
+    ]
+    assert_rows(products.frequently_bought_together(market).drop("confidence", "lift"), expected)
+    families = products.product_families(market).groupBy("family_id", "family_size").count()
+    assert_rows(families, [("other", 1, 1), ("p00000", size, size)])
+    assert_rows(products.frequent_bundles(market), [("p00007,p19999", 2, 3, 1.0)])
+    central = products.product_centrality(market).groupBy("partner_count", "link_weight").count()
+    assert_rows(central, [(size - 1, 2 * size - 2, size - 2), (size - 1, 2 * size - 1, 2)])
+
+
+def test_pairs_that_cannot_be_frequent_are_never_formed(spark):
+    # Every item is in three baskets: both giants, and one of its own.
+    baskets = F.explode(F.array(F.lit(-1), F.lit(-2), "id")).alias("basket")
+    rows = spark.range(20_000).select(baskets, F.col("id").alias("item"))
+    assert Baskets(rows).pair_sightings(3).count() == 0
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
@@ -108,11 +173,22 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert_rows(got, components({node for edge in edges for node in edge}, edges))
 
 
-def test_pagerank_of_a_chain_and_a_lopsided_star(spark):
+def test_pagerank_of_a_chain_and_a_lopsided_star_keeps_two_scratch_tables(
+    spark, tmp_path, monkeypatch
+):
+    held = []
+
+    def counting_folder(_):
+        held.append(len(list(tmp_path.glob("*/scratch-*"))) + 1)
+        return str(tmp_path)
+
+    monkeypatch.setattr(scratch, "shared_folder", counting_folder)
     weights = {(node, node + 1): 2 + node**2 for node in range(30)}
     weights |= {(100, 101 + leaf): 1000 if leaf == 0 else 2 for leaf in range(60)}
     edges = [(*edge, weight) for edge, weight in weights.items()]
-    assert_pagerank(pagerank(frame(spark, edges, "left int, right int, weight bigint")), weights)
+    links = Links(frame(spark, edges, "left int, right int, weight bigint"))
+    assert_pagerank(pagerank(links), weights)
+    assert len(held) > 5 and max(held) == 2
 
 
 def bundles(baskets, min_count):
