@@ -1,4 +1,4 @@
-"""Run a query, a job or a SQL statement from the command line."""
+"""Load CSV files, or run a query, a job or a SQL statement, from the command line."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stallwise.plans.loading import Warehouse
 from stallwise.queries import analyses, jobs, live, predictions
 from stallwise.reports.adhoc import open_for_sql
 from stallwise.session import build_session
+from stallwise.sources.extracts import read_csv_files
 from stallwise.sources.marketplace import Marketplace
+from stallwise.sources.schemas import DATASETS
 
 # The command line options that are handed on to the query.
 _QUERY_OPTIONS = ("output_dir", "database", "cutoff")
@@ -39,20 +42,35 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query or job")
     run.add_argument("name", choices=available_queries(), metavar="NAME")
     run.add_argument("--output-dir", help="where a job keeps its tables, models and checkpoints")
-    run.add_argument("--database", help="catalog database in which to register published reports")
+    run.add_argument("--database", help="catalog database in which to register what is written")
     run.add_argument("--cutoff", type=date.fromisoformat, help="a model learns up to this day")
 
     sql = commands.add_parser("sql", help="run a statement on the tables and dashboard views")
     sql.add_argument("statement")
 
+    load = commands.add_parser("load", help="load named CSV files into a warehouse")
+    load.add_argument("warehouse", help="folder of the tables; `run` and `sql` can read it")
+    load.add_argument("--database", help="catalog database for the tables and dashboard views")
+    for dataset in DATASETS:
+        load.add_argument(f"--{dataset.replace('_', '-')}", metavar="CSV", help="file or folder")
+
     for command in (run, sql):
-        command.add_argument("data_dir", help="folder of the input")
+        command.add_argument("data_dir", help="folder of the input, or a warehouse")
+    for command in (run, sql, load):
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--format", default="parquet", help="format of the saved result")
         command.add_argument("--rows", type=int, default=40, help="rows to print without --save")
     return parser
 
 
+def _load(folder: str, files: dict[str, str], database: str | None) -> DataFrame:
+    warehouse = Warehouse(build_session(), folder)
+    warehouse.load(read_csv_files(warehouse.spark, files))
+    if database:
+        warehouse.register(database)
+    return warehouse.line_counts()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
@@ -64,14 +82,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stallwise").setLevel(logging.INFO)
-    if given.command == "sql":
+    if given.command == "load":
+        files = {dataset: vars(given)[dataset] for dataset in DATASETS if vars(given)[dataset]}
+        if not files:
+            parser.error("name the CSV file of at least one table")
+        result = _load(given.warehouse, files, given.database)
+    elif given.command == "sql":
         market = Marketplace.from_folder(build_session(), given.data_dir)
         result = open_for_sql(market).sql(given.statement)
     else:
         query = queries[given.name]
         options = {name: vars(given)[name] for name in _QUERY_OPTIONS if vars(given)[name]}
-        for name in options.keys() - inspect.signature(query).parameters.keys():
+        taken = inspect.signature(query).parameters.keys()
+        for name in options.keys() - taken:
             parser.error(f"{given.name} takes no --{name.replace('_', '-')}")
+        if "output_dir" in taken - options.keys():
+            parser.error(f"{given.name} writes tables, so it needs --output-dir")
         result = query(build_session(), given.data_dir, **options)
 
     if given.save:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stallwise.functions.text import sql_literal
+
 
 @dataclass(frozen=True)
 class Tier:
@@ -36,11 +38,14 @@ SELLER_TIERS = (
 
 def segment(orders: str, amount: str, tiers: tuple[Tier, ...]) -> Column:
     """The label of the first tier that the columns `orders` and `amount` reach."""
+    return F.expr(segment_sql(orders, amount, tiers))
+
+
+def segment_sql(orders: str, amount: str, tiers: tuple[Tier, ...]) -> str:
+    """`segment` as SQL, for a stored view."""
 
-    def label_if_reached(tier: Tier) -> Column:
-        reached = F.col(orders) >= tier.min_orders
-        if tier.min_amount is not None:
-            reached &= F.col(amount) >= tier.min_amount
-        return F.when(reached, tier.label)
+    def label_if_reached(tier: Tier) -> str:
+        enough_money = "" if tier.min_amount is None else f" AND {amount} >= {tier.min_amount}"
+        return f"WHEN {orders} >= {tier.min_orders}{enough_money} THEN {sql_literal(tier.label)}"
 
-    return F.coalesce(*map(label_if_reached, tiers))
+    return f"CASE {' '.join(map(label_if_reached, tiers))} END"

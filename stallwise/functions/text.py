@@ -1,4 +1,4 @@
-"""Bring the spellings of a place name to one form."""
+"""Bring the spellings of a place name to one form, and quote text for SQL."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,8 +12,13 @@ def plain_name(name: Column | str) -> Column:
     # Spark has no Unicode decomposition. Being local, this function is sent to the executors by
     # value, so they need no copy of the package.
     @F.arrow_udf("string")
-    def lower_and_decompose(names: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(pc.utf8_lower(names), "NFD")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
 
-    unaccented = F.regexp_replace(lower_and_decompose(name), r"[\x{0300}-\x{036F}]", "")
+    unaccented = F.regexp_replace(decompose(F.lower(name)), r"[\x{0300}-\x{036F}]", "")
     return F.trim(F.regexp_replace(unaccented, r"[ \t\r\n]+", " "))
+
+
+def sql_literal(text: str) -> str:
+    """A text as a string constant of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,10 +6,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallwise.plans import catalog
 from stallwise.plans.concurrency import run_side_by_side
 from stallwise.sources.extracts import (
     BAD_KEY,
@@ -22,37 +23,36 @@ from stallwise.sources.extracts import (
     rejected_lines,
     verdict,
 )
-from stallwise.sources.marketplace import Marketplace
+from stallwise.sources.marketplace import Marketplace, loaded_table_path
 from stallwise.sources.schemas import BIGINT, DATASETS, INTEGER, TEXT, schema_of
 from stallwise.sources.scratch import staged
 from stallwise.sources.tables import BatchTable
 
 _COUNTS = ("data_lines", *REJECTED, LOADED)
-_LOG = schema_of(
-    dataset=TEXT,
-    file_name=TEXT,
-    first_line=INTEGER,
-    last_line=INTEGER,
-    **dict.fromkeys(_COUNTS, BIGINT),
-)
+_LOG = schema_of(dataset=TEXT, file_name=TEXT, **dict.fromkeys(_COUNTS, BIGINT))
+_RECEIPTS = schema_of(file_name=TEXT, line_no=INTEGER, checksum=BIGINT)
 
 
 class TableLoader:
     """One dataset's typed table, its rejected lines and its load log.
 
-    A load writes the same batch number to all three: the log first, which fixes the lines that
-    belong to the batch, and the table last, which completes it. The next load finishes a batch that
-    was cut short, and passes over all lines that the log knows. A file may grow at its end between
-    loads, but the lines that it already had must not change.
+    Every line that is loaded or rejected leaves a receipt: its file's name, its number and a
+    checksum of its text. A line is passed over only if it has one. So files may grow, arrive in any
+    pieces, or be replaced under the same name, and whatever is new or changed in them is loaded.
+
+    A load writes the same batch number to all its tables, and to the typed table last. A batch that
+    did not get that far counts nowhere, and its lines are new to the next load.
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, dataset: str):
         self.dataset = dataset
         self.spec = DATASETS[dataset]
+        self.warehouse_dir = warehouse_dir
         stored = StructType([*self.spec.schema, *schema_of(source_line_id=BIGINT)])
-        self.table = BatchTable(spark, f"{warehouse_dir}/tables/{self.spec.name}", stored)
-        self.rejects = BatchTable(spark, f"{warehouse_dir}/rejects/{self.spec.name}", REJECTS)
-        self.log = BatchTable(spark, f"{warehouse_dir}/load_log/{self.spec.name}", _LOG)
+        self.table = BatchTable(spark, loaded_table_path(warehouse_dir, self.spec), stored)
+        self._rejects = BatchTable(spark, f"{warehouse_dir}/rejects/{self.spec.name}", REJECTS)
+        self._log = BatchTable(spark, f"{warehouse_dir}/load_log/{self.spec.name}", _LOG)
+        self._receipts = BatchTable(spark, f"{warehouse_dir}/receipts/{self.spec.name}", _RECEIPTS)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table if it is absent: empty, or holding `rows`, whose keys must be unique."""
@@ -63,29 +63,49 @@ class TableLoader:
         """Load this dataset's new lines. Rows that the table holds already never change."""
         self.create()
         lines = extract_lines.where(F.col("dataset") == self.dataset)
-        for batch_no in sorted(self.log.batches().keys() - self.table.batches().keys()):
-            self._load_batch(_match_log(lines, self.log.read([batch_no]), "semi"), batch_no)
-        if self.log.batches():
-            lines = _match_log(lines, self.log.read(), "anti")
-            if lines.isEmpty():
-                return
-        self._load_batch(lines, max(self.table.batches()) + 1)
+        if not self._finished():
+            self._load_batch(lines)
+        else:
+            # The texts are not shuffled to find the new lines.
+            offered = lines.select("line_id", *_receipt())
+            unseen = offered.join(self._receipts.read(self._finished()), _RECEIPTS.names, "anti")
+            with staged(unseen.select("line_id")) as new:
+                if not new.isEmpty():
+                    self._load_batch(lines.join(new, "line_id", "semi"))
+        for database in catalog.databases_of(self.table.spark, self.warehouse_dir):
+            self.register(database)
+
+    def register(self, database: str) -> None:
+        """Make the table known as both its dataset and its own name, with all batches so far."""
+        catalog.create_database(self.table.spark, self.warehouse_dir, database)
+        for name in {self.dataset, self.spec.name}:
+            catalog.register_table(self.table, self.spec.schema, f"{database}.{name}")
 
     def rows(self) -> DataFrame:
         """The table's declared columns."""
         return self.table.read().select(self.spec.columns)
 
+    def rejects(self) -> DataFrame:
+        """The rejected lines, as they came, with their reasons."""
+        return self._rejects.read(self._finished())
+
     def line_counts(self) -> DataFrame:
-        """Per loaded file, its lines after the header and how many had each outcome."""
-        complete = self.log.batches().keys() & self.table.batches().keys()
+        """Per file name, the lines taken in after the header and how many had each outcome."""
         totals = (F.sum(name).alias(name) for name in _COUNTS)
-        return self.log.read(complete).groupBy("dataset", "file_name").agg(*totals)
+        return self._log.read(self._finished()).groupBy("dataset", "file_name").agg(*totals)
+
+    def _finished(self) -> list[int]:
+        """The numbers of the complete loads. Batch 0 is the table as it was created."""
+        return [number for number in self.table.batches() if number]
 
-    def _load_batch(self, lines: DataFrame, batch_no: int) -> None:
+    def _load_batch(self, lines: DataFrame) -> None:
+        # Receipts are written first, so no batch that was cut short has a higher number.
+        batch_no = max([*self._receipts.batches(), *self.table.batches()]) + 1
         with staged(parse_lines(lines, self.spec)) as parsed, self._key_checked(parsed) as checked:
             records = accepted_lines(checked).withColumnRenamed("line_id", "source_line_id")
-            self.log.write(_log_entries(checked), batch_no)
-            self.rejects.write(rejected_lines(checked).hint("rebalance"), batch_no)
+            self._receipts.write(parsed.select(*_receipt()), batch_no)
+            self._log.write(_log_entries(checked), batch_no)
+            self._rejects.write(rejected_lines(checked).hint("rebalance"), batch_no)
             self.table.write(records.select(self.table.schema.names), batch_no)
 
     @contextmanager
@@ -111,18 +131,13 @@ class TableLoader:
 def _log_entries(checked: DataFrame) -> DataFrame:
     outcome = F.col("verdict.outcome")
     return checked.groupBy("dataset", "file_name").agg(
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
         F.count_if(outcome != HEADER).alias("data_lines"),
         *(F.count_if(outcome == name).alias(name) for name in (*REJECTED, LOADED)),
     )
 
 
-def _match_log(lines: DataFrame, log: DataFrame, how: str) -> DataFrame:
-    """The lines that the log covers (`semi`) or does not cover (`anti`)."""
-    spans = log.select(F.col("file_name").alias("logged_file"), "first_line", "last_line")
-    in_span = F.col("line_no").between(F.col("first_line"), F.col("last_line"))
-    return lines.join(spans, (F.col("file_name") == F.col("logged_file")) & in_span, how)
+def _receipt() -> list[Column]:
+    return [F.col("file_name"), F.col("line_no"), F.xxhash64("line_text").alias("checksum")]
 
 
 class Warehouse:
@@ -130,8 +145,27 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.loaders = {dataset: TableLoader(spark, path, dataset) for dataset in DATASETS}
 
+    def create(self, start: Marketplace) -> None:
+        """Fill the tables that are absent with a copy of those of `start`."""
+        loaders = self.loaders.values()
+        run_side_by_side(self.spark, lambda one: one.create(start.table(one.spec)), loaders)
+
+    def register(self, database: str | None = None) -> str:
+        """Put the tables and both dashboard views into a catalog database, and return its name.
+
+        They show every later load, in any session of that catalog. Doing this again does no harm.
+        By default the name is the one that was used before, or else one made from the path.
+        """
+        database = catalog.attach(self.spark, self.path, database)
+        for loader in self.loaders.values():
+            loader.create()
+            loader.register(database)
+        catalog.define_dashboard_views(self.spark, database)
+        return database
+
     def load(self, extract_lines: DataFrame) -> None:
         """Create the tables that are absent and load all new lines; other datasets are ignored."""
         run_side_by_side(self.spark, lambda one: one.load(extract_lines), self.loaders.values())
@@ -142,7 +176,7 @@ class Warehouse:
 
     def rejects(self) -> DataFrame:
         """The rejected lines of all datasets, with their reasons."""
-        return _union(loader.rejects.read() for loader in self.loaders.values())
+        return _union(loader.rejects() for loader in self.loaders.values())
 
     def marketplace(self) -> Marketplace:
         """The tables as they are now."""

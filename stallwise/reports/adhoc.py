@@ -20,6 +20,28 @@ _TIME_CODES = {
 }
 _JULIAN_DAY_OF_1970 = 2440587.5
 
+# A first look at what was loaded. Lines and payments are summed apart, so neither doubles the other.
+ORDERS_BY_STATE_AND_STATUS = """
+    WITH lines AS (
+        SELECT order_id, count(*) AS items, sum(price) AS goods FROM order_items GROUP BY order_id
+    ), payments AS (
+        SELECT order_id, count(*) AS legs, sum(payment_value) AS paid
+        FROM order_payments
+        GROUP BY order_id
+    )
+    SELECT customer_state, order_status,
+           count(*) AS total_orders,
+           coalesce(sum(items), 0) AS item_count,
+           sum(goods) AS item_revenue,
+           coalesce(sum(legs), 0) AS payment_count,
+           sum(paid) AS total_payment
+    FROM orders
+         LEFT JOIN lines USING (order_id)
+         LEFT JOIN payments USING (order_id)
+         LEFT JOIN customers USING (customer_id)
+    GROUP BY ALL
+"""
+
 
 def open_for_sql(market: Marketplace) -> SparkSession:
     """Define the four tables, the dashboard views and two time functions in the market's session.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.money import or_zero, ratio, total
@@ -129,3 +129,21 @@ def define_view(market: Marketplace, name: str) -> DataFrame:
     rows = VIEWS[name](market)
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def view_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The rows, orders and money that a database's two views show, by month and by segment."""
+
+    def summed(view: str, label: str, amount: str) -> DataFrame:
+        return (
+            spark.table(f"{database}.{view}")
+            .groupBy(F.lit(view).alias("view_name"), F.col(label).alias("label"))
+            .agg(
+                F.count("*").alias("view_rows"),
+                F.sum("total_orders").alias("total_orders"),
+                total(amount).alias("total_amount"),
+            )
+        )
+
+    by_month = summed("vw_monthly_kpi", "month", "gross_revenue")
+    return by_month.union(summed("vw_customer_segments", "customer_segment", "total_spent"))

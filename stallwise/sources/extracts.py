@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stallwise.functions.csv_fields import field_text, is_whole_line, raw_fields, typed_value
 from stallwise.operators.ranking import in_order
-from stallwise.sources.files import matching_paths
+from stallwise.sources.files import exists, literal_pattern
 from stallwise.sources.marketplace import read_table, table_path
 from stallwise.sources.schemas import DATASETS, EXTRACT_LINES, TEXT, TableSpec, schema_of
 from stallwise.sources.scratch import materialize
@@ -26,25 +27,32 @@ REJECTED = (MALFORMED, BAD_VALUE, BAD_KEY)
 REJECTS = StructType([*EXTRACT_LINES.schema, *schema_of(outcome=TEXT, reason=TEXT)])
 
 
-def read_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of all extracts in a folder: its `extract_lines` table, or else its CSV files."""
-    if matching_paths(spark, table_path(input_dir, EXTRACT_LINES)):
-        return read_table(spark, input_dir, EXTRACT_LINES)
-    return read_csv_files(spark, input_dir)
+def read_extracts(spark: SparkSession, source: str | Mapping[str, str]) -> DataFrame:
+    """The lines of the CSV files named per dataset, or of all extracts in a folder.
+
+    A folder holds the table `extract_lines`, or else CSV files in a subfolder for each dataset.
+    """
+    if isinstance(source, Mapping):
+        return read_csv_files(spark, source)
+    if exists(spark, table_path(source, EXTRACT_LINES)):
+        return read_table(spark, source, EXTRACT_LINES)
+    folders = {name: f"{source}/{name}" for name in DATASETS if exists(spark, f"{source}/{name}")}
+    if not folders:
+        raise FileNotFoundError(f"{source} has none of the folders {', '.join(DATASETS)}.")
+    return read_csv_files(spark, folders)
 
 
-def read_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files under `<input_dir>/<dataset>/` as extract lines, in the order of their names.
+def read_csv_files(spark: SparkSession, datasets: Mapping[str, str]) -> DataFrame:
+    """Each dataset's file, or the files of its folder in order of name, as extract lines.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of
     the blocks then tell where each block starts.
     """
-    datasets = [name for name in DATASETS if matching_paths(spark, f"{input_dir}/{name}")]
-    if not datasets:
-        raise FileNotFoundError(f"{input_dir} has none of the folders {', '.join(DATASETS)}.")
+    if not datasets or not datasets.keys() <= DATASETS.keys():
+        raise ValueError(f"Name files for some of {', '.join(DATASETS)}, and for nothing else.")
 
     def read_text(dataset: str) -> DataFrame:
-        return spark.read.text(f"{input_dir}/{dataset}").select(
+        return spark.read.text(literal_pattern(datasets[dataset])).select(
             F.lit(dataset).alias("dataset"),
             "_metadata.file_name",
             "_metadata.file_block_start",

@@ -27,3 +27,38 @@ def test_an_option_that_the_query_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "weekday_pattern", "anywhere", "--output-dir", "elsewhere"])
     assert "takes no --output-dir" in capsys.readouterr().err
+
+
+def test_a_job_that_writes_needs_its_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "load_orders", "anywhere"])
+    assert "needs --output-dir" in capsys.readouterr().err
+
+
+def test_named_files_are_loaded_and_then_queried(spark, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+
+    def load(order, month, price):
+        lines = {
+            "customers": f"c{order},person,01000,city,SP",
+            "orders": f"{order},c{order},delivered,2024-{month}-05 10:00:00,,,,",
+            "order-items": f"{order},1,p,s,,{price},0",
+            "order-payments": f"{order},1,voucher,1,{price}",
+        }
+        for name, line in lines.items():
+            (tmp_path / f"{name}.csv").write_text(f"header\n{line}\n")
+        files = [f"--{name}={tmp_path}/{name}.csv" for name in lines]
+        main(["load", warehouse, "--database", "shop", *files])
+
+    def printed(*arguments):
+        capsys.readouterr()
+        main(arguments)
+        return capsys.readouterr().out
+
+    load("a", "01", "111.11")
+    assert "111.11" in printed("run", "monthly_revenue", warehouse)
+    load("b", "02", "222.22")
+    assert "333.33" in printed("sql", "SELECT sum(price) FROM order_items", warehouse)
+    later = spark.newSession()
+    assert later.table("shop.vw_monthly_kpi").count() == 2
+    assert later.table("shop.vw_customer_segments").first().customer_segment == "Loyal"

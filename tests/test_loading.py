@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from stallwise import Marketplace
 from stallwise.plans.loading import TableLoader, Warehouse
 from stallwise.queries import jobs
 from stallwise.queries.plain_sql import read_sql
 from stallwise.sources.extracts import read_extracts
-from tests.support import add_rows, assert_matches_sql, assert_rows, settings, sql_rows
+from stallwise.sources.schemas import EXTRACT_LINES
+from tests.support import add_rows, assert_matches_sql, assert_rows, frame, settings, sql_rows
 
 # Customer extracts made up for the tests, some lines broken on purpose.
 MONDAY = ["header", 'a,p,01000,"x, ""y""",SP', 'b,,"",, RJ', "a,q,1,z,MG", ",p,1,z,MG", "", 'c,"p']
@@ -40,7 +42,7 @@ def deliver(folder, file_name, texts, first_id, first_no=1, dataset="customers")
 def assert_both_days_loaded(spark, output_dir):
     loader = TableLoader(spark, output_dir, "customers")
     assert_rows(loader.rows(), LOADED)
-    assert_rows(loader.rejects.read().select("file_name", "line_no", "outcome", "reason"), REJECTED)
+    assert_rows(loader.rejects().select("file_name", "line_no", "outcome", "reason"), REJECTED)
     counts = [("customers", "monday", 6, 2, 0, 2, 2), ("customers", "tuesday", 3, 1, 0, 1, 1)]
     assert_rows(loader.line_counts(), counts)
 
@@ -58,7 +60,7 @@ def test_later_runs_load_only_new_lines(spark, tmp_path):
     assert_both_days_loaded(spark, output_dir)
 
 
-@pytest.mark.parametrize("step", ["/load_log/", "/rejects/", "/tables/"])
+@pytest.mark.parametrize("step", ["/receipts/", "/load_log/", "/rejects/", "/tables/"])
 def test_a_restart_finishes_a_load_though_new_files_came(
     spark, tmp_path, crash_before_writing, step
 ):
@@ -72,6 +74,53 @@ def test_a_restart_finishes_a_load_though_new_files_came(
     assert_both_days_loaded(spark, output_dir)
 
 
+def test_new_content_under_a_known_file_name_is_loaded(spark, tmp_path):
+    file, loader = tmp_path / "customers.csv", TableLoader(spark, f"{tmp_path}/out", "customers")
+    for ids in ("ab", "cde", "cde", "ca"):
+        file.write_text("header\n" + "".join(f"{one},p,1,z,MG\n" for one in ids))
+        loader.load(read_extracts(spark, {"customers": str(file)}))
+    assert_rows(loader.rows().select("customer_id"), "abcde")
+    assert_rows(loader.rejects().select("line_no", "reason"), [(3, "customer_id is taken")])
+    assert_rows(loader.line_counts(), [("customers", "customers.csv", 6, 0, 0, 1, 5)])
+
+
+def test_lines_may_come_out_of_order_and_in_overlapping_pieces(spark, tmp_path):
+    loader = TableLoader(spark, str(tmp_path), "order_payments")
+    for numbers in ([1, 2, 5], [3, 4], [4, 5, 6], [2]):
+        lines = [(no, "order_payments", "f", no, f"o,{no},voucher,1,1") for no in numbers]
+        loader.load(frame(spark, lines, EXTRACT_LINES.schema.toDDL()))
+    assert_rows(loader.rows().select("payment_sequential"), [(no,) for no in range(2, 7)])
+
+
+def test_stored_views_follow_finished_loads_in_any_session(
+    spark, messy_dir, tmp_path, crash_before_writing
+):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    warehouse.create(Marketplace.from_folder(spark, messy_dir))
+    database = warehouse.register("followed")
+    reader = spark.newSession()
+    for view in ("monthly_kpi", "customer_segments"):
+        assert_matches_sql(reader.table(f"{database}.vw_{view}"), messy_dir, read_sql("reports", view))
+
+    def revenue_of_2030():
+        return reader.sql("SELECT gross_revenue FROM followed.vw_monthly_kpi WHERE month > '2030'")
+
+    deliver(tmp_path, "o", ["header", "new,c0,delivered,2030-01-01 10:00:00,,,,"], 0, 1, "orders")
+    extracts = deliver(tmp_path, "i", ["header", "new,1,p,s,,12.50,1"], 2, 1, "order_items")
+    crash_before_writing("/tables/order_items", 1)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        jobs.load_all_extracts(spark, extracts, warehouse.path)
+    assert_rows(revenue_of_2030(), [])
+    for _ in range(2):
+        jobs.load_all_extracts(spark, extracts, warehouse.path)
+        assert_rows(revenue_of_2030(), [(12.5,)])
+
+    assert warehouse.register() == "followed"
+    assert_rows(revenue_of_2030(), [(12.5,)])
+    with pytest.raises(ValueError, match="another name"):
+        Warehouse(spark, str(tmp_path / "other")).register("followed")
+
+
 def test_a_bad_value_is_named_and_does_not_claim_its_key(spark, tmp_path):
     texts = ["header", "o,c,x,,2023-02-30 10:00:00,,,", 'o,c,x,,,,,""', "o,c,sound,,,,,"]
     warehouse = Warehouse(spark, str(tmp_path / "out"))
