@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.reports import (
@@ -20,279 +22,90 @@ from stallwise.reports import (
 from stallwise.sources.marketplace import Marketplace
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders, customers, sellers, products, revenue and freight in one row."""
-    return sales.overview_kpis(Marketplace.from_folder(spark, data_dir))
-
-
-def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and share of orders in each status."""
-    return sales.order_status_breakdown(Marketplace.from_folder(spark, data_dir))
-
-
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders, revenue and mean line price per purchase month."""
-    return sales.monthly_revenue(Marketplace.from_folder(spark, data_dir))
-
-
-def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and share of orders placed on each weekday."""
-    return sales.weekday_pattern(Marketplace.from_folder(spark, data_dir))
-
-
-def hourly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of orders placed in each hour of the day."""
-    return sales.hourly_distribution(Marketplace.from_folder(spark, data_dir))
-
-
-def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered revenue, added up month by month."""
-    return sales.running_revenue(Marketplace.from_folder(spark, data_dir))
-
-
-def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered revenue, smoothed over three months."""
-    return sales.revenue_moving_average(Marketplace.from_folder(spark, data_dir))
-
-
-def revenue_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth of delivered revenue from month to month."""
-    return sales.revenue_mom_growth(Marketplace.from_folder(spark, data_dir))
-
-
-def daily_revenue_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue against the four weeks before, to spot sale days."""
-    return sales.daily_revenue_surges(Marketplace.from_folder(spark, data_dir))
-
-
-def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with most delivered orders."""
-    return regions.customers_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def customers_by_state_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with most orders of any status."""
-    return regions.customers_by_state_all(Marketplace.from_folder(spark, data_dir))
-
-
-def clv_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with the highest lifetime payments per person."""
-    return regions.clv_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's orders the leading states hold."""
-    return regions.state_concentration(Marketplace.from_folder(spark, data_dir))
-
-
-def peak_hours_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest purchase hour of each state and weekday."""
-    return regions.peak_hours_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cities with most delivered orders in each state."""
-    return regions.top_cities_per_state(Marketplace.from_folder(spark, data_dir))
-
-
-def repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people placed one, two or more orders."""
-    return customers.repeat_purchase(Marketplace.from_folder(spark, data_dir))
-
-
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's orders in sequence, with the days until the next."""
-    return customers.repurchase_intervals(Marketplace.from_folder(spark, data_dir))
-
-
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each first-purchase cohort returns in the next five months."""
-    return customers.cohort_retention(Marketplace.from_folder(spark, data_dir))
-
-
-def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the value per person builds up in each first-purchase cohort."""
-    return customers.cohort_lifetime_value(Marketplace.from_folder(spark, data_dir))
-
-
-def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's buyers and payments, split into new and returning people."""
-    return customers.new_and_returning_revenue(Marketplace.from_folder(spark, data_dir))
-
-
-def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people come back after a punctual and after a late first delivery."""
-    return customers.repeat_rate_by_first_delivery(Marketplace.from_folder(spark, data_dir))
-
-
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone's scores from 1 to 5 for recency, frequency and spend."""
-    return customers.customer_rfm_scores(Marketplace.from_folder(spark, data_dir))
-
-
-def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sellers with the highest delivered revenue."""
-    return sellers.top_sellers(Marketplace.from_folder(spark, data_dir))
-
-
-def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's segment by delivered revenue and orders."""
-    return sellers.seller_segments(Marketplace.from_folder(spark, data_dir))
-
-
-def seller_rank_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The head of the seller rankings of the three main states."""
-    return sellers.seller_rank_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def seller_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading sellers' shares of revenue in the three main states."""
-    return sellers.seller_share_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def top_sellers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every state's leading sellers, with their lead over the next."""
-    return sellers.top_sellers_per_state(Marketplace.from_folder(spark, data_dir))
-
-
-def seller_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's monthly revenue, growth, running total and rank."""
-    return sellers.seller_monthly_growth(Marketplace.from_folder(spark, data_dir))
-
-
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's cancellations, missed deadlines and returning buyers."""
-    return sellers.seller_scorecard(Marketplace.from_folder(spark, data_dir))
-
-
-def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, shortest and longest delivery time, and the share of late ones."""
-    return delivery.delivery_stats(Marketplace.from_folder(spark, data_dir))
-
-
-def delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and 90th percentile of delivery time."""
-    return delivery.delivery_percentiles(Marketplace.from_folder(spark, data_dir))
-
-
-def late_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with the highest share of late deliveries."""
-    return delivery.late_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def monthly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery time and lateness per purchase month."""
-    return delivery.monthly_delivery(Marketplace.from_folder(spark, data_dir))
-
-
-def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days spent in approval, handling and transit, per state."""
-    return delivery.fulfilment_stage_times(Marketplace.from_folder(spark, data_dir))
-
-
-def delivery_promise_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery time to promise in each state so that 95% of orders keep to it."""
-    return delivery.delivery_promise_by_state(Marketplace.from_folder(spark, data_dir))
-
-
-def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's daily backlog of undelivered orders."""
-    return delivery.daily_open_orders(Marketplace.from_folder(spark, data_dir))
-
-
-def payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and value per payment method, with the share of orders that use it."""
-    return payments.payment_methods(Marketplace.from_folder(spark, data_dir))
-
-
-def payment_method_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of payment methods, in shares that add up to 100."""
-    return payments.payment_method_share(Marketplace.from_folder(spark, data_dir))
-
-
-def card_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit card payments by their number of installments."""
-    return payments.card_installments(Marketplace.from_folder(spark, data_dir))
-
-
-def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cash that credit card installments bring in each month."""
-    return payments.installment_schedule(Marketplace.from_folder(spark, data_dir))
-
-
-def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty largest orders by amount paid."""
-    return payments.high_value_orders(Marketplace.from_folder(spark, data_dir))
-
-
-def high_value_orders_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders in the top tenth by amount paid, the twenty largest marked."""
-    return payments.high_value_orders_interpolated(Marketplace.from_folder(spark, data_dir))
-
-
-def freight_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean freight as a percentage of the mean price."""
-    return freight.freight_share(Marketplace.from_folder(spark, data_dir))
-
-
-def freight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty regularly sold products that are dearest to ship for their price."""
-    return freight.freight_ratio(Marketplace.from_folder(spark, data_dir))
-
-
-def freight_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All regularly sold products in quartiles of freight against price."""
-    return freight.freight_quartiles(Marketplace.from_folder(spark, data_dir))
-
-
-def free_shipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What free shipping on orders over 150 would have cost in each state."""
-    return freight.free_shipping_impact(Marketplace.from_folder(spark, data_dir))
-
-
-def free_shipping_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What free shipping would have cost at thresholds from 50 to 500."""
-    return freight.free_shipping_thresholds(Marketplace.from_folder(spark, data_dir))
-
-
-def basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines orders have."""
-    return products.basket_size(Marketplace.from_folder(spark, data_dir))
-
-
-def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue by delivered revenue, with cumulative shares."""
-    return products.product_revenue_pareto(Marketplace.from_folder(spark, data_dir))
-
-
-def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's five most frequent companions in an order."""
-    return products.frequently_bought_together(Marketplace.from_folder(spark, data_dir))
-
-
-def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four products that are often ordered together."""
-    return products.frequent_bundles(Marketplace.from_folder(spark, data_dir))
-
-
-def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of products that are linked by being bought together."""
-    return products.product_families(Marketplace.from_folder(spark, data_dir))
-
-
-def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among joint purchases."""
-    return products.product_centrality(Marketplace.from_folder(spark, data_dir))
-
-
-def monthly_kpi_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly KPIs that count each order and each person once."""
-    return dashboards.monthly_kpi_by_order(Marketplace.from_folder(spark, data_dir))
-
-
-def revenue_by_month_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, people and revenue by month and state, with all subtotals."""
-    return dashboards.revenue_by_month_and_state(Marketplace.from_folder(spark, data_dir))
+def _on_folder(report: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(Marketplace.from_folder(spark, data_dir))
+
+    query.__name__ = query.__qualname__ = report.__name__
+    query.__doc__ = report.__doc__
+    return query
+
+
+overview_kpis = _on_folder(sales.overview_kpis)
+order_status_breakdown = _on_folder(sales.order_status_breakdown)
+monthly_revenue = _on_folder(sales.monthly_revenue)
+weekday_pattern = _on_folder(sales.weekday_pattern)
+hourly_distribution = _on_folder(sales.hourly_distribution)
+running_revenue = _on_folder(sales.running_revenue)
+revenue_moving_average = _on_folder(sales.revenue_moving_average)
+revenue_mom_growth = _on_folder(sales.revenue_mom_growth)
+daily_revenue_surges = _on_folder(sales.daily_revenue_surges)
+revenue_growth_drivers = _on_folder(sales.revenue_growth_drivers)
+
+customers_by_state = _on_folder(regions.customers_by_state)
+customers_by_state_all = _on_folder(regions.customers_by_state_all)
+clv_by_state = _on_folder(regions.clv_by_state)
+state_concentration = _on_folder(regions.state_concentration)
+peak_hours_by_state = _on_folder(regions.peak_hours_by_state)
+top_cities_per_state = _on_folder(regions.top_cities_per_state)
+
+repeat_purchase = _on_folder(customers.repeat_purchase)
+repurchase_intervals = _on_folder(customers.repurchase_intervals)
+cohort_retention = _on_folder(customers.cohort_retention)
+cohort_lifetime_value = _on_folder(customers.cohort_lifetime_value)
+new_and_returning_revenue = _on_folder(customers.new_and_returning_revenue)
+repeat_rate_by_first_delivery = _on_folder(customers.repeat_rate_by_first_delivery)
+customer_rfm_scores = _on_folder(customers.customer_rfm_scores)
+customer_segment_migration = _on_folder(customers.customer_segment_migration)
+
+top_sellers = _on_folder(sellers.top_sellers)
+seller_segments = _on_folder(sellers.seller_segments)
+seller_rank_by_state = _on_folder(sellers.seller_rank_by_state)
+seller_share_by_state = _on_folder(sellers.seller_share_by_state)
+top_sellers_per_state = _on_folder(sellers.top_sellers_per_state)
+seller_monthly_growth = _on_folder(sellers.seller_monthly_growth)
+seller_scorecard = _on_folder(sellers.seller_scorecard)
+
+delivery_stats = _on_folder(delivery.delivery_stats)
+delivery_percentiles = _on_folder(delivery.delivery_percentiles)
+late_by_state = _on_folder(delivery.late_by_state)
+monthly_delivery = _on_folder(delivery.monthly_delivery)
+fulfilment_stage_times = _on_folder(delivery.fulfilment_stage_times)
+delivery_promise_by_state = _on_folder(delivery.delivery_promise_by_state)
+daily_open_orders = _on_folder(delivery.daily_open_orders)
+
+payment_methods = _on_folder(payments.payment_methods)
+payment_method_share = _on_folder(payments.payment_method_share)
+card_installments = _on_folder(payments.card_installments)
+installment_schedule = _on_folder(payments.installment_schedule)
+high_value_orders = _on_folder(payments.high_value_orders)
+high_value_orders_interpolated = _on_folder(payments.high_value_orders_interpolated)
+
+freight_share = _on_folder(freight.freight_share)
+freight_ratio = _on_folder(freight.freight_ratio)
+freight_quartiles = _on_folder(freight.freight_quartiles)
+free_shipping_impact = _on_folder(freight.free_shipping_impact)
+free_shipping_thresholds = _on_folder(freight.free_shipping_thresholds)
+
+basket_size = _on_folder(products.basket_size)
+product_revenue_pareto = _on_folder(products.product_revenue_pareto)
+frequently_bought_together = _on_folder(products.frequently_bought_together)
+frequent_bundles = _on_folder(products.frequent_bundles)
+product_families = _on_folder(products.product_families)
+product_centrality = _on_folder(products.product_centrality)
+
+monthly_kpi_by_order = _on_folder(dashboards.monthly_kpi_by_order)
+revenue_by_month_and_state = _on_folder(dashboards.revenue_by_month_and_state)
+
+duplicate_key_audit = _on_folder(audits.duplicate_key_audit)
+relationship_audit = _on_folder(audits.relationship_audit)
+order_timeline_audit = _on_folder(audits.order_timeline_audit)
+payment_reconciliation = _on_folder(audits.payment_reconciliation)
+
+approx_rolling_customers = _on_folder(estimates.approx_rolling_customers)
+approx_delivery_percentiles = _on_folder(estimates.approx_delivery_percentiles)
+approx_order_value_thresholds = _on_folder(estimates.approx_order_value_thresholds)
+approx_best_selling_products = _on_folder(estimates.approx_best_selling_products)
 
 
 def monthly_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,43 +116,3 @@ def monthly_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the dashboard view `vw_customer_segments` and select from it."""
     return dashboards.define_view(Marketplace.from_folder(spark, data_dir), "vw_customer_segments")
-
-
-def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, repeated and conflicting keys in the four tables."""
-    return audits.duplicate_key_audit(Marketplace.from_folder(spark, data_dir))
-
-
-def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose customer, order, lines or payments are missing."""
-    return audits.relationship_audit(Marketplace.from_folder(spark, data_dir))
-
-
-def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose times are missing, out of sequence or against their status."""
-    return audits.order_timeline_audit(Marketplace.from_folder(spark, data_dir))
-
-
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order was billed against what was paid."""
-    return audits.payment_reconciliation(Marketplace.from_folder(spark, data_dir))
-
-
-def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers of the last 30 and 90 days, for every day."""
-    return estimates.approx_rolling_customers(Marketplace.from_folder(spark, data_dir))
-
-
-def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail delivery times per state and year."""
-    return estimates.approx_delivery_percentiles(Marketplace.from_folder(spark, data_dir))
-
-
-def approx_order_value_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the amount paid per order."""
-    return estimates.approx_order_value_thresholds(Marketplace.from_folder(spark, data_dir))
-
-
-def approx_best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with a noticeable share of all lines, with estimated counts."""
-    return estimates.approx_best_selling_products(Marketplace.from_folder(spark, data_dir))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwise.plans.loading import TableLoader, Warehouse
 from stallwise.plans.order_changes import OrderBook, split_feed, status_history
 from stallwise.plans.order_facts import OrderFactTable
 from stallwise.plans.reporting import publish_reports, read_report
 from stallwise.plans.revenue_refresh import RevenueLedger
-from stallwise.reports import estimates
+from stallwise.plans.settlement import settle
+from stallwise.plans.validation import ValidatedTables
+from stallwise.reports import dashboards, estimates
+from stallwise.reports.adhoc import ORDERS_BY_STATE_AND_STATUS, open_for_sql
 from stallwise.sources.extracts import read_extracts
 from stallwise.sources.marketplace import Marketplace, read_table
 from stallwise.sources.schemas import ORDER_UPDATES, ORDERS
-from stallwise.sources.scratch import output_folder
+from stallwise.sources.scratch import materialize, output_folder
 from stallwise.sources.tables import BatchTable
 
 
@@ -66,6 +72,54 @@ def append_order_extracts(
     return loader.table.read()
 
 
+def load_and_query_warehouse(
+    spark: SparkSession,
+    data_dir: str | Mapping[str, str],
+    output_dir: str | None = None,
+    database: str | None = None,
+    statement: str = ORDERS_BY_STATE_AND_STATUS,
+) -> DataFrame:
+    """Load extracts into named tables, and answer a SQL statement from what is stored.
+
+    The extracts are those of a folder, or CSV files named per dataset.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse.load(read_extracts(spark, data_dir))
+    market = Marketplace.from_catalog(spark, warehouse.register(database))
+    return open_for_sql(market).sql(statement)
+
+
+def live_dashboard_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store the tables with both views, and sum the views up before and after loading extracts."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse.create(Marketplace.from_folder(spark, data_dir))
+    database = warehouse.register(database)
+
+    def totals(stage: str) -> DataFrame:
+        return dashboards.view_totals(spark, database).select(F.lit(stage).alias("stage"), "*")
+
+    before = materialize(totals("before"))
+    warehouse.load(read_extracts(spark, data_dir))
+    return before.union(totals("after"))
+
+
+def publish_validated_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the tables with keys and relationships enforced, and account for every row."""
+    tables = ValidatedTables(spark, output_folder(spark, output_dir))
+    return tables.publish(Marketplace.from_folder(spark, data_dir))
+
+
+def seller_settlement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split each delivered order's payment among its sellers, and write their monthly statements."""
+    return settle(Marketplace.from_folder(spark, data_dir), output_folder(spark, output_dir))
+
+
 def run_all_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

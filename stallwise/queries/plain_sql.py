@@ -11,5 +11,5 @@ from importlib import resources
 
 
 def read_sql(package: str, name: str) -> str:
-    """The statement `name` of 'reports', 'plans' or 'streaming'."""
+    """The statement `name` of a subpackage, such as 'reports', 'plans' or 'streaming'."""
     return (resources.files(f"stallwise.{package}") / "sql" / f"{name}.sql").read_text("utf-8")

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.money import ratio, rounded_percent, total_or_zero
+from stallwise.functions.money import percent, ratio, rounded_percent, total_or_zero
 from stallwise.functions.orders import is_late
-from stallwise.functions.times import days_between, month_label, month_start, months_from
+from stallwise.functions.segments import CUSTOMER_TIERS, Tier, segment
+from stallwise.functions.times import days_between, is_before, month_label, month_start, months_from
 from stallwise.operators.percentiles import Position, values_at
 from stallwise.operators.ranking import Walk, walk_groups
 from stallwise.reports.base import (
     PERSON,
+    STATE,
     delivered_orders,
     grand_total,
     orders_per_customer,
     payment_totals,
     person_orders,
+    with_customer,
 )
 from stallwise.sources.marketplace import Marketplace
-from stallwise.sources.schemas import PURCHASED_AT
+from stallwise.sources.schemas import DELIVERED_AT, PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
 
@@ -127,14 +131,19 @@ def new_and_returning_revenue(market: Marketplace) -> DataFrame:
 def repeat_rate_by_first_delivery(market: Marketplace) -> DataFrame:
     """Per first-purchase cohort, how many people came back after a punctual or a late first order.
 
-    Puts a price on lateness. Delivered orders count; `first_was_late` is null if a time is missing.
+    Puts a price on lateness. Only delivered orders count, as first and as repeat orders. A person
+    came back if they placed one after the first had arrived: an earlier one is no reaction to the
+    delivery. People whose first order has no delivery time are therefore left out, and
+    `first_was_late` is null if it has no estimate.
     """
-    first_order = F.min(F.struct(PURCHASED_AT, "order_id", is_late().alias("first_was_late")))
+    first = F.struct(PURCHASED_AT, "order_id", DELIVERED_AT, is_late().alias("first_was_late"))
     people = (
         person_orders(delivered_orders(market), market)
         .groupBy(PERSON)
-        .agg(first_order.alias("first"), (F.count("*") > 1).alias("came_back"))
-        .select("first.*", "came_back")
+        .agg(F.min(first).alias("first"), F.max(PURCHASED_AT).alias("last_purchase"))
+        .select("first.*", "last_purchase")
+        .where(F.col(DELIVERED_AT).isNotNull())
+        .withColumn("came_back", F.col("last_purchase") > F.greatest(DELIVERED_AT, PURCHASED_AT))
     )
     return people.groupBy(month_start(PURCHASED_AT).alias("cohort_month"), "first_was_late").agg(
         F.count("*").alias("total_customers"),
@@ -143,6 +152,40 @@ def repeat_rate_by_first_delivery(market: Marketplace) -> DataFrame:
     )
 
 
+def customer_segment_migration(
+    market: Marketplace,
+    from_day: date = date(2024, 3, 1),
+    to_day: date = date(2025, 3, 1),
+    tiers: tuple[Tier, ...] = CUSTOMER_TIERS,
+) -> DataFrame:
+    """How many customers move from each segment to each other one between two days.
+
+    A customer is a person in a state, as in the dashboard. Their segment on a day follows from the
+    delivered, paid orders placed before it, and is 'New' without any.
+    """
+    if from_day > to_day:
+        raise ValueError("from_day cannot be after to_day.")
+    early, paid = is_before(PURCHASED_AT, from_day), F.col("total_payment")
+    orders = delivered_orders(market).where(is_before(PURCHASED_AT, to_day))
+    customers = (
+        with_customer(orders.join(payment_totals(market.payments), "order_id"), market)
+        .groupBy(PERSON, STATE)
+        .agg(
+            F.count_if(early).alias("early_orders"),
+            total_or_zero(F.when(early, paid)).alias("early_spend"),
+            F.count("*").alias("orders"),
+            total_or_zero(paid).alias("spend"),
+        )
+    )
+    before = segment("early_orders", "early_spend", tiers)
+    moves = customers.groupBy(
+        F.when(F.col("early_orders") > 0, before).otherwise("New").alias("from_segment"),
+        segment("orders", "spend", tiers).alias("to_segment"),
+    ).agg(F.count("*").alias("num_customers"))
+    whole = F.sum("num_customers").over(Window.partitionBy("from_segment"))
+    return moves.withColumn("pct_of_from_segment", percent(F.col("num_customers"), whole))
+
+
 def recency_frequency_spend(market: Marketplace) -> DataFrame:
     """Per person: delivered orders, amount paid, and days from their last purchase to anyone's."""
     people = materialize(

@@ -131,15 +131,17 @@ def delivery_promise_by_state(market: Marketplace, on_time_pct: int = 95) -> Dat
     """Per state, the fewest whole days to promise so that `on_time_pct` of deliveries keep to it.
 
     Beside it stand the mean promise that was really made, and the share of deliveries that kept it.
+    Only these two leave out the deliveries that had no promise.
     """
     promise = seconds_between(PURCHASED_AT, PROMISED_AT)
     by_days = (
-        with_customer(dated(deliveries(market)).where(promise.isNotNull()), market, "left")
+        with_customer(dated(deliveries(market)), market, "left")
         .groupBy(STATE, F.ceil(as_days(F.col("wait"))).alias("days"))
         .agg(
             F.count("*").alias("orders"),
             F.count_if(~is_late()).alias("kept"),
             F.sum(promise).alias("promised"),
+            F.count(promise).alias("promises"),
         )
     )
     state, orders = Window.partitionBy(STATE), F.sum("orders")
@@ -149,8 +151,8 @@ def delivery_promise_by_state(market: Marketplace, on_time_pct: int = 95) -> Dat
         .groupBy(STATE)
         .agg(
             orders.alias("total_deliveries"),
-            rounded_days(F.sum("promised"), orders).alias("avg_promised_days"),
-            rounded_percent(F.sum("kept"), orders).alias("on_time_pct"),
+            rounded_days(F.sum("promised"), F.sum("promises")).alias("avg_promised_days"),
+            rounded_percent(F.sum("kept"), F.sum("promises")).alias("on_time_pct"),
             F.min("safe_days").alias("days_to_promise"),
         )
     )

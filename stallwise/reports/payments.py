@@ -27,9 +27,6 @@ from stallwise.sources.scratch import materialize
 # A plan longer than ten years is taken for a recording error and treated as paid at once.
 MAX_INSTALLMENTS = 120
 
-# For each row of the list of largest orders, this many candidates are tried first.
-_SHORTLIST_FACTOR = 10
-
 
 def _methods(market: Marketplace) -> DataFrame:
     return (
@@ -121,13 +118,9 @@ def _top_tenth(payments: DataFrame, p90: Position) -> DataFrame:
     return totals.where(F.col("total_payment") >= F.ceil(bar, 2)).withColumn("p90_value", bar)
 
 
-def _first_payments(totals: DataFrame, market: Marketplace, bounded: bool = False) -> DataFrame:
-    """The payments numbered 1 of the given orders, with their total, state and status.
-
-    Joins on primary keys add no rows, so a `bounded` list of totals can be broadcast at each step.
-    """
-    hint = F.broadcast if bounded else lambda rows: rows
-    orders = hint(with_customer(hint(hint(totals).join(market.orders, "order_id")), market))
+def _first_payments(totals: DataFrame, market: Marketplace) -> DataFrame:
+    """The payments numbered 1 of the given orders, with their total, state and status."""
+    orders = with_customer(totals.join(market.orders, "order_id"), market)
     first_payments = market.payments.where(F.col("payment_sequential") == 1)
     return first_payments.join(orders, "order_id").select(
         "order_id",
@@ -147,16 +140,10 @@ def _largest_first() -> SortOrder:
 def high_value_orders(market: Marketplace, top: int = 20) -> DataFrame:
     """The largest orders of the top tenth by amount paid, with state, status and first payment.
 
-    There is a row for each payment numbered 1, so an order without one is not listed. A shortlist
-    of the largest totals nearly always fills the report; if it does not, all totals are used.
+    There is a row for each payment numbered 1, so an order without one is not listed.
     """
-    totals = _top_tenth(market.payments, discrete("0.9"))
-    totals = totals.withColumn("p90_value", F.col("p90_value").cast(MONEY_TOTAL))
-    shortlist = totals.orderBy(F.desc("total_payment"), "order_id").limit(_SHORTLIST_FACTOR * top)
-    rows = _first_payments(shortlist, market, bounded=True)
-    rows = materialize(rows.orderBy(*_largest_first()).limit(top))
-    if rows.count() < top:
-        rows = _first_payments(totals, market)
+    rows = _first_payments(_top_tenth(market.payments, discrete("0.9")), market)
+    rows = rows.withColumn("p90_value", F.col("p90_value").cast(MONEY_TOTAL))
     return rows.orderBy(*_largest_first()).limit(top)
 
 

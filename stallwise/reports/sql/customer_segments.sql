@@ -1,10 +1,4 @@
-WITH tiers (place, label, min_orders, min_spend) AS (
-    VALUES (1, 'VIP', 3, 500),
-           (2, 'Loyal', 2, NULL),
-           (3, 'Loyal', 0, 200),
-           (4, 'Promising', 0, 100),
-           (5, 'One-Time Buyer', 0, NULL)
-), people AS (
+WITH people AS (
     SELECT customer_unique_id, customer_state,
            count(DISTINCT order_id) AS total_orders,
            sum(payment_value) AS total_spent,
@@ -14,8 +8,10 @@ WITH tiers (place, label, min_orders, min_spend) AS (
     GROUP BY ALL
 )
 SELECT *,
-       (SELECT arg_min(label, place)
-        FROM tiers
-        WHERE total_orders >= min_orders AND (min_spend IS NULL OR total_spent >= min_spend))
-           AS customer_segment
+       -- The segment names with their order and money thresholds; the first match counts.
+       CASE WHEN total_orders >= 3 AND total_spent >= 500 THEN 'VIP'
+            WHEN total_orders >= 2 OR total_spent >= 200 THEN 'Loyal'
+            WHEN total_spent >= 100 THEN 'Promising'
+            ELSE 'One-Time Buyer'
+       END AS customer_segment
 FROM people

@@ -1,10 +1,4 @@
-WITH tiers (place, label, min_orders, min_revenue) AS (
-    VALUES (1, 'Top Seller', 100, 50000),
-           (2, 'Growing Seller', 0, 10000),
-           (3, 'Growing Seller', 50, NULL),
-           (4, 'Active Seller', 10, NULL),
-           (5, 'New / Inactive Seller', 0, NULL)
-), sellers AS (
+WITH sellers AS (
     SELECT seller_id,
            count(DISTINCT order_id) AS total_orders,
            sum(price) AS total_revenue,
@@ -14,8 +8,10 @@ WITH tiers (place, label, min_orders, min_revenue) AS (
     GROUP BY ALL
 )
 SELECT *,
-       (SELECT arg_min(label, place)
-        FROM tiers
-        WHERE total_orders >= min_orders AND (min_revenue IS NULL OR total_revenue >= min_revenue))
-           AS seller_segment
+       -- The segment names with their order and money thresholds; the first match counts.
+       CASE WHEN total_orders >= 100 AND total_revenue >= 50000 THEN 'Top Seller'
+            WHEN total_orders >= 50 OR total_revenue >= 10000 THEN 'Growing Seller'
+            WHEN total_orders >= 10 THEN 'Active Seller'
+            ELSE 'New / Inactive Seller'
+       END AS seller_segment
 FROM sellers

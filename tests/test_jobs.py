@@ -10,7 +10,8 @@ from stallwise.plans.order_changes import OrderBook, split_feed
 from stallwise.plans.order_facts import OrderFactTable
 from stallwise.plans.reporting import STANDARD_REPORTS, read_report
 from stallwise.plans.revenue_refresh import RevenueLedger
-from stallwise.queries import jobs
+from stallwise.plans.validation import ValidatedTables
+from stallwise.queries import jobs, live
 from stallwise.queries.plain_sql import read_sql
 from stallwise.sources.marketplace import read_table
 from stallwise.sources.schemas import ORDER_UPDATES, SchemaMismatch
@@ -120,3 +121,28 @@ def test_a_report_run_checks_the_tables_before_it_writes(spark, tmp_path):
     with pytest.raises(SchemaMismatch, match="order_payments: order_id should be string"):
         jobs.run_all_reports(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_validated_tables_survive_a_stop_and_pass_their_own_validation(
+    spark, messy_dir, tmp_path, crash_before_writing
+):
+    crash_before_writing("/summaries", 0)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        jobs.publish_validated_tables(spark, messy_dir, str(tmp_path))
+    counts = jobs.publish_validated_tables(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(counts, messy_dir, read_sql("plans", "publish_validated_tables"))
+    again = jobs.publish_validated_tables(spark, ValidatedTables(spark, str(tmp_path)).folder())
+    assert_rows(again, counts.where("outcome = 'kept'").collect())
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (jobs.order_fact_table, ("plans", "order_facts")),
+        (jobs.upsert_order_updates, ("plans", "upsert_order_updates")),
+        (live.stream_load_order_items, ("streaming", "stream_load_order_items")),
+    ],
+)
+def test_an_output_folder_may_look_like_a_pattern(spark, messy_dir, tmp_path, job, statement):
+    result = job(spark, messy_dir, str(tmp_path / "out[1] {a,b}*"))
+    assert_matches_sql(result, messy_dir, read_sql(*statement))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -20,32 +21,43 @@ PUBLISHED_AS = {
 }
 CASES = {
     query: (file.parents[1].name, file.stem)
-    for file in sorted(Path(stallwise.__file__).parent.glob("*/sql/*.sql"))
+    for package in ("plans", "reports", "streaming")
+    for file in sorted(Path(stallwise.__file__).parent.glob(f"{package}/sql/*.sql"))
     for query in PUBLISHED_AS.get(file.stem, [file.stem])
 }
 
+# The column types that readers of each result rely on.
+TYPES = {
+    name: types
+    for name, *types in map(str.split, Path(__file__).with_name("result_types.txt").open())
+}
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir, messy_dir, empty_dir):
+def results(request, spark, messy_dir, empty_dir):
     """Run all selected cases side by side, each in its own session, as they are mostly waiting."""
-    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+    folders = {"messy": messy_dir, "empty": empty_dir}
+    with suppress(pytest.skip.Exception):
+        folders["sample"] = request.getfixturevalue("sample_dir")
 
     def run(name, tables):
         session = spark.newSession()
         with settings(session, LIKE_LARGE_DATA if tables == "messy" else {}):
             result = available_queries()[name](session, folders[tables])
-            return folders[tables], result.columns, result.collect()
+            return folders[tables], result.dtypes, result.collect()
 
     selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    cases = [case for case in selected if case["tables"] in folders]
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", CASES)
-def test_query_equals_its_statement(results, name, tables):
+def test_query_equals_its_statement(request, results, name, tables):
+    request.getfixturevalue(f"{tables}_dir")
     data_dir, columns, rows = results[name, tables].result()
     expected_columns, expected_rows = run_sql(data_dir, read_sql(*CASES[name]))
-    assert columns == expected_columns
+    assert columns == list(zip(expected_columns, TYPES[name], strict=True))
     assert_same_rows(rows, expected_rows)

@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from stallwise import Marketplace
-from stallwise.reports import customers, dashboards, payments, sales, sellers
+from stallwise.plans.settlement import settle
+from stallwise.reports import customers, dashboards, delivery, freight, payments, regions, sales, sellers
 from tests.support import add_rows, assert_rows
 
 BUYER = ("c", "person", None, None, "BA")
@@ -17,7 +18,7 @@ BUYER = ("c", "person", None, None, "BA")
 @pytest.fixture
 def market_of(spark, tmp_path):
     def build(**tables):
-        return Marketplace.from_folder(spark, add_rows(tmp_path, customers=[BUYER], **tables))
+        return Marketplace.from_folder(spark, add_rows(tmp_path, **{"customers": [BUYER], **tables}))
 
     return build
 
@@ -95,3 +96,101 @@ def test_the_first_installment_takes_the_odd_cents(market_of):
     )
     due = [("2024-12", 2, "33.31"), ("2025-01", 2, "33.31"), ("2025-02", 1, "33.33")]
     assert_rows(payments.installment_schedule(market), [(*row[:2], Decimal(row[2])) for row in due])
+
+
+def delivered(order, customer, bought, arrived=None, promised=None):
+    return order, customer, "delivered", bought, None, None, arrived, promised
+
+
+def test_only_an_order_placed_after_the_first_delivery_is_a_return(market_of):
+    market = market_of(
+        customers=[(name, name) for name in ("eager", "forgiving", "pleased", "untimed")],
+        market_orders=[
+            delivered("e1", "eager", "2024-01-01", "2024-01-20", "2024-01-10"),
+            delivered("e2", "eager", "2024-01-19"),
+            delivered("f1", "forgiving", "2024-01-01", "2024-01-20", "2024-01-10"),
+            delivered("f2", "forgiving", "2024-01-21"),
+            delivered("p1", "pleased", "2024-01-06", "2024-01-05", "2024-01-10"),
+            ("p2", "pleased", "shipped", "2024-02-01"),
+            delivered("u1", "untimed", "2024-01-01"),
+        ],
+    )
+    cohorts = [(date(2024, 1, 1), True, 2, 1, 50.0), (date(2024, 1, 1), False, 1, 0, 0.0)]
+    assert_rows(customers.repeat_rate_by_first_delivery(market), cohorts)
+
+
+def test_a_slow_delivery_without_an_estimate_lengthens_the_promise(market_of):
+    quick = delivered("quick", "c", "2024-01-01", "2024-01-03", "2024-01-05")
+    market = market_of(market_orders=[quick, delivered("slow", "c", "2024-01-01", "2024-01-31")])
+    assert_rows(delivery.delivery_promise_by_state(market), [("BA", 2, 4.0, 100.0, 30)])
+
+
+def test_a_buyer_is_new_for_all_of_their_first_month(market_of):
+    days = {"a": "2024-01-01", "b": "2024-01-31", "c": "2024-02-01"}
+    market = market_of(
+        customers=[BUYER, ("d", "newcomer")],
+        market_orders=[
+            *(delivered(order, "c", day) for order, day in days.items()),
+            delivered("d", "d", "2024-02-09"),
+        ],
+        order_payments=[(order, 1, "voucher", 1, 30 if order == "d" else 10) for order in "abcd"],
+    )
+    months = [("2024-01", 1, 0, 20, 0, 0.0), ("2024-02", 1, 1, 30, 10, 25.0)]
+    assert_rows(customers.new_and_returning_revenue(market), months)
+
+
+def test_an_order_on_the_threshold_only_nearly_ships_free(market_of):
+    prices = {"a": "79.99", "b": "80", "c": "100", "d": "140.01"}
+    market = market_of(
+        market_orders=[delivered(order, "c", None) for order in prices],
+        order_items=[(order, 1, "p", "s", None, price, 8) for order, price in prices.items()],
+    )
+    assert_rows(freight.free_shipping_thresholds(market, [100]), [(100, 1, 2, 8, 2.0)])
+
+
+def test_a_final_sigma_does_not_split_a_city(market_of):
+    cities = {"upper": "ΒΟΛΟΣ", "mixed": "Βόλος"}
+    market = market_of(
+        customers=[(name, name, None, city, "GR") for name, city in cities.items()],
+        market_orders=[(name, name, "delivered") for name in cities],
+    )
+    assert_rows(regions.top_cities_per_state(market), [("GR", "βολος", 2, 2, 1)])
+
+
+def test_segments_are_compared_on_the_given_days(market_of):
+    market = market_of(
+        customers=[BUYER, ("moved", "person", None, None, "SP")],
+        market_orders=[
+            delivered("a", "c", "2024-01-31"),
+            delivered("b", "c", "2024-02-01"),
+            delivered("c", "moved", "2024-02-01"),
+            delivered("d", "moved", "2024-03-01"),
+        ],
+        order_payments=[(order, 1, "voucher", 1, 100) for order in "abcd"],
+    )
+    moves = customers.customer_segment_migration(market, date(2024, 2, 1), date(2024, 3, 1))
+    assert_rows(moves, [("Promising", "Loyal", 1, 100.0), ("New", "Promising", 1, 100.0)])
+
+
+def test_growth_is_split_into_volume_price_gains_and_losses(market_of):
+    lines = [("jan", "kept", 3), ("jan", "kept", 3), ("jan", "kept", 4), ("jan", "lost", 7)]
+    lines += [("apr", "kept", 5), ("apr", None, 20), ("apr", "lost", None)]
+    market = market_of(
+        market_orders=[delivered("jan", "c", "2024-01-05"), delivered("apr", "c", "2024-04-05")],
+        order_items=[(order, 1, product, "s", None, price) for order, product, price in lines],
+    )
+    effects = ("2024-04", "2024-01", 8, Decimal("-6.67"), Decimal("1.67"), 20, 7)
+    assert_rows(sales.revenue_growth_drivers(market), [effects])
+
+
+def test_the_largest_claim_takes_the_odd_cents_and_a_second_run_replaces(market_of, tmp_path):
+    claims = [("x", "b", 5), ("x", "a", 5), ("x", "c", 5), ("x", "d", -1), ("y", "a", 0)]
+    market = market_of(
+        market_orders=[delivered(order, "c", "2024-01-05") for order in "xy"],
+        order_items=[(order, 1, "p", seller, None, price) for order, seller, price in claims],
+        order_payments=[("x", 1, "voucher", 1, "-0.11"), ("y", 1, "voucher", 1, 9)],
+    )
+    shares = {"a": "-0.05", "b": "-0.03", "c": "-0.03"}
+    statements = [(seller, "2024-01", 1, 5, Decimal(share)) for seller, share in shares.items()]
+    for _ in range(2):
+        assert_rows(settle(market, str(tmp_path / "out")), [*statements, (None, "2024-01", 1, 0, 9)])
