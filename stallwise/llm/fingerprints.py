@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.expressions import indices, let, record, words
+from stallwise.llm.expressions import indices, let, words
 
 # A sample is stored as a hash of so many bytes; unequal ones agree once in 65,536 times.
 SAMPLE_BYTES = 2
@@ -43,10 +43,16 @@ def fingerprint(
     if samples < 1 or shingle_words < 1:
         raise ValueError("samples and shingle_words have to be at least 1.")
     own_keys = [f"key_{number}" for number in range(len(keys))]
-    bags = docs.select(*keys, _bag(text_column, shingle_words, seed)).toDF(*own_keys, "bag")
     terms, ends, end = F.col("terms"), F.col("ends"), F.col("end")
+
+    def ends_a_run(at: Column) -> Column:
+        return ~terms[at].eqNullSafe(F.get(terms, at + 1))
+
+    # Equal terms are counted as runs in the sorted terms of their row, which needs no shuffle.
     weighted = (
-        bags.select(*own_keys, F.inline(F.array("bag")))
+        docs.select(*keys, F.sort_array(_terms(text_column, shingle_words, seed)))
+        .toDF(*own_keys, "terms")
+        .withColumn("ends", F.filter(indices(F.size(terms)), ends_a_run))
         .select("*", F.posexplode_outer(ends).alias("run", "end"))
         .select(
             *own_keys,
@@ -82,8 +88,8 @@ def likeness(one: Column, other: Column) -> Column:
     return F.try_divide(F.size(F.filter(indices(samples), agree)), samples)
 
 
-def _bag(text_column: str, shingle_words: int, seed: int) -> Column:
-    """A text's sorted term hashes, `terms`, and the places where a run of equal ones `ends`."""
+def _terms(text_column: str, shingle_words: int, seed: int) -> Column:
+    """The hash of each of a text's terms."""
 
     def hashes(found: Column) -> Column:
         if shingle_words == 1:
@@ -93,13 +99,7 @@ def _bag(text_column: str, shingle_words: int, seed: int) -> Column:
             indices(count), lambda at: F.xxhash64(F.lit(seed), F.slice(found, at + 1, shingle_words))
         )
 
-    def runs(terms: Column) -> Column:
-        def is_last(at: Column) -> Column:
-            return ~terms[at].eqNullSafe(F.get(terms, at + 1))
-
-        return record(terms=terms, ends=F.filter(indices(F.size(terms)), is_last))
-
-    return let(F.sort_array(let(words(F.lower(text_column)), hashes)), runs)
+    return let(words(F.lower(text_column)), hashes)
 
 
 def _draw(pairs: DataFrame) -> DataFrame:
