@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most entries that are broadcast. At about 100 bytes each, that is 10 MB.
-MAX_BROADCAST_ENTRIES = 100_000
+# The most entries that are broadcast. At about `_ENTRY_BYTES` each, that is 32 MB.
+MAX_BROADCAST_ENTRIES = 250_000
+_ENTRY_BYTES = 128
 
 
 def look_up(
-    rows: DataFrame, key: Column, entries: DataFrame, into: str, how: str = "left"
+    rows: DataFrame,
+    key: Column,
+    entries: DataFrame,
+    into: str,
+    how: str = "left",
+    extra_bytes: Column | None = None,
 ) -> DataFrame:
     """Add the entry whose `key` column equals each row's `key`, as the struct column `into`.
 
-    `entries` is a stored table of fixed-width rows with unique keys. It is counted, and broadcast
-    if it is small. Where keys can be common, it has a column `uses` that says how many rows ask for
-    each, and of a large table the most used entries are broadcast: their rows are never shuffled,
-    and no other key is common enough to overload a task. `how` is 'left' or 'inner'.
+    `entries` is a stored table with unique keys. Its rows are narrow, but for their `extra_bytes`.
+    It is measured, and broadcast if it is small. Where keys can be common, its rows are of a fixed
+    width and have a column `uses` that says how many rows ask for each. Of a large table the most
+    used entries are then broadcast: their rows are never shuffled, and no other key is common
+    enough to overload a task. `how` is 'left' or 'inner'.
     """
     entry = F.struct("*").alias(into)
     found = key == F.col(into)["key"]
-    if entries.count() <= MAX_BROADCAST_ENTRIES:
+    weight = F.lit(1) if extra_bytes is None else 1 + extra_bytes / _ENTRY_BYTES
+    if (entries.agg(F.sum(weight)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
         return rows.join(F.broadcast(entries.select(entry)), found, how)
     if "uses" not in entries.columns:
         return rows.join(entries.select(entry), found, how)

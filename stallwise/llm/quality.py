@@ -56,11 +56,11 @@ def assess(
     """
     profiles = materialize(
         docs.select(
-            _identity(id_column, text_column, host_column).alias("doc"),
-            F.xxhash64(host_column).alias("host"),
-            text_measures(text_column).alias("measures"),
-            _line_profiles(text_column).alias("lines"),
-        )
+            _identity(id_column, text_column, host_column),
+            F.xxhash64(host_column),
+            text_measures(text_column),
+            _line_profiles(text_column),
+        ).toDF("doc", "host", "measures", "lines")
     )
     lines = profiles.select("doc", "host", F.inline("lines"))
     boilerplate = _boilerplate(profiles, lines, limits)
@@ -103,17 +103,18 @@ def clean(
     changes = materialize(
         assess(docs, limits, id_column, text_column, host_column)
         .where(~F.col("kept") | (F.size("removed_lines") > 0))
-        .select(F.struct("doc_id", "content").alias("doc"), "kept", "removed_lines")
+        .select(F.struct("doc_id", "content").alias("key"), "kept", "removed_lines")
         .distinct()
-    ).select(F.struct("*").alias(name))
+    )
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(indices(F.size(lines)), verdict["removed_lines"])
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     cleaned = F.when(verdict.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    identity = _identity(id_column, text_column, host_column)
     return (
-        docs.join(changes, _identity(id_column, text_column, host_column) == verdict["doc"], "left")
+        look_up(docs, identity, changes, name, extra_bytes=4 * F.size("removed_lines"))
         .where(verdict.isNull() | verdict["kept"])
         .withColumn(text_column, cleaned)
         .drop(name)
