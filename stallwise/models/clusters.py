@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,13 +15,16 @@ from stallwise.reports.customers import recency_frequency_spend
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.scratch import materialize
 
-# People closer than this many standard deviations on every axis are fitted as one weighted point.
+# For the first centres only, people within this many standard deviations count as one point.
 _CELL_WIDTH = 0.1
 _PIECES_PER_CELL = 4
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _STARTS = 6
 
+# The fit ends once no centre moves by more than this many standard deviations.
+_SETTLED = 0.001
+
 
 def _axes() -> list[Column]:
     """Orders and spend have long tails, so their logarithms are used; refunds count as no spend."""
@@ -40,6 +45,17 @@ def _learn_scaling(people: DataFrame) -> tuple[list[float], list[float]]:
 
 
 def _learn_centres(people: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
+    """Lloyd's algorithm over all people. Each step is one scan, and good seeds keep steps few."""
+    centres, move = _seed_centres(people, point, clusters), math.inf
+    while move > _SETTLED:
+        groups = people.groupBy(_nearest(point, centres)["cluster_id"])
+        means = dict(groups.agg(F.array(*map(F.avg, point))).collect())
+        moved = [means.get(number, centre) for number, centre in enumerate(centres)]
+        centres, move = moved, max(map(math.dist, centres, moved))
+    return sorted(centres)
+
+
+def _seed_centres(people: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
     """Fit to a grid of the points, whose size depends on their range and not on their number."""
     cells = materialize(
         people.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point))
@@ -68,18 +84,22 @@ def _learn_centres(people: DataFrame, point: list[Column], clusters: int) -> lis
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _assign(people: DataFrame, run: TrainingRun) -> DataFrame:
-    """Add the `cluster_id` of the nearest saved centre and the squared `distance` to it."""
-    model = run.load("centres").first()
-    point = _point(model.means, model.scales)
+def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
+    """The squared `distance` to the nearest centre, and its `cluster_id`."""
     options = (
         F.struct(
-            sum((axis - at) ** 2 for axis, at in zip(point, centre)).alias("distance"),
+            sum((axis - at) * (axis - at) for axis, at in zip(point, centre)).alias("distance"),
             F.lit(number).alias("cluster_id"),
         )
-        for number, centre in enumerate(model.centres)
+        for number, centre in enumerate(centres)
     )
-    nearest = F.array_min(F.array(*options))
+    return F.array_min(F.array(*options))
+
+
+def _assign(people: DataFrame, run: TrainingRun) -> DataFrame:
+    """Add the `cluster_id` of the nearest saved centre and the squared `distance` to it."""
+    model = run.load("centres").first()
+    nearest = _nearest(_point(model.means, model.scales), model.centres)
     return people.withColumn("nearest", nearest).select(*people.columns, "nearest.*")
 
 

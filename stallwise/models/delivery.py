@@ -17,14 +17,14 @@ from stallwise.functions.orders import is_late
 from stallwise.functions.times import as_days, days_between, is_before
 from stallwise.models.linear import LinearModel, probability_quality
 from stallwise.models.runs import TrainingRun
+from stallwise.operators.joins import broadcast_if_small, key_bytes
 from stallwise.reports.base import STATE, dated, with_customer
 from stallwise.reports.delivery import STAGES, deliveries
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PROMISED_AT, PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
-# What is known of an order at purchase, and the stage that it bears on. Sellers are looked up
-# first: only they may need a shuffle, during which Spark learns that the other lookups are small.
+# What is known of an order at purchase, and the stage that it bears on.
 _CAUSES = {"seller": "handling", "method": "approval", "state": "transit", "season": "transit"}
 
 # A typical time starts from this many average orders, so one slow parcel doesn't brand a seller.
@@ -77,18 +77,23 @@ def _learn_profiles(past: DataFrame) -> DataFrame:
 
 
 def _with_features(orders: DataFrame, profiles: DataFrame, in_profiles: bool = False) -> DataFrame:
-    """Look up the typical times. An order that is `in_profiles` is taken out of its own lookup."""
+    """Look up the typical times. An order that is `in_profiles` is taken out of its own lookup.
+
+    Each cause's levels are measured. Those of methods, states and seasons are few and broadcast,
+    so orders are never shuffled on a column in which most of them agree.
+    """
     mean = F.try_divide(F.sum("time"), F.sum("orders"))
-    averages = dict(profiles.groupBy("cause").agg(mean).collect())
+    summaries = dict(profiles.groupBy("cause").agg(F.struct(mean, key_bytes("level"))).collect())
     for cause in _CAUSES:
+        average, size = summaries.get(cause, (None, 0))
         own = _stage_time(cause) if in_profiles else F.lit(None)
-        times = or_zero("time") - or_zero(own) + _PRIOR_ORDERS * (averages.get(cause) or 0.0)
+        times = or_zero("time") - or_zero(own) + _PRIOR_ORDERS * (average or 0.0)
         count = or_zero("orders") - own.isNotNull().cast("int") + _PRIOR_ORDERS
         known = profiles.where(F.col("cause") == cause).select(
             F.col("level").alias(cause), "orders", "time"
         )
         orders = (
-            orders.join(known, cause, "left")
+            orders.join(broadcast_if_small(known, size), cause, "left")
             .withColumn(f"{cause}_time", (times / count).cast("float"))
             .drop("orders", "time")
         )

@@ -8,20 +8,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallwise.functions.money import or_zero
 from stallwise.functions.times import is_before
 from stallwise.models.linear import LinearModel, probability_quality
 from stallwise.models.runs import TrainingRun
-from stallwise.reports.base import PERSON, delivered_orders, payment_totals, person_orders
+from stallwise.reports.base import PERSON, dated, delivered_orders, payment_totals, person_orders
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PURCHASED_AT
 from stallwise.sources.scratch import materialize
 
 _RATE_FEATURES = ["came_back", "idle_years", "log_idle_days", "log_order_value"]
 _CHANCE_FEATURES = [*_RATE_FEATURES, "log_orders"]
+_FORECAST = [PERSON, *"forecast_from past_orders past_spend forecast_orders forecast_spend".split()]
 
 # A person's usual order value starts as if from this many average orders.
 _PRIOR_ORDERS = 3
@@ -93,8 +94,12 @@ def score_repeat_purchase(market: Marketplace, run: TrainingRun, today: date) ->
     return people.select(PERSON, model.prediction().alias("repeat_probability"))
 
 
-def customer_value_forecast(market: Marketplace, run: TrainingRun, months: int = 12) -> DataFrame:
-    """Each person's expected delivered orders and spend in the `months` after the data ends.
+def customer_value_forecast(
+    market: Marketplace, run: TrainingRun, cutoff: date | None = None, months: int = 12
+) -> DataFrame:
+    """Each person's expected delivered orders and spend in the `months` from `cutoff`.
+
+    By default that is the day after the last day of real trade, which no stray date can move.
 
     A Poisson regression gives the new orders per past order, a rate that carries over to resellers
     far beyond the usual range. Each order is valued at the person's usual order value, drawn
@@ -102,34 +107,25 @@ def customer_value_forecast(market: Marketplace, run: TrainingRun, months: int =
     error of giving everybody the mean. With a history shorter than that, the forecast is null.
     """
     orders = delivered_orders(market)
-    today = orders.agg(F.date_add(F.max(F.to_date(PURCHASED_AT)), 1)).first()[0]
-    people = materialize(_histories(orders, market, today, months))
-    count, spend = F.col("past_orders"), F.col("past_spend").cast("double")
+    people = materialize(_histories(orders, market, cutoff or _end_of_trade(orders), months))
+    count = F.col("past_orders")
     current, held_out = F.col("is_current"), F.xxhash64(PERSON) >= _HOLDOUT_FROM
 
     examples, rate = people.where(~current & ~held_out), F.col("next_orders") / count
     model = LinearModel.fit(examples, "poisson", _RATE_FEATURES, rate, weight=count)
     run.save("weights", model.to_table(run.spark))
-    expected = F.lit(None).cast("double") if examples.isEmpty() else model.prediction() * count
+    trained = F.lit(not examples.isEmpty())
 
-    def with_forecast(group: DataFrame) -> DataFrame:
-        market_value = group.agg(F.sum("past_spend").cast("double") / F.sum(count)).scalar()
-        order_value = (spend + _PRIOR_ORDERS * market_value) / (count + _PRIOR_ORDERS)
-        value = expected * F.greatest(order_value, F.lit(0.0))
-        return group.withColumns({"forecast_orders": expected, "forecast_spend": value})
+    def basis(group: DataFrame) -> DataFrame:
+        value = F.try_divide(F.sum("past_spend").cast("double"), F.sum(count))
+        return group.agg(value.alias("order_value"), trained.alias("trained"))
 
-    scored = with_forecast(people.where(current)).select(
-        PERSON,
-        F.col("as_of").alias("forecast_from"),
-        "past_orders",
-        "past_spend",
-        "forecast_orders",
-        "forecast_spend",
-    )
+    saved = run.save("basis", basis(people.where(current))).first()
+    scored = _with_forecast(people.where(current), model, saved).select(_FORECAST)
     predictions = run.save("predictions", scored)
 
     actual = F.col("next_spend").cast("double")
-    quality = with_forecast(people.where(~current & held_out)).agg(
+    quality = _with_forecast(people.where(~current & held_out), model, basis(examples).first()).agg(
         F.count("*").alias("held_out_rows"),
         F.sum("forecast_spend").alias("forecast_spend"),
         F.sum(actual).alias("actual_spend"),
@@ -138,3 +134,36 @@ def customer_value_forecast(market: Marketplace, run: TrainingRun, months: int =
     )
     run.finish(quality)
     return predictions
+
+
+def score_customer_value(
+    market: Marketplace, run: TrainingRun, today: date | None = None
+) -> DataFrame:
+    """Everyone's forecast from `today`, over the months that a saved run was trained for."""
+    orders, model = delivered_orders(market), LinearModel.from_table(run.load("weights"))
+    people = _histories(orders, market, today or _end_of_trade(orders), 1).where("is_current")
+    return _with_forecast(people, model, run.load("basis").first()).select(_FORECAST)
+
+
+def _with_forecast(people: DataFrame, model: LinearModel, basis: Row) -> DataFrame:
+    count, spend = F.col("past_orders"), F.col("past_spend").cast("double")
+    expected = F.when(F.lit(basis.trained), model.prediction() * count)
+    order_value = (spend + _PRIOR_ORDERS * (basis.order_value or 0.0)) / (count + _PRIOR_ORDERS)
+    return people.withColumns(
+        {
+            "forecast_from": F.col("as_of"),
+            "forecast_orders": expected,
+            "forecast_spend": expected * F.greatest(order_value, F.lit(0.0)),
+        }
+    )
+
+
+def _end_of_trade(orders: DataFrame) -> date | None:
+    """The day after the last one with two orders or more and a tenth of a usual day's.
+
+    If no day has two, it is the day after the middle one of those with an order.
+    """
+    days = dated(orders).groupBy(F.to_date(PURCHASED_AT).alias("day")).count()
+    busy = F.col("count") >= F.greatest(F.lit(2), days.agg(F.median("count")).scalar() / 10)
+    last = F.coalesce(F.max("busy_day"), F.percentile_approx("day", 0.5))
+    return days.withColumn("busy_day", F.when(busy, F.col("day"))).agg(F.date_add(last, 1)).first()[0]

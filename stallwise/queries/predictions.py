@@ -52,11 +52,11 @@ def repeat_purchase_propensity(
 
 
 def customer_value_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Each person's expected orders and spend over the next twelve months."""
     run = _new_run(spark, output_dir, "customer_value_forecast")
-    return loyalty.customer_value_forecast(Marketplace.from_folder(spark, data_dir), run)
+    return loyalty.customer_value_forecast(Marketplace.from_folder(spark, data_dir), run, cutoff)
 
 
 def customer_clusters(

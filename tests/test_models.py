@@ -139,6 +139,7 @@ def test_repeat_propensity_does_not_see_later_orders(trained, market, new_run):
         ("delivery_days_estimate", delivery.score_delivery_days),
         ("repeat_purchase_propensity", partial(loyalty.score_repeat_purchase, today=CUTOFF)),
         ("customer_clusters", clusters.score_clusters),
+        ("customer_value_forecast", loyalty.score_customer_value),
     ],
 )
 def test_a_saved_model_scores_as_it_did_after_training(trained, market, name, score):
@@ -151,8 +152,7 @@ def test_value_forecast_foresees_months_that_it_has_not_seen(spark, samples, new
     # Half a year is forecast, as the sample is too short to both learn from and hold back a year.
     data_dir, start = f"{samples}/sf0.1", date(2024, 8, 1)
     market = Marketplace.from_folder(spark, data_dir)
-    past = with_orders(market, market.orders.where(F.to_date(PURCHASED_AT) < start))
-    result = loyalty.customer_value_forecast(past, new_run, months=6).collect()
+    result = loyalty.customer_value_forecast(market, new_run, start, months=6).collect()
     later = f"""
         SELECT customer_unique_id, coalesce(sum(payment_value), 0)::DOUBLE
         FROM order_payments JOIN market_orders USING (order_id) JOIN customers USING (customer_id)
@@ -169,6 +169,21 @@ def test_value_forecast_foresees_months_that_it_has_not_seen(spark, samples, new
     assert np.sqrt(np.mean((forecast - actual) ** 2)) < 0.95 * actual.std()
 
 
+def test_the_yearly_value_forecast_is_right_for_held_out_people(spark, samples, new_run):
+    loyalty.customer_value_forecast(Marketplace.from_folder(spark, f"{samples}/sf0.1"), new_run)
+    quality = new_run.quality().first()
+    assert quality.held_out_rows > 1000
+    assert quality.forecast_spend == pytest.approx(quality.actual_spend, rel=0.15)
+    assert quality.rms_error < 0.9 * quality.baseline_rms_error
+
+
+def test_a_stray_date_does_not_move_the_value_forecast(spark, trained, market, new_run, tmp_path):
+    stray = add_rows(tmp_path / "in", market_orders=[("stray", None, "delivered", "2052-01-01")])
+    orders = market.orders.union(Marketplace.from_folder(spark, stray).orders)
+    again = loyalty.customer_value_forecast(with_orders(market, orders), new_run)
+    assert rows_of(again) == rows_of(trained("customer_value_forecast")[0])
+
+
 def test_clusters_are_tight_and_settled(trained, sample_dir):
     result, run = trained("customer_clusters")
     people = sql_rows(sample_dir, read_sql("reports", "customer_rfm_scores"))
@@ -183,6 +198,7 @@ def test_clusters_are_tight_and_settled(trained, sample_dir):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     unexplained = distances[np.arange(len(own)), own].sum() / (points**2).sum()
     assert (distances.argmin(axis=1) == own).mean() >= 0.98
+    assert np.array(run.load("centres").first().centres) == pytest.approx(means, abs=0.002)
     assert unexplained <= 0.45
     assert run.quality().first().unexplained_share == pytest.approx(unexplained, rel=0.01)
 

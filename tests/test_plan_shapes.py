@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise import Marketplace
+from stallwise.models.delivery import score_delivery_days
+from stallwise.models.recommendations import popular_offers
+from stallwise.models.runs import TrainingRun
 from stallwise.operators.joins import prefilter
+from stallwise.queries import predictions
 from stallwise.reports import delivery, products, regions, sales, sellers
 from stallwise.sources.schemas import CUSTOMERS, ITEMS, ORDERS
-from tests.support import settings
+from tests.support import settings, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -55,9 +59,10 @@ def test_no_join_compares_every_row_with_every_other(spark, messy_dir, plan_of,
 
 
 @pytest.mark.parametrize("max_bytes, left", [(1000, 3), (50, 100)])
-def test_keys_are_broadcast_only_after_their_size_is_checked(spark, plan_of, max_bytes, left):
+def test_keys_are_broadcast_only_if_measured_small(spark, plan_of, monkeypatch, max_bytes, left):
+    monkeypatch.setattr("stallwise.operators.joins._MAX_KEY_BYTES", max_bytes)
     table, wanted = (spark.range(rows).select(F.col("id").cast("string")) for rows in (100, 3))
-    thinned = prefilter(table, wanted, "id", max_bytes)
+    thinned = table.transform(prefilter(wanted, "id"))
     assert thinned.count() == left
     assert ("BroadcastExchange" in plan_of(thinned)) == (left == 3)
 
@@ -82,3 +87,23 @@ def test_a_join_on_a_hot_key_is_split(spark, plan_of, report):
         result = report(market)
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+def test_the_overview_copies_no_line_for_its_distinct_counts(spark, messy_dir, plan_of):
+    assert "Expand" not in plan_of(sales.overview_kpis(Marketplace.from_folder(spark, messy_dir)))
+
+
+def test_only_deep_readers_of_the_popular_list_are_shuffled(spark):
+    depth = F.when(F.col("id") == 0, 1500).otherwise(6).cast("long")
+    people = spark.range(20_000).select("id", depth).toDF("customer_unique_id", "depth")
+    popular = spark.range(1, 2001).select("id", "id").toDF("product_id", "position")
+    with shuffled_rows(spark) as shuffled:
+        assert popular_offers(people, popular).count() == 19_999 * 6 + 1500
+    assert shuffled() < 3000
+
+
+def test_orders_are_not_shuffled_on_their_few_valued_causes(spark, messy_dir, tmp_path, plan_of):
+    predictions.delivery_days_estimate(spark, messy_dir, str(tmp_path))
+    run = TrainingRun.latest(spark, f"{tmp_path}/models/delivery_days_estimate")
+    plan = plan_of(score_delivery_days(Marketplace.from_folder(spark, messy_dir), run))
+    assert not re.search(r"hashpartitioning\((method|state|season)", plan)
