@@ -43,7 +43,8 @@ class Tokenizer:
     def load(cls, spark: SparkSession, path: str | None = None) -> Tokenizer:
         """Read a tokenizer file, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`."""
         ship_library(spark)
-        return cls(Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        return cls(Vocabulary(path))
 
     def with_lexicon(
         self, docs: DataFrame, text_column: str = "text", size: int = 100_000

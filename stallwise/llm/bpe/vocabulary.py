@@ -46,7 +46,7 @@ class Vocabulary:
             [spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary()
         )
 
-        merges = (one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"])
+        merges = (one.split() if isinstance(one, str) else one for one in spec["model"]["merges"])
         table = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).reshape(-1, 3)
         self._pairs = pd.Index(self._pair_keys(table[:, 0], table[:, 1]))
         self._merged = table[:, 2].copy()

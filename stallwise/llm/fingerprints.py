@@ -96,7 +96,8 @@ def _terms(text_column: str, shingle_words: int, seed: int) -> Column:
             return F.transform(found, lambda word: F.xxhash64(F.lit(seed), word))
         count = F.greatest(F.size(found) - shingle_words + 1, F.least(F.size(found), F.lit(1)))
         return F.transform(
-            indices(count), lambda at: F.xxhash64(F.lit(seed), F.slice(found, at + 1, shingle_words))
+            indices(count),
+            lambda at: F.xxhash64(F.lit(seed), F.slice(found, at + 1, shingle_words)),
         )
 
     return let(words(F.lower(text_column)), hashes)

@@ -18,7 +18,7 @@ _TEXT_BLOCKS = HEADINGS | frozenset(
     "summary tbody tfoot th thead tr ul".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = _FURNITURE | frozenset("article body center div fieldset main section table td".split())
+_CONTAINERS = _FURNITURE | {*"article body center div fieldset main section table td".split()}
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS | {"br", "hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
@@ -62,7 +62,7 @@ class Element:
 
     `kind` is equal for elements that are reached through the same tags and names, a name being a
     class or else an id. It is `marked` if the markup calls it furniture, `heads_text` if only as a
-    header, and `anchored` if it holds `<main>` or a main heading. `block`, `container` and `article`
+    header, and `anchored` if it holds `<main>` or an `<h1>`. `block`, `container` and `article`
     are the nearest elements of those sorts, from itself outwards.
     """
 

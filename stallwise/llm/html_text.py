@@ -101,11 +101,13 @@ def _is_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
         apart[element] = apart[element.parent] or counts and not heads_article
         in_header[element] = in_header[element.parent] or counts and heads_article
     blocks = (line.block for line in lines)
-    return np.array([apart[one] or in_header[one] and one.tag not in HEADINGS for one in blocks], bool)
+    return np.array(
+        [apart[block] or in_header[block] and block.tag not in HEADINGS for block in blocks], bool
+    )
 
 
 def _box(line: Line) -> Element:
-    """The container that a line is a paragraph of. A `<div>` of a single line is a paragraph too."""
+    """The container that a line is a paragraph of. A `<div>` of one line is a paragraph too."""
     container = line.block.container
     is_paragraph = line.block.tag == "div" and container.end - container.first == 1
     return container.parent.container if is_paragraph else container

@@ -152,7 +152,8 @@ class _Layout:
             names[1], F.explode(indices(own["passes"] + in_last_pass.cast("int")))
         )
         first = turn * own["blocks"]
-        number = first + F.pmod(F.xxhash64(ticket, turn), F.least(own["blocks"], own["quota"] - first))
+        in_this_pass = F.least(own["blocks"], own["quota"] - first)
+        number = first + F.pmod(F.xxhash64(ticket, turn), in_this_pass)
         return (
             look_up(uses, record(source=own["key"], block=number), self.blocks, names[2])
             .withColumns({"shard": block["shard"], "repeat": turn})
@@ -172,7 +173,8 @@ class _Layout:
         ticketed = sizes.where(size > 0).select(key, size, self._ticket("doc_id").alias("ticket"))
         lined_up = in_order(ticketed, [ticket], ["key"], {"end": "size"})
         start = F.col("end") - size
-        cuts = sources.withColumns({"reach": F.col("rest"), "misfits": F.array().cast("array<long>")})
+        no_misfits = F.array().cast("array<long>")
+        cuts = sources.withColumns({"reach": F.col("rest"), "misfits": no_misfits})
         for _ in range(_MISFITS):
             too_long = F.col("cut.reach").between(start, F.col("end") - 1)
             misfit = look_up(lined_up, key, cuts, "cut").where(too_long)
@@ -194,7 +196,7 @@ class _Layout:
         return cuts.drop("gap", "reach").join(closers, "key", "left")
 
     def _drawn_blocks(self, shards: int) -> DataFrame:
-        """The `shard` of every block: disjoint ranges of draws, through a permutation per source."""
+        """The `shard` of every block: disjoint ranges of draws, permuted within their source."""
         quotas = self.sources.select(F.col("key").alias("source"), "quota")
         ranges = materialize(split_quotas(quotas, shards, self.seed))
         draw = (F.col("first") + F.col("step")).cast("decimal(19,0)")

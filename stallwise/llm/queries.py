@@ -9,11 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import html_text, mixing, packing, quality, secret_scan, simhash, token_counts, warc
+from stallwise.llm import (
+    html_text,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    warc,
+)
 from stallwise.llm.bpe import Tokenizer
 from stallwise.sources.scratch import output_folder
 
-# Sources weigh 1, 2 and 3 in turn, the mix is as large as the corpus, and none is used over 3 times.
+# Sources weigh 1, 2 and 3 in turn. The mix is as large as the corpus, with three passes at most.
 STANDARD_RECIPE = mixing.Recipe(weights=(1, 2, 3), max_passes=3)
 
 # The quantiles of document length that the token report marks.
@@ -57,7 +66,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = F.col("spans")
 
     def listed(some: Column) -> Column:
-        each = F.transform(some, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        each = F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(each, ",")
 
     def count_of(kind: str) -> Column:
@@ -81,7 +90,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_documents(spark, data_dir)
     tokenizer = Tokenizer.load(spark).with_lexicon(docs)
     return docs.select("doc_id", tokenizer.round_trip("text", packed=True).alias("coded")).select(
@@ -92,7 +101,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as matrices of token ids, and return where each segment lies."""
     folder = f"{output_folder(spark, output_dir)}/packed"
     return packing.write_packed(read_documents(spark, data_dir), Tokenizer.load(spark), folder)
@@ -106,8 +117,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def context_limit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every context limit, the tokens kept and lost, and the quantiles of length that lie there."""
-    histogram = token_counts.length_histogram(read_documents(spark, data_dir), Tokenizer.load(spark))
+    """For every context limit, the tokens kept and lost, and the length quantiles that it is."""
+    docs = read_documents(spark, data_dir)
+    histogram = token_counts.length_histogram(docs, Tokenizer.load(spark))
     marks = (
         token_counts.quantiles(histogram, _QUANTILES)
         .groupBy(F.col("length").alias("context_limit"))
@@ -122,5 +134,6 @@ def context_limit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the lowest id of its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4, radius=4)
+    docs = read_documents(spark, data_dir)
+    groups = simhash.near_duplicate_groups(docs, shingle_words=4, radius=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

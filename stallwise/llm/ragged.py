@@ -9,7 +9,7 @@ import pyarrow as pa
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each row starts if rows of these lengths are laid end to end, and where the last ends."""
+    """Where rows of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 

@@ -114,9 +114,10 @@ def redact_secrets(
     """
     name = spare_name(docs, "spans")
     spans, text = F.col(name), F.col(text_column)
+    redacted = F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text)
     return (
         find_secrets(docs, rules, None, id_column, text_column, name)
-        .withColumn(text_column, F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text))
+        .withColumn(text_column, redacted)
         .drop(name)
     )
 

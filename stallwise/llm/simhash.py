@@ -165,7 +165,7 @@ def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def _with_leaders(prints: DataFrame, radius: int, chunk_size: int) -> DataFrame:
-    """Stored rows of `member` and `fingerprint`, with the lowest member of the group as `leader`."""
+    """Stored rows of `member` and `fingerprint`, with their group's lowest member as `leader`."""
     distinct = materialize(
         prints.groupBy(F.col("fingerprint").alias("key")).agg(
             F.min("member").alias("first"), F.count("*").alias("uses")

@@ -46,7 +46,9 @@ _RECORDS = pa.schema(
 )
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # An archive's dictionary of this size is trained on so many bytes of its first records.
 _DICTIONARY_BYTES, _TRAINING_BYTES = 2**15, 2**20
@@ -76,7 +78,8 @@ def read_archives(
 
     archives = _list_archives(spark, folder)
     tasks = min(max(archives.count(), 1), 16 * spark.sparkContext.defaultParallelism)
-    return archives.repartitionByRange(tasks, "archive").mapInArrow(read, from_arrow_schema(_RECORDS))
+    spread = archives.repartitionByRange(tasks, "archive")
+    return spread.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def write_archives(
@@ -127,7 +130,8 @@ def write_archives(
             count = _write_archive(f"{folder}/{name}.warc.zst", own)
             yield pa.record_batch({"archive": [f"{name}.warc.zst"], "records": [count]})
 
-    return task_files.commit_manifest(planned.mapInArrow(write, "archive string, records long"), folder)
+    written = planned.mapInArrow(write, "archive string, records long")
+    return task_files.commit_manifest(written, folder)
 
 
 def catalogue(records: DataFrame) -> DataFrame:
@@ -225,7 +229,9 @@ def _row(archive: str, offset: int, record: warc_format.Record) -> dict:
     }
 
 
-def _capture(date: str, page_id: int | None, url: str, payload: bytes, original: int | None) -> bytes:
+def _capture(
+    date: str, page_id: int | None, url: str, payload: bytes, original: int | None
+) -> bytes:
     """A page's record. Its id follows from page and payload, so a revisit can name its response."""
     digest = warc_format.labelled_sha1(hashlib.sha1(payload).digest())
 

@@ -75,7 +75,8 @@ def parse_record(data: bytes) -> Record:
     if fields.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = block.partition(_BLANK_LINE)
     # A revisit or a segment states the digest of a payload that it does not hold.
-    if fields["warc-type"] != "revisit" and not {"warc-segment-number", "warc-truncated"} & {*fields}:
+    partial = "warc-segment-number" in fields or "warc-truncated" in fields
+    if fields["warc-type"] != "revisit" and not partial:
         _check_digest(fields, "warc-payload-digest", payload)
     return Record(fields, http_head, payload)
 

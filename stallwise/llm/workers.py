@@ -1,4 +1,4 @@
-"""Get code and read-only files to the Python workers, also to those of executors that join later."""
+"""Get code and read-only files to the Python workers, also on executors that join later."""
 
 from __future__ import annotations
 

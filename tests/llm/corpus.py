@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "Two WORDS",
-    "no break space \x1c\x85 here",
-    "ÉCOLE İstanbul ΟΔΟΣ \U0001f600\U0001f600 é ﻿ \x00",
+    "no\u00a0break\u2003space \x1c\x85 here",
+    "ÉCOLE İstanbul ΟΔΟΣ \U0001f600\U0001f600 e\u0301 \ufeff \x00",
     "line\r\nline\r\nline\n\n \nline",
 ]
 

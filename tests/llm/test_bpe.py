@@ -21,9 +21,10 @@ from stallwise.llm.bpe.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows
 from tests.support import assert_rows, frame
 
-PIECES = [*"' ' s t re ve m ll d S a 1 ! . é 中 ² \U0001f600".split(), *"  \n\t \x85\x1c"]
+PIECES = [*"' ' s t re ve m ll d S a 1 ! . é 中 ² \U0001f600".split(), *"  \n\t\u00a0\x85\x1c"]
 TEXTS = st.one_of(
-    st.text(), st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|end", "oftext|>"])).map("".join)
+    st.text(),
+    st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|end", "oftext|>"])).map("".join),
 )
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -68,7 +69,7 @@ def test_a_text_longer_than_a_portion_comes_back_whole(spark, tokenizer):
     assert_rows(docs.coalesce(1).select(same), [(True,)] * 3)
 
 
-def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark, tokenizer, library_tokenizer):
+def test_decoding_skips_unknown_ids_and_mends_broken_text(spark, tokenizer, library_tokenizer):
     lists = [[], [50256, 13], [127], [127, 60000, 102], [8582, 246], [220, 8582, 13]]
     rows = frame(spark, [(ids,) for ids in [*lists, None, [None, -1, 13]]], "ids array<int>")
     expected = [library_tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
@@ -77,7 +78,7 @@ def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark, tokenizer
 
 def test_broken_utf8_and_empty_tables(spark, tokenizer):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert broken.select(tokenizer.round_trip("text")["decoded"]).first()[0] == "a�b"
+    assert broken.select(tokenizer.round_trip("text")["decoded"]).first()[0] == "a\ufffdb"
     nothing = broken.limit(0)
     assert nothing.select(tokenizer.with_lexicon(nothing).encode("text")).collect() == []
 
@@ -104,7 +105,7 @@ def test_the_transducer_is_exact_and_minimal(tmp_path_factory, entries, others):
 
     def future(prefix: bytes) -> frozenset:
         """What can follow a prefix, without the ids that are already certain."""
-        rest = {word[len(prefix) :]: out for word, out in entries.items() if word.startswith(prefix)}
+        rest = {word[len(prefix) :]: entries[word] for word in entries if word.startswith(prefix)}
         certain = len(commonprefix(list(rest.values()))) if prefix else 0
         return frozenset((ending, tuple(out[certain:])) for ending, out in rest.items())
 

@@ -1,4 +1,4 @@
-"""Consistent weighted sampling: the published formulas, and the collision rate that they promise."""
+"""Consistent weighted sampling: the published formulas, and their promised collision rate."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         ((1, 1, 1, 0), (0, 1, 1, 1)),
     ]
     docs = [
-        (case, pair, side, " ".join(f"w{pair}_{word} " * times for word, times in enumerate(weights)))
+        (case, pair, side, " ".join(f"{pair}_{no} " * times for no, times in enumerate(weights)))
         for case, sides in enumerate(cases)
         for side, weights in enumerate(sides)
         for pair in range(150)

@@ -43,6 +43,7 @@ LAYOUTS = {
         <p>{BLOCKS[2]}<script>document.write("<p>{NOISE}</p>")</script><p hidden>{NOISE}
         <form><label>{NOISE}</label></form><p>{BLOCKS[3]}<!-- {NOISE} --><p>{BLOCKS[4]}</div>""",
 }
+TAGS = sorted(set(re.findall("<[^>]*>", "".join(LAYOUTS.values()))))
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -74,7 +75,7 @@ def test_blocks_become_lines_and_inline_markup_vanishes():
         ("<p>cut off<a href='x", "cut off"),
         ("<p>open<!-- never <b>closed</b>", "open"),
         ("<![bogus]><p>a</i></div>b", "ab"),
-        ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
+        ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
     ],
@@ -85,7 +86,7 @@ def test_broken_and_extreme_pages(page, text):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(re.findall("<[^>]{1,20}>", "".join(LAYOUTS.values())) + [*"ab <>&"] * 30)))
+@given(st.lists(st.sampled_from(TAGS) | st.sampled_from("ab <>&")))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

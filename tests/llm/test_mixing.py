@@ -36,7 +36,7 @@ def assert_sound_mix(usage, docs):
     for _, text, source in docs:
         sizes[source] += len(words_of(text))
     targets = reshared_targets(sizes)
-    assert {row.doc_id: row.size for row in usage} == {doc[0]: len(words_of(doc[1])) for doc in docs}
+    assert {row.doc_id: row.size for row in usage} == {d[0]: len(words_of(d[1])) for d in docs}
     for row in usage:
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])
@@ -54,9 +54,10 @@ def test_the_sample_mix_comes_near_every_target(spark, sample_dir):
 
 
 def test_small_sources_are_capped_and_reruns_agree(spark, either_plan):
-    sources = ["big"] * 60 + ["b", "b", "Z", "￿", "\U00010000", None, None, None] * 2
+    sources = ["big"] * 60 + ["b", "b", "Z", "\uffff", "\U00010000", None, None, None] * 2
     docs = [(no, prose(no, 5 + no % 40), source) for no, source in enumerate(sources)]
-    docs += [(100, None, "void"), (101, "", "big"), (102, prose(0, 3000), "big"), (None, "a b", "b")]
+    docs += [(100, None, "void"), (101, "", "big"), (102, prose(0, 3000), "big")]
+    docs += [(None, "a b", "b")]
     recipe = Recipe((1, 2, 3), shard_blocks=20, min_shards=5)
     usage = plan_mix(frame(spark, docs, DOCS), recipe).usage()
     assert_sound_mix(usage.collect(), docs)

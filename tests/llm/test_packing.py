@@ -24,7 +24,8 @@ def rebuilt(folder: str, manifest: list) -> dict:
     for name, shard in shards.items():
         bounds, width = shard["cu_seqlens"], shard["input_ids"].shape[1]
         assert bounds[0] == 0 and bounds[-1] == shard["input_ids"].size
-        listed = [[row.row * width + row.start, row.length] for row in manifest if row.shard == name]
+        own = (row for row in manifest if row.shard == name)
+        listed = [[row.row * width + row.start, row.length] for row in own]
         stored = np.column_stack([bounds[:-1], np.diff(bounds)])[~shard["is_padding"]]
         assert stored.tolist() == sorted(listed)
 

@@ -31,7 +31,8 @@ def test_the_sample_verdicts_match_their_sql(spark, sample_dir):
 
 def test_measures_match_plain_python(spark):
     draw = random.Random(1)
-    noise = ["".join(draw.choices(["a", "b", "ab", " ", " ", "\n", "#", "\t"], k=n)) for n in range(90)]
+    pieces = ["a", "b", "ab", " ", " ", "\n", "#", "\t"]
+    noise = ["".join(draw.choices(pieces, k=count)) for count in range(90)]
     # The long text has enough phrases for some of them to share their short hash.
     texts = [*ODD_TEXTS, *noise, "a a a a", "a b c", "x " * 50_000, prose(2, 250_000)]
     rows = frame(spark, enumerate(texts), "no int, text string")
@@ -61,10 +62,12 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark, either_plan):
 
 
 def test_a_large_host_needs_a_share_of_its_documents(spark):
-    docs = [(no, prose(no, 50) + "\nRare" * (no < 4) + "\nCommon" * (no < 5), "a") for no in range(40)]
+    texts = (prose(no, 50) + "\nRare" * (no < 4) + "\nCommon" * (no < 5) for no in range(40))
+    docs = [(no, text, "a") for no, text in enumerate(texts)]
     limits = QualityLimits(max_line_documents=2, max_line_share=0.1)
     verdicts = assess(frame(spark, docs, DOCS), limits).where("n_removed_words > 0")
-    assert_rows(verdicts.select("doc_id", "removed_lines"), [(no, [1 + (no < 4)]) for no in range(5)])
+    expected = [(no, [1 + (no < 4)]) for no in range(5)]
+    assert_rows(verdicts.select("doc_id", "removed_lines"), expected)
 
 
 def test_copies_nulls_and_clashing_columns(spark, either_plan):

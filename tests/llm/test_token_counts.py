@@ -45,7 +45,8 @@ def test_nulls_ties_long_texts_and_chosen_limits(spark, tokenizer, like_large_da
     limits = [0, 3, 5, 29_999, 30_000, 2**40]
     assert_rows(truncation(histogram, limits), plain_costs(lengths, limits))
     shares = [0.0, 0.2, 0.21, 0.3, 0.5, 0.6, 0.7, 0.9, 1.0]
-    assert_rows(quantiles(histogram, shares), [(one, plain_quantile(lengths, one)) for one in shares])
+    expected = [(share, plain_quantile(lengths, share)) for share in shares]
+    assert_rows(quantiles(histogram, shares), expected)
 
 
 def test_an_empty_corpus_has_totals_of_zero(spark, tokenizer):

@@ -87,7 +87,7 @@ def test_archives_of_other_writers(spark, tmp_path):
     large = b"%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(block), block)
     archives = {
         "raw": skippable(0x184D2A5D, RECORD) + with_dictionary.compress(RECORD),
-        "plain": unsized.compress(large) + skippable(0x184D2A50, b"note") + unsized.compress(RECORD),
+        "plain": skippable(0x184D2A50, b"note").join(map(unsized.compress, (large, RECORD))),
         "empty": b"",
     }
     for name, content in archives.items():
