@@ -166,4 +166,5 @@ def _end_of_trade(orders: DataFrame) -> date | None:
     days = dated(orders).groupBy(F.to_date(PURCHASED_AT).alias("day")).count()
     busy = F.col("count") >= F.greatest(F.lit(2), days.agg(F.median("count")).scalar() / 10)
     last = F.coalesce(F.max("busy_day"), F.percentile_approx("day", 0.5))
-    return days.withColumn("busy_day", F.when(busy, F.col("day"))).agg(F.date_add(last, 1)).first()[0]
+    marked = days.withColumn("busy_day", F.when(busy, F.col("day")))
+    return marked.agg(F.date_add(last, 1)).first()[0]

@@ -78,7 +78,8 @@ def _best_offers(offers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     strongest = offers.groupBy(_PURCHASE).agg(F.max("strength").alias("strength"))
     new = strongest.join(owned, _PURCHASE, "anti")
     best = top_per_group(new, [PERSON], [F.desc("strength"), "product_id"], count)
-    return best.select(PERSON, F.col("position").alias("recommendation_no"), "product_id", "strength")
+    number = F.col("position").alias("recommendation_no")
+    return best.select(PERSON, number, "product_id", "strength")
 
 
 def product_recommendations(
@@ -111,7 +112,8 @@ def product_recommendations(
     recommendations = run.save("recommendations", complete.drop("strength"))
 
     later = purchases.where(~F.col("in_history")).join(people, PERSON, "semi")
-    baseline = _best_offers(popular_offers(people.join(later, PERSON, "semi"), popular), owned, count)
+    tested = people.join(later, PERSON, "semi")
+    baseline = _best_offers(popular_offers(tested, popular), owned, count)
     run.finish(_hit_rates(later, recommendations, baseline.drop("strength")))
     return recommendations
 

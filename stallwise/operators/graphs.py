@@ -1,7 +1,7 @@
 """Components and PageRank of an undirected graph.
 
 Every step is written to scratch space. That keeps plans short, lets a job go on after losing an
-executor, and has both sides of each join come from a scan, so that a hub's edges can be split. A step
+executor, and has both sides of each join come from a scan, so that a hub can be split. A step
 is removed once nothing needs it.
 """
 

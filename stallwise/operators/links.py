@@ -44,12 +44,12 @@ class Links:
         return top_per_group(links, ["node"], order, count)
 
     def spanning(self) -> DataFrame:
-        """Pairs of `left` and `right` that connect what all links connect: a star for each group."""
+        """Pairs of `left` and `right` that connect what all links do: a star for each group."""
         edges = self.listed.select("left", "right")
         if self.blocks is None:
             return edges
         linked = self.groups.join(self.blocks, F.col("group") == F.col("left"), "semi")
-        both = edges.union(self.blocks.select("left", "right")).union(linked.select("group", "item"))
+        both = edges.union(self.blocks.drop("weight")).union(linked.select("group", "item"))
         return both.where(F.col("left") != F.col("right"))
 
     def lists(self) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +62,8 @@ class Links:
         entries, readers = own.select("list", "partner", "weight"), own.select("node", "list")
         if self.blocks is None:
             return entries, readers.distinct()
-        shared = self._implied_partners(self.groups).select(_list("group", True), "partner", "weight")
+        implied = self._implied_partners(self.groups)
+        shared = implied.select(_list("group", True), "partner", "weight")
         members = self.groups.select("item", _list("group", True))
         return entries.union(shared), readers.distinct().union(members)
 
@@ -99,11 +100,11 @@ class Links:
         return parts.union(members.join(reached, "group").select("node", *others))
 
     def _directed_blocks(self) -> DataFrame:
-        between = self.blocks.where(F.col("left") != F.col("right")).select("right", "left", "weight")
+        between = self.blocks.where("left != right").select("right", "left", "weight")
         return self.blocks.union(between).toDF("node", "partner", "weight")
 
     def _implied_partners(self, members: DataFrame) -> DataFrame:
-        """For each `group`, those `members` of its linked groups as `partner`, with the `weight`."""
+        """For each `group`, the `members` of its linked groups as `partner`, with the `weight`."""
         blocks = self._directed_blocks().toDF("reader", "group", "weight")
         return blocks.join(members, "group").select(
             F.col("reader").alias("group"), F.col("item").alias("partner"), "weight"

@@ -36,7 +36,8 @@ _VIEWS = {
             GROUP BY order_id
         ), sales AS (
             SELECT *,
-                   (order_delivered_customer_date - order_purchase_timestamp)::DECIMAL(18, 6) AS wait,
+                   (order_delivered_customer_date - order_purchase_timestamp)::DECIMAL(18, 6)
+                       AS wait,
                    if(wait IS NULL, NULL, lines) AS timed_lines,
                    order_delivered_customer_date > order_estimated_delivery_date AS late
             FROM per_order JOIN {{database}}.orders USING (order_id)
@@ -83,7 +84,7 @@ def databases_of(spark: SparkSession, warehouse_dir: str) -> list[str]:
 
 
 def attach(spark: SparkSession, warehouse_dir: str, database: str | None) -> str:
-    """Create a warehouse's database, by default under its earlier name or one made from its path."""
+    """Create a warehouse's database, by default under its earlier name or one from its path."""
     from_path = f"warehouse_{hashlib.sha256(warehouse_dir.encode()).hexdigest()[:12]}"
     database = database or [*databases_of(spark, warehouse_dir), from_path][0]
     create_database(spark, warehouse_dir, database)

@@ -54,7 +54,7 @@ class ValidatedTables:
             run_side_by_side(self.spark, lambda spec: self._sort(market, spec, folder), generation)
         counts = reduce(DataFrame.union, (self._count(spec, folder) for spec in CORE_TABLES))
         return self.summaries.publish(
-            counts.agg(F.lit(edition).alias("edition"), F.collect_list(F.struct("*")).alias("counts"))
+            counts.agg(F.lit(edition), F.collect_list(F.struct("*"))).toDF("edition", "counts")
         ).select(F.inline("counts"))
 
     def folder(self) -> str:
@@ -90,7 +90,8 @@ class ValidatedTables:
         outcome = F.when(F.isnotnull("rivals"), "conflict")
         if parent := _PARENTS.get(spec.name):
             link = parent.primary_key
-            parents = read_table(self.spark, folder, parent).select(link, F.lit(True).alias("known"))
+            kept = read_table(self.spark, folder, parent)
+            parents = kept.select(link, F.lit(True).alias("known"))
             judged = judged.join(parents, link, "left")
             outcome = outcome.when(F.isnull("known"), "orphan")
         return judged.select(*spec.columns, outcome.otherwise("kept").alias("outcome"))

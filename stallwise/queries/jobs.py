@@ -116,7 +116,7 @@ def publish_validated_tables(
 def seller_settlement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split each delivered order's payment among its sellers, and write their monthly statements."""
+    """Split each delivered order's payment among its sellers, and write monthly statements."""
     return settle(Marketplace.from_folder(spark, data_dir), output_folder(spark, output_dir))
 
 

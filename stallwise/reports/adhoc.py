@@ -20,7 +20,7 @@ _TIME_CODES = {
 }
 _JULIAN_DAY_OF_1970 = 2440587.5
 
-# A first look at what was loaded. Lines and payments are summed apart, so neither doubles the other.
+# A first look at what was loaded. Lines and payments are summed apart, so that neither is doubled.
 ORDERS_BY_STATE_AND_STATUS = """
     WITH lines AS (
         SELECT order_id, count(*) AS items, sum(price) AS goods FROM order_items GROUP BY order_id

@@ -61,7 +61,8 @@ def status_shares(counts: DataFrame) -> DataFrame:
 
 def order_status_breakdown(market: Marketplace) -> DataFrame:
     """Number and share of orders in each status; odd spellings and null are statuses too."""
-    return status_shares(market.orders.groupBy("order_status").agg(F.count("*").alias("order_count")))
+    counts = market.orders.groupBy("order_status").agg(F.count("*").alias("order_count"))
+    return status_shares(counts)
 
 
 def weekday_pattern(market: Marketplace) -> DataFrame:
@@ -184,7 +185,8 @@ def revenue_growth_drivers(market: Marketplace) -> DataFrame:
         .withColumn("month", F.explode(F.array("prev_month", "to_month")))
     )
     is_new = F.col("month") == F.col("to_month")
-    products = sales.join(F.broadcast(steps), "month").groupBy("to_month", "prev_month", "product_id")
+    in_steps = sales.join(F.broadcast(steps), "month")
+    products = in_steps.groupBy("to_month", "prev_month", "product_id")
     compared = products.agg(
         *(
             F.max(F.when(side, F.col(name))).alias(f"{age}_{name}")

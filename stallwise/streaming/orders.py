@@ -17,7 +17,7 @@ from stallwise.streaming.base import LiveTable
 
 
 def _store_state_changes(table: UpsertTable, rows: DataFrame, batch_no: int) -> DataFrame:
-    """Upsert a stateful plan's output and read it back. On a repeat, it still advances the state."""
+    """Upsert a stateful plan's output and read it back. A repeat still advances the state."""
     if table.changes.batches([batch_no]):
         rows.write.format("noop").mode("append").save()
     table.upsert(rows, batch_no)
@@ -81,7 +81,8 @@ class LiveLateAlerts(LiveTable):
             self.table.read(last_batch)
             .withColumn("end", F.coalesce(DELIVERED_AT, now))
             .where(F.col("end") > F.col("due_at"))
-            .select("order_id", kind.alias("alert"), days_between("due_at", "end").alias("days_late"))
+            .withColumns({"alert": kind, "days_late": days_between("due_at", "end")})
+            .select("order_id", "alert", "days_late")
         )
 
 

@@ -47,7 +47,8 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
-        return spark.sparkContext.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId()).sum()
+        one_task = spark.sparkContext.range(1, numSlices=1)
+        return one_task.map(lambda _: TaskContext.get().stageId()).sum()
 
     def total() -> int:
         context.listenerBus().waitUntilEmpty()

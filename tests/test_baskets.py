@@ -101,7 +101,7 @@ def test_links_for_any_block_size(spark, monkeypatch, block_size):
     for count in (2, 100):
         assert_rows(links.strongest(count), strongest(weights, count))
     linked = {node for pair in weights for node in pair}
-    assert sorted(components(linked, links.spanning().collect())) == sorted(components(linked, weights))
+    assert components(linked, links.spanning().collect()) == components(linked, weights)
 
     sums = defaultdict(lambda: np.zeros(2, int))
     for node, partner, weight, _ in strongest(weights, 100):

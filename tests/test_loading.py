@@ -100,7 +100,8 @@ def test_stored_views_follow_finished_loads_in_any_session(
     database = warehouse.register("followed")
     reader = spark.newSession()
     for view in ("monthly_kpi", "customer_segments"):
-        assert_matches_sql(reader.table(f"{database}.vw_{view}"), messy_dir, read_sql("reports", view))
+        rows = reader.table(f"{database}.vw_{view}")
+        assert_matches_sql(rows, messy_dir, read_sql("reports", view))
 
     def revenue_of_2030():
         return reader.sql("SELECT gross_revenue FROM followed.vw_monthly_kpi WHERE month > '2030'")

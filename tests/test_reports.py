@@ -9,7 +9,16 @@ import pytest
 
 from stallwise import Marketplace
 from stallwise.plans.settlement import settle
-from stallwise.reports import customers, dashboards, delivery, freight, payments, regions, sales, sellers
+from stallwise.reports import (
+    customers,
+    dashboards,
+    delivery,
+    freight,
+    payments,
+    regions,
+    sales,
+    sellers,
+)
 from tests.support import add_rows, assert_rows
 
 BUYER = ("c", "person", None, None, "BA")
@@ -18,7 +27,8 @@ BUYER = ("c", "person", None, None, "BA")
 @pytest.fixture
 def market_of(spark, tmp_path):
     def build(**tables):
-        return Marketplace.from_folder(spark, add_rows(tmp_path, **{"customers": [BUYER], **tables}))
+        tables.setdefault("customers", [BUYER])
+        return Marketplace.from_folder(spark, add_rows(tmp_path, **tables))
 
     return build
 
@@ -193,4 +203,5 @@ def test_the_largest_claim_takes_the_odd_cents_and_a_second_run_replaces(market_
     shares = {"a": "-0.05", "b": "-0.03", "c": "-0.03"}
     statements = [(seller, "2024-01", 1, 5, Decimal(share)) for seller, share in shares.items()]
     for _ in range(2):
-        assert_rows(settle(market, str(tmp_path / "out")), [*statements, (None, "2024-01", 1, 0, 9)])
+        settled = settle(market, str(tmp_path / "out"))
+        assert_rows(settled, [*statements, (None, "2024-01", 1, 0, 9)])

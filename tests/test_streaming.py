@@ -76,7 +76,8 @@ def test_a_job_is_current_after_each_delivery_and_resumes(
 )
 def test_a_small_batch_after_a_large_one_shuffles_little(spark, tmp_path, like_large_data, name):
     def deliver(numbers):
-        orders = [(f"o{no}", "c", "delivered", *["2024-01-01"] * 3, None, "2024-01-09") for no in numbers]
+        order = "c", "delivered", *["2024-01-01"] * 3, None, "2024-01-09"
+        orders = [(f"o{no}", *order) for no in numbers]
         updates = [(no, "2024-02-01", *order) for no, order in zip(numbers, orders)]
         lines = [(order[0], 1, "p", "s", None, 1) for order in orders]
         arrived = add_rows(tmp_path, market_orders=orders, order_updates=updates, order_items=lines)
