@@ -8,7 +8,8 @@ bucket is compared bit-sliced, and yields a spanning forest and not its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, count, islice, repeat
+from functools import reduce
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ _SEED = 42
 # A bucket with more fingerprints than this is cut into chunks of about this size.
 CHUNK_SIZE = 8192
 
+# Every two chunks of a bucket meet, so a bucket of more chunks than this is sorted more finely.
+_MAX_CHUNKS = 8
+
+# The finest buckets hold fingerprints that agree in so many parts.
+_MAX_AGREEING = 4
+
 # The shingles, or the fingerprints, that a worker spreads into single bits at once.
 _PORTION = 2**16
 
@@ -74,8 +81,8 @@ def drop_near_duplicates(
     notices = materialize(
         _with_leaders(prints, radius, CHUNK_SIZE)
         .groupBy(F.col("member").alias("key"), (F.col("member") == F.col("leader")).alias("leads"))
-        .agg(F.count("*").alias("rows"))
-        .where(~F.col("leads") | (F.col("rows") > 1))
+        .agg(F.count("*").alias("uses"))
+        .where(~F.col("leads") | (F.col("uses") > 1))
     )
     name = spare_name(docs, "notice")
     notice, told = F.col(name), look_up(docs, member, notices, name)
@@ -103,9 +110,7 @@ def close_links(fingerprints: DataFrame, radius: int, chunk_size: int = CHUNK_SI
     """Links of `left` and `right` that connect the stored, distinct `key`s within `radius` bits."""
     if not 0 <= radius < 32:
         raise ValueError("The radius has to be from 0 to 31 bits.")
-    masks = bucket_masks(radius, fingerprints.count(), chunk_size)
-    buckets = (F.xxhash64(F.lit(mask), F.col("key").bitwiseAND(mask)) for mask in masks)
-    members = fingerprints.select("key", F.explode(F.array(*buckets)).alias("bucket"))
+    ship_library(fingerprints.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,22 +119,19 @@ def close_links(fingerprints: DataFrame, radius: int, chunk_size: int = CHUNK_SI
                 links = spanning_links(*flat_values(tiles[some]), radius)
                 yield pa.record_batch(list(links), ["left", "right"])
 
-    return _tiles(members, chunk_size).mapInArrow(link, "left long, right long").distinct()
+    tiles = (_tiles(members, chunk_size) for members in _buckets(fingerprints, radius, chunk_size))
+    return reduce(DataFrame.union, tiles).mapInArrow(link, "left long, right long").distinct()
 
 
-def bucket_masks(radius: int, fingerprints: int, chunk_size: int) -> list[int]:
+def bucket_masks(radius: int, agreeing: int) -> list[int]:
     """Bit masks, as signed numbers, of which two close fingerprints agree under at least one.
 
-    The 64 bits are dealt into parts, of which at most `radius` can differ, and each choice of the
-    others is a mask. More parts mean more masks but smaller buckets, so there are just enough for a
-    typical bucket to stay well within a chunk. Any number of parts finds the same links.
+    The 64 bits are dealt into `radius + agreeing` parts, of which at most `radius` can differ, and
+    each choice of the others is a mask. More parts mean more masks but smaller buckets.
     """
-    for parts in count(radius + 1):
-        bits = 64 * (parts - radius) // parts
-        if fingerprints <= 2**bits * chunk_size / 2 or parts == radius + 4:
-            break
+    parts = radius + agreeing
     each = [sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)]
-    masks = map(sum, combinations(each, parts - radius))
+    masks = map(sum, combinations(each, agreeing))
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
@@ -144,18 +146,43 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big", signed=True)
 
 
+def _buckets(fingerprints: DataFrame, radius: int, chunk_size: int) -> Iterator[DataFrame]:
+    """Tables of `key`, `bucket` and a bound on its `size`. Every close pair shares a bucket.
+
+    The masks are just fine enough for a typical bucket to fit a chunk. A swarm of near copies can
+    still crowd some, and its fingerprints alone are then sorted again with finer masks.
+    """
+    count = fingerprints.count()
+    for agreeing in range(1, _MAX_AGREEING + 1):
+        is_finest = agreeing == _MAX_AGREEING
+        if count > 2 ** (64 * agreeing // (radius + agreeing)) * chunk_size / 2 and not is_finest:
+            continue
+        masks = F.explode(F.lit(bucket_masks(radius, agreeing)).cast("array<long>"))
+        members = fingerprints.select("key", masks.alias("mask")).select(
+            "key", F.xxhash64("mask", F.col("key").bitwiseAND(F.col("mask"))).alias("bucket")
+        )
+        large = materialize(
+            members.groupBy(F.col("bucket").alias("key"))
+            .agg(F.count("*").alias("uses"))
+            .where(F.col("uses") > chunk_size)
+        )
+        sized = look_up(members, F.col("bucket"), large, "large").select(
+            "key", "bucket", F.coalesce("large.uses", F.lit(chunk_size)).alias("size")
+        )
+        limit = _MAX_CHUNKS * chunk_size
+        if is_finest or large.where(F.col("uses") > limit).isEmpty():
+            yield sized
+            return
+        yield sized.where(F.col("size") <= limit)
+        fingerprints = materialize(sized.where(F.col("size") > limit).select("key").distinct())
+
+
 def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
     """Arrays of fingerprints to compare: a small bucket, or two chunks of a large one."""
-    large = materialize(
-        members.groupBy(F.col("bucket").alias("key"))
-        .agg(F.count("*").alias("uses"))
-        .where(F.col("uses") > chunk_size)
-    )
-    chunks = F.coalesce(F.ceil(F.col("large.uses") / chunk_size), F.lit(1)).cast("int")
+    chunks = F.ceil(F.col("size") / chunk_size).cast("int")
     own, other = F.pmod(F.hash("key"), chunks), F.col("other")
     return (
-        look_up(members, F.col("bucket"), large, "large")
-        .withColumn("other", F.explode(indices(chunks)))
+        members.withColumn("other", F.explode(indices(chunks)))
         .where((other != own) | (chunks == 1))
         .groupBy(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
         .agg(F.collect_list("key").alias("tile"))

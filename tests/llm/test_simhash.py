@@ -82,16 +82,17 @@ def test_a_dense_cluster_gives_a_tree_and_not_its_pairs():
     assert len(left) == len(values) - 1
 
 
-def test_chunks_of_a_crowded_bucket_lose_no_link(spark, tokenizer, either_plan):
-    values = sorted(set(signed(clustered(1, 500, 6)).tolist()))
+def test_finer_masks_and_chunks_of_crowded_buckets_lose_no_link(spark, either_plan):
+    swarm = [sum((no >> at & 1) << 8 * at for at in range(8)) for no in range(256)]
+    values = sorted(set(signed(clustered(1, 500, 6) + swarm).tolist()))
     links = close_links(frame(spark, [(value,) for value in values], "key long"), 4, chunk_size=8)
     expected = lowest_reachable(values, all_close(dict(zip(values, values))))
     assert lowest_reachable(values, links.collect()) == expected
 
 
-@pytest.mark.parametrize(("fingerprints", "count"), [(0, 5), (10**9, 15), (10**11, 35)])
-def test_some_mask_survives_any_four_differing_bits(fingerprints, count):
-    masks, draw = bucket_masks(4, fingerprints, 8192), random.Random(0)
+@pytest.mark.parametrize(("agreeing", "count"), [(1, 5), (2, 15), (3, 35), (4, 70)])
+def test_some_mask_survives_any_four_differing_bits(agreeing, count):
+    masks, draw = bucket_masks(4, agreeing), random.Random(0)
     assert len(masks) == count
     for _ in range(2000):
         difference = sum(1 << bit for bit in draw.sample(range(64), 4))
