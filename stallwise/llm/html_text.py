@@ -89,13 +89,15 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _is_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """Whether the markup itself sets each line apart, as it does for comments, which are prose too.
 
-    A mark does not count on a wrapper of the main heading and most of the text, such as a form
-    around the whole page. Nor does it count for the headings in an article's own header.
+    A mark does not count on a wrapper of the main heading and most of the text, or on a form
+    around nearly all of it. Nor does it count for the headings in an article's own header.
     """
     ends = list(accumulate((len(line.text) for line in lines), initial=0))
     apart, in_header = {None: False}, {None: False}
     for element in elements:
-        wraps_page = element.anchored and 2 * (ends[element.end] - ends[element.first]) > ends[-1]
+        share = (ends[element.end] - ends[element.first]) / max(ends[-1], 1)
+        is_page_form = element.tag == "form" and share > 0.9 and element.end - element.first > 3
+        wraps_page = is_page_form or element.anchored and share > 0.5
         heads_article = element.heads_text and element.article is not None
         counts = element.marked and not wraps_page
         apart[element] = apart[element.parent] or counts and not heads_article

@@ -60,6 +60,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == [TITLE, *BLOCKS]
 
 
+def test_a_form_is_furniture_unless_it_wraps_the_page():
+    assert main_text(f"<form>{LINKS}<div>{BODY}</div></form>").split("\n") == BLOCKS
+    assert main_text(f"<div>{BODY}</div><form><p>{RANT}</p><input></form>").split("\n") == BLOCKS
+
+
 def test_blocks_become_lines_and_inline_markup_vanishes():
     page = """<article><h2 id="comments">Fish &amp;\n chips</h3>un<b>break</b>able&nbsp; &#x1F600;
         &lt;p&gt;<ul><li>one<li>two <a href=x>links</a> here</ul><p><a href=y>Read on</a></p>
