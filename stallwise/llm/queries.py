@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm import (
+    fingerprints,
     html_text,
     mixing,
     packing,
@@ -101,6 +102,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint: 64 samples of its words, weighted by how often they occur."""
+    return fingerprints.fingerprint(read_documents(spark, data_dir))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

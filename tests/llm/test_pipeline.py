@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def document(doc_id, text, source="a"):
-    return doc_id, text, None, source, text and len(text)
+    return doc_id, text, None, source, None if text is None else len(text)
 
 
 def test_planted_cases_from_documents_to_token_ids(spark, tmp_path, library_tokenizer):
