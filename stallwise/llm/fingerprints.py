@@ -62,7 +62,8 @@ def fingerprint(
         )
     )
     drawn = _draw(weighted.withColumn("slot", F.explode(F.lit(list(range(samples))))))
-    winners = [F.min(F.when(F.col("slot") == slot, F.col("entry"))) for slot in range(samples)]
+    # With FILTER, unlike with a conditional value, a row touches only its own slot's minimum.
+    winners = [F.expr(f"min(entry) FILTER (WHERE slot = {slot})") for slot in range(samples)]
 
     def digits(entry: Column) -> Column:
         sample = F.coalesce(entry, F.lit(0)) % 256**SAMPLE_BYTES
