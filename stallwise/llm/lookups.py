@@ -22,9 +22,10 @@ def look_up(
 
     `entries` is a stored table with unique keys. Its rows are narrow, but for their `extra_bytes`.
     It is measured, and broadcast if it is small. Where keys can be common, its rows are of a fixed
-    width and have a column `uses` that says how many rows ask for each. Of a large table the most
-    used entries are then broadcast: their rows are never shuffled, and no other key is common
-    enough to overload a task. `how` is 'left' or 'inner'.
+    width and have a column `uses` that says how many rows ask for each. Of a large table, those
+    entries are then broadcast whose share of all uses is so high that there cannot be too many.
+    Their rows are never shuffled, and no other key is common enough to overload a task. `how` is
+    'left' or 'inner'.
     """
     entry = F.struct("*").alias(into)
     found = key == F.col(into)["key"]
@@ -33,7 +34,8 @@ def look_up(
         return rows.join(F.broadcast(entries.select(entry)), found, how)
     if "uses" not in entries.columns:
         return rows.join(entries.select(entry), found, how)
-    most_used = entries.orderBy(F.desc("uses"), "key").limit(MAX_BROADCAST_ENTRIES)
+    all_uses = entries.agg(F.sum("uses")).first()[0]
+    most_used = entries.where(F.col("uses") > all_uses // (MAX_BROADCAST_ENTRIES + 1))
     hot = F.broadcast(most_used.select(entry))
     others = rows.join(hot, found, "anti").join(entries.select(entry), found, how)
     return others.union(rows.join(hot, found))

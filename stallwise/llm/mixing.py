@@ -4,7 +4,8 @@ A source's target is met by some whole passes over it and a part of one more. Ea
 into blocks of about equal size, which makes the target an exact quota of blocks. The splitting tree
 shares the quotas among the shards, each shard draws its own range of the permuted blocks, and then
 shuffles only its own rows. A document can tell its blocks from its id and its source's summary, so
-texts travel only to their shard. Only built-in Spark functions are used.
+texts travel only to their shard. Nothing but one short summary per source passes through a single
+task, and only built-in Spark functions are used.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.sources.files import hadoop_path, literal_pattern
+from stallwise.sources.files import exists, hadoop_path, literal_pattern
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
@@ -56,8 +56,7 @@ def commit_manifest(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
     """The manifest of a folder, or None if it has none."""
-    file_system, location = hadoop_path(spark, f"{folder}/manifest")
-    if not file_system.exists(location):
+    if not exists(spark, f"{folder}/manifest"):
         return None
     return spark.read.parquet(literal_pattern(f"{folder}/manifest"))
 
