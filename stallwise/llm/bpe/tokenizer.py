@@ -19,6 +19,7 @@ from stallwise.llm.bpe.vocabulary import SHORT_WORD, Vocabulary
 from stallwise.llm.expressions import valid_text
 from stallwise.llm.ragged import cut_bytes, flat_bytes, flat_values, offsets_of, portions
 from stallwise.llm.workers import ship_file, ship_library
+from stallwise.sources.scratch import staged
 
 # The bytes of text, or the ids, that a worker handles at once. A longer row is handled alone.
 _PORTION = 2**21
@@ -26,6 +27,9 @@ _PORTION = 2**21
 # The distinct words that a task sums up before it hands their counts on.
 _COUNTED_WORDS = 500_000
 
+# Words are ranked in one task, which a floor on their share keeps to so many per lexicon entry.
+_CONTENDERS = 32
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -49,21 +53,19 @@ class Tokenizer:
     def with_lexicon(
         self, docs: DataFrame, text_column: str = "text", size: int = 100_000
     ) -> Tokenizer:
-        """A tokenizer that looks up the `size` most frequent words of all `docs`.
+        """A tokenizer that looks up the most frequent words of all `docs`, at most `size`.
 
         All other words are merged, so the ids are the same with any lexicon, even an empty one.
         """
         counts = docs.select(valid_text(text_column)).mapInArrow(
             self._count_words, "word binary, uses long"
         )
-        frequent = (
-            counts.groupBy("word")
-            .agg(F.sum("uses").alias("uses"))
-            .where(F.col("uses") > 1)
-            .orderBy(F.desc("uses"), "word")
-            .limit(size)
-        )
-        words = frequent.toArrow()["word"].combine_chunks()
+        totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+        with staged(totals.where(F.col("uses") > 1)) as totals:
+            all_uses = totals.agg(F.sum("uses")).first()[0] or 0
+            contenders = totals.where(F.col("uses") > all_uses // (_CONTENDERS * size + 1))
+            frequent = contenders.orderBy(F.desc("uses"), "word").limit(size)
+            words = frequent.toArrow()["word"].combine_chunks()
         entries = dict(zip(words.to_pylist(), self._encode_words(words, None).to_pylist()))
         file = ship_file(docs.sparkSession, compile_lexicon(entries), "lexicon")
         return replace(self, lexicon_file=file)
