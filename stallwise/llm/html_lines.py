@@ -91,15 +91,15 @@ class Line:
     block: Element
 
 
-def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The visible lines of a page and its elements, both in page order. Any text can be parsed."""
+def parse_lines(html: str) -> tuple[list[Line], list[Element], str]:
+    """A page's visible lines and its elements, in order, and its title. Any text can be parsed."""
     html = _HUGE_REFERENCE.sub("\ufffd", _PADDED_REFERENCE.sub("&#0", html.removeprefix("\ufeff")))
     # A tag that the end of the page cuts off is no text, as in a browser.
     cut_off = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
     reader = _LineReader()
     reader.feed(html[: cut_off.start()] if cut_off else html)
     reader.close()
-    return reader.lines, reader.elements
+    return reader.lines, reader.elements, " ".join(reader.title.split())
 
 
 class _LineReader(HTMLParser):
@@ -109,6 +109,7 @@ class _LineReader(HTMLParser):
         page.block = page.container = page
         self.lines: list[Line] = []
         self.elements = [page]
+        self.title = ""
         self._top = page
         self._open: Counter[str] = Counter()
         self._kinds: dict[tuple, int] = {}
@@ -137,6 +138,8 @@ class _LineReader(HTMLParser):
             self._pieces.append(data)
             if self._open["a"]:
                 self._linked += len(data.strip())
+        elif self._top.tag == "title":
+            self.title = self.title or data
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Read `<![...]>` as a comment, as browsers do; the base class raises on most of them."""

@@ -24,6 +24,9 @@ from stallwise.llm.workers import ship_library
 # A box with less than this share of the main one's content continues it only under the same name.
 _MINOR_SHARE = 0.25
 
+# The text under the headline counts so many times, so that a long comment cannot outweigh it.
+_LEAD_FACTOR = 8
+
 
 def extract_text(
     pages: DataFrame, html_column: str = "html", into: str = "text", sigma: float = 1.0
@@ -47,7 +50,7 @@ def extract_text(
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page. Of regions that tie, the first wins."""
-    lines, elements = parse_lines(html)
+    lines, elements, title = parse_lines(html)
     eligible = ~_is_furniture(lines, elements)
     prose = np.array([max(len(line.text) - line.linked, 0) for line in lines]) * eligible
     if not prose.any():
@@ -57,7 +60,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = smooth(ratios, sigma)
     dense = np.maximum(smoothed, ratios) >= cluster_threshold(smoothed)
 
-    region, body = _content_region(lines, prose * dense)
+    headline = _headline(lines, eligible, title)
+    region, body = _content_region(lines, elements, prose * dense, headline)
     kept = (
         lines[at].text
         for at in region
@@ -115,17 +119,32 @@ def _box(line: Line) -> Element:
     return container.parent.container if is_paragraph else container
 
 
-def _content_region(lines: list[Line], content: np.ndarray) -> tuple[list[int], Element]:
-    """The numbers of the article's lines, and the box with the most `content` characters.
+def _headline(lines: list[Line], eligible: np.ndarray, title: str) -> int | None:
+    """The number of the longest heading that makes up a good part of the page's title."""
+    echoes = {
+        at: len(line.text)
+        for at, line in enumerate(lines)
+        if line.block.tag in HEADINGS and 3 * len(line.text) > len(title) and line.text in title
+    }
+    return max((at for at in echoes if eligible[at]), key=echoes.get, default=None)
+
 
-    The region is the `<article>` around that box. Without one, it also spans the boxes that
-    continue the text, and takes a main heading from just before them.
+def _content_region(
+    lines: list[Line], elements: list[Element], content: np.ndarray, headline: int | None
+) -> tuple[list[int], Element]:
+    """The numbers of the article's lines, and its body: the box with most `content` characters.
+
+    The region is the `<article>` around the body. Without one, it spans the boxes that continue
+    the body, and takes the main heading from just before them.
     """
     weights: Counter[Element] = Counter()
+    lead = None
     for at in np.flatnonzero(content):
         weights[_box(lines[at])] += content[at]
+        if lead is None and headline is not None and at > headline:
+            lead = _box(lines[at])
     titled = [box for box in weights if box.article and box.article.anchored]
-    body = max(titled or weights, key=weights.get)
+    body = max(titled or weights, key=lambda box: weights[box] * _LEAD_FACTOR ** (box is lead))
     around = body.parent and body.parent.container
 
     def continues(box: Element) -> bool:
@@ -134,11 +153,30 @@ def _content_region(lines: list[Line], content: np.ndarray) -> tuple[list[int],
             return box.named or weighty
         return box is around and weighty and box.tag not in ("", "body")
 
-    parts = [body.article] if body.article else list(filter(continues, weights))
-    first, end = min(part.first for part in parts), max(part.end for part in parts)
-    before = [at for at in range(max(first - 3, 0), first) if lines[at].block.tag == "h1"]
-    has_title = any(line.block.tag == "h1" for line in lines[first:end])
-    return [*([] if has_title else before[-1:]), *range(first, end)], body
+    if body.article:
+        region = list(range(body.article.first, body.article.end))
+    else:
+        region = _running_text(lines, elements, set(filter(continues, weights)))
+    before = range(max(region[0] - 3, 0), region[0])
+    headings = [at for at in (*before, *region) if at == headline or lines[at].block.tag == "h1"]
+    return (headings[-1:] if headings and headings[-1] in before else []) + region, body
+
+
+def _running_text(lines: list[Line], elements: list[Element], boxes: set[Element]) -> list[int]:
+    """The lines from the first paragraph of the boxes to their last.
+
+    Where paragraphs are marked as such, loose text in a `<div>` is an insert and not one of them.
+    """
+    span = range(min(box.first for box in boxes), max(box.end for box in boxes))
+    owned = set(boxes)
+    for element in elements:
+        if element.tag in ("td", "table", "section") and element.parent.container in owned:
+            owned.add(element)
+    loose = {at for at in span if lines[at].block.tag == "div" and lines[at].block not in boxes}
+    own = {at for at in span if _box(lines[at]) in owned}
+    mostly_marked = sum(len(lines[at].text) * (-1 if at in loose else 1) for at in own) > 0
+    inserts = loose if mostly_marked else set()
+    return [at for at in range(min(own - inserts), max(own - inserts) + 1) if at not in inserts]
 
 
 def _is_link_list(line: Line, body: Element, dense: bool) -> bool:

@@ -34,6 +34,10 @@ LAYOUTS = {
         <div>{LINKS}</div><div>{NOISE}</div>""",
     "div paragraphs": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY.replace("p>", "div>")}</div>
         <div>{NOISE}</div>""",
+    "flat": f"""<body>{LINKS}<div>{NOISE}</div><h1>{TITLE}</h1><div class="x">{NOISE}</div>{BODY}
+        <div><div><b>Someone</b><p>{NOISE}</p></div></div><div>{NOISE}</div>""",
+    "outweighed": f"""<title>{TITLE} | Site</title><div><h1>Site</h1></div><h2>{TITLE}</h2>
+        <div class="x">{BODY}</div><div class="y"><b>Someone</b><p>{RANT}</p></div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{"<br>".join(BLOCKS)}
         <tr><td><a href="/">Home</a> | <a href="/about">About</a></table>""",
     "form wrapper": f"""<form><nav>{LINKS}</nav><h1>{TITLE}</h1><div class="text">{BODY}</div>
@@ -82,9 +86,10 @@ def test_blocks_become_lines_and_inline_markup_vanishes():
         ("<![bogus]><p>a</i></div>b", "ab"),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<table><td>x" * 20_000, "\n".join("x" * 20_000)),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_broken_and_extreme_pages(page, text):
     assert main_text(page) == text
