@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwise.operators.joins import split_off
 from stallwise.operators.links import Links, ordered_pair
 from stallwise.operators.ranking import top_per_group
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import distil, materialize
 
 # Baskets with more rows than this count as large, and are worked on in blocks of about this size.
 BLOCK_SIZE = 128
@@ -57,7 +57,7 @@ class Baskets:
         if self._in_large is None:
             return Links(materialize(listed.where(F.col("weight") >= 2)))
 
-        groups = materialize(_groups(self._in_large))
+        groups = distil(_groups, self._in_large)
         delegates = groups.where(F.col("item") == F.col("group"))
         # An item in no large basket stands for itself, and shares none with anyone.
         sides = F.coalesce("one", "left"), F.coalesce("two", "right")

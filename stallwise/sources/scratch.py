@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ _LOG = logging.getLogger(__name__)
 # The folder of each scratch table. Nothing else is ever removed.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The scratch tables made so far inside the current `distil`, if there is one.
+_BY_PRODUCTS: ContextVar[list[DataFrame]] = ContextVar("by_products")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process and not on a cluster."""
@@ -64,6 +68,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system.deleteOnExit(location)
     table = spark.read.schema(rows.schema).parquet(literal_pattern(folder))
     _OWN_FOLDERS[table] = folder
+    _BY_PRODUCTS.get([]).append(table)
+    return table
+
+
+def distil(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """`materialize` the result of `build`, and release all scratch tables that it made for it."""
+    by_products: list[DataFrame] = []
+    outer = _BY_PRODUCTS.set(by_products)
+    try:
+        rows = build(*arguments)
+    finally:
+        _BY_PRODUCTS.reset(outer)
+    table = materialize(rows)
+    release(*(made for made in by_products if made in _OWN_FOLDERS))
     return table
 
 

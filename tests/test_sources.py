@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from stallwise import Marketplace
 from stallwise.reports import sales
 from stallwise.sources.schemas import SchemaMismatch
-from stallwise.sources.scratch import materialize, output_folder, release, shared_folder, staged
+from stallwise.sources.scratch import (
+    distil,
+    materialize,
+    output_folder,
+    release,
+    shared_folder,
+    staged,
+)
 from stallwise.sources.tables import BatchTable, UpsertTable
 from tests.support import assert_rows, frame, rows_of
 
@@ -118,3 +125,10 @@ def test_a_default_output_folder_is_reported(spark, caplog):
 def test_only_scratch_tables_can_be_released(spark, messy_dir):
     with pytest.raises(KeyError):
         release(spark.read.parquet(f"{messy_dir}/customers.parquet"))
+
+
+def test_distilling_leaves_the_result_and_older_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallwise.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    older = materialize(spark.range(5))
+    result = distil(lambda: materialize(distil(materialize, older).limit(3)))
+    assert (older.count(), result.count(), len(list(tmp_path.glob("*/scratch-*")))) == (5, 3, 2)
