@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stallwise.operators.links import Links, both_directions, ordered_pair
-from stallwise.sources.scratch import materialize, release, staged
+from stallwise.sources.scratch import cached, materialize, release, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,30 +79,32 @@ def pagerank(links: Links, damping: float = 0.85, tolerance: float = 0.005) -> D
     # Until the end, scores are scaled to a mean of 1, which makes the free share `1 - damping`.
     free = 1 - damping
     guess = free + damping * F.col("strength") / (mean_strength or 1.0)
-    stored, state = nodes, nodes.withColumns({"score": guess, "previous": guess})
+    stored, state = [], nodes.withColumns({"score": guess, "previous": guess})
 
     boost, step, largest_move = 1.0, 0, float("inf")
-    while largest_move > tolerance * free:
-        per_weight = state.select("node", (F.col("score") / F.col("strength")).alias("value"))
-        inflows = links.spread(per_weight).select("node", F.col("weighted").alias("inflow"))
-        summed = (
-            state.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in [*state.columns[1:], "inflow"]))
-        )
-        plain_step = free + damping * F.col("inflow")
-        boosted = F.col("previous") + boost * (plain_step - F.col("previous"))
-        moves = Observation()
-        state = materialize(
-            summed.observe(moves, F.max(F.abs(plain_step - F.col("score"))).alias("largest"))
-            .withColumns({"score": boosted, "previous": F.col("score")})
-            .drop("inflow")
-        )
-        release(stored)
-        stored = state
-        largest_move = moves.get["largest"] or 0.0
-        step += 1
-        boost = 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
+    with cached(links.partitioned(nodes)) as partitioned:
+        while largest_move > tolerance * free:
+            per_weight = state.withColumn("value", F.col("score") / F.col("strength"))
+            inflows = links.spread(per_weight, partitioned).select("node", "weighted")
+            summed = (
+                state.unionByName(inflows, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*(F.sum(name).alias(name) for name in [*state.columns[1:], "weighted"]))
+            )
+            plain_step = free + damping * F.col("weighted")
+            boosted = F.col("previous") + boost * (plain_step - F.col("previous"))
+            moves = Observation()
+            state = materialize(
+                summed.observe(moves, F.max(F.abs(plain_step - F.col("score"))).alias("largest"))
+                .withColumns({"score": boosted, "previous": F.col("score")})
+                .drop("weighted")
+            )
+            release(*stored)
+            stored = [state]
+            largest_move = moves.get["largest"] or 0.0
+            step += 1
+            boost = 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
+    release(nodes)
 
     # The last step measured the scores that it started from.
     score = F.col("previous") / count

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.ranking import top_per_group
 
+# The links of a hub are split into parts of about so many.
+_LINKS_PER_SALT = 100_000
+
 
 @dataclass(frozen=True)
 class Links:
@@ -67,15 +70,34 @@ class Links:
         members = self.groups.select("item", _list("group", True))
         return entries.union(shared), readers.distinct().union(members)
 
-    def spread(self, values: DataFrame) -> DataFrame:
+    def partitioned(self, degrees: DataFrame) -> DataFrame:
+        """The listed links, sorted into the partitions in which `spread` joins them.
+
+        Cached, they need no further shuffle. `degrees` gives each `node` its `degree`.
+        """
+        return (
+            both_directions(self.listed)
+            .join(degrees.select("node", "degree"), "node")
+            .withColumn("salt", F.pmod(F.xxhash64("partner"), _salts()))
+            .drop("degree")
+            .repartition("node", "salt")
+            .sortWithinPartitions("node", "salt")
+        )
+
+    def spread(self, values: DataFrame, partitioned: DataFrame | None = None) -> DataFrame:
         """Rows of `node`, `plain` and `weighted` that add up to two sums over each node's partners.
 
         `values` is a stored table of `node` and `value`; in `weighted`, each partner's value counts
         as often as the link's weight. A block is crossed once, with the total of a whole group.
+        To use `partitioned` links, `values` needs the `degree` that they were made with.
         """
         value, weight = F.col("value"), F.col("weight")
         implied = F.lit(0) if self.blocks is None else F.col("implied")
-        direct = both_directions(self.listed).join(values, "node")
+        if partitioned is None:
+            direct = both_directions(self.listed).join(values, "node")
+        else:
+            salted = values.withColumn("salt", F.explode(F.sequence(F.lit(0), _salts() - 1)))
+            direct = partitioned.join(salted, ["node", "salt"])
         parts = direct.select(
             F.col("partner").alias("node"),
             (value * (implied == 0).cast("int")).alias("plain"),
@@ -125,5 +147,9 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(sides), *pairs.drop("left", "right").columns)
 
 
+def _salts() -> Column:
+    return F.ceil(F.col("degree") / _LINKS_PER_SALT)
+
+
 def _list(owner: str, shared: bool) -> Column:
     return F.struct(F.col(owner).alias("owner"), F.lit(shared).alias("shared"))

@@ -20,7 +20,7 @@ from stallwise.queries import analyses
 from stallwise.reports import products
 from stallwise.sources import scratch
 from stallwise.sources.schemas import ITEMS
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_rows, frame, shuffled_rows, sql_rows
 
 
 def subsets(baskets, size, min_count):
@@ -173,7 +173,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert_rows(got, components({node for edge in edges for node in edge}, edges))
 
 
-def test_pagerank_of_a_chain_and_a_lopsided_star_keeps_two_scratch_tables(
+def test_pagerank_of_a_chain_and_a_lopsided_star_keeps_three_scratch_tables(
     spark, tmp_path, monkeypatch
 ):
     held = []
@@ -183,12 +183,24 @@ def test_pagerank_of_a_chain_and_a_lopsided_star_keeps_two_scratch_tables(
         return str(tmp_path)
 
     monkeypatch.setattr(scratch, "shared_folder", counting_folder)
+    monkeypatch.setattr("stallwise.operators.links._LINKS_PER_SALT", 7)
     weights = {(node, node + 1): 2 + node**2 for node in range(30)}
     weights |= {(100, 101 + leaf): 1000 if leaf == 0 else 2 for leaf in range(60)}
     edges = [(*edge, weight) for edge, weight in weights.items()]
     links = Links(frame(spark, edges, "left int, right int, weight bigint"))
     assert_pagerank(pagerank(links), weights)
-    assert len(held) > 5 and max(held) == 2
+    assert len(held) > 5 and max(held) == 3
+
+
+def test_partitioned_links_are_not_shuffled_again(spark, like_large_data):
+    edges = [(*pair, 2) for pair in combinations(range(100), 2)]
+    links = Links(frame(spark, edges, "left int, right int, weight bigint"))
+    nodes = frame(spark, [(node, 99, 1) for node in range(100)], "node int, degree long, value int")
+    with scratch.cached(links.partitioned(nodes)) as partitioned:
+        partitioned.count()
+        with shuffled_rows(spark) as shuffled:
+            assert links.spread(nodes, partitioned).count() == 2 * len(edges)
+    assert shuffled() < 200
 
 
 def bundles(baskets, min_count):
