@@ -15,7 +15,15 @@ from pyspark.sql.types import StructType
 
 from stallwise.functions.segments import CUSTOMER_TIERS, segment_sql
 from stallwise.functions.text import sql_literal
-from stallwise.sources.files import hadoop_path, literal_pattern, matching_paths
+from stallwise.sources.files import (
+    hadoop_path,
+    literal_pattern,
+    matching_paths,
+    parquet_relation,
+    qualified,
+)
+from stallwise.sources.marketplace import table_path
+from stallwise.sources.schemas import DATASETS, TableSpec
 from stallwise.sources.tables import BatchTable
 
 
@@ -32,7 +40,7 @@ _VIEWS = {
         WITH per_order AS (
             SELECT order_id, count(*) AS lines, count(price) AS prices,
                    sum(price) AS goods, sum(freight_value) AS freight
-            FROM {{database}}.order_items
+            FROM {{order_items}}
             GROUP BY order_id
         ), sales AS (
             SELECT *,
@@ -40,7 +48,7 @@ _VIEWS = {
                        AS wait,
                    if(wait IS NULL, NULL, lines) AS timed_lines,
                    order_delivered_customer_date > order_estimated_delivery_date AS late
-            FROM per_order JOIN {{database}}.orders USING (order_id)
+            FROM per_order JOIN {{orders}} USING (order_id)
             WHERE order_status = 'delivered'
         )
         SELECT date_format(date(order_purchase_timestamp), 'yyyy-MM') AS month,
@@ -58,18 +66,18 @@ _VIEWS = {
     "vw_customer_segments": """
         WITH per_order AS (
             SELECT order_id, sum(payment_value) AS paid
-            FROM {database}.order_payments
+            FROM {order_payments}
             GROUP BY order_id
         ), per_customer_id AS (
             SELECT customer_id, count(*) AS orders, sum(paid) AS spent,
                    max(order_purchase_timestamp) AS latest
-            FROM per_order JOIN {database}.orders USING (order_id)
+            FROM per_order JOIN {orders} USING (order_id)
             WHERE order_status = 'delivered'
             GROUP BY customer_id
         ), people AS (
             SELECT customer_unique_id, customer_state, sum(orders) AS total_orders,
                    sum(spent)::DECIMAL(38, 2) AS total_spent, max(latest) AS last_purchase
-            FROM per_customer_id JOIN {database}.customers USING (customer_id)
+            FROM per_customer_id JOIN {customers} USING (customer_id)
             GROUP BY ALL
         )
         SELECT *, {segment} AS customer_segment FROM people
@@ -83,42 +91,52 @@ def databases_of(spark: SparkSession, warehouse_dir: str) -> list[str]:
     return [folder.rpartition("/")[2] for folder in folders]
 
 
-def attach(spark: SparkSession, warehouse_dir: str, database: str | None) -> str:
-    """Create a warehouse's database, by default under its earlier name or one from its path."""
+def default_database(spark: SparkSession, warehouse_dir: str) -> str:
+    """The name that a warehouse was registered under, or else one made from its path."""
     from_path = f"warehouse_{hashlib.sha256(warehouse_dir.encode()).hexdigest()[:12]}"
-    database = database or [*databases_of(spark, warehouse_dir), from_path][0]
-    create_database(spark, warehouse_dir, database)
-    return database
+    return [*databases_of(spark, warehouse_dir), from_path][0]
 
 
-def create_database(spark: SparkSession, warehouse_dir: str, database: str) -> None:
-    """Create the database if it is absent, and refuse one that is not this warehouse's."""
+def register_table(
+    table: BatchTable, columns: StructType, warehouse_dir: str, database: str, name: str
+) -> None:
+    """Give a catalog table all finished batches, creating it and its database if they are absent.
+
+    A table of that name that lies elsewhere is refused and left as it is.
+    """
     if not re.fullmatch(r"[a-z_][a-z0-9_]*", database):
         raise ValueError(f"A database name has only a-z, digits and underscores: {database!r}.")
-    file_system, folder = hadoop_path(spark, f"{warehouse_dir}/databases/{database}")
-    folder = file_system.makeQualified(folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(folder.toString())}")
-    actual = spark.catalog.getDatabase(database).locationUri
-    if not hadoop_path(spark, actual)[1].equals(folder):
-        raise ValueError(f"The database {database} belongs to {actual}; choose another name.")
-
-
-def register_table(table: BatchTable, columns: StructType, name: str) -> None:
-    """Define an external table if it is absent, and give it every finished batch as a partition."""
-    table.spark.sql(
+    spark, name = table.spark, f"{database}.{name}"
+    home = qualified(spark, f"{warehouse_dir}/databases/{database}")
+    location = qualified(spark, table.path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(home)}")
+    spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}, load_no INT) USING parquet "
-        f"PARTITIONED BY (load_no) LOCATION {sql_literal(table.path)}"
+        f"PARTITIONED BY (load_no) LOCATION {sql_literal(location)} "
+        f"TBLPROPERTIES (loaded_in = {sql_literal(location)})"
     )
+    if spark.sql(f"SHOW TBLPROPERTIES {name} (loaded_in)").first().value != location:
+        raise ValueError(f"{name} is another table; give the database another name.")
+    file_system, marker = hadoop_path(spark, home)
+    file_system.mkdirs(marker)
+
     partitions = " ".join(
         f"PARTITION (load_no = {number}) LOCATION {sql_literal(folder)}"
         for number, folder in table.batches().items()
     )
-    table.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+
+def define_dashboard_views(spark: SparkSession, database: str, data_dir: str | None = None) -> None:
+    """Store both dashboard views, over the database's own tables or over a plain data folder."""
 
+    def relation(spec: TableSpec) -> str:
+        if data_dir is None:
+            return f"{database}.{spec.name}"
+        return parquet_relation(qualified(spark, table_path(data_dir, spec)))
 
-def define_dashboard_views(spark: SparkSession, database: str) -> None:
-    """Store both dashboard views over the tables of a database."""
+    tables = {dataset: relation(spec) for dataset, spec in DATASETS.items()}
     segment = segment_sql("total_orders", "total_spent", CUSTOMER_TIERS)
     for view, statement in _VIEWS.items():
-        select = statement.format(database=database, segment=segment)
+        select = statement.format(segment=segment, **tables)
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {select}")

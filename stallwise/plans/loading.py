@@ -77,9 +77,8 @@ class TableLoader:
 
     def register(self, database: str) -> None:
         """Make the table known as both its dataset and its own name, with all batches so far."""
-        catalog.create_database(self.table.spark, self.warehouse_dir, database)
         for name in {self.dataset, self.spec.name}:
-            catalog.register_table(self.table, self.spec.schema, f"{database}.{name}")
+            catalog.register_table(self.table, self.spec.schema, self.warehouse_dir, database, name)
 
     def rows(self) -> DataFrame:
         """The table's declared columns."""
@@ -148,6 +147,10 @@ class Warehouse:
         self.path = path
         self.loaders = {dataset: TableLoader(spark, path, dataset) for dataset in DATASETS}
 
+    def exists(self) -> bool:
+        """Whether any of the tables has been created."""
+        return any(loader.table.batches() for loader in self.loaders.values())
+
     def create(self, start: Marketplace) -> None:
         """Fill the tables that are absent with a copy of those of `start`."""
         loaders = self.loaders.values()
@@ -159,7 +162,7 @@ class Warehouse:
         They show every later load, in any session of that catalog. Doing this again does no harm.
         By default the name is the one that was used before, or else one made from the path.
         """
-        database = catalog.attach(self.spark, self.path, database)
+        database = database or catalog.default_database(self.spark, self.path)
         for loader in self.loaders.values():
             loader.create()
             loader.register(database)

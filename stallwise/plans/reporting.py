@@ -59,28 +59,22 @@ def publish_reports(market: Marketplace, output_dir: str, database: str | None =
     """Write a new edition of every standard report, define the views, and count the rows of each.
 
     An edition replaces the one before only once it is complete, so a stopped run can be repeated.
-    With a catalog `database`, the reports and the views' rows can also be selected there by name,
-    from any session.
+    With a catalog `database`, the reports can also be selected there by name, from any session.
     """
     spark = market.orders.sparkSession
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = _report_table(spark, output_dir, name)
-        written = table.publish(rows)
-        if database:
-            table.register_latest(f"{database}.{name}")
-        return written
-
     def run(report: Report) -> tuple[str, DataFrame]:
-        return report.__name__, publish(report.__name__, report(market))
+        table = _report_table(spark, output_dir, report.__name__)
+        written = table.publish(report(market))
+        if database:
+            table.register_latest(f"{database}.{report.__name__}")
+        return report.__name__, written
 
     # Six reports start from these two summaries, and Spark finds them in the cache by their plans.
     with cached(sales.monthly_totals(market)), cached(sellers.seller_totals(market)):
         results = dict(run_side_by_side(spark, run, STANDARD_REPORTS))
     for view, report in dashboards.VIEWS.items():
-        rows = results[f"{report.__name__}_view"] = dashboards.define_view(market, view)
-        if database:
-            publish(view, rows)
+        results[f"{report.__name__}_view"] = dashboards.define_view(market, view)
 
     counts = (
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.plans.catalog import define_dashboard_views
 from stallwise.plans.loading import TableLoader, Warehouse
 from stallwise.plans.order_changes import OrderBook, split_feed, status_history
 from stallwise.plans.order_facts import OrderFactTable
@@ -125,6 +126,10 @@ def run_all_reports(
 ) -> DataFrame:
     """Check the four tables, publish the standard reports and views, and count their rows."""
     market = Marketplace.from_checked_folder(spark, data_dir)
+    if database and Warehouse(spark, data_dir).exists():
+        Warehouse(spark, data_dir).register(database)
+    elif database:
+        define_dashboard_views(spark, database, data_dir)
     return publish_reports(market, output_folder(spark, output_dir), database)
 
 
@@ -135,6 +140,8 @@ def extracts_to_reports(
     output_dir = output_folder(spark, output_dir)
     warehouse = Warehouse(spark, output_dir)
     warehouse.load(read_extracts(spark, data_dir))
+    if database:
+        warehouse.register(database)
     publish_reports(warehouse.marketplace(), output_dir, database)
     return read_report(spark, output_dir, "monthly_revenue")
 

@@ -23,6 +23,17 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def parquet_relation(path: str) -> str:
+    """The Parquet files at a path, as SQL can select from them."""
+    return f"parquet.`{literal_pattern(path).replace('`', '``')}`"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that every machine means the same place."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of just this name."""
     file_system, location = hadoop_path(spark, path)

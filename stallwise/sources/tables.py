@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stallwise.operators.joins import join_null_safe
 from stallwise.operators.ranking import top_per_group
-from stallwise.sources.files import literal_pattern, matching_paths
+from stallwise.sources.files import literal_pattern, matching_paths, parquet_relation
 from stallwise.sources.scratch import staged
 
 _FINISHED_BATCH = re.compile(r"(?P<folder>.*/batch=(?P<number>\d+)_\w+)/_SUCCESS")
@@ -80,7 +80,7 @@ class BatchTable:
     def register_latest(self, view: str) -> None:
         """Point a catalog view at the newest batch, for readers that do not use this library."""
         *_, folder = self.batches().values()
-        source = f"parquet.`{literal_pattern(folder).replace('`', '``')}`"
+        source = parquet_relation(folder)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise import Marketplace
+from stallwise.plans.catalog import define_dashboard_views
 from stallwise.plans.order_changes import OrderBook, split_feed
 from stallwise.plans.order_facts import OrderFactTable
 from stallwise.plans.reporting import STANDARD_REPORTS, read_report
@@ -115,6 +116,15 @@ def test_empty_reports_are_listed_and_registered_too(spark, empty_dir):
     assert {name for name, rows in counts.items() if rows} == {"overview_kpis", "delivery_stats"}
 
 
+def test_views_over_a_data_folder_show_files_that_are_added(spark, tmp_path):
+    order = ("o", "c", "delivered", "2024-01-05")
+    tables = dict(customers=[], market_orders=[order], order_items=[], order_payments=[])
+    define_dashboard_views(spark, "default", add_rows(tmp_path, **tables))
+    add_rows(tmp_path, order_items=[("o", 1, "p", "s", None, 10)])
+    view = spark.newSession().table("default.vw_monthly_kpi")
+    assert_rows(view.select("month", "gross_revenue"), [("2024-01", 10)])
+
+
 def test_a_report_run_checks_the_tables_before_it_writes(spark, tmp_path):
     data_dir = add_rows(tmp_path / "in", customers=[], market_orders=[], order_items=[])
     spark.range(1).toDF("order_id").write.parquet(f"{data_dir}/order_payments.parquet")
