@@ -24,6 +24,7 @@ from stallwise.llm import task_files
 from stallwise.llm.bpe import Tokenizer
 from stallwise.llm.expressions import valid_text
 from stallwise.llm.ragged import flat_values, ranges
+from stallwise.sources.files import qualified
 
 _SEGMENTS = (
     "doc_id long, n_tokens long, doc_offset long, length long, row long, start long, shard string"
@@ -50,7 +51,7 @@ def write_packed(
     """
     if context_length < 1 or shard_tokens < 1 or pad_id < 0:
         raise ValueError("Rows and shards need room for a token, and pad_id cannot be negative.")
-    folder = task_files.qualified(docs.sparkSession, folder)
+    folder = qualified(docs.sparkSession, folder)
     highest_id = max(len(tokenizer.vocabulary.tokens) - 1, pad_id)
     id_type = np.dtype("<u2" if highest_id < 2**16 else "<u4")
 

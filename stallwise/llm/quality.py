@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.expressions import has_word, indices, let, or_empty, record, spare_name, words
 from stallwise.llm.lookups import look_up
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import distil, materialize
 
 _WINDOW = 3
 
@@ -100,12 +100,14 @@ def clean(
     """The rows that `assess` keeps, without their boilerplate lines. No other column changes."""
     name = spare_name(docs, "verdict")
     verdict, text = F.col(name), F.col(text_column)
-    changes = materialize(
-        assess(docs, limits, id_column, text_column, host_column)
-        .where(~F.col("kept") | (F.size("removed_lines") > 0))
-        .select(F.struct("doc_id", "content").alias("key"), "kept", "removed_lines")
-        .distinct()
-    )
+
+    def changed() -> DataFrame:
+        return (
+            assess(docs, limits, id_column, text_column, host_column)
+            .where(~F.col("kept") | (F.size("removed_lines") > 0))
+            .select(F.struct("doc_id", "content").alias("key"), "kept", "removed_lines")
+            .distinct()
+        )
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(indices(F.size(lines)), verdict["removed_lines"])
@@ -114,7 +116,7 @@ def clean(
     cleaned = F.when(verdict.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
     identity = _identity(id_column, text_column, host_column)
     return (
-        look_up(docs, identity, changes, name, extra_bytes=4 * F.size("removed_lines"))
+        look_up(docs, identity, distil(changed), name, extra_bytes=4 * F.size("removed_lines"))
         .where(verdict.isNull() | verdict["kept"])
         .withColumn(text_column, cleaned)
         .drop(name)

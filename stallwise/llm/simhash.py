@@ -23,7 +23,7 @@ from stallwise.llm.lookups import look_up
 from stallwise.llm.ragged import flat_values, portions
 from stallwise.llm.workers import ship_library
 from stallwise.operators.graphs import connected_components
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import distil, materialize
 
 _SEED = 42
 
@@ -46,7 +46,6 @@ def near_duplicate_groups(
     radius: int = 4,
     id_column: str = "doc_id",
     text_column: str = "text",
-    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """For each row its `doc_id`, its `fingerprint` and the lowest id of its group, `component_id`.
 
@@ -58,7 +57,7 @@ def near_duplicate_groups(
     ship_library(docs.sparkSession)
     fingerprint = simhash(text_column, shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col(id_column).alias("member"), fingerprint))
-    return _with_leaders(prints, radius, chunk_size).toDF("doc_id", "fingerprint", "component_id")
+    return _with_leaders(prints, radius).toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -79,7 +78,7 @@ def drop_near_duplicates(
     prints = materialize(docs.select(member.alias("member"), fingerprint))
     # Only the rows that have to go, or that tie for the lead, need to be told.
     notices = materialize(
-        _with_leaders(prints, radius, CHUNK_SIZE)
+        _with_leaders(prints, radius)
         .groupBy(F.col("member").alias("key"), (F.col("member") == F.col("leader")).alias("leads"))
         .agg(F.count("*").alias("uses"))
         .where(~F.col("leads") | (F.col("uses") > 1))
@@ -191,15 +190,21 @@ def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
-def _with_leaders(prints: DataFrame, radius: int, chunk_size: int) -> DataFrame:
+def _with_leaders(prints: DataFrame, radius: int) -> DataFrame:
     """Stored rows of `member` and `fingerprint`, with their group's lowest member as `leader`."""
+    return look_up(prints, F.col("fingerprint"), distil(_leaders, prints, radius), "own").select(
+        "member", "fingerprint", F.coalesce("own.leader", "member").alias("leader")
+    )
+
+
+def _leaders(prints: DataFrame, radius: int) -> DataFrame:
+    """The `leader` for each fingerprint, except those of the many documents that are alone."""
     distinct = materialize(
         prints.groupBy(F.col("fingerprint").alias("key")).agg(
             F.min("member").alias("first"), F.count("*").alias("uses")
         )
     )
-    components = connected_components(materialize(close_links(distinct, radius, chunk_size)))
-    # A document that is alone leads itself, and most are.
+    components = connected_components(close_links(distinct, radius))
     grouped = materialize(
         distinct.join(components, F.col("key") == F.col("node"), "left")
         .where(F.col("node").isNotNull() | (F.col("uses") > 1))
@@ -210,7 +215,4 @@ def _with_leaders(prints: DataFrame, radius: int, chunk_size: int) -> DataFrame:
             F.min("first").alias("leader"), F.count("*").alias("uses")
         )
     )
-    led = look_up(grouped, F.col("component"), leaders, "own").select("key", "uses", "own.leader")
-    return look_up(prints, F.col("fingerprint"), materialize(led), "own").select(
-        "member", "fingerprint", F.coalesce("own.leader", "member").alias("leader")
-    )
+    return look_up(grouped, F.col("component"), leaders, "own").select("key", "uses", "own.leader")

@@ -25,7 +25,7 @@ from stallwise.llm.expressions import or_empty, valid_text
 from stallwise.llm.lookups import look_up
 from stallwise.llm.warc_format import FrameReader, WarcError
 from stallwise.llm.workers import ship_library
-from stallwise.sources.files import literal_pattern
+from stallwise.sources.files import literal_pattern, qualified
 from stallwise.sources.scratch import materialize
 
 # The extension field that carries a page's id through an archive.
@@ -101,7 +101,7 @@ def write_archives(
     with a null id has no id field. Other columns are ignored, and no rows give no archives.
     """
     ship_library(pages.sparkSession)
-    folder = task_files.qualified(pages.sparkSession, folder)
+    folder = qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
@@ -176,7 +176,7 @@ def catalogue(records: DataFrame) -> DataFrame:
 def _list_archives(spark: SparkSession, folder: str) -> DataFrame:
     manifest = task_files.read_manifest(spark, folder)
     if manifest is not None:
-        location = F.concat(F.lit(f"{task_files.qualified(spark, folder)}/"), "archive")
+        location = F.concat(F.lit(f"{qualified(spark, folder)}/"), "archive")
         return manifest.select(location.alias("archive"))
     files = spark.read.load(
         literal_pattern(folder), "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True

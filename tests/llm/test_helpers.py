@@ -11,6 +11,7 @@ from stallwise.llm import task_files
 from stallwise.llm.expressions import scan, spare_name, words
 from stallwise.llm.lookups import look_up
 from stallwise.llm.ragged import portions
+from stallwise.sources.files import qualified
 from tests.llm.corpus import ODD_TEXTS, words_of
 from tests.support import assert_rows, frame
 
@@ -46,7 +47,7 @@ def test_portions_hold_whole_rows_and_a_long_row_alone():
 
 
 def test_task_files_take_odd_characters_literally(spark, tmp_path):
-    location = task_files.qualified(spark, f"{tmp_path}/out [1] 100%25 #?") + "/file"
+    location = qualified(spark, f"{tmp_path}/out [1] 100%25 #?") + "/file"
     with task_files.create(location) as file:
         file.write(b"content")
     assert (tmp_path / "out [1] 100%25 #?" / "file").read_bytes() == b"content"
