@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage is a function of `(spark, docs, data_dir)` that works on all that the stage before it
+Each stage is a function of `(spark, docs, sf_dir)` that works on all that the stage before it
 kept. All but the last return the columns of `documents`.
 """
 
@@ -13,32 +13,32 @@ from stallwise.llm import mixing, quality, secret_scan, simhash
 from stallwise.llm.bpe import Tokenizer
 from stallwise.llm.expressions import or_empty
 from stallwise.llm.queries import STANDARD_RECIPE, read_documents
-from stallwise.sources.scratch import materialize, release
+from stallwise.sources.scratch import distil, release
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip boilerplate lines, and drop the documents that are short, repetitive or depleted."""
     return _remeasured(quality.clean(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates."""
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, radius=4)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential. All documents stay, and those without one stay as they are."""
     return _remeasured(secret_scan.redact_secrets(docs))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source gets its weight; repeats keep their id."""
     return mixing.mix(docs, STANDARD_RECIPE).select(*DOCUMENT_COLUMNS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its `token_ids`, and say whether they decode to its text. Null is empty."""
     coded = Tokenizer.load(spark).with_lexicon(docs).round_trip("text")
     return docs.select("doc_id", "lang", "source", "text", coded.alias("coded")).select(
@@ -64,11 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    a part of one stage. A result is removed once the next one is written.
+    a part of one stage. Once it is written, all earlier tables are removed.
     """
     docs, stored = read_documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = distil(stage, spark, docs, sf_dir)
         release(*stored)
         stored = [docs]
     return docs
