@@ -26,14 +26,13 @@ class QualityLimits:
     It fails at once with fewer than `min_words`, or with more than `max_repeat_percent` of them in
     repeated phrases. A line is boilerplate if it is in more than `max_line_documents` documents of
     a host and also in more than `max_line_share` of them. A document is depleted if removing its
-    boilerplate leaves fewer than `min_words_left` words, or less than `min_share_left` of them.
+    boilerplate leaves fewer than `min_words`, or less than `min_share_left` of them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
     max_line_share: float = 0.002
-    min_words_left: int = 25
     min_share_left: float = 0.2
 
 
@@ -73,7 +72,7 @@ def assess(
     removed = F.coalesce("removed", F.array())
     n_words, lost = F.col("n_words"), F.col("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    enough_left = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * n_words)
+    enough_left = F.greatest(F.lit(limits.min_words), limits.min_share_left * n_words)
     depleted = (lost > 0) & (n_words - lost < enough_left)
     return (
         profiles.join(removals, "doc", "left")

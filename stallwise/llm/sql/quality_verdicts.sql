@@ -49,7 +49,7 @@ SELECT doc_id,
        coalesce(repeat_words, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
        NOT base_failed
-           AND coalesce(n_words - removed_words >= greatest(25, 0.2 * n_words), true) AS kept,
+           AND coalesce(n_words - removed_words >= greatest(50, 0.2 * n_words), true) AS kept,
        coalesce(removed_lines, 0) AS n_removed_lines,
        coalesce(removed_words, 0)::BIGINT AS n_removed_words
 FROM docs LEFT JOIN line_counts USING (doc_id) LEFT JOIN repeats USING (doc_id)

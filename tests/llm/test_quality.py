@@ -46,7 +46,7 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark, either_plan):
     docs = [
         (0, f"Copyright 2021, Acme!\n{body[0]}\n\n{legal}", "a"),
         (1, f"{body[1]}\ncopyright  1999 ACME\n{legal}", "a"),
-        (2, f"{legal}\nCOPYRIGHT 7 - acme\n{prose(50, 24)}", "a"),
+        (2, f"{legal}\nCOPYRIGHT 7 - acme\n{prose(50, 49)}", "a"),
         (3, f"{body[3]}\n{legal}", "b"),
         (4, f"Menu\n{body[4]}\nMenu\nMenu", "b"),
         *((no, f"Home\n{body[no]}", None) for no in (5, 6, 7)),
@@ -70,6 +70,12 @@ def test_a_large_host_needs_a_share_of_its_documents(spark):
     assert_rows(verdicts.select("doc_id", "removed_lines"), expected)
 
 
+def test_a_document_that_is_nearly_all_boilerplate_is_depleted(spark):
+    docs = [(count, f"{prose(0, 400)}\n{prose(count, count)}", "a") for count in (99, 100, 101)]
+    verdicts = assess(frame(spark, docs, DOCS), LIMITS)
+    assert_rows(verdicts.select("doc_id", "kept"), [(99, False), (100, True), (101, True)])
+
+
 def test_copies_nulls_and_clashing_columns(spark, either_plan):
     good = prose(1, 50)
     copies = [(no, good, "a", "x", 1, 2) for no in (1, 1, 2, 3, 4, None)]
