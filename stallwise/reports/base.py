@@ -1,9 +1,9 @@
 """The joins and roll-ups that most analyses start from.
 
 Two habits keep a hot key from piling up in one task. Lines and payments are summed per order before
-they meet the orders, in the shuffle that the join needs anyway. Where single rows have to be
-joined, both sides come straight from a shuffle, which lets adaptive execution split an oversized
-partition.
+they meet the orders, in the shuffle that the join needs anyway; sums per order and seller pay for
+that safety with a second one. Where single rows have to be joined, both sides come straight from a
+shuffle, which lets adaptive execution split an oversized partition.
 """
 
 from __future__ import annotations
