@@ -6,8 +6,9 @@ import os
 
 import pytest
 import tokenizers
+from pyspark import TaskContext
 
-from stallwise.llm import lookups
+from stallwise.llm import lookups, task_files
 from stallwise.llm.bpe import Tokenizer
 
 
@@ -19,6 +20,22 @@ def either_plan(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
         monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", 1)
 
 
+@pytest.fixture
+def first_attempts_lost(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail every writing task once, after its files are complete but before it reports them."""
+    commit = task_files.commit_manifest
+
+    def lose(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss")
+
+    def commit_after_loss(rows, folder):
+        return commit(rows.mapInArrow(lose, rows.schema), folder)
+
+    monkeypatch.setattr(task_files, "commit_manifest", commit_after_loss)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -63,6 +63,17 @@ def test_odd_rows_and_small_shards(spark, tokenizer, library_tokenizer, tmp_path
         write_packed(rows, tokenizer, folder)
 
 
+def test_the_shards_of_a_lost_task_do_not_count(
+    spark, tokenizer, library_tokenizer, tmp_path, first_attempts_lost
+):
+    docs = [(no, prose(no, 30)) for no in range(10)]
+    rows = frame(spark, docs, TEXTS).coalesce(2)
+    manifest = write_packed(rows, tokenizer, str(tmp_path), 16, shard_tokens=200).collect()
+    expected = {doc_id: library_tokenizer.encode(text).ids for doc_id, text in docs}
+    assert rebuilt(str(tmp_path), manifest) == expected
+    assert len(list(tmp_path.glob("*.ids.npy"))) == 2 * len({row.shard for row in manifest})
+
+
 def test_no_rows_give_an_empty_manifest(spark, tokenizer, tmp_path):
     assert write_packed(frame(spark, [], TEXTS), tokenizer, str(tmp_path)).collect() == []
 

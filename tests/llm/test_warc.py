@@ -51,6 +51,14 @@ def test_the_sample_pages_come_back_byte_for_byte(spark, sample_dir, tmp_path):
     assert alone.startswith(b"WARC/1.1\r\n") and alone.endswith(some.payload + b"\r\n\r\n")
 
 
+def test_the_archives_of_a_lost_task_are_not_read(spark, tmp_path, first_attempts_lost):
+    pages = [(no, f"http://example.org/{no}", prose(no, 30)) for no in range(10)]
+    manifest = write_archives(frame(spark, pages, PAGES).coalesce(2), str(tmp_path))
+    records = read_archives(spark, str(tmp_path)).select("url", "payload")
+    assert_rows(records, [(url, html.encode()) for _, url, html in pages])
+    assert len(list(tmp_path.glob("*.warc.zst"))) == 2 * manifest.count()
+
+
 def test_large_repeated_payloads_revisit_the_largest_id(spark, tmp_path, either_plan):
     large, small, other = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 100
     texts = [large, small, large, small, large, other, other, prose(1, 200_000), *ODD_TEXTS]
