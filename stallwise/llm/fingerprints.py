@@ -3,7 +3,7 @@
 A text is a bag of terms, each weighted by how often it occurs. Each sample of a fingerprint names
 one term and one step of its weight, drawn so that two texts get the same sample with a probability
 equal to their generalised Jaccard similarity: the sum of the smaller weights over the sum of the
-larger ones. Only built-in Spark functions are used, and only one row per document is shuffled.
+larger ones. Only built-in Spark functions are used, and only the samples are shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ SAMPLE_BYTES = 2
 # Such a sample reads 0, which is far rarer than a chance agreement.
 _HORIZON = 20.0
 
+# The slots whose winners share a row. More of them make each draw dearer, fewer the shuffle larger.
+_BAND = 8
+
 
 def fingerprint(
     docs: DataFrame,
@@ -37,8 +40,7 @@ def fingerprint(
     Terms are runs of `shingle_words` lower-cased words, over the whole text; a shorter text is one
     term. Null and empty texts have all samples 0. Null is a key like any other. Rows that repeat a
     key give one fingerprint, in which each term has its largest weight, so exact repeats change
-    nothing. Other columns are ignored, and no rows give no rows. Up to about 90 samples, the whole
-    computation stays in generated code.
+    nothing. Other columns are ignored, and no rows give no rows.
     """
     if samples < 1 or shingle_words < 1:
         raise ValueError("samples and shingle_words have to be at least 1.")
@@ -61,19 +63,27 @@ def fingerprint(
             (F.size(terms) / _HORIZON).alias("scale"),
         )
     )
-    drawn = _draw(weighted.withColumn("slot", F.explode(F.lit(list(range(samples))))))
+    slot, places = F.col("slot"), [f"place_{place}" for place in range(_BAND)]
     # With FILTER, unlike with a conditional value, a row touches only its own slot's minimum.
-    winners = [F.expr(f"min(entry) FILTER (WHERE slot = {slot})") for slot in range(samples)]
+    winners = [F.expr(f"min(entry) FILTER (WHERE place = {place})") for place in range(_BAND)]
 
-    def digits(entry: Column) -> Column:
+    def digits(entry: str) -> Column:
         sample = F.coalesce(entry, F.lit(0)) % 256**SAMPLE_BYTES
         return F.lpad(F.hex(sample), 2 * SAMPLE_BYTES, "0")
 
-    names = [f"slot_{slot}" for slot in range(samples)]
+    def joined(bands: Column) -> Column:
+        blank = F.lit(bytes(_BAND * SAMPLE_BYTES))
+        parts = (F.coalesce(bands[band], blank) for band in range(0, samples, _BAND))
+        return F.substring(F.concat(*parts), 1, samples * SAMPLE_BYTES)
+
     return (
-        drawn.groupBy(*own_keys)
-        .agg(*map(Column.alias, winners, names))
-        .select(*own_keys, F.unhex(F.concat_ws("", F.transform(F.array(*names), digits))))
+        _draw(weighted, samples)
+        .withColumns({"band": slot - slot % _BAND, "place": slot % _BAND})
+        .groupBy(*own_keys, "band")
+        .agg(*map(Column.alias, winners, places))
+        .select(*own_keys, F.struct("band", F.unhex(F.concat(*map(digits, places)))).alias("part"))
+        .groupBy(*own_keys)
+        .agg(let(F.map_from_entries(F.collect_list("part")), joined))
         .toDF(*keys, "fingerprint")
     )
 
@@ -104,31 +114,34 @@ def _terms(text_column: str, shingle_words: int, seed: int) -> Column:
     return let(words(F.lower(text_column)), hashes)
 
 
-def _draw(pairs: DataFrame) -> DataFrame:
-    """Give each `term` and `slot` that could win an `entry`: its score, followed by its sample.
+def _draw(terms: DataFrame, samples: int) -> DataFrame:
+    """A row for each `slot` that a `term` could win, with an `entry`: its score, then its sample.
 
     The method cuts the logarithm of the weight into steps of width r ~ Gamma(2), shifted by a
     uniform offset, and scores a term by c ~ Gamma(2) over the upper edge of the step that holds its
-    weight. With r = -ln(u1 u2), the offset ln(u1) / ln(u1 u2) is uniform and independent of r, and
-    makes step 0 run from u1 to 1 / u2. Most terms are thus ruled out without any logarithm.
+    weight. A sum of two exponentials is Gamma(2), and the share of the first is uniform and
+    independent of the sum. So c = e1 + e2, u2 = e1 / c, r = -ln(u1 u2), and the offset is
+    -ln(u1) / r. Step 0 then runs from u1 to 1 / u2 and scores just e1, and no later step scores
+    under e1 u1 / weight. Most terms are thus ruled out by one hash, without any logarithm.
     """
-    weight, scale, step = F.col("weight"), F.col("scale"), F.col("step")
-    bits = F.xxhash64("term", "slot")
-    u1, u2 = _two_uniforms(bits)
-    u3, u4 = _two_uniforms(F.xxhash64(bits))
-    in_step_zero = weight * u2 < 1
-
-    c_at_least = 2 * (1 - u3 * u4) / (1 + u3 * u4)
-    inverse_edge_at_least = F.when(in_step_zero, u2).otherwise(u1 * u2 / weight)
-    r, c = F.col("r"), -F.log(u3 * u4)
-    score = c * u2 * F.when(in_step_zero, 1.0).otherwise(F.exp(-r * step)) * scale
+    weight, scale, e1, u2, r, step = map(F.col, ("weight", "scale", "e1", "u2", "r", "step"))
+    bits = F.xxhash64(F.col("term").bitwiseXOR(F.col("slot")))
+    below_e1, u1 = _two_uniforms(bits)
+    e2 = -F.log(_two_uniforms(F.xxhash64(bits))[0])
+    repeated, past_step_zero = weight > 1, weight * u2 >= 1
+    later_step = F.floor(F.log(weight * u2) / r) + 1
+
     sample = F.when(scale > 0, F.pmod(F.xxhash64(bits, step), 256**SAMPLE_BYTES)).otherwise(0)
     entry = F.shiftleft((F.col("score") * 2.0**40).cast("long"), 8 * SAMPLE_BYTES) + sample
     return (
-        pairs.where(c_at_least * inverse_edge_at_least * scale < 1)
-        .withColumn("r", F.when(~in_step_zero, -F.log(u1 * u2)))
-        .withColumn("step", F.when(in_step_zero, 0).otherwise(F.floor(F.log(weight * u2) / r) + 1))
-        .withColumn("score", score)
+        terms.withColumn("own_scale", scale / weight)
+        .withColumn("slot", F.explode(F.lit(list(range(samples)))))
+        .where(below_e1 * F.when(repeated, u1).otherwise(1.0) * F.col("own_scale") < 1)
+        .withColumn("e1", -F.log(1 - below_e1))
+        .withColumn("u2", F.when(repeated, e1 / (e1 + e2)))
+        .withColumn("r", F.when(past_step_zero, -F.log(u1 * u2)))
+        .withColumn("step", F.when(past_step_zero, later_step).otherwise(0))
+        .withColumn("score", e1 * F.when(step > 0, F.exp(-r * step)).otherwise(1.0) * scale)
         .withColumn("entry", F.when(F.col("score") < 1, entry))
     )
 

@@ -29,10 +29,12 @@ def plain_fingerprint(text: str | None, samples: int) -> bytes:
 
     def candidate(word: str, weight: int, slot: int) -> tuple[float, int]:
         term = hashed(struct.pack("<i", 0), word.encode())
-        bits = struct.pack("<Q", hashed(struct.pack("<Q", term), struct.pack("<i", slot)))
+        bits = struct.pack("<Q", hashed(struct.pack("<Q", term ^ slot)))
         halves = struct.unpack("<4I", bits + struct.pack("<Q", hashed(bits)))
-        u2, u1, u4, u3 = ((half + 0.5) / 2**32 for half in halves)
-        r, c, offset = -math.log(u1 * u2), -math.log(u3 * u4), math.log(u1) / math.log(u1 * u2)
+        u1, u3, _, u4 = ((half + 0.5) / 2**32 for half in halves)
+        c = -math.log((1 - u3) * u4)
+        r = -math.log(u1 * -math.log(1 - u3) / c)
+        offset = -math.log(u1) / r
         step = math.floor(math.log(weight) / r + offset)
         score = c / (math.exp(r * (step - offset)) * math.exp(r))
         return score, hashed(bits, struct.pack("<q", step)) % 2**16
@@ -51,6 +53,13 @@ def test_samples_are_those_of_the_textbook_algorithm(spark):
     assert "Python" not in plan_of(result)
 
 
+def test_any_number_of_samples_can_be_drawn(spark):
+    text = prose(3, 60) + " again" * 5
+    for samples in (1, 13, 256):
+        result = fingerprint(frame(spark, [(1, text)], TEXTS), samples)
+        assert_rows(result, [(1, plain_fingerprint(text, samples))])
+
+
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     # The weights of four words in two texts. Unweighted, the first three cases would all be 1.
     cases = [
