@@ -46,8 +46,16 @@ _FURNITURE_WORDS = frozenset(
     "sponsored subscribe toolbar topbar trending widget".split()
 )
 
-# Classes such as "has-sidebar" or "tag-social" tell of a state or a topic, not of a part.
-_DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+# Words that make a header the article's own, as in "post-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Elements that "header" describes and does not set apart, unless it is the site's.
+_HEADS = HEADINGS | {"th", "thead", "tr"}
+
+# Classes such as "has-sidebar", "tag-social" or "menu-open" tell of a state or a topic, not a part.
+_DESCRIPTIVE = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]|content[-_]sidebar|[-_](?:open|closed|enabled|layout)$"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -61,9 +69,9 @@ class Element:
     """An element, which holds the lines from `first` up to `end`.
 
     `kind` is equal for elements that are reached through the same tags and names, a name being a
-    class or else an id. It is `marked` if the markup calls it furniture, `heads_text` if only as a
-    header, and `anchored` if it holds `<main>` or an `<h1>`. `block`, `container` and `article`
-    are the nearest elements of those sorts, from itself outwards.
+    class or else an id. It is `marked` if the markup calls it furniture, `heads_text` if only as
+    the article's own header, and `anchored` if it holds `<main>` or an `<h1>`. `block`, `container`
+    and `article` are the nearest elements of those sorts, from itself outwards.
     """
 
     tag: str
@@ -158,12 +166,17 @@ class _LineReader(HTMLParser):
         self._top.end = len(self.lines)
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
-        parent, names = self._top, _furniture_words(tag, attrs)
+        # In a listing, classes such as "comment" only colour the code.
+        in_listing = tag not in _BLOCKS and (self._open["pre"] or self._open["code"])
+        parent, words = self._top, set() if in_listing else _name_words(tag, attrs)
+        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
         name = (attrs.get("class") or attrs.get("id") or "").rstrip("0123456789")
         kind = self._kinds.setdefault((parent.kind, tag, name), len(self._kinds) + 1)
         own = Element(tag, parent, kind, len(self.lines), named=bool(name) or tag == "section")
-        own.marked = tag in _FURNITURE or bool(names)
-        own.heads_text = names <= {"header"} and (tag == "header" or bool(names))
+        own.marked = bool(marks)
+        own.heads_text = marks == {"header"} and bool(
+            parent.article or self._open["main"] or words & _ARTICLE_WORDS
+        )
         own.hidden = parent.hidden or _is_hidden(tag, attrs) or own.marked and tag not in _BLOCKS
         own.anchored = tag in ("main", "h1")
         own.block = own if tag in _BLOCKS else parent.block
@@ -194,13 +207,18 @@ class _LineReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def _furniture_words(tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+def _name_words(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    """The lower-case words with which an element's attributes say what part of the page it is."""
     if not attrs or tag in ("html", "body", "main"):
-        return frozenset()
-    # The id of a heading is usually made from its text.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    names = _DESCRIPTIVE.sub("", " ".join(attrs.get(key) or "" for key in keys)[:1000])
-    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        return set()
+    # The id of a heading is usually made from its text, and so is a label of several words.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
+    names = [name for key in keys for name in (attrs.get(key) or "").split()]
+    if (label := attrs.get("aria-label") or "").isalpha():
+        names.append(label)
+    parts = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
+    words = set(map(str.lower, _NAME_WORD.findall(parts)))
+    return words - {"header"} if tag in _HEADS and "site" not in words else words
 
 
 def _is_hidden(tag: str, attrs: dict[str, str | None]) -> bool:

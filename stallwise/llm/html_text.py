@@ -9,6 +9,7 @@ an article stay. Each page is handled alone, and nothing is shuffled.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -27,6 +28,17 @@ _MINOR_SHARE = 0.25
 # The text under the headline counts so many times, so that a long comment cannot outweigh it.
 _LEAD_FACTOR = 8
 
+# Between the headline and the body, a paragraph of so many characters is a summary, not a byline.
+_SUMMARY_CHARS = 80
+
+# Headings that announce reader comments or other stories. The first are known in four languages.
+_APPENDIX = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|commentaires?|comentarios?|kommentare?)"
+    r"(?: \(\d+\))?:?|\d+ (?:reply|replies|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 
 def extract_text(
     pages: DataFrame, html_column: str = "html", into: str = "text", sigma: float = 1.0
@@ -52,6 +64,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page. Of regions that tie, the first wins."""
     lines, elements, title = parse_lines(html)
     eligible = ~_is_furniture(lines, elements)
+    eligible &= ~_is_appended(lines, eligible)
     prose = np.array([max(len(line.text) - line.linked, 0) for line in lines]) * eligible
     if not prose.any():
         return ""
@@ -102,16 +115,36 @@ def _is_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
         share = (ends[element.end] - ends[element.first]) / max(ends[-1], 1)
         is_page_form = element.tag == "form" and share > 0.9 and element.end - element.first > 3
         wraps_page = is_page_form or element.anchored and share > 0.5
-        heads_article = element.heads_text and element.article is not None
         counts = element.marked and not wraps_page
-        apart[element] = apart[element.parent] or counts and not heads_article
-        in_header[element] = in_header[element.parent] or counts and heads_article
+        apart[element] = apart[element.parent] or counts and not element.heads_text
+        in_header[element] = in_header[element.parent] or counts and element.heads_text
     blocks = (line.block for line in lines)
     return np.array(
         [apart[block] or in_header[block] and block.tag not in HEADINGS for block in blocks], bool
     )
 
 
+def _is_appended(lines: list[Line], eligible: np.ndarray) -> np.ndarray:
+    """Whether each line lies between a heading such as "3 comments" and the end of its container.
+
+    If an ordinary heading of its rank follows in a like box, both name sections of the article.
+    """
+    appended, continued = np.zeros(len(lines), bool), set()
+    for at in reversed(np.flatnonzero(eligible)[1:].tolist()):
+        heading = lines[at].block
+        level = heading.container.kind, heading.tag
+        if heading.tag not in HEADINGS or heading.tag == "h1" or level in continued:
+            continue
+        if not _APPENDIX.fullmatch(lines[at].text):
+            continued.add(level)
+            continue
+        container = heading.container
+        while container.parent and container.end - container.first == 1:
+            container = container.parent.container
+        appended[at : container.end] = True
+    return appended
+
+
 def _box(line: Line) -> Element:
     """The container that a line is a paragraph of. A `<div>` of one line is a paragraph too."""
     container = line.block.container
@@ -135,7 +168,7 @@ def _content_region(
     """The numbers of the article's lines, and its body: the box with most `content` characters.
 
     The region is the `<article>` around the body. Without one, it spans the boxes that continue
-    the body, and takes the main heading from just before them.
+    the body, and takes the main heading and any summary from just before them.
     """
     weights: Counter[Element] = Counter()
     lead = None
@@ -154,12 +187,33 @@ def _content_region(
         return box is around and weighty and box.tag not in ("", "body")
 
     if body.article:
-        region = list(range(body.article.first, body.article.end))
+        region = _article_text(lines, body, weights)
     else:
         region = _running_text(lines, elements, set(filter(continues, weights)))
     before = range(max(region[0] - 3, 0), region[0])
     headings = [at for at in (*before, *region) if at == headline or lines[at].block.tag == "h1"]
-    return (headings[-1:] if headings and headings[-1] in before else []) + region, body
+    if not headings or headings[-1] not in before:
+        return region, body
+    between = range(headings[-1] + 1, region[0])
+    summary = [at for at in between if lines[at].block.tag == "p" and content[at] >= _SUMMARY_CHARS]
+    return [headings[-1], *summary, *region], body
+
+
+def _article_text(lines: list[Line], body: Element, weights: Counter[Element]) -> list[int]:
+    """The lines of the article around the body.
+
+    An `<article>` inside it is a comment or a teaser, unless it dwarfs the body.
+    """
+    sizes: Counter[Element | None] = Counter()
+    for box, weight in weights.items():
+        sizes[box.article] += weight
+
+    def belongs(article: Element | None) -> bool:
+        is_nested = article not in (None, body.article) and article.tag == "article"
+        return not is_nested or sizes[article] > _LEAD_FACTOR * weights[body]
+
+    span = range(body.article.first, body.article.end)
+    return [at for at in span if belongs(lines[at].block.article)]
 
 
 def _running_text(lines: list[Line], elements: list[Element], boxes: set[Element]) -> list[int]:

@@ -20,6 +20,8 @@ BLOCKS = [prose(1, 40), "Yes.", prose(2, 90), prose(3, 25), "The end."]
 BODY = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{no}">{prose(no, 2)}</a>' for no in range(8)) + "</ul>"
 NOISE, RANT = prose(7, 12), prose(8, 300)
+STORY = f"<h1>{TITLE}</h1>{BODY}"
+THREAD = "".join(f"<div><b>Reader {no}</b><p>{prose(no, 30)}</p></div>" for no in range(20, 26))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>{TITLE}</h1>
@@ -46,8 +48,30 @@ LAYOUTS = {
         <p>{BLOCKS[1]}</div><div class="ad-slot">{NOISE}</div><div>{LINKS}</div><div class="part">
         <p>{BLOCKS[2]}<script>document.write("<p>{NOISE}</p>")</script><p hidden>{NOISE}
         <form><label>{NOISE}</label></form><p>{BLOCKS[3]}<!-- {NOISE} --><p>{BLOCKS[4]}</div>""",
+    "header in main": f"""<header>{LINKS}</header>
+        <main><header><h1>{TITLE}</h1><span>By someone</span></header>{BODY}</main>""",
+    "named header": f"""<div>{LINKS}</div><div class="post-header"><h1>{TITLE}</h1><p>By someone
+        </div><div class="post-body">{BODY}</div>""",
+    "heading called header": f"""<h1 class="site-header">Site</h1>
+        <div><h1 class="page-header">{TITLE}</h1>{BODY}</div>""",
+    "summary": f"""<div class="top"><h1>{TITLE}</h1><p>By someone<p>{BLOCKS[0]}</div>
+        <div class="text"><p>{"<p>".join(BLOCKS[1:])}</div>""",
+    "state classes": f"""<app-shell class="sidebar-layout"><div class="content-sidebar-wrap">
+        <article class="post comments-open">{STORY}</article></div></app-shell>
+        <div id="comments"><p>{RANT}</p></div>""",
+    "announced comments": f"""<article>{STORY}<div><div><h3>6 Comments</h3></div>{THREAD}</div>
+        </article>""",
+    "comments in a like box": f"""<main><section>{STORY}</section>
+        <section><h2>Kommentare (1)</h2><p>{RANT}</p></section></main>""",
+    "comments in the same box": f"<div>{STORY}<h3>Reader comments</h3><p>{RANT}</p></div>",
+    "labelled comments": f"""<article>{STORY}<div itemprop="comment"><p>{RANT}</p></div>
+        <section aria-label="Comments"><p>{RANT}</p></section></article>""",
+    "nested comments": f"""<article>{STORY}
+        <section>{THREAD.replace("div>", "article>")}</section></article>""",
+    "nested body": f"<article><h1>{TITLE}</h1><article>{BODY}</article></article>",
+    "many classes": f"""<article>{STORY}<div class="{"wide " * 50_000}comments">{RANT}</div>""",
 }
-TAGS = sorted(set(re.findall("<[^>]*>", "".join(LAYOUTS.values()))))
+TAGS = sorted(set(re.findall("<[^>]{1,80}>", "".join(LAYOUTS.values()))))
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -69,6 +93,14 @@ def test_a_form_is_furniture_unless_it_wraps_the_page():
     assert main_text(f"<div>{BODY}</div><form><p>{RANT}</p><input></form>").split("\n") == BLOCKS
 
 
+def test_an_article_about_comments_keeps_its_sections_listings_and_tables():
+    page = f"""<article>{STORY}<h2>Comments</h2><pre>x = 1 <span class="comment"># why</span></pre>
+        <h2 class="section-header">Types</h2><table><tr class="header"><th>Name<tr><td>int</table>
+        <section aria-label="Social types"><p>{NOISE}</p></section></article>"""
+    rest = ["Comments", "x = 1 # why", "Types", "Name", "int", NOISE]
+    assert main_text(page).split("\n") == [TITLE, *BLOCKS, *rest]
+
+
 def test_blocks_become_lines_and_inline_markup_vanishes():
     page = """<article><h2 id="comments">Fish &amp;\n chips</h3>un<b>break</b>able&nbsp; &#x1F600;
         &lt;p&gt;<ul><li>one<li>two <a href=x>links</a> here</ul><p><a href=y>Read on</a></p>
