@@ -36,10 +36,19 @@ def create(location: str) -> pa.NativeFile:
     return file_system.open_output_stream(path, compression=None, buffer_size=2**20)
 
 
-def open_for_reading(location: str) -> pa.NativeFile:
-    """Open a file to be read from start to end."""
+def open_for_reading(location: str, start: int = 0) -> pa.NativeFile:
+    """Open a file to be read in order, from the byte `start` on."""
     file_system, path = _resolve(location)
-    return file_system.open_input_stream(path, compression=None, buffer_size=2**20)
+    file = file_system.open_input_file(path)
+    file.seek(start)
+    return pa.input_stream(file, compression=None, buffer_size=2**20)
+
+
+def size_of(location: str) -> int:
+    """The number of bytes in a file."""
+    file_system, path = _resolve(location)
+    with file_system.open_input_file(path) as file:
+        return file.size()
 
 
 def commit_manifest(rows: DataFrame, folder: str) -> DataFrame:

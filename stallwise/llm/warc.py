@@ -1,7 +1,8 @@
 """Read and write web archives in the Zstandard WARC format.
 
-Tasks stream whole archives, one record at a time, so an archive of any size needs little memory.
-Only digests are counted to find repeated payloads.
+Tasks stream one record at a time, so an archive of any size needs little memory, and a large one is
+shared among tasks at the boundaries of its frames. Only digests are counted to find repeated
+payloads.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ import hashlib
 import string
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import chain
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -57,8 +60,24 @@ _DICTIONARY_BYTES, _TRAINING_BYTES = 2**15, 2**20
 _BATCH_BYTES = 2**22
 
 
+class _Split(NamedTuple):
+    """The frames of an archive from `start` up to `end`, and where an earlier dictionary lies."""
+
+    archive: str
+    start: int
+    end: int
+    dictionary_offset: int | None
+
+
+_SPLITS = pa.schema({"archive": pa.string(), **dict.fromkeys(_Split._fields[1:], pa.int64())})
+
+
 def read_archives(
-    spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 2**30
+    spark: SparkSession,
+    folder: str,
+    strict: bool = True,
+    max_record_bytes: int = 2**30,
+    split_bytes: int = 2**28,
 ) -> DataFrame:
     """One row per record of the archives in a folder's manifest, or else of all `*.warc.zst` below.
 
@@ -66,19 +85,31 @@ def read_archives(
     `http_head`, `payload` and `error`. Versions, mandatory fields, lengths, checksums and digests
     are checked. A fault fails the job, naming file and offset; unless `strict`, it gives a row with
     an `error`, and reading goes on if the next frame can be found. Empty files give no rows.
+
+    An archive of more than `split_bytes` is first skimmed for its frames, without decoding them,
+    and then read in splits of about that size. The rows are the same for any size.
     """
+    if split_bytes < 1:
+        raise ValueError("A split needs at least one byte.")
     ship_library(spark)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0).to_pylist():
-                records = _read_archive(archive, strict, max_record_bytes)
+                splits = _splits(archive, split_bytes, max_record_bytes)
+                yield pa.RecordBatch.from_pylist([split._asdict() for split in splits], _SPLITS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch.to_pylist():
+                records = _read_split(_Split(**split), strict, max_record_bytes)
                 while rows := list(_up_to(records, _BATCH_BYTES)):
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    archives = _list_archives(spark, folder)
-    tasks = min(max(archives.count(), 1), 16 * spark.sparkContext.defaultParallelism)
-    spread = archives.repartitionByRange(tasks, "archive")
+    cores = spark.sparkContext.defaultParallelism
+    archives = _list_archives(spark, folder).repartition(cores)
+    splits = materialize(archives.mapInArrow(cut, from_arrow_schema(_SPLITS)))
+    spread = splits.repartitionByRange(min(max(splits.count(), 1), 16 * cores), "archive", "start")
     return spread.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
@@ -193,27 +224,48 @@ def _up_to(sized: Iterator[tuple], limit: int) -> Iterator:
             return
 
 
-def _read_archive(archive: str, strict: bool, max_bytes: int) -> Iterator[tuple[dict, int]]:
+def _splits(archive: str, split_bytes: int, max_bytes: int) -> Iterator[_Split]:
+    """Splits that cover an archive. A broken frame falls to the last, whose reader reports it."""
+    size, frames = task_files.size_of(archive), FrameReader(max_bytes)
+    rest = _Split(archive, 0, size, None)
+    if size > split_bytes:
+        with suppress(WarcError):
+            for _ in _frames_of(rest, frames):
+                if frames.offset - rest.start >= split_bytes:
+                    yield rest._replace(end=frames.offset)
+                    rest = _Split(archive, frames.offset, size, frames.dictionary_offset)
+    yield rest
+
+
+def _frames_of(split: _Split, frames: FrameReader) -> Iterator[bytes]:
+    """The compressed records of a split, once its dictionary is loaded."""
+    at = split.dictionary_offset
+    dictionary = [] if at is None else [(at, at + 1)]
+    for start, end in [*dictionary, (split.start, split.end)]:
+        with task_files.open_for_reading(split.archive, start) as stream:
+            yield from frames.walk(stream, start, end)
+
+
+def _read_split(split: _Split, strict: bool, max_bytes: int) -> Iterator[tuple[dict, int]]:
     """Each record as a row, with its size."""
+    archive, frames = split.archive, FrameReader(max_bytes)
 
     def fault(error: WarcError) -> tuple[dict, int]:
         if strict:
             raise WarcError(f"{archive} at byte {frames.offset}: {error}") from error
         return {"archive": archive, "offset": frames.offset, "error": str(error)}, len(archive)
 
-    with task_files.open_for_reading(archive) as stream:
-        frames = FrameReader(stream, max_bytes)
-        try:
-            for frame in frames:
-                try:
-                    data = frames.decompress(frame)
-                    yield _row(archive, frames.offset, warc_format.parse_record(data)), len(data)
-                except WarcError as error:
-                    if strict:
-                        raise
-                    yield fault(error)
-        except WarcError as error:
-            yield fault(error)
+    try:
+        for frame in _frames_of(split, frames):
+            try:
+                data = frames.decompress(frame)
+                yield _row(archive, frames.offset, warc_format.parse_record(data)), len(data)
+            except WarcError as error:
+                if strict:
+                    raise
+                yield fault(error)
+    except WarcError as error:
+        yield fault(error)
 
 
 def _row(archive: str, offset: int, record: warc_format.Record) -> dict:

@@ -91,27 +91,34 @@ class FrameReader:
     """Walk through an archive's frames, holding one at a time. `offset` is where that one starts.
 
     A frame's end is found from its block headers, so damaged content spoils only its own record.
+    `dictionary_offset` is where the dictionary in use starts, if there is one.
     """
 
-    def __init__(self, stream: BinaryIO, max_bytes: int):
+    def __init__(self, max_bytes: int):
         self.offset = 0
+        self.dictionary_offset: int | None = None
         self._position = 0
-        self._stream = stream
+        self._stream: BinaryIO = io.BytesIO()
         self._max_bytes = max_bytes
         self._decoder = zstandard.ZstdDecompressor()
 
-    def __iter__(self) -> Iterator[bytes]:
-        """The compressed frames of the records. The dictionary is loaded on the way."""
-        while first := self._stream.read(1):
-            self.offset, self._position = self._position, self._position + 1
-            start = first + self._read(3)
-            magic = int.from_bytes(start, "little")
+    def walk(self, stream: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+        """The compressed records that begin before `end`, from a stream that stands at `start`.
+
+        A dictionary is loaded on the way, and stays in use for later walks.
+        """
+        self._stream, self._position = stream, start
+        while self._position < end:
+            self.offset = self._position
+            opening = self._read(4)
+            magic = int.from_bytes(opening, "little")
             if magic == _FRAME:
-                yield self._rest_of_frame(start)
+                yield self._rest_of_frame(opening)
             elif magic in _SKIPPABLE:
                 content = self._read(int.from_bytes(self._read(4), "little"))
                 if magic == _DICTIONARY:
                     self._load_dictionary(content)
+                    self.dictionary_offset = self.offset
             else:
                 raise WarcError("no Zstandard frame starts here")
 

@@ -104,6 +104,24 @@ def test_archives_of_other_writers(spark, tmp_path):
     assert_rows(records, [("folded value", payload) for payload in (b"hello", b"hello", block)])
 
 
+def test_a_large_archive_is_shared_among_tasks_with_the_right_dictionaries(spark, tmp_path):
+    notes = [prose(no, 20) for no in range(3)]
+    content, expected = b"", []
+    for number, note in enumerate(notes):
+        record = RECORD.replace(b"folded\r\n\tvalue", note.encode())
+        dictionary = zstandard.ZstdCompressionDict(record) if number else None
+        content += skippable(0x184D2A5D, record) if number else b""
+        for _ in range(40):
+            expected.append((len(content), note))
+            content += zstandard.ZstdCompressor(dict_data=dictionary).compress(record)
+    (tmp_path / "joined.warc.zst").write_bytes(content)
+
+    records = read_archives(spark, str(tmp_path), split_bytes=500)
+    rows = records.selectExpr("offset", "fields.note", "spark_partition_id() AS task").collect()
+    assert sorted((row.offset, row.note) for row in rows) == expected
+    assert all(len({row.task for row in rows if row.note == note}) > 1 for note in notes)
+
+
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
     [
@@ -126,14 +144,16 @@ def test_a_faulty_record_is_refused(old, new, complaint):
         parse_record(RECORD.replace(old, new))
 
 
-def test_faults_fail_the_job_or_become_rows(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1, 10**6])
+def test_faults_fail_the_job_or_become_rows(spark, tmp_path, split_bytes):
     good = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
     frames = [good, good[:-1] + b"?", zstandard.compress(bytes(10**6)), good, good[:-9]]
     (tmp_path / "damaged.warc.zst").write_bytes(b"".join(frames))
     with pytest.raises(PythonException, match=f"damaged.warc.zst at byte {len(good)}"):
         read_archives(spark, str(tmp_path)).collect()
 
-    rows = read_archives(spark, str(tmp_path), strict=False, max_record_bytes=1000).collect()
+    limits = {"max_record_bytes": 1000, "split_bytes": split_bytes}
+    rows = read_archives(spark, str(tmp_path), strict=False, **limits).collect()
     assert [row.offset for row in rows] == [sum(map(len, frames[:no])) for no in range(5)]
     assert [row.payload for row in rows] == [b"hello", None, None, b"hello", None]
     assert "checksum" in rows[1].error and "larger" in rows[2].error and "ends" in rows[4].error
