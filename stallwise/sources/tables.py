@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,49 @@ class BatchTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
 
 
+class AppendTable:
+    """Rows that are only ever added, in batches that are numbered from 0 without gaps.
+
+    Each full run of `compact_every` batches is written once more as one, and so is each full run of
+    those. A read thus opens few folders, with large files, even after months of small batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_every: int = 64):
+        self.compact_every = compact_every
+        paths = (path, f"{path}/merged_once", f"{path}/merged_twice")
+        self.tiers = [BatchTable(spark, folder, schema) for folder in paths]
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch unless it is there already, and merge the runs that it completes."""
+        self.tiers[0].write(rows, batch_no)
+        for lower, upper in pairwise(self.tiers):
+            run_no, place = divmod(batch_no, self.compact_every)
+            if place < self.compact_every - 1:
+                return
+            if not upper.batches([run_no]):
+                run = lower.read(range(batch_no - place, batch_no + 1))
+                upper.write(run.hint("rebalance"), run_no)
+            batch_no = run_no
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        parts = (tier.read(needed) for tier, needed, _ in self._inventory())
+        return reduce(DataFrame.unionByName, parts)
+
+    def superseded(self) -> list[str]:
+        """The folders that were merged. A retention job may remove them once older reads end."""
+        return [folder for _, _, merged in self._inventory() for folder in merged]
+
+    def _inventory(self) -> Iterator[tuple[BatchTable, list[int], list[str]]]:
+        """Each tier, the numbers of its batches that no higher one holds, and the other folders."""
+        covered = 0
+        for tier in reversed(self.tiers):
+            batches = tier.batches()
+            needed = [number for number in batches if number >= covered]
+            yield tier, needed, [folder for number, folder in batches.items() if number < covered]
+            covered = (covered + len(needed)) * self.compact_every
+
+
 class UpsertTable:
     """One row per key, where a later batch replaces the row of an earlier one. Null is a key value.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stallwise.sources.extracts import REJECTS, accepted_lines, parse_lines, rejected_lines
 from stallwise.sources.schemas import BIGINT, ITEMS, schema_of
 from stallwise.sources.scratch import cached
-from stallwise.sources.tables import BatchTable
+from stallwise.sources.tables import AppendTable
 from stallwise.streaming.base import LiveTable
 
 _RECORDS = StructType([*schema_of(line_id=BIGINT), *ITEMS.schema])
@@ -20,16 +20,16 @@ class LiveOrderItems(LiveTable):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.table = BatchTable(spark, f"{output_dir}/order_items", _RECORDS)
-        self.rejects = BatchTable(spark, f"{output_dir}/rejected_order_items", REJECTS)
+        self.table = AppendTable(spark, f"{output_dir}/order_items", _RECORDS)
+        self.rejects = AppendTable(spark, f"{output_dir}/rejected_order_items", REJECTS)
 
     def prepare(self, extract_lines: DataFrame) -> DataFrame:
         return parse_lines(extract_lines.where(F.col("dataset") == "order_items"), ITEMS)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         with cached(rows):
-            self.table.write(accepted_lines(rows).select(_RECORDS.names), batch_no)
-            self.rejects.write(rejected_lines(rows).hint("rebalance"), batch_no)
+            self.table.append(accepted_lines(rows).select(_RECORDS.names), batch_no)
+            self.rejects.append(rejected_lines(rows).hint("rebalance"), batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read()

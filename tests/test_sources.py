@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwise import Marketplace
 from stallwise.reports import sales
@@ -21,7 +22,7 @@ from stallwise.sources.scratch import (
     shared_folder,
     staged,
 )
-from stallwise.sources.tables import BatchTable, UpsertTable
+from stallwise.sources.tables import AppendTable, BatchTable, UpsertTable
 from tests.support import assert_rows, frame, rows_of
 
 PAIR = "id string, value bigint"
@@ -60,6 +61,27 @@ def test_a_batch_is_written_once_and_an_unfinished_one_is_not_seen(spark, tmp_pa
     assert_rows(reopened.latest(), [("b", 2)])
 
 
+def test_appended_batches_are_merged_once_even_after_a_crash(spark, tmp_path, crash_before_writing):
+    table = AppendTable(spark, str(tmp_path), StructType.fromDDL(PAIR), compact_every=2)
+    rows = [(str(number), number) for number in range(7)]
+    assert_rows(table.read(), [])
+    for number, row in enumerate(rows):
+        if number == 3:
+            crash_before_writing("merged_twice", 0)
+            with pytest.raises(RuntimeError, match="simulated crash"):
+                table.append(frame(spark, [row], PAIR), number)
+            assert_rows(table.read(), rows[:4])
+        table.append(frame(spark, [row], PAIR), number)
+        assert_rows(table.read(), rows[: number + 1])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+    assert len(table.superseded()) == 8
+    for folder in table.superseded():
+        shutil.rmtree(urlparse(folder).path)
+    table.append(frame(spark, [("7", 7)], PAIR), 7)
+    assert_rows(table.read(), [*rows, ("7", 7)])
+
+
 def test_upserts_across_snapshots(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=3)
     batches = [{"a": 0, None: 0}, {"b": 1}, {None: 2, "b": None}, {}, {"a": 4}, {"a": 5, "c": 5}]
