@@ -24,9 +24,11 @@ class QualityLimits:
     """What a document has to meet.
 
     It fails at once with fewer than `min_words`, or with more than `max_repeat_percent` of them in
-    repeated phrases. A line is boilerplate if it is in more than `max_line_documents` documents of
-    a host and also in more than `max_line_share` of them. A document is depleted if removing its
-    boilerplate leaves fewer than `min_words`, or less than `min_share_left` of them.
+    repeated phrases. A line is shared if it is in more than `max_line_documents` documents of a
+    host. Shared lines that have `min_passage_words`, alone or in a row, are boilerplate in a host
+    of any size. Fewer words recur by chance in a large host, so such a line also has to be in more
+    than `max_line_share` of its documents. A document is depleted if removing its boilerplate
+    leaves fewer than `min_words`, or less than `min_share_left` of them.
     """
 
     min_words: int = 50
@@ -34,6 +36,7 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.002
     min_share_left: float = 0.2
+    min_passage_words: int = 5
 
 
 def assess(
@@ -61,12 +64,16 @@ def assess(
             _line_profiles(text_column),
         ).toDF("doc", "host", "measures", "lines")
     )
-    lines = profiles.select("doc", "host", F.inline("lines"))
-    boilerplate = _boilerplate(profiles, lines, limits)
+    lines = profiles.select("doc", "host", F.posexplode("lines").alias("place", "one")).select(
+        "doc", "host", "place", "one.*"
+    )
+    shared = _shared_lines(profiles, lines, limits)
+    use = F.struct("place", "line_no", "n_words", "shared.common")
     removals = (
-        look_up(lines, F.struct("host", "line"), boilerplate, "boilerplate", "inner")
+        look_up(lines, F.struct("host", "line"), shared, "shared", "inner")
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "n_words"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(use)).alias("shared"))
+        .select("doc", _boilerplate(F.col("shared"), limits).alias("removed"))
     )
 
     removed = F.coalesce("removed", F.array())
@@ -167,8 +174,8 @@ def _line_profiles(text_column: str) -> Column:
     return F.filter(profiles, lambda line: line["n_words"] > 0)
 
 
-def _boilerplate(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The lines above both limits, as entries for `look_up`.
+def _shared_lines(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The shared lines as entries for `look_up`; those above `max_line_share` are `common`.
 
     A distinct count first spreads a key's rows by document, so a common host or line is no burden.
     """
@@ -176,13 +183,34 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -
     recurring = F.col("documents") > limits.max_line_documents
     hosts = materialize(profiles.groupBy(F.col("host").alias("key")).agg(*counts).where(recurring))
     candidates = lines.groupBy("host", "line").agg(*counts).where(recurring)
+    common = F.col("documents") > limits.max_line_share * F.col("whole_host.documents")
     return materialize(
-        look_up(candidates, F.col("host"), hosts, "whole_host", "inner")
-        .where(F.col("documents") > limits.max_line_share * F.col("whole_host.documents"))
-        .select(F.struct("host", "line").alias("key"), "uses")
+        look_up(candidates, F.col("host"), hosts, "whole_host", "inner").select(
+            F.struct("host", "line").alias("key"), "uses", common.alias("common")
+        )
     )
 
 
+def _boilerplate(shared: Column, limits: QualityLimits) -> Column:
+    """Those of a document's shared lines, ordered by `place`, that are common or in a passage.
+
+    Places count only the lines with a word, so a blank line does not end a passage, and looking
+    `min_passage_words` lines to either side is enough to tell whether it has that many words.
+    """
+    needed = limits.min_passage_words
+
+    def goes(line: Column, at: Column) -> Column:
+        def add_neighbour(total: Column, step: Column) -> Column:
+            other = F.get(shared, at + step)
+            unbroken = other["place"] == line["place"] + step
+            return total + F.when(unbroken, other["n_words"]).otherwise(0)
+
+        passage = F.aggregate(F.sequence(F.lit(-needed), F.lit(needed)), F.lit(0), add_neighbour)
+        return line["common"] | (passage >= needed)
+
+    return F.filter(shared, goes)
+
+
 def _repeat_words(found: Column) -> Column:
     """Sort the phrases by a short hash, then compare in full the few that share theirs."""
 

@@ -1,9 +1,10 @@
 WITH docs AS (
-    SELECT doc_id, source, coalesce(text, '') AS body,
+    SELECT doc_id, source, coalesce(text, '') AS body, row_number() OVER () AS row_no,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), numbered_lines AS (
-    SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line
+    SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line,
+           generate_subscripts(string_split(body, chr(10)), 1) AS line_no, row_no
     FROM docs
 ), lines AS (
     SELECT *,
@@ -14,11 +15,20 @@ WITH docs AS (
     WHERE line_words > 0
 ), hosts AS (
     SELECT source, count(DISTINCT body) AS host_documents FROM docs GROUP BY ALL
-), judged_lines AS (
-    SELECT lines.*,
-           count(DISTINCT content) OVER (PARTITION BY lines.source, plain)
-               > greatest(5, 0.002 * host_documents) AS removed
+), counted_lines AS (
+    SELECT lines.*, host_documents,
+           count(DISTINCT content) OVER (PARTITION BY lines.source, plain) AS line_documents
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+), passage_lines AS (
+    SELECT *, line_documents > 5 AS shared,
+           count(*) FILTER (line_documents <= 5)
+               OVER (PARTITION BY row_no ORDER BY line_no) AS passage
+    FROM counted_lines
+), judged_lines AS (
+    SELECT *,
+           shared AND (line_documents > 0.002 * host_documents
+               OR sum(line_words) OVER (PARTITION BY row_no, passage, shared) >= 5) AS removed
+    FROM passage_lines
 ), line_counts AS (
     SELECT doc_id,
            count(*) - count(DISTINCT line) AS dup_lines,

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
+
 from stallwise.llm import queries
 from stallwise.llm.quality import QualityLimits, assess, clean, text_measures
 from tests.llm.corpus import DOCS, ODD_TEXTS, assert_matches_statement, prose, words_of
@@ -70,6 +72,41 @@ def test_a_large_host_needs_a_share_of_its_documents(spark):
     assert_rows(verdicts.select("doc_id", "removed_lines"), expected)
 
 
+def test_a_shared_passage_goes_in_a_host_of_any_size(spark, tmp_path):
+    wrapped = "\n\n".join(prose(no, 1 + no % 3) for no in range(100, 130))
+    # The shared text, each document's own words, and its lines and words lost, and verdict.
+    groups = [
+        (prose(1, 60), 20, (1, 60, False)),
+        (wrapped, 20, (30, 60, False)),
+        (prose(2, 5), 60, (1, 5, True)),
+        (prose(3, 5).replace(" ", "\n"), 60, (5, 5, True)),
+    ]
+    docs, expected = [], []
+
+    def plant(host, shared, own_words, verdict, count=6):
+        for _ in range(count):
+            no = len(docs)
+            text = f"{shared.format(prose(2000 + no, 3))}\n{prose(1000 + no, own_words)}"
+            docs.append((no, text, host))
+            expected.append((no, *verdict))
+
+    for host in ("small", "large"):
+        for group in groups:
+            plant(host, *group)
+        plant(host, prose(4, 60), 20, (0, 0, True), count=5)
+    apart = f"{prose(5, 4)}\n{{}}\n{prose(6, 4)}"
+    plant("small", apart, 60, (2, 8, True))
+    plant("large", apart, 60, (0, 0, True))
+    docs += [(no, prose(no, 3), "large") for no in range(10_000, 30_000)]
+    table = pd.DataFrame(docs, columns=["doc_id", "text", "source"])
+    table.assign(lang="en", n_chars=table.text.str.len()).to_parquet(tmp_path / "documents.parquet")
+
+    result = queries.quality_verdicts(spark, str(tmp_path))
+    planted = result.where("doc_id < 10000")
+    assert_rows(planted.select("doc_id", "n_removed_lines", "n_removed_words", "kept"), expected)
+    assert_matches_statement(result, str(tmp_path), "documents", "quality_verdicts")
+
+
 def test_a_document_that_is_nearly_all_boilerplate_is_depleted(spark):
     docs = [(count, f"{prose(0, 400)}\n{prose(count, count)}", "a") for count in (99, 100, 101)]
     verdicts = assess(frame(spark, docs, DOCS), LIMITS)
