@@ -60,7 +60,7 @@ FORMAT_RULES = (
     Rule("google", "AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"(?i)authorization: bearer ([\w.~+/=-]+)", group=1, min_length=16),
-    Rule("url_password", r"://[^\s:/@]{1,64}:([^\s/@\[\]]{1,128})(?=@)", group=1, min_length=3),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]++)(?=@)", group=1, min_length=3),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
