@@ -47,6 +47,11 @@ def read_stream(
     )
 
 
+def trigger_for(every: str | None) -> dict[str, str | bool]:
+    """The trigger that looks for new rows at an interval, or without one stops once caught up."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in `_STATE_SETTINGS` while a query starts, which is when it copies the session."""
@@ -89,13 +94,12 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as "1 minute", or else stop once caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoints/{type(self).__name__}")
             .foreachBatch(self.write_batch)
-            .trigger(**trigger)
+            .trigger(**trigger_for(every))
         )
         with _STARTING, _state_settings(self.spark):
             return writer.start()

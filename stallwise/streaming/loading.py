@@ -2,34 +2,76 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stallwise.sources.extracts import REJECTS, accepted_lines, parse_lines, rejected_lines
+from stallwise.sources.files import exists
 from stallwise.sources.schemas import BIGINT, ITEMS, schema_of
-from stallwise.sources.scratch import cached
-from stallwise.sources.tables import AppendTable
-from stallwise.streaming.base import LiveTable
+from stallwise.streaming.base import trigger_for
 
 _RECORDS = StructType([*schema_of(line_id=BIGINT), *ITEMS.schema])
+_ACCEPTED, _REJECTED = "order_items", "rejected_order_items"
+
 
+class LiveOrderItems:
+    """Typed order lines from a stream of extract lines, and the rejected ones with their reasons.
 
-class LiveOrderItems(LiveTable):
-    """Typed order lines from a stream of extract lines; `rejects` has the rest, with reasons."""
+    Each of the two tables has its own query and checkpoint in `output_dir`. Spark's Parquet sink
+    logs the files of each finished batch and its readers see only those, so a restart neither
+    loses nor doubles a line.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.table = AppendTable(spark, f"{output_dir}/order_items", _RECORDS)
-        self.rejects = AppendTable(spark, f"{output_dir}/rejected_order_items", REJECTS)
+        self.spark = spark
+        self.output_dir = output_dir
 
-    def prepare(self, extract_lines: DataFrame) -> DataFrame:
-        return parse_lines(extract_lines.where(F.col("dataset") == "order_items"), ITEMS)
+    def start(self, extract_lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start both queries, at an interval such as "1 minute", or else until caught up."""
+        parsed = parse_lines(extract_lines.where(F.col("dataset") == "order_items"), ITEMS)
+        outputs = {
+            _ACCEPTED: accepted_lines(parsed).select(_RECORDS.names),
+            _REJECTED: rejected_lines(parsed),
+        }
+        queries = []
+        with ExitStack() as on_failure:
+            for name, rows in outputs.items():
+                query = (
+                    rows.writeStream.format("parquet")
+                    .option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
+                    .trigger(**trigger_for(every))
+                    .start(f"{self.output_dir}/{name}")
+                )
+                on_failure.callback(query.stop)
+                queries.append(query)
+            on_failure.pop_all()
+        return queries
 
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(rows):
-            self.table.append(accepted_lines(rows).select(_RECORDS.names), batch_no)
-            self.rejects.append(rejected_lines(rows).hint("rebalance"), batch_no)
+    def catch_up(self, extract_lines: DataFrame) -> DataFrame:
+        """Take in everything that has arrived since the last run, and return the order lines."""
+        queries = self.start(extract_lines)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+        return self.read()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The accepted lines of all finished batches."""
+        return self._read(_ACCEPTED, _RECORDS)
+
+    def read_rejects(self) -> DataFrame:
+        """The rejected lines of all finished batches."""
+        return self._read(_REJECTED, REJECTS)
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        path = f"{self.output_dir}/{name}"
+        # Spark takes a sink's folder literally. Escaped as a pattern, its log would be overlooked.
+        paths = [path] if exists(self.spark, f"{path}/_spark_metadata") else []
+        return self.spark.read.schema(schema).parquet(*paths)

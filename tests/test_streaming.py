@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stallwise import Marketplace
 from stallwise.queries import live
 from stallwise.queries.plain_sql import read_sql
 from stallwise.sources.schemas import ORDERS
+from stallwise.streaming import loading
 from stallwise.streaming.base import read_stream
 from stallwise.streaming.sales import LiveHourlyOrders
 from tests.messy import write_messy_tables
@@ -36,6 +38,17 @@ def statement_of(name):
     return read_sql("streaming", name)
 
 
+def crash_while_writing_rejects(monkeypatch):
+    """Make the next run fail in the tasks of the sink for rejected lines."""
+    rejected_lines = loading.rejected_lines
+
+    def failing(parsed):
+        monkeypatch.setattr(loading, "rejected_lines", rejected_lines)
+        return rejected_lines(parsed.where(F.raise_error("simulated crash").isNull()))
+
+    monkeypatch.setattr(loading, "rejected_lines", failing)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_is_current_after_each_delivery_and_resumes(
     spark, tmp_path, crash_before_writing, monkeypatch, name
@@ -57,7 +70,10 @@ def test_a_job_is_current_after_each_delivery_and_resumes(
     assert_matches_sql(run(), arrived, statement_of(name))
 
     deliver(1)
-    crash_before_writing(last_output, 1)
+    if name == "stream_load_order_items":
+        crash_while_writing_rejects(monkeypatch)
+    else:
+        crash_before_writing(last_output, 1)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         run()
     assert_matches_sql(run(), arrived, statement_of(name))
@@ -90,6 +106,41 @@ def test_a_small_batch_after_a_large_one_shuffles_little(spark, tmp_path, like_l
     assert 0 < shuffled() < 50
 
 
+@pytest.mark.parametrize("folder", ["out", "out[1] {a,b}*"])
+def test_any_spark_reader_sees_each_loaded_or_rejected_line_once(spark, tmp_path, folder):
+    out = tmp_path / folder
+    table = loading.LiveOrderItems(spark, str(out))
+
+    def deliver(no):
+        # Made-up lines, of which the second is cut off on purpose.
+        texts = ["o,1,p,s,2024-05-16 20:05:57,1.50,0", "o,1"]
+        lines = [(at, "order_items", "a.csv", at, text) for at, text in enumerate(texts, no)]
+        arrived = add_rows(tmp_path / "in", extract_lines=lines)
+        live.stream_load_order_items(spark, arrived, str(out))
+
+    def assert_loaded(*numbers):
+        accepted = [(no,) for no in numbers]
+        rejected = [(no + 1, "2 fields instead of 7") for no in numbers]
+        for rows in (spark.read.parquet(str(out / "order_items")), table.read()):
+            assert rows.columns == table.read().columns
+            assert_rows(rows.select("line_id"), accepted)
+        for rows in (spark.read.parquet(str(out / "rejected_order_items")), table.read_rejects()):
+            assert_rows(rows.select("line_id", "reason"), rejected)
+
+    assert_rows(table.read(), [])
+    deliver(2)
+    deliver(4)
+    assert_loaded(2, 4)
+    # As after a crash, the files of the second batch are there, but nothing records them.
+    for log in [*out.glob("*/_spark_metadata"), *out.glob("checkpoints/*/commits")]:
+        for entry in log.glob("*1*"):
+            entry.unlink()
+    assert_loaded(2)
+    deliver(6)
+    assert_loaded(2, 4, 6)
+    assert not spark.streams.active
+
+
 def test_alerts_rise_with_the_clock_and_are_withdrawn(spark, tmp_path):
     def after(update_id, day, order, status="shipped", delivered=None, promised="2024-03-05"):
         update = (update_id, day, order, "c", status, None, None, None, delivered, promised)
