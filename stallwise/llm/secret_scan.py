@@ -8,7 +8,7 @@ built-in Spark functions are used.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,15 @@ class Rule:
     """A Java regular expression, which must not match the empty text, for one `kind` of secret.
 
     The secret is the capture `group`, which has to end where the match ends. Matches are leftmost
-    and do not overlap; those whose secret is shorter than `min_length` are then dropped.
+    and do not overlap; those whose secret is shorter than `min_length` are then dropped. A span
+    covers the secret, or with `whole_match` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -42,6 +44,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", "AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", "[0-9a-f]{24,}"),
@@ -110,8 +113,10 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with `mask` in place of each secret; overlapping secrets share one mask.
 
-    Texts without secrets, null included, and all other columns stay as they are.
+    The name that a secret is assigned to, texts without secrets, null included, and all other
+    columns stay as they are.
     """
+    rules = [replace(rule, whole_match=False) for rule in rules]
     name = spare_name(docs, "spans")
     spans, text = F.col(name), F.col(text_column)
     redacted = F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text)
@@ -125,17 +130,20 @@ def redact_secrets(
 def _verified(text: Column, rule: Rule, number: int) -> Column:
     """A rule's spans. Each match ends at the summed length of all gaps and matches up to it."""
 
-    def span(secret: Column, end: Column) -> Column:
-        start = end - F.length(secret)
+    def span(covered: Column, end: Column) -> Column:
+        start = end - F.length(covered)
         return record(start=start, rule=F.lit(number), end=end, kind=F.lit(rule.kind))
 
+    def if_long_enough(secret: Column, its_span: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, its_span)
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = scan(strides, F.lit(0), lambda end, stride: end + stride)
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, ends, span)
-        long_enough = F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length)
+        spans = F.zip_with(matches if rule.whole_match else secrets, ends, span)
+        long_enough = F.array_compact(F.zip_with(secrets, spans, if_long_enough))
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     pattern = F.lit(rule.pattern)
