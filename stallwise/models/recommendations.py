@@ -8,24 +8,28 @@ everything to everything.
 As only the strongest pointer counts, someone who owns m products and wants k more never needs more
 than the first m + k entries of any list. The result is exact, yet a bestseller's long list is not
 copied for each of its buyers.
+
+People and products go by numbers until the table is written, as their ids would be most of every
+shuffled row. The numbers of products sort like their ids, and so break ties alike.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.money import ratio
+from stallwise.functions.money import or_zero, ratio
 from stallwise.functions.times import is_before
 from stallwise.models.runs import TrainingRun
+from stallwise.operators.numbering import Numbering
 from stallwise.operators.pairs import Baskets
 from stallwise.operators.ranking import in_order, top_per_group
 from stallwise.reports.base import PERSON, person_orders
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import PURCHASED_AT
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import distil, materialize, release
 
 # Each product counts as having this many more buyers, which weakens thin evidence.
 _PRIOR_BUYERS = 3
@@ -82,6 +86,28 @@ def _best_offers(offers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     return best.select(PERSON, number, "product_id", "strength")
 
 
+def _full_lists(
+    offers: DataFrame, owned: DataFrame, people: DataFrame, popular: DataFrame, count: int
+) -> DataFrame:
+    """Everyone's best linked `offers`, followed by popular products where those are too few."""
+    number = F.col("recommendation_no")
+    linked = materialize(
+        _best_offers(offers, owned, count)
+        .drop("strength")
+        .withColumn("listed", F.max(number).over(Window.partitionBy(PERSON)))
+    )
+    lengths = linked.where(number == 1).select(PERSON, "listed")
+    wanting = people.join(lengths, PERSON, "left").where(or_zero("listed") < count)
+    taken = owned.union(linked.where(F.col("listed") < count).select(_PURCHASE))
+    fillers = (
+        _best_offers(popular_offers(wanting, popular), taken, count)
+        .join(lengths.where(F.col("listed") < count), PERSON, "left")
+        .withColumn("recommendation_no", number + or_zero("listed"))
+        .where(number <= count)
+    )
+    return linked.union(fillers.select(linked.columns)).drop("listed")
+
+
 def product_recommendations(
     market: Marketplace, run: TrainingRun, cutoff: date, count: int = 5
 ) -> DataFrame:
@@ -90,11 +116,12 @@ def product_recommendations(
     Quality is the share of people with a later new purchase who were offered it, beside that share
     for offering only popular products.
     """
-    lines = materialize(
-        market.items.where(F.col("product_id").isNotNull())
-        .join(person_orders(market.orders, market), "order_id")
-        .select("order_id", *_PURCHASE, is_before(PURCHASED_AT, cutoff).alias("past"))
-    )
+    persons = Numbering(market.customers, PERSON)
+    products = Numbering(market.items, "product_id", ordered=True)
+    orders = market.orders.withColumn("past", is_before(PURCHASED_AT, cutoff))
+    orders = persons.encode(person_orders(orders, market).select("order_id", PERSON, "past"))
+    items = products.encode(market.items.select("order_id", "product_id"))
+    lines = materialize(items.join(orders, "order_id"))
     purchases = materialize(lines.groupBy(_PURCHASE).agg(F.bool_or("past").alias("in_history")))
     owned = purchases.where("in_history").select(_PURCHASE)
     people = materialize(owned.groupBy(PERSON).agg((F.count("*") + count).alias("depth")))
@@ -103,18 +130,14 @@ def product_recommendations(
 
     baskets = Baskets(lines.where("past").select("order_id", "product_id").toDF("basket", "item"))
     offers = _linked_offers(baskets, owned.join(popular.drop("position"), "product_id"), people)
-    linked = materialize(_best_offers(offers, owned, count))
-    served = linked.where(F.col("recommendation_no") == count).select(PERSON)
-    fillers = popular_offers(people.join(served, PERSON, "anti"), popular)
-    short_lists = linked.join(served, PERSON, "anti").select(fillers.columns)
-    filled = _best_offers(short_lists.union(fillers), owned, count)
-    complete = linked.join(served, PERSON, "semi").union(filled)
-    recommendations = run.save("recommendations", complete.drop("strength"))
+    complete = distil(_full_lists, offers, owned, people, popular, count)
+    recommendations = run.save("recommendations", persons.decode(products.decode(complete)))
 
     later = purchases.where(~F.col("in_history")).join(people, PERSON, "semi")
     tested = people.join(later, PERSON, "semi")
     baseline = _best_offers(popular_offers(tested, popular), owned, count)
-    run.finish(_hit_rates(later, recommendations, baseline.drop("strength")))
+    run.finish(_hit_rates(later, complete, baseline.drop("strength")))
+    release(lines, purchases, people, popular, complete)
     return recommendations
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -41,9 +42,18 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Gives a function that tells, after the block, how many rows its jobs wrote to shuffles."""
+    return _summed_over_stages(spark, "shuffleWriteRecords")
+
+
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Like `shuffled_rows`, in bytes."""
+    return _summed_over_stages(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _summed_over_stages(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -52,14 +62,22 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
     def total() -> int:
         context.listenerBus().waitUntilEmpty()
-        stages = map(context.statusStore().lastStageAttempt, range(first, end))
-        return sum(stage.shuffleWriteRecords() for stage in stages)
+        # A long session forgets skipped stages first, and then the oldest of those that ran.
+        is_known = spark.sparkContext.statusTracker().getStageInfo
+        assert is_known(first)
+        stages = map(context.statusStore().lastStageAttempt, filter(is_known, range(first, end)))
+        return sum(getattr(stage, metric)() for stage in stages)
 
     first = next_stage()
     yield total
     end = next_stage()
 
 
+def noise(seed: object, length: int) -> str:
+    """A made-up text of hex digits that the seed decides, and that shuffles cannot compress."""
+    return random.Random(str(seed)).randbytes(length // 2).hex()
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of the rows, sent through Arrow so that no Python worker has to start."""
     columns = StructType.fromDDL(schema)
