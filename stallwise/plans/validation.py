@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.money import total
+from stallwise.operators.sieves import mark_caught, sieve_of
 from stallwise.plans.concurrency import run_side_by_side
 from stallwise.reports.audits import NATURAL_KEYS
 from stallwise.sources.files import literal_pattern
@@ -67,15 +69,33 @@ class ValidatedTables:
         return self.spark.read.parquet(literal_pattern(path))
 
     def _sort(self, market: Marketplace, spec: TableSpec, folder: str) -> None:
-        """Equal rows are counted first, so no key has to be gathered in one task."""
+        """Only rows that may share their key or lack their parent are shuffled whole and judged.
+
+        The others go straight from the scan to the edition. Equal rows are counted first, so no key
+        has to be gathered in one task.
+        """
         rows, key = market.table(spec), _KEYS[spec.name]
         has_key = reduce(Column.__and__, map(F.isnotnull, key))
-        with (
-            staged(rows.where(has_key).groupBy(spec.columns).count()) as variants,
-            staged(self._judged(variants, spec, folder)) as judged,
-        ):
-            kept = F.col("outcome") == "kept"
-            judged.where(kept).drop("outcome").write.parquet(table_path(folder, spec))
+        with ExitStack() as scratch:
+
+            def stage(table: DataFrame) -> DataFrame:
+                return scratch.enter_context(staged(table))
+
+            keyed, key_hash = rows.where(has_key), F.xxhash64(*key)
+            repeats = keyed.groupBy(key_hash.alias("hash")).count().where("count > 1")
+            marked = mark_caught(keyed, key_hash, stage(sieve_of(repeats, F.col("hash"))), "shared")
+            doubtful, missing = F.col("shared"), None
+            if parent := _PARENTS.get(spec.name):
+                link, link_hash = parent.primary_key, F.xxhash64(parent.primary_key)
+                parents = read_table(self.spark, folder, parent)
+                missing = stage(_missing_links(keyed, parents, link))
+                marked = mark_caught(marked, link_hash, sieve_of(missing, link_hash), "lost")
+                doubtful |= F.col("lost")
+
+            variants = stage(marked.where(doubtful).groupBy(spec.columns).count())
+            judged, kept = stage(_judged(variants, spec, missing)), F.col("outcome") == "kept"
+            sound = marked.where(~doubtful).select(spec.columns)
+            sound.union(judged.where(kept).drop("outcome")).write.parquet(table_path(folder, spec))
             others = (
                 judged.where(~kept)
                 .union(_copies(variants).select(*spec.columns, F.lit("copy")))
@@ -83,19 +103,6 @@ class ValidatedTables:
             )
             others.write.parquet(table_path(f"{folder}/set_aside", spec))
 
-    def _judged(self, variants: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
-        key = _KEYS[spec.name]
-        rivals = variants.groupBy(key).agg(F.count("*").alias("rivals")).where("rivals > 1")
-        judged = variants.join(rivals, key, "left")
-        outcome = F.when(F.isnotnull("rivals"), "conflict")
-        if parent := _PARENTS.get(spec.name):
-            link = parent.primary_key
-            kept = read_table(self.spark, folder, parent)
-            parents = kept.select(link, F.lit(True).alias("known"))
-            judged = judged.join(parents, link, "left")
-            outcome = outcome.when(F.isnull("known"), "orphan")
-        return judged.select(*spec.columns, outcome.otherwise("kept").alias("outcome"))
-
     def _count(self, spec: TableSpec, folder: str) -> DataFrame:
         kept = read_table(self.spark, folder, spec).withColumn("outcome", F.lit("kept"))
         amount = _AMOUNTS.get(spec.name, F.lit(None).cast(MONEY))
@@ -106,6 +113,28 @@ class ValidatedTables:
         )
 
 
+def _missing_links(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
+    """The distinct values of `link`, null included, that no parent has.
+
+    Unlike a join, grouping sends a value on once per task, however many children share it.
+    """
+    wanted = children.select(link, F.lit(False).alias("known"))
+    links = wanted.union(parents.select(link, F.lit(True)))
+    return links.groupBy(link).agg(F.max("known").alias("known")).where("NOT known").select(link)
+
+
+def _judged(variants: DataFrame, spec: TableSpec, missing: DataFrame | None) -> DataFrame:
+    key = _KEYS[spec.name]
+    rivals = variants.groupBy(key).agg(F.count("*").alias("rivals")).where("rivals > 1")
+    judged = variants.join(rivals, key, "left")
+    outcome = F.when(F.isnotnull("rivals"), "conflict")
+    if missing is not None:
+        [link] = missing.columns
+        judged = judged.join(missing.withColumn("lost", F.lit(True)), link, "left")
+        outcome = outcome.when(F.isnull(link) | F.col("lost"), "orphan")
+    return judged.select(*spec.columns, outcome.otherwise("kept").alias("outcome"))
+
+
 def _copies(variants: DataFrame) -> DataFrame:
     """Each row once less than its `count`."""
     count, run = F.col("count"), F.col("run")
