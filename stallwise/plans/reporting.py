@@ -19,6 +19,7 @@ from stallwise.reports import (
     sales,
     sellers,
 )
+from stallwise.reports.base import JoinedMarketplace
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.scratch import cached
 from stallwise.sources.tables import BatchTable
@@ -60,8 +61,10 @@ def publish_reports(market: Marketplace, output_dir: str, database: str | None =
 
     An edition replaces the one before only once it is complete, so a stopped run can be repeated.
     With a catalog `database`, the reports can also be selected there by name, from any session.
+    Orders are joined once for all; the session's views go on reading that scratch table.
     """
     spark = market.orders.sparkSession
+    market = JoinedMarketplace(market)
 
     def run(report: Report) -> tuple[str, DataFrame]:
         table = _report_table(spark, output_dir, report.__name__)

@@ -4,6 +4,8 @@ Two habits keep a hot key from piling up in one task. Lines and payments are sum
 they meet the orders, in the shuffle that the join needs anyway; sums per order and seller pay for
 that safety with a second one. Where single rows have to be joined, both sides come straight from a
 shuffle, which lets adaptive execution split an oversized partition.
+
+Many analyses that run together can share their joins through a `JoinedMarketplace`.
 """
 
 from __future__ import annotations
@@ -13,13 +15,44 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.money import mean_amount, total
 from stallwise.functions.orders import is_delivered
+from stallwise.operators.sieves import mark_caught, sieve_of
 from stallwise.sources.marketplace import Marketplace
-from stallwise.sources.schemas import PURCHASED_AT
+from stallwise.sources.schemas import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
+from stallwise.sources.scratch import materialize
 
 PERSON = "customer_unique_id"
 STATE = "customer_state"
 
 
+class JoinedMarketplace(Marketplace):
+    """The same tables, with each order joined once to its customer, lines and payments.
+
+    `joined` is a scratch table with the columns that the standard reports and views use. The lines
+    of an unknown order have a row too. The functions of this module filter it where they would
+    otherwise join.
+    """
+
+    def __init__(self, market: Marketplace):
+        super().__init__(market.table)
+        times = PURCHASED_AT, DELIVERED_AT, PROMISED_AT
+        lines = line_totals(self.items).drop("numbered_lines", "first_shipping_limit")
+        known = F.lit(True).alias("has_customer")
+        self.joined = materialize(
+            self.orders.select("order_id", "customer_id", "order_status", *times)
+            .join(payment_totals(self.payments), "order_id", "left")
+            .join(lines, "order_id", "full")
+            .join(self.customers.select("customer_id", PERSON, STATE, known), "customer_id", "left")
+        )
+        keys = (self.customers, "customer_id"), (self.orders, "order_id")
+        self.has_unique_keys = all(
+            rows.groupBy(F.xxhash64(key)).count().where("count > 1").isEmpty() for rows, key in keys
+        )
+
+
+def _has_one_row_per_order(market: Marketplace) -> bool:
+    return isinstance(market, JoinedMarketplace) and market.has_unique_keys
+
+
 def delivered_orders(market: Marketplace) -> DataFrame:
     return market.orders.where(is_delivered())
 
@@ -39,6 +72,45 @@ def orders_per_customer(orders: DataFrame, market: Marketplace) -> DataFrame:
     return with_customer(orders.groupBy("customer_id").agg(F.count("*").alias("orders")), market)
 
 
+def customer_orders(market: Marketplace) -> DataFrame:
+    """The orders whose customer is known, with the person and the state."""
+    if isinstance(market, JoinedMarketplace):
+        return market.joined.where("has_customer")
+    return with_customer(market.orders, market)
+
+
+def customer_order_counts(market: Marketplace) -> DataFrame:
+    """Rows of customers whose `orders` add up to the number that each has placed."""
+    if isinstance(market, JoinedMarketplace):
+        return customer_orders(market).withColumn("orders", F.lit(1))
+    return orders_per_customer(market.orders, market)
+
+
+def customer_sales(market: Marketplace) -> DataFrame:
+    """The `customer_orders` that have lines, with their `line_totals`."""
+    if isinstance(market, JoinedMarketplace):
+        return customer_orders(market).where(F.isnotnull("lines"))
+    return with_customer(market.orders.join(line_totals(market.items), "order_id"), market)
+
+
+def customer_payments(market: Marketplace) -> DataFrame:
+    """Rows of customers that add up to the `payment_totals` of their delivered orders.
+
+    Each stands for so many paid `orders`, and has the `last` of their purchase times.
+    """
+    if isinstance(market, JoinedMarketplace):
+        paid = customer_orders(market).where(is_delivered() & F.isnotnull("payment_count"))
+        return paid.withColumns({"orders": F.lit(1), "last": F.col(PURCHASED_AT)})
+    sums = (F.sum(name).alias(name) for name in ("total_payment", "amount_count"))
+    per_customer_id = (
+        delivered_orders(market)
+        .join(payment_totals(market.payments), "order_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("orders"), F.max(PURCHASED_AT).alias("last"), *sums)
+    )
+    return with_customer(per_customer_id, market)
+
+
 def person_orders(orders: DataFrame, market: Marketplace) -> DataFrame:
     """The orders that can be placed in the history of a known person."""
     return with_customer(dated(orders), market).where(F.col(PERSON).isNotNull())
@@ -59,6 +131,8 @@ def line_totals(items: DataFrame, *keys: str) -> DataFrame:
 
 def delivered_sales(market: Marketplace, *keys: str) -> DataFrame:
     """`line_totals` of the delivered orders, with the columns of the order."""
+    if _has_one_row_per_order(market) and not keys:
+        return market.joined.where(is_delivered() & F.isnotnull("lines"))
     return line_totals(market.items, *keys).join(delivered_orders(market), "order_id")
 
 
@@ -67,6 +141,28 @@ def delivered_lines(market: Marketplace) -> DataFrame:
     return market.items.join(delivered_orders(market), "order_id")
 
 
+def sold_items(market: Marketplace) -> DataFrame:
+    """`delivered_lines` without the columns of the order.
+
+    Where the undelivered orders are known, only the lines that may be theirs need a join.
+    """
+    if not _has_one_row_per_order(market):
+        return delivered_lines(market).select(market.items.columns)
+    order_hash, doubtful = F.xxhash64("order_id"), F.col("doubtful")
+    undelivered = market.joined.where(~is_delivered().eqNullSafe(True)).select("order_id")
+    items = market.items.dropna(subset="order_id")
+    marked = mark_caught(items, order_hash, sieve_of(undelivered, order_hash), "doubtful")
+    cleared = marked.where(doubtful).join(undelivered, "order_id", "anti")
+    return marked.where(~doubtful).unionByName(cleared).drop("doubtful")
+
+
+def sold_totals(market: Marketplace, key: str) -> DataFrame:
+    """`delivered_sales` per order and `key`, for analyses that need no column of the order."""
+    if _has_one_row_per_order(market):
+        return line_totals(sold_items(market), key)
+    return delivered_sales(market, key)
+
+
 def mean_price() -> Column:
     """Aggregate over `line_totals`: the mean price of a line."""
     return mean_amount(F.sum("price_sum"), F.sum("price_count"))

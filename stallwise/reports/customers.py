@@ -17,9 +17,9 @@ from stallwise.operators.ranking import Walk, walk_groups
 from stallwise.reports.base import (
     PERSON,
     STATE,
+    customer_order_counts,
     delivered_orders,
     grand_total,
-    orders_per_customer,
     payment_totals,
     person_orders,
     with_customer,
@@ -34,7 +34,7 @@ def repeat_purchase(market: Marketplace) -> DataFrame:
 
     Orders of unidentified people form one group, which counts in the base of the percentage only.
     """
-    customers = orders_per_customer(market.orders, market)
+    customers = customer_order_counts(market)
     people = customers.groupBy(PERSON).agg(F.sum("orders").alias("order_count"))
     histogram = people.groupBy("order_count").agg(
         F.count(PERSON).alias("num_customers"), F.count("*").alias("groups")

@@ -14,14 +14,12 @@ from stallwise.functions.times import as_days, rounded_days
 from stallwise.reports.base import (
     PERSON,
     STATE,
-    delivered_orders,
+    customer_payments,
     delivered_sales,
     mean_price,
-    payment_totals,
     with_customer,
 )
 from stallwise.sources.marketplace import Marketplace
-from stallwise.sources.schemas import PURCHASED_AT
 
 
 def monthly_kpi(market: Marketplace) -> DataFrame:
@@ -91,22 +89,12 @@ def revenue_by_month_and_state(market: Marketplace) -> DataFrame:
 
 def customer_totals(market: Marketplace) -> DataFrame:
     """Orders, spend and last purchase per person and state, over delivered orders with payments."""
-    per_customer_id = (
-        delivered_orders(market)
-        .join(payment_totals(market.payments), "order_id")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("total_payment").alias("spent"),
-            F.max(PURCHASED_AT).alias("last"),
-        )
-    )
     return (
-        with_customer(per_customer_id, market)
+        customer_payments(market)
         .groupBy(PERSON, STATE)
         .agg(
             F.sum("orders").alias("total_orders"),
-            total("spent").alias("total_spent"),
+            total("total_payment").alias("total_spent"),
             F.max("last").alias("last_purchase"),
         )
     )

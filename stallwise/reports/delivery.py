@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.money import ratio, rounded_percent
-from stallwise.functions.orders import delivery_seconds, is_called_off, is_late, purchase_month
+from stallwise.functions.orders import (
+    delivery_seconds,
+    is_called_off,
+    is_delivered,
+    is_late,
+    purchase_month,
+)
 from stallwise.functions.times import as_days, rounded_days, seconds_between
 from stallwise.operators.percentiles import interpolated, values_at
-from stallwise.reports.base import STATE, dated, delivered_orders, with_customer
+from stallwise.reports.base import STATE, customer_orders, dated, delivered_orders, with_customer
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import (
     APPROVED_AT,
@@ -30,7 +36,11 @@ _MEDIAN_AND_P90 = {"median": interpolated("0.5"), "p90": interpolated("0.9")}
 
 def deliveries(market: Marketplace) -> DataFrame:
     """Delivered orders with a delivery time, and the `wait` since purchase in seconds."""
-    arrived = delivered_orders(market).where(F.col(DELIVERED_AT).isNotNull())
+    return _arrived(market.orders)
+
+
+def _arrived(orders: DataFrame) -> DataFrame:
+    arrived = orders.where(is_delivered() & F.col(DELIVERED_AT).isNotNull())
     return arrived.withColumn("wait", delivery_seconds())
 
 
@@ -82,7 +92,7 @@ def late_by_state(market: Marketplace, top: int = 10) -> DataFrame:
     An order without a promised time is neither late nor on time, but counts in the total.
     """
     return (
-        with_customer(deliveries(market), market)
+        _arrived(customer_orders(market))
         .groupBy(STATE)
         .agg(
             F.count("*").alias("total_deliveries"),

@@ -11,6 +11,7 @@ from stallwise.functions.money import rounded_percent, total
 from stallwise.functions.times import month_label, month_start
 from stallwise.operators.percentiles import Position, discrete, interpolated, values_at
 from stallwise.operators.ranking import SortOrder, mark_top
+from stallwise.operators.sieves import mark_caught, sieve_of
 from stallwise.reports.base import (
     STATE,
     dated,
@@ -120,8 +121,14 @@ def _top_tenth(payments: DataFrame, p90: Position) -> DataFrame:
 
 def _first_payments(totals: DataFrame, market: Marketplace) -> DataFrame:
     """The payments numbered 1 of the given orders, with their total, state and status."""
-    orders = with_customer(totals.join(market.orders, "order_id"), market)
-    first_payments = market.payments.where(F.col("payment_sequential") == 1)
+    order_hash = F.xxhash64("order_id")
+    sieve = sieve_of(totals, order_hash)
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return mark_caught(rows, order_hash, sieve, "given").where("given").drop("given")
+
+    orders = with_customer(totals.join(thinned(market.orders), "order_id"), market)
+    first_payments = thinned(market.payments.where(F.col("payment_sequential") == 1))
     return first_payments.join(orders, "order_id").select(
         "order_id",
         "total_payment",

@@ -6,36 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.money import percent, rounded_percent, rounded_ratio, total
-from stallwise.functions.orders import purchase_month
+from stallwise.functions.orders import is_delivered, purchase_month
 from stallwise.functions.text import plain_name
 from stallwise.functions.times import weekday_number
 from stallwise.operators.ranking import top_per_group
 from stallwise.reports.base import (
     PERSON,
     STATE,
+    customer_payments,
+    customer_sales,
     dated,
     delivered_orders,
     grand_total,
-    line_totals,
     mean_payment,
     orders_per_customer,
-    payment_totals,
     with_customer,
 )
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import MONEY_TOTAL, PURCHASED_AT
 
 
-def _sales_by_state(orders: DataFrame, market: Marketplace) -> DataFrame:
-    sales = orders.join(line_totals(market.items), "order_id")
-    return (
-        with_customer(sales, market)
-        .groupBy(STATE)
-        .agg(
-            F.count_distinct(PERSON).alias("unique_customers"),
-            F.count("*").alias("total_orders"),
-            total("price_sum").alias("total_revenue"),
-        )
+def _sales_by_state(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(STATE).agg(
+        F.count_distinct(PERSON).alias("unique_customers"),
+        F.count("*").alias("total_orders"),
+        total("price_sum").alias("total_revenue"),
     )
 
 
@@ -44,10 +39,9 @@ def customers_by_state(market: Marketplace, top: int = 10) -> DataFrame:
 
     The share is of all delivered orders, also those that lack lines or a customer.
     """
-    orders = delivered_orders(market)
-    all_orders = orders.agg(F.count("*")).scalar()
+    all_orders = delivered_orders(market).agg(F.count("*")).scalar()
     return (
-        _sales_by_state(orders, market)
+        _sales_by_state(customer_sales(market).where(is_delivered()))
         .withColumn("pct_of_orders", rounded_percent(F.col("total_orders"), all_orders))
         .orderBy(F.desc("total_orders"), STATE)
         .limit(top)
@@ -58,7 +52,7 @@ def customers_by_state_all(market: Marketplace, top: int = 10) -> DataFrame:
     """The states with most orders of any status; the shares of all states add up to 100."""
     share = rounded_percent(F.col("total_orders"), grand_total("total_orders"))
     return (
-        _sales_by_state(market.orders, market)
+        _sales_by_state(customer_sales(market))
         .withColumn("pct_of_orders", share)
         .orderBy(F.desc("total_orders"), STATE)
         .limit(top)
@@ -70,10 +64,9 @@ def clv_by_state(market: Marketplace, top: int = 10) -> DataFrame:
 
     `avg_order_value` is the mean of single payments.
     """
-    paid = delivered_orders(market).join(payment_totals(market.payments), "order_id")
     per_person = rounded_ratio(F.col("total_revenue"), F.col("unique_customers"))
     return (
-        with_customer(paid, market)
+        customer_payments(market)
         .groupBy(STATE)
         .agg(
             F.count_distinct(PERSON).alias("unique_customers"),

@@ -18,7 +18,14 @@ from stallwise.functions.money import (
 )
 from stallwise.functions.orders import purchase_month
 from stallwise.functions.times import weekday_number
-from stallwise.reports.base import dated, delivered_lines, delivered_sales, grand_total, mean_price
+from stallwise.reports.base import (
+    dated,
+    delivered_lines,
+    delivered_sales,
+    grand_total,
+    mean_price,
+    sold_items,
+)
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.schemas import MONEY_TOTAL, PURCHASED_AT
 from stallwise.sources.scratch import materialize
@@ -40,7 +47,7 @@ def overview_kpis(market: Marketplace) -> DataFrame:
         .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in sums))
     )
     ids = F.posexplode(F.array("seller_id", "product_id")).alias("role", "id")
-    sold = delivered_lines(market).select(ids).dropna().distinct()
+    sold = sold_items(market).select(ids).dropna().distinct()
     return customers.unionByName(sold, allowMissingColumns=True).agg(
         or_zero(F.sum("orders")).alias("total_orders"),
         F.count("customer_id").alias("total_customers"),

@@ -15,12 +15,12 @@ from stallwise.operators.ranking import in_order, top_per_group
 from stallwise.reports.base import (
     PERSON,
     STATE,
+    customer_orders,
     dated,
     delivered_lines,
-    delivered_orders,
-    delivered_sales,
     line_totals,
     mean_price,
+    sold_totals,
     with_customer,
 )
 from stallwise.sources.marketplace import Marketplace
@@ -38,7 +38,7 @@ def _named(rows: DataFrame) -> DataFrame:
 def seller_totals(market: Marketplace) -> DataFrame:
     """Delivered sales per seller; lines without a seller count as one more."""
     return (
-        delivered_sales(market, "seller_id")
+        sold_totals(market, "seller_id")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),
@@ -73,7 +73,7 @@ def seller_segments(market: Marketplace, tiers: tuple[Tier, ...] = SELLER_TIERS)
 def _revenue_by_state(market: Marketplace, states: Sequence[str] | None = None) -> DataFrame:
     """Delivered revenue per seller and buyer's state, in `states` or else in every known state."""
     wanted = F.col(STATE).isNotNull() if states is None else F.col(STATE).isin(*states)
-    orders = with_customer(delivered_orders(market), market).where(wanted)
+    orders = customer_orders(market).where(is_delivered() & wanted)
     lines = market.items.join(orders, "order_id")
     return lines.groupBy(STATE, "seller_id").agg(total("price").alias("revenue"))
 
